@@ -144,10 +144,17 @@ class TrainingSet:
             maxBins=MAX_BINS,
             seed=spec.seed,
         )
-        if spec.is_classifier:
-            estimator.setParams(probabilityCol="_probability", rawPredictionCol="_votes")
-            encoded = encoded.withMetadata(spec.label, _TWO_CLASSES)
-        return Forest(spec, PipelineModel([*self.encoders, estimator.fit(encoded)]))
+        trees = _fit_classifier(estimator, encoded) if spec.is_classifier else estimator.fit(encoded)
+        return Forest(spec, PipelineModel([*self.encoders, trees]))
+
+
+def _fit_classifier(estimator: RandomForestClassifier, encoded: DataFrame) -> Transformer:
+    estimator.setParams(probabilityCol="_probability", rawPredictionCol="_votes")
+    trees = estimator.fit(encoded.withMetadata(estimator.getLabelCol(), _TWO_CLASSES))
+    # A fresh classifier carries a training summary, and through it the session, into each scoring
+    # task. Spark 4.1 can't serialise a session that has observed metrics, so the summary must go.
+    trees._java_obj.setSummary(encoded.sparkSession._jvm.scala.Option.empty())
+    return trees
 
 
 def fit_forest(rows: DataFrame, spec: ForestSpec) -> Forest:
