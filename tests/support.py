@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -30,6 +31,45 @@ def write_parquet(path: Path, rows: Iterable[dict], schema: StructType) -> str:
     return str(path)
 
 
+def write_dataset(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Store a dataset; the tables that aren't given are empty."""
+    for table, schema in TABLES.items():
+        write_parquet(Path(table_path(str(folder), table)), tables.get(table, []), schema)
+    return str(folder)
+
+
+def table_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, table)).to_pylist()
+
+
+def patient(patient_id: str | None, loaded: str = "2025-01-01T08:00", **fields) -> dict:
+    """A valid raw record, except for what `fields` say."""
+    return {
+        "patient_id": patient_id,
+        "name": "TEST PATIENT",
+        "age": 40,
+        "gender": "F",
+        "department": "CARDIOLOGY",
+        "diagnosis_code": "I10",
+        "admission_date": utc(loaded).date(),
+        "blood_pressure": "120/80",
+        "cost": 100.0,
+        "ingestion_timestamp": utc(loaded),
+        "source_system": "EHR",
+        "ingestion_date": utc(loaded).date(),
+        "record_seq": 1,
+        **fields,
+    }
+
+
+def pair_auc(scored: Iterable[tuple[float, int]]) -> float:
+    """The area under the ROC curve, by looking at every positive-negative pair."""
+    scored = list(scored)
+    positives = np.array([score for score, label in scored if label == 1])
+    negatives = np.array([score for score, label in scored if label == 0])
+    return float((np.sign(positives[:, None] - negatives).mean() + 1) / 2)
+
+
 def dicts(df: DataFrame) -> list[dict]:
     """The rows of a DataFrame, with timestamps in UTC whatever the machine's time zone."""
     return df.toArrow().to_pylist()

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.lookups import measure
+from wardlake.operators.lookups import Measured, measure
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -21,33 +21,26 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     path: the least name among several, and null at the origin.
     """
     links = measure(_simple(edges))
-    starts = origins.toDF("origin").distinct()
-    frontier = measure(
-        starts.select(
-            "origin",
-            F.col("origin").alias("node"),
-            F.lit(0).alias("hops"),
-            F.lit(None).cast("string").alias("via"),
-        )
-    )
-    reached, hops = frontier.frame, 0
+    at_origin = ("origin AS node", "0 AS hops", "CAST(NULL AS STRING) AS via", "true AS is_new")
+    frontier = reached = measure(origins.toDF("origin").distinct().selectExpr("origin", *at_origin))
+    leads_on, is_new = F.col("node") == F.col("source"), F.col("is_new")
+    best = F.min(F.struct("hops", "via", "is_new")).alias("best")
     while frontier.rows:
-        hops += 1
-        leads_on = F.col("node") == F.col("source")
         if frontier.size_bytes <= links.size_bytes:
             steps = links.frame.join(frontier.for_join(), leads_on)
         else:
             steps = frontier.frame.join(links.for_join(), leads_on)
-        arrivals = steps.select("origin", "target", F.lit(hops), "source")
-        # One aggregate both merges parallel arrivals and drops the nodes reached before.
-        frontier = measure(
-            reached.union(arrivals)
-            .groupBy("origin", "node")
-            .agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
-            .where(F.col("hops") == hops)
+        known = reached.frame.selectExpr("origin", "node", "hops", "via", "false AS is_new")
+        arrivals = steps.selectExpr("origin", "target", "hops + 1", "source", "true")
+        # One aggregate merges parallel arrivals and discards those at nodes reached before.
+        merged = known.union(arrivals).groupBy("origin", "node").agg(best)
+        before, reached = reached, measure(merged.select("origin", "node", "best.*"))
+        frontier = Measured(
+            reached.frame.where(is_new),
+            rows=reached.rows - before.rows,
+            size_bytes=reached.size_bytes - before.size_bytes,
         )
-        reached = reached.union(frontier.frame)
-    return reached
+    return reached.frame.drop("is_new")
 
 
 def build_stages(edges: DataFrame) -> DataFrame:

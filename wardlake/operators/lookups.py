@@ -45,14 +45,13 @@ def measure(df: DataFrame) -> Measured:
     """Checkpoint a flat DataFrame and take its size in the same pass."""
     if not all(isinstance(field.dataType, AtomicType) for field in df.schema):
         raise TypeError(f"only flat columns can be measured: {df.schema.simpleString()}")
-    row_bytes = F.lit(16 * (len(df.columns) + 1)).cast("long")
-    for name, kind in df.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    variable = [name for name, kind in df.dtypes if kind in ("string", "binary")]
+    lengths = (F.sum(F.octet_length(name)).alias(name) for name in variable)
     observation = Observation()
-    totals = (F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
-    frame = checkpoint(df.observe(observation, *totals))
-    return Measured(frame, observation.get["rows"], observation.get["bytes"] or 0)
+    frame = checkpoint(df.observe(observation, F.count("*").alias("_rows"), *lengths))
+    totals = observation.get
+    fixed_bytes = totals["_rows"] * 16 * (len(df.columns) + 1)
+    return Measured(frame, totals["_rows"], fixed_bytes + sum(totals[name] or 0 for name in variable))
 
 
 def attach(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> DataFrame:

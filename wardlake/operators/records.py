@@ -64,10 +64,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return winners.select(*keys, "_row.*").select(*df.columns)
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()
+) -> DataFrame:
     """`target` with matched rows replaced whole by those of `source`, and new keys inserted.
 
-    `source` must have one row per key. A column that only one side has is null in the other's rows.
+    With `newest_by`, a target row stays when it is strictly greater in those columns. Each side
+    must have one row per key. A column that only one side has is null in the other's rows.
+
+    The sides meet in a single shuffle, by key ranges instead of hashes, so the result is already
+    clustered on `keys` and can be stored without shuffling the whole table a second time.
     """
-    untouched = target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns)
-    return untouched.unionByName(source, allowMissingColumns=True)
+    both = target.withColumn("_is_source", F.lit(False)).unionByName(
+        source.withColumn("_is_source", F.lit(True)), allowMissingColumns=True
+    )
+    winners = latest_per_key(both.repartitionByRange(*keys), keys, [*newest_by, "_is_source"])
+    return winners.drop("_is_source")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from wardlake.functions.numbers import finite
 from wardlake.functions.times import run_time
 from wardlake.plans.silver import KEY, RECENCY, current_records, read_silver
-from wardlake.sources.tables import Layout, read_version, replace_table
+from wardlake.sources.tables import read_version, replace_table
 
 GRAIN = ("department", "gender", "diagnosis_code")
-LAYOUT = Layout(partition_by="department")
 
 
 def patient_summary(patients: DataFrame, by: Sequence[str] = GRAIN) -> DataFrame:
@@ -40,4 +39,4 @@ def refresh_gold(
     """Rebuild Gold from Silver, replacing all its rows and its schema; returns the new table."""
     summary = patient_summary(read_silver(spark, silver_path))
     stamped = summary.withColumn("report_generation_time", F.lit(run_time(at)))
-    return read_version(spark, replace_table(stamped, gold_path, LAYOUT))
+    return read_version(spark, replace_table(stamped, gold_path, partition_by="department"))

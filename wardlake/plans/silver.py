@@ -19,7 +19,6 @@ from wardlake.operators.records import latest_per_key, normalize_strings, requir
 from wardlake.plans.bronze import read_bronze
 from wardlake.schemas import PATIENT, SILVER
 from wardlake.sources.tables import (
-    Layout,
     cluster_table,
     read_table,
     read_version,
@@ -30,7 +29,7 @@ from wardlake.sources.versions import Version, Versions
 
 KEY = "patient_id"
 RECENCY = ("ingestion_timestamp", "record_seq")
-LAYOUT = Layout(partition_by="source_system", cluster_by=(KEY,))
+PARTITION = "source_system"
 
 _MERGED_BEFORE = "bronze_merged_before"
 
@@ -64,7 +63,7 @@ def current_records(records: DataFrame, recency: Sequence[str] = RECENCY) -> Dat
 
 def restore_silver(spark: SparkSession, export_path: str, silver_path: str) -> Version:
     """Make an exported Silver table the stored one. Its next merge or compaction clusters it."""
-    return replace_table(read_silver(spark, export_path), silver_path, Layout(LAYOUT.partition_by))
+    return replace_table(read_silver(spark, export_path), silver_path, PARTITION)
 
 
 def refresh_silver(
@@ -77,7 +76,8 @@ def refresh_silver(
     ends up compacted and clustered on the id, and is the same after a rerun.
     """
     bronze = _days(read_bronze(spark, bronze_path), since, None)
-    return upsert_table(current_records(bronze).select(*SILVER.names), silver_path, [KEY], LAYOUT)
+    updates = current_records(bronze).select(*SILVER.names)
+    return upsert_table(updates, silver_path, [KEY], PARTITION)
 
 
 def merge_new_days(
@@ -99,7 +99,7 @@ def merge_new_days(
         mark = min(last_day + timedelta(days=1), run_time().date()).isoformat()
     if records_read or stored is None:
         updates = current_records(bronze).select(*SILVER.names)
-        stored = upsert_table(updates, silver_path, [KEY], LAYOUT, {_MERGED_BEFORE: mark})
+        stored = upsert_table(updates, silver_path, [KEY], PARTITION, notes={_MERGED_BEFORE: mark})
     rows, billing = read_version(spark, stored).agg(F.count("*"), F.sum(finite("cost"))).first()
     inserted = rows - rows_before
     return MergeReport(records_read, inserted, patients - inserted, rows, billing)
@@ -149,7 +149,7 @@ def merge_files_and_stream(bronze: DataFrame, streamed: DataFrame, silver_path:
     )
     records = pooled.select(*SILVER.names, "is_message", "record_seq")
     latest = current_records(records, ("ingestion_timestamp", "is_message", "record_seq"))
-    return upsert_table(latest.select(*SILVER.names), silver_path, [KEY], LAYOUT)
+    return upsert_table(latest.select(*SILVER.names), silver_path, [KEY], PARTITION)
 
 
 def compact_silver(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -157,6 +157,6 @@ def compact_silver(spark: SparkSession, silver_path: str) -> DataFrame:
 
     Returns the rows with `file_first_id`, the least id in the file that now holds each.
     """
-    rows = read_version(spark, cluster_table(spark, silver_path, LAYOUT), file_column="_file")
+    rows = read_version(spark, cluster_table(spark, silver_path, [KEY]), file_column="_file")
     first_ids = rows.groupBy("_file").agg(F.min(KEY).alias("file_first_id"))
     return attach(rows, measure(first_ids), ["_file"]).drop("_file")

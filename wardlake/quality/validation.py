@@ -16,7 +16,7 @@ from wardlake.quality.rules import LAYER_CHECKS, SILVER_CHECKS
 from wardlake.schemas import LONG, TEXT, TIMESTAMP, record
 from wardlake.sources.files import Files, join
 from wardlake.sources.scratch import checkpoint
-from wardlake.sources.tables import Layout, read_version, replace_table
+from wardlake.sources.tables import read_version, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -89,11 +89,11 @@ def quarantine(
     Rows are stored whole, the quarantined ones with their `failed_columns` and `failure_count`.
     Returns both tables as stored, with the `destination` of each row.
     """
-    spark, layout = patients.sparkSession, Layout(partition_by="source_system")
+    spark = patients.sparkSession
     reasons = {"failed_columns": failed_columns(checks), "failure_count": failure_count(checks)}
     passes = reasons["failure_count"] == 0
-    valid = replace_table(patients.where(passes), valid_path, layout)
-    rejected = replace_table(patients.where(~passes).withColumns(reasons), quarantine_path, layout)
+    valid = replace_table(patients.where(passes), valid_path)
+    rejected = replace_table(patients.where(~passes).withColumns(reasons), quarantine_path)
     published = read_version(spark, valid).withColumns(
         {"destination": F.lit("valid"), "failed_columns": F.lit(""), "failure_count": F.lit(0)}
     )

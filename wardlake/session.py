@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint at every step; Spark drops each one once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column operation slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

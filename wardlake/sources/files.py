@@ -47,6 +47,11 @@ class Files:
         system, location = self._locate(path)
         return system.isDirectory(location)
 
+    def holds(self, folder: str, pattern: str) -> bool:
+        """Whether anything directly in a folder matches a glob pattern."""
+        system, location = self._locate(join(literal(folder), pattern))
+        return bool(system.globStatus(location))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless it exists."""
         system, location = self._locate(path)

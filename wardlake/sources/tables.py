@@ -1,7 +1,6 @@
 """Parquet tables: append-only ones as plain folders, replaceable ones as published versions."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardlake.operators.records import upsert
 from wardlake.schemas import TEXT, record
-from wardlake.sources.files import Files, base_name
+from wardlake.sources.files import Files
 from wardlake.sources.versions import Version, Versions
 
 MAX_ROWS_PER_FILE = 10_000_000
@@ -22,14 +21,6 @@ _HASHED = "~"
 _EXACT_VALUE = "_partition_value"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are spread over folders and ordered over the files in each."""
-
-    partition_by: str | None = None
-    cluster_by: tuple[str, ...] = ()
-
-
 def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Add rows to an append-only table, leaving its earlier files untouched."""
     df.write.parquet(path, mode="append", partitionBy=partition_by)
@@ -67,83 +58,83 @@ def read_version(
     return rows.select(*columns)
 
 
-def rewrite_table(
-    spark: SparkSession,
-    path: str,
-    change: Callable[[DataFrame | None], DataFrame],
-    layout: Layout,
-    notes: Mapping[str, Any] | None = None,
-) -> Version:
-    """Publish `change(current rows)` as the table's next version; a new table passes None.
-
-    `notes` become visible together with the rows and are carried into later versions.
-    """
-    versions = Versions(spark, path)
-    current = versions.current()
-    rows = change(read_version(spark, current) if current else None)
-    folder = versions.new_folder()
-    _write_laid_out(rows, folder, layout)
-    hashed_prefix = f"{layout.partition_by}={_HASHED}"
-    written = map(base_name, Files(spark).children(folder))
-    all_notes = {
-        **(current.notes if current else {}),
-        **(notes or {}),
-        "schema": rows.schema.jsonValue(),
-        "partition_by": layout.partition_by,
-        "has_hashed_folders": any(name.startswith(hashed_prefix) for name in written),
-    }
-    return versions.publish(folder, current, all_notes)
-
-
-def replace_table(df: DataFrame, path: str, layout: Layout = Layout()) -> Version:
+def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> Version:
     """Replace all of a table's rows and its schema at once, or create the table."""
-    return rewrite_table(df.sparkSession, path, lambda _: df, layout)
+    versions = Versions(df.sparkSession, path)
+    return _publish(df, versions, versions.current(), partition_by)
 
 
 def upsert_table(
     df: DataFrame,
     path: str,
     keys: Sequence[str],
-    layout: Layout = Layout(),
+    partition_by: str | None = None,
+    newest_by: Sequence[str] = (),
     notes: Mapping[str, Any] | None = None,
 ) -> Version:
-    """Merge rows with unique `keys` into a table, or create the table from them.
+    """Merge rows with unique `keys` into a table as `upsert` does, or create the table from them.
 
     All partitions are rewritten, since a key may move from one to another. That one write also
-    compacts and clusters the table.
+    compacts the table and clusters it on `keys`. `notes` become visible together with the rows,
+    and are carried into later versions.
     """
-
-    def merge(stored: DataFrame | None) -> DataFrame:
-        return df if stored is None else upsert(stored, df, keys)
-
-    return rewrite_table(df.sparkSession, path, merge, layout, notes)
+    versions = Versions(df.sparkSession, path)
+    current = versions.current()
+    if current is None:
+        merged = _in_ranges(df, partition_by, keys)
+    else:
+        merged = upsert(read_version(df.sparkSession, current), df, keys, newest_by)
+    carried = {**(current.notes if current else {}), **(notes or {})}
+    return _publish(merged, versions, current, partition_by, keys, carried)
 
 
-def cluster_table(spark: SparkSession, path: str, layout: Layout) -> Version:
-    """Rewrite a table's rows, unchanged, into few files with disjoint `cluster_by` ranges."""
+def cluster_table(spark: SparkSession, path: str, by: Sequence[str]) -> Version:
+    """Rewrite a table's rows, unchanged, into few files per partition with disjoint `by` ranges."""
+    versions = Versions(spark, path)
+    current = versions.current()
+    if current is None:
+        raise FileNotFoundError(f"no table has been published at {path}")
+    partition_by = current.notes["partition_by"]
+    rows = _in_ranges(read_version(spark, current), partition_by, by)
+    return _publish(rows, versions, current, partition_by, by, current.notes)
 
-    def keep(stored: DataFrame | None) -> DataFrame:
-        if stored is None:
-            raise FileNotFoundError(f"no table has been published at {path}")
-        return stored
 
-    return rewrite_table(spark, path, keep, layout)
+def _in_ranges(rows: DataFrame, partition_by: str | None, keys: Sequence[str]) -> DataFrame:
+    """Ranges follow the row counts, so a dominant partition value is shared by many tasks."""
+    return rows.repartitionByRange(*filter(None, [partition_by, *keys]))
 
 
-def _write_laid_out(rows: DataFrame, folder: str, layout: Layout) -> None:
-    partition = layout.partition_by
-    if partition and rows.schema[partition].dataType == TEXT:
-        value = F.col(partition)
-        is_unsafe = ~value.rlike(_FOLDER_SAFE)
-        hashed = F.concat(F.lit(_HASHED), F.sha2(value, 256))
-        rows = rows.withColumns(
-            {
-                _EXACT_VALUE: F.when(is_unsafe, value),
-                partition: F.when(is_unsafe, hashed).otherwise(value),
-            }
-        )
-    if layout.cluster_by:
-        # Ranges follow the row counts, so a dominant partition value is shared by many tasks.
-        order = [name for name in (partition, *layout.cluster_by) if name]
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(folder, partitionBy=partition)
+def _publish(
+    rows: DataFrame,
+    versions: Versions,
+    replaces: Version | None,
+    partition_by: str | None,
+    sort_by: Sequence[str] = (),
+    notes: Mapping[str, Any] | None = None,
+) -> Version:
+    stored = _with_folder_names(rows, partition_by) if partition_by else rows
+    if sort_by:
+        stored = stored.sortWithinPartitions(*filter(None, [partition_by, *sort_by]))
+    folder = versions.new_folder()
+    writer = stored.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    writer.parquet(folder, partitionBy=partition_by)
+    layout = {
+        "schema": rows.schema.jsonValue(),
+        "partition_by": partition_by,
+        "has_hashed_folders": Files(rows.sparkSession).holds(folder, f"{partition_by}={_HASHED}*"),
+    }
+    return versions.publish(folder, replaces, {**(notes or {}), **layout})
+
+
+def _with_folder_names(rows: DataFrame, partition_by: str) -> DataFrame:
+    if rows.schema[partition_by].dataType != TEXT:
+        return rows
+    value = F.col(partition_by)
+    is_unsafe = ~value.rlike(_FOLDER_SAFE)
+    hashed = F.concat(F.lit(_HASHED), F.sha2(value, 256))
+    return rows.withColumns(
+        {
+            _EXACT_VALUE: F.when(is_unsafe, value),
+            partition_by: F.when(is_unsafe, hashed).otherwise(value),
+        }
+    )

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.numbers import finite
-from wardlake.operators.records import latest_per_key
-from wardlake.plans.silver import KEY, LAYOUT, RECENCY, current_records
-from wardlake.sources.tables import append_table, read_table, read_version, rewrite_table
+from wardlake.plans.silver import KEY, PARTITION, RECENCY, current_records
+from wardlake.sources.tables import append_table, read_table, read_version, upsert_table
 from wardlake.sources.versions import Versions
 from wardlake.streaming.sinks import StreamRun
 from wardlake.streaming.sources import stream_versions
@@ -20,14 +19,7 @@ def merge_newest(records: DataFrame, silver_path: str) -> None:
     Silver keeps the winner's `record_seq` to settle ties with later batches; a row without one
     loses a tie. Batches may therefore come in any order, and more than once.
     """
-    arrived = current_records(records)
-
-    def newest(stored: DataFrame | None) -> DataFrame:
-        if stored is None:
-            return arrived
-        return latest_per_key(stored.unionByName(arrived, allowMissingColumns=True), [KEY], RECENCY)
-
-    rewrite_table(records.sparkSession, silver_path, newest, LAYOUT)
+    upsert_table(current_records(records), silver_path, [KEY], PARTITION, newest_by=RECENCY)
 
 
 def start_silver_upsert(records: DataFrame, silver_path: str, run: StreamRun) -> StreamingQuery:
