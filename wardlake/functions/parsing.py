@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from wardlake.functions import ColumnOrName, as_column
 
@@ -36,10 +36,14 @@ def json_object(text: ColumnOrName, schema: StructType) -> Column:
     overlooks text after the object and reports broken JSON like an empty object, so the text is
     parsed inside an envelope whose last field is only reached when the object was whole.
     """
-    envelope = StructType().add("object", schema).add("whole", BooleanType())
-    wrapped = F.concat(F.lit('{"object":'), as_column(text), F.lit(',"whole":true}'))
-    parsed = F.array(F.from_json(wrapped, envelope, _STANDARD_JSON))
-    return F.transform(parsed, lambda found: F.when(found["whole"], found["object"]))[0]
+    envelope = StructType().add("objects", ArrayType(schema)).add("whole", BooleanType())
+    wrapped = F.concat(F.lit('{"objects":['), as_column(text), F.lit('],"whole":true}'))
+
+    def only_object(parsed: Column) -> Column:
+        return F.when(parsed["whole"] & (F.size(parsed["objects"]) == 1), parsed["objects"][0])
+
+    # The one-element array binds the parsed value to a name, so that it is computed only once.
+    return F.transform(F.array(F.from_json(wrapped, envelope, _STANDARD_JSON)), only_object)[0]
 
 
 def csv_fields(line: ColumnOrName) -> Column:

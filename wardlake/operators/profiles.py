@@ -112,7 +112,8 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
             F.count("*").alias("_rows"),
         )
     )
-    merged = lanes.agg(
+    # Grouping by a constant gives no row for no input, where the sketch functions would fail.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("_sketch"), tracked).alias("_sketch"),
         F.sum("_rows").alias("total_records"),
     )

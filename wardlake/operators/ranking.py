@@ -29,7 +29,7 @@ def running_totals(
     sliced = sliced.withColumn("_cell", F.struct("_slice", *by))
     earlier = (Window.unboundedPreceding, -1)
 
-    slices = Window.partitionBy(F.lit(0), *(f"_cell.{name}" for name in by))
+    slices = Window.partitionBy(*(f"_cell.{name}" for name in by))
     earlier_slices = slices.orderBy("_cell._slice").rowsBetween(*earlier)
     totals = sliced.groupBy("_cell").agg(F.sum(weight).alias("_total"))
     offsets = totals.select(

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from wardlake.functions.parsing import parse_as
 from wardlake.operators.records import expand_json
+from wardlake.schemas import DATE, TEXT, record
 from wardlake.sources.files import Files, literal
 
 _CSV_DIALECT = {"header": True, "escape": '"'}
@@ -57,4 +58,8 @@ def read_json(
     if schema is None:
         return spark.read.json(exact_paths)
     lines = spark.read.text(exact_paths).where(F.trim("value") != "")
-    return expand_json(lines, "value", schema).select(*schema.names)
+    # Spark's JSON parser would take nearly any digits for a date, so dates are read as text.
+    dates = [field.name for field in schema if field.dataType == DATE]
+    as_sent = record(**{f.name: TEXT if f.name in dates else f.dataType for f in schema})
+    rows = expand_json(lines, "value", as_sent).select(*schema.names)
+    return rows.withColumns({name: parse_as(name, "date") for name in dates})
