@@ -23,7 +23,7 @@ SOURCES = [None, "", "EHR", "EHR", " ehr ", "LAB", "007", "KLINIK Ü"]
 AGES = [None, -1, 0, 4, 5, 45, 65, 66, 120, 121, 250]
 ODD_COSTS = [None, math.nan, math.inf, -math.inf, 0.0, -250.0, 15000.0, 15000.01, 1e6, 1000000.5]
 
-BROKEN_JSON = [None, "", "  ", "heartbeat", "{}", "[]", "null", "7", '{"patient_id":"PAT_1"', "{} x"]
+BROKEN_JSON = [None, "", "  ", "heartbeat", "{}", "[]", "null", "7", '{"patient_id":"P"', "{} x"]
 BROKEN_CSV = [None, "", "   ", ",,,", "PAT_2,short", '"PAT_3","",7.5', "a,b,1,c,d,e,f,g,2,extra"]
 MISTYPED = {
     "age": ["52", 41.5, "unknown", 3_000_000_000, True],
@@ -117,7 +117,7 @@ def _messages(random: Random) -> list[dict]:
         arrived = _loaded(random)["ingestion_timestamp"] if no % 10 == 0 else arrived
         sent = arrived - timedelta(minutes=random.choice([0, 0, 3, 40]))
         fields = {**_fields(random), "timestamp": f"{sent:%Y-%m-%dT%H:%M:%SZ}"}
-        body = {**_sent(random, {name: fields[name] for name in PAYLOAD.names}), "extra": {"a": [1]}}
+        body = {**_sent(random, {name: fields[name] for name in PAYLOAD.names}), "more": {"a": [1]}}
         payload = BROKEN_JSON[no] if no < len(BROKEN_JSON) else json.dumps(body)
         messages.append({"message_id": no * 7 % 300, "arrived_at": arrived, "payload": payload})
     return messages

@@ -14,6 +14,9 @@ def test_the_jobs_chain_into_a_lakehouse(spark, tmp_path, awkward_dir, capsys):
     main(["ingest", root, delivery, "DEMO", "--at", "2025-04-01T08:00"])
     main(["silver", root])
     assert "inserted=500" in capsys.readouterr().out
+    main(["silver", root, "--full"])
+    main(["unused", root, "--keep", "1"])
+    assert len(capsys.readouterr().out.splitlines()) == 1
     main(["gold", root])
     assert read_table(spark, Lake.under(root).gold).groupBy().sum("patient_count").first()[0] == 500
     main(["train", root, "cost"])

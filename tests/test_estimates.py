@@ -84,7 +84,8 @@ def test_a_value_right_at_the_share_survives_many_merged_sketches(spark):
 def test_a_fifth_of_the_patients_test_with_all_their_records(spark, data_dir):
     rows = dicts(train_test_split(spark, data_dir))
     expected = {row["record_seq"]: tidy(row["patient_id"]) for row in identified(data_dir)}
-    assert sorted((row["record_seq"], row["patient_id"]) for row in rows) == sorted(expected.items())
+    found = sorted((row["record_seq"], row["patient_id"]) for row in rows)
+    assert found == sorted(expected.items())
     sides, patients = {(row["patient_id"], row["is_test"]) for row in rows}, set(expected.values())
     assert len(sides) == len(patients)
     tested = sum(is_test for _, is_test in sides)

@@ -59,11 +59,11 @@ def test_csv_fields_are_matched_by_header_and_parsed_strictly(spark, landing, br
 def test_every_json_line_gives_one_row(spark, landing, bronze):
     source = deliver(
         landing / "a.json",
-        '{"patient_id": "P\\u00c9", "age": "52", "cost": 3, "admission_date": "2025-03-01", "x": 1}',
+        '{"patient_id": "P\\u00c9", "age": "52", "cost": 3, "admission_date": "2025-03-01"}',
         '[{"patient_id": "A"}, {"patient_id": "B"}]',
         " ",
         '{"patient_id": "C", "age": 4',
-        '{"age": 4, "admission_date": "2025-3-1"}',
+        '{"age": 4, "admission_date": "2025-3-1", "ward": "W1"}',
         '{"age": 5, "admission_date": "20180"}',
     )
     ingest(spark, source, "clinic", bronze, AT)
@@ -88,6 +88,8 @@ def test_a_file_loaded_twice_is_stored_twice(spark, landing, bronze, tmp_path):
 def test_an_unsupported_or_missing_file_is_an_error(spark, landing, bronze):
     with pytest.raises(ValueError, match="neither"):
         ingest(spark, deliver(landing / "a.txt", "patient_id", "PAT_1"), "ehr", bronze)
+    with pytest.raises(ValueError, match="names that start with"):
+        ingest(spark, deliver(landing / "_a.csv", "patient_id", "PAT_1"), "ehr", bronze)
     with pytest.raises(FileNotFoundError):
         ingest(spark, str(landing / "absent.csv"), "ehr", bronze)
 
@@ -122,6 +124,13 @@ def test_a_manifest_gives_each_file_its_sender_time_and_order(spark, landing, br
     ]
 
 
+def test_a_manifest_that_lists_a_file_twice_is_refused(spark, landing, bronze):
+    entries = [{"file_id": file_id, "file_name": "a.csv"} for file_id in (1, 2)]
+    deliver(landing / deliveries.MANIFEST, *map(json.dumps, entries))
+    with pytest.raises(ValueError, match="its own"):
+        ingest(spark, str(landing), "ehr", bronze)
+
+
 def test_record_seq_follows_the_lines_across_blocks_and_parts(
     spark, landing, bronze, configure, monkeypatch
 ):

@@ -1,4 +1,4 @@
-"""Training, saving and scoring, judged by held-out accuracy and exact round trips."""
+"""Training, saving and scoring, checked by held-out accuracy and exact round trips."""
 
 import math
 from collections import defaultdict
@@ -12,7 +12,7 @@ from pyspark.ml.feature import StringIndexer
 
 from tests.support import dicts, keyed, pair_auc, patient, table_rows, write_parquet
 from wardlake.ml import queries, scoring
-from wardlake.ml.evaluation import monitor_cost_model, top_factors
+from wardlake.ml.evaluation import calibration, monitor_cost_model, top_factors
 from wardlake.ml.features import index_categories, split
 from wardlake.ml.forests import (
     COST_FOREST,
@@ -22,7 +22,7 @@ from wardlake.ml.forests import (
     ModelNotFoundError,
     fit_forest,
 )
-from wardlake.ml.labels import label_readmission
+from wardlake.ml.labels import admission_examples, label_readmission
 from wardlake.ml.tracking import Run, archive_runs, log_runs, read_entries, summarize_runs
 from wardlake.ml.training import (
     fit_on_training_side,
@@ -30,7 +30,7 @@ from wardlake.ml.training import (
     train_cost_model,
     train_readmission_model,
 )
-from wardlake.schemas import INT, SILVER, record
+from wardlake.schemas import BRONZE, INT, SILVER, record
 from wardlake.sources.datasets import load
 from wardlake.sources.frames import frame_of
 from wardlake.sources.lake import Lake
@@ -210,8 +210,8 @@ def test_category_indexes_agree_with_mllib(spark, planted):
 
 
 def test_later_runs_are_appended_to_the_table_of_runs(spark, lake, tmp_path):
-    runs = [Run("stepped", {"numTrees": 5}, {"rmse": [9.0, 7.0, math.nan]}), Run("bare", {"a": 1}, {})]
-    for run in runs:
+    stepped = Run("stepped", {"numTrees": 5}, {"rmse": [9.0, 7.0, math.nan]})
+    for run in (stepped, Run("bare", {"numTrees": 1}, {})):
         log_runs(spark, lake.run_log, [run])
         table = archive_runs(read_entries(spark, lake.run_log), str(tmp_path / "runs"))
     assert keyed(table, "run_name", "rmse") == {"stepped": 7.0, "bare": None}
@@ -253,6 +253,45 @@ def test_all_factors_of_observed_readmissions_are_ranked(spark, shared_dir):
     assert sum(row.split_importance for row in factors) == pytest.approx(1)
 
 
+def test_calibration_bands_include_both_ends(spark):
+    scored = spark.sql("VALUES (0d, 0), (0.5d, 0), (0.5d, 1), (1d, 1)").toDF("risk", "label")
+    bands = calibration(scored, "risk", "label").orderBy("band_no").collect()
+    assert list(map(tuple, bands)) == [
+        (1, 0.0, 0.1, 1, 0.0, 0.0, 0.0),
+        (6, 0.5, 0.6, 2, 0.5, 0.5, math.sqrt(0.5) / 2),
+        (10, 0.9, 1.0, 1, 1.0, 1.0, 0.0),
+    ]
+
+
+def test_risks_are_close_to_the_observed_rates(spark, shared_dir):
+    bands = queries.readmission_risk_calibration(spark, shared_dir).collect()
+    gaps = [abs(band.mean_risk - band.observed_rate) for band in bands]
+    assert fmean(gaps, weights=[band.patient_count for band in bands]) < 0.06
+
+
+def test_admissions_still_open_are_no_examples_but_label_earlier_ones(spark):
+    def admitted(day, loaded, **fields):
+        return patient(" a", loaded, admission_date=date.fromisoformat(day), **fields)
+
+    records = [
+        admitted("2025-01-01", "2025-01-02", cost=1.0),
+        admitted("2025-01-01", "2025-01-09", cost=2.0),
+        admitted("2025-03-01", "2025-03-02", cost=3.0),
+        admitted("2025-03-31", "2025-03-31"),
+        patient("B", admission_date=None),
+    ]
+    examples = admission_examples(frame_of(spark, records, BRONZE)).orderBy("admission_date")
+    found = examples.select("cost", "prior_admissions", "readmitted").collect()
+    assert list(map(tuple, found)) == [(2.0, 0, 0), (3.0, 1, 1)]
+
+
+def test_the_history_model_beats_chance_on_unseen_patients(spark, shared_dir):
+    rows = dicts(queries.readmission_model_history(spark, shared_dir))
+    single_valued((row["patient_id"], row["is_test"]) for row in rows)
+    auc = pair_auc((row["risk"], row["readmitted"]) for row in rows if row["is_test"])
+    assert rows[0]["test_auc"] == pytest.approx(auc) and auc > 0.55
+
+
 def test_equal_requests_get_equal_costs_that_beat_the_mean(spark, shared_dir):
     asked = {row["request_id"]: features(row) for row in table_rows(shared_dir, "score_requests")}
     answers = queries.cost_score_requests(spark, shared_dir).collect()

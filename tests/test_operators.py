@@ -44,7 +44,8 @@ def values_of(spark, values):
 
 def test_blank_keys_stay_unless_asked(spark):
     rows = rows_of(spark, (None,), ("  ",), (" a ",))
-    assert [row.key for row in normalize_strings(require_keys(rows, ["key"])).collect()] == ["", "A"]
+    cleaned = normalize_strings(require_keys(rows, ["key"]))
+    assert [row.key for row in cleaned.collect()] == ["", "A"]
     assert require_keys(rows, ["key"], drop_blank=True).count() == 1
 
 
@@ -129,10 +130,10 @@ def test_a_silent_day_is_only_seen_when_gaps_are_filled(spark):
     assert keyed(drifting, "day", "record_count") == {date(2025, 1, 4): 0}
 
 
-def test_gaps_are_found_within_and_between_hours(spark):
-    clock = ["08:00", "08:00", "08:45", "08:50", "09:05", "12:05"]
+def test_gaps_are_found_within_and_between_minutes(spark):
+    clock = ["08:00:00", "08:00:00", "08:00:45", "08:00:50", "08:01:26", "11:01:26"]
     events = ({"at": utc(f"2025-01-01T{time}")} for time in clock)
-    gaps = event_gaps(frame_of(spark, events, record(at=TIMESTAMP)), "at", [], 0.25).first()
+    gaps = event_gaps(frame_of(spark, events, record(at=TIMESTAMP)), "at", [], 0.01).first()
     assert (gaps.event_count, gaps.longest_gap_hours, gaps.late_gaps) == (5, 3.0, 2)
 
 

@@ -104,6 +104,11 @@ def test_plain_data_is_never_published_over(spark, path):
     assert stored(spark, path) == {1: "A"}
 
 
+def test_plain_data_can_have_another_format(spark, path):
+    table_of(spark, {1: "A"}).write.orc(path)
+    assert keyed(read_table(spark, path, file_format="orc"), "id", "part") == {1: "A"}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_compaction_and_merges_leave_sorted_files_with_disjoint_ranges(spark, path):
     def file_count(version):

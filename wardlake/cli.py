@@ -27,6 +27,7 @@ from wardlake.session import build_session
 from wardlake.sources.lake import Lake
 from wardlake.sources.synthetic import synthetic_patients
 from wardlake.sources.tables import read_table
+from wardlake.sources.versions import Versions
 from wardlake.streaming import queries as stream_queries
 
 _QUERY_MODULES = (
@@ -101,6 +102,14 @@ def _score(spark: SparkSession, args: Namespace) -> None:
         score_cost(cost_model, requests).write.parquet(args.output)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of old table and model versions, for a retention job to expire."""
+    lake = args.lake
+    for location in (lake.silver, lake.gold, lake.cost_model, lake.readmission_model):
+        for folder in Versions(spark, location).unused_folders(args.keep):
+            print(folder)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a dataset folder."""
     result = named_queries()[args.name](spark, args.data_dir)
@@ -148,6 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("output", help="new folder for the answers")
     score.add_argument("--risk", action="store_true", help="add the readmission probability")
 
+    unused = command("unused", _unused)
+    unused.add_argument("--keep", type=int, default=2, help="newest versions to leave out")
+
     query = command("query", _query, on_lake=False)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="folder with one <table>.parquet for each input")

@@ -69,6 +69,25 @@ def lineage_history(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.json(log_path, LINEAGE_ENTRY, timestampFormat=_TIME_FORMAT)
 
 
+def layer_flow(history: DataFrame) -> DataFrame:
+    """The graph reduced to its layers, small enough to draw; a layer is a name's first part.
+
+    Per pair of layers and kind of step: its distinct edges, its entries and their latest time.
+    """
+    edges = history.groupBy("source_name", "target_name", "transform_type").agg(
+        F.count("*").alias("entries"), F.max("recorded_at").alias("latest")
+    )
+    return edges.groupBy(
+        F.substring_index("source_name", "/", 1).alias("source_layer"),
+        F.substring_index("target_name", "/", 1).alias("target_layer"),
+        "transform_type",
+    ).agg(
+        F.count("*").alias("edge_count"),
+        F.sum("entries").alias("entry_count"),
+        F.max("latest").alias("last_recorded_at"),
+    )
+
+
 def downstream_impact(history: DataFrame, start: str = BRONZE) -> DataFrame:
     """Every dataset that bad data in `start` can reach, how soon, and through which input."""
     reached = shortest_paths(_edges(history), _names(history.sparkSession, start))

@@ -78,6 +78,20 @@ SELECT {sql.RUN_TIME}, *, 'nightly run' FROM (VALUES
 """
 
 
+def lineage_layer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How data flows from layer to layer, for the governance page's diagram."""
+    return lineage.layer_flow(load(spark, data_dir, "lineage_log"))
+
+
+LINEAGE_LAYER_FLOW_SQL = """
+SELECT split_part(source_name, '/', 1) AS source_layer,
+    split_part(target_name, '/', 1) AS target_layer, transform_type,
+    count(DISTINCT [source_name, target_name]) AS edge_count, count(*) AS entry_count,
+    max(recorded_at) AS last_recorded_at
+FROM lineage_log GROUP BY ALL
+"""
+
+
 def _walk_sql(name: str, edges: str, origins: str) -> str:
     """A breadth-first walk, as a recursive table keyed by origin and node."""
     return f"""{name}(origin, node, hops, via) USING KEY (origin, node) AS (

@@ -20,6 +20,8 @@ from wardlake.plans.gold import GRAIN
 from wardlake.schemas import DOUBLE, INT, TEXT, record
 from wardlake.sources.frames import frame_of
 
+_INTACT = ""
+_CIRCLE_ROWS = 1000
 _FACTOR = record(
     factor_rank=INT,
     feature=TEXT,
@@ -42,10 +44,9 @@ def _cost_cells(records: DataFrame, by: Sequence[str]) -> DataFrame:
     They determine the error of any prediction that is constant within the group, so a model has
     to score only one row for each.
     """
-    return (
-        records.where(is_finite("cost"))
-        .groupBy(*by)
-        .agg(F.count("*").alias("size"), F.avg("cost").alias("mean"), F.var_pop("cost").alias("var"))
+    billed = records.where(is_finite("cost"))
+    return billed.groupBy(*by).agg(
+        F.count("*").alias("size"), F.avg("cost").alias("mean"), F.var_pop("cost").alias("var")
     )
 
 
@@ -141,40 +142,66 @@ def simple_score_areas(patients: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, risk: str, label: str, bands: int = 10) -> DataFrame:
+    """Per band of predicted risk, the mean risk beside the rate that was observed.
+
+    AUC only judges the order of the risks. This shows whether a risk of 0.65 can be read as a 65%
+    chance; `rate_error` is the standard error to expect of the rate if it can.
+    """
+    band_no = F.least(F.floor(F.col(risk) * bands) + 1, F.lit(bands)).cast("int")
+    variance = F.sum(F.col(risk) * (1 - F.col(risk)))
+    return scored.groupBy(band_no.alias("band_no")).agg(
+        ((band_no - 1) / bands).alias("risk_low"),
+        (band_no / bands).alias("risk_high"),
+        F.count("*").alias("patient_count"),
+        F.avg(risk).alias("mean_risk"),
+        F.avg(label).alias("observed_rate"),
+        (F.sqrt(variance) / F.count("*")).alias("rate_error"),
+    )
+
+
 def top_factors(classifier: Forest, test_rows: DataFrame, key: str = "patient_id") -> DataFrame:
     """Rank a classifier's features by the held-out AUC that is lost when each is shuffled.
 
     That is permutation importance (Breiman, 2001). `split_importance`, which the trees report
-    themselves, stands beside it but favours features with many values. Rows pass their values on
-    within random circles of about a thousand, so shuffling needs no global order.
+    themselves, stands beside it but favours features with many values.
     """
     features, label = classifier.spec.features, classifier.spec.label
-    rows = measure(test_rows.select(stable_draw(key, "shuffle").alias("_draw"), *features, label))
-    circle = Window.partitionBy(F.floor(F.col("_draw") * math.ceil(rows.rows / 1000)))
-    own, circle = F.struct(*features), circle.orderBy("_draw")
-    donor = F.coalesce(F.lead(own).over(circle), F.first(own).over(circle))
-    variants = (
-        rows.frame.withColumn("_donor", donor)
-        .withColumn("shuffled", F.explode(F.lit(["", *features])))
-        .withColumns(
-            {
-                name: F.when(F.col("shuffled") == name, F.col("_donor")[name]).otherwise(F.col(name))
-                for name in features
-            }
-        )
-    )
-    areas = area_under_roc(classifier.predict(variants, "_risk"), "_risk", label, ["shuffled"])
+    variants = _shuffle_each(test_rows.select(key, *features, label), key, features)
+    areas = area_under_roc(classifier.predict(variants, "risk"), "risk", label, ["shuffled"])
     auc = {area.shuffled: area.auc for area in areas.collect()}
+    model_auc = auc.get(_INTACT)
     factors = [
         {
             "feature": name,
-            "auc_drop": None if auc.get("") is None else auc[""] - auc[name],
+            "auc_drop": None if model_auc is None else model_auc - auc[name],
             "split_importance": importance,
             "shuffled_auc": auc.get(name),
-            "model_auc": auc.get(""),
+            "model_auc": model_auc,
         }
         for name, importance in classifier.importances().items()
     ]
     factors.sort(key=lambda f: (f["auc_drop"] or 0, f["split_importance"]), reverse=True)
     ranked = ({"factor_rank": rank, **factor} for rank, factor in enumerate(factors, start=1))
     return frame_of(test_rows.sparkSession, ranked, _FACTOR)
+
+
+def _shuffle_each(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The rows intact, and once more for each column with that one `shuffled`.
+
+    Rows pass their values on within random circles of about `_CIRCLE_ROWS`, which needs no global
+    order and keeps every column's distribution.
+    """
+    rows = measure(df.withColumn("_draw", stable_draw(key, "shuffle")))
+    circle_no = F.floor(F.col("_draw") * math.ceil(rows.rows / _CIRCLE_ROWS))
+    circle, own = Window.partitionBy(circle_no).orderBy("_draw"), F.struct(*columns)
+    donor = F.coalesce(F.lead(own).over(circle), F.first(own).over(circle))
+
+    def in_variant(name: str) -> Column:
+        return F.when(F.col("shuffled") == name, F.col("_donor")[name]).otherwise(F.col(name))
+
+    return (
+        rows.frame.withColumn("_donor", donor)
+        .withColumn("shuffled", F.explode(F.lit([_INTACT, *columns])))
+        .withColumns({name: in_variant(name) for name in columns})
+    )

@@ -59,7 +59,8 @@ def index_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     counts = category_frequencies(df, columns)
     ranked = running_totals(counts, ["column_name"], [F.desc("frequency"), "category"], F.lit(1))
-    return ranked.select(*counts.columns, F.col("weight_before").cast("int").alias("category_index"))
+    index = F.col("weight_before").cast("int")
+    return ranked.select(*counts.columns, index.alias("category_index"))
 
 
 def attach_category(rows: DataFrame, categories: Measured, column: str, value: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 A tree can't tell apart rows with the same features. So one aggregation first condenses the
 training rows into weighted cells, and the forest's many passes run over those. Their number
 depends on the variety of the features, not on the size of the table. Every row counts through its
-cell's weight; the trees' bootstrap samples draw whole cells.
+cell's weight, and the trees' bootstrap samples draw shares of cells instead of single rows.
 """
 
 import math
@@ -26,7 +26,7 @@ from wardlake.sources.versions import Versions
 # The most values that a tree distinguishes in one feature. Categories beyond the most frequent
 # ones share the last bin with those that training never saw.
 MAX_BINS = 128
-CELLS_PER_TASK = 25_000
+CELLS_PER_TASK = 10_000
 # A floating-point feature enters a cell's key by bands that are this fraction of its size wide.
 BAND_WIDTH = 0.02
 
@@ -64,6 +64,12 @@ COST_FOREST = ForestSpec("cost-forest", "cost", ("age", "gender", "department",
 READMISSION_FOREST = ForestSpec(
     "readmission-forest", LABEL, ("age", "gender", "department", "cost"), is_classifier=True
 )
+ADMISSION_FOREST = ForestSpec(
+    "readmission-30day-forest",
+    LABEL,
+    (*READMISSION_FOREST.features, "prior_admissions"),
+    is_classifier=True,
+)
 
 
 @dataclass(frozen=True)
@@ -121,11 +127,13 @@ class TrainingSet:
         condensed = measure(_condense(usable(rows, spec.columns), spec))
         if not condensed.rows:
             raise ValueError(f"{spec.name} has no training row with all of {spec.columns}")
-        # MLlib needs at least as many rows as bins, so a very small set is repeated.
-        copies = F.array_repeat(F.lit(0), math.ceil(MAX_BINS / condensed.rows))
+        # A heavy cell is cut into shares, so that a bootstrap sample seldom misses it altogether.
+        # A very small set is cut further, since MLlib needs at least as many rows as bins.
+        shares = (1 + F.log2("_weight").cast("int")) * math.ceil(MAX_BINS / condensed.rows)
+        share = F.explode(F.array_repeat(F.col("_weight") / shares, shares))
         # Bootstrap draws follow row positions. Fixing these makes the seed fix the forest.
         cells = (
-            condensed.frame.withColumn("_copy", F.explode(copies))
+            condensed.frame.withColumn("_weight", share)
             .repartition(math.ceil(condensed.rows / CELLS_PER_TASK), "_cell")
             .sortWithinPartitions("_cell")
         )
@@ -144,7 +152,10 @@ class TrainingSet:
             maxBins=MAX_BINS,
             seed=spec.seed,
         )
-        trees = _fit_classifier(estimator, encoded) if spec.is_classifier else estimator.fit(encoded)
+        if spec.is_classifier:
+            trees = _fit_classifier(estimator, encoded)
+        else:
+            trees = estimator.fit(encoded)
         return Forest(spec, PipelineModel([*self.encoders, trees]))
 
 

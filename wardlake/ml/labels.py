@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import finite, holds
-from wardlake.operators.records import normalize_strings, require_keys
+from wardlake.operators.records import latest_per_key, normalize_strings, require_keys
+from wardlake.plans.silver import KEY, RECENCY
 
 LABEL = "readmitted"
+ADMISSION = (KEY, "admission_date")
 
 
 def readmission_rule(age: int = 65, cost: float = 15_000) -> Column:
@@ -25,8 +27,8 @@ def label_readmission(patients: DataFrame) -> DataFrame:
 def with_observed_label(patients: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add `readmitted`: 1 if any follow-up says so, else 0 if any says 0, else null."""
     valid = outcomes.where(F.col(LABEL).isin(0, 1))
-    observed = valid.groupBy("patient_id").agg(F.max(LABEL).alias(LABEL))
-    return patients.join(observed, "patient_id", "left")
+    observed = valid.groupBy(KEY).agg(F.max(LABEL).alias(LABEL))
+    return patients.join(observed, KEY, "left")
 
 
 def admission_labels(bronze: DataFrame, within_days: int = 30) -> DataFrame:
@@ -35,12 +37,27 @@ def admission_labels(bronze: DataFrame, within_days: int = 30) -> DataFrame:
     Repeats and corrections collapse before the window, so even a placeholder id with a third of
     all records brings no more rows to it than the calendar has days.
     """
-    admission = ["patient_id", "admission_date"]
-    admissions = normalize_strings(require_keys(bronze.select(*admission), admission)).distinct()
-    visits = Window.partitionBy("patient_id").orderBy("admission_date")
+    return _label_visits(_dated_records(bronze).select(*ADMISSION).distinct(), within_days)
+
+
+def admission_examples(bronze: DataFrame, within_days: int = 30) -> DataFrame:
+    """The labelled admissions that a model can learn from, each with its latest record's fields.
+
+    Admissions less than `within_days` before the last load are left out. Their time to come back
+    isn't over, and calling them negative would understate the risk.
+    """
+    admissions = latest_per_key(_dated_records(bronze), ADMISSION, RECENCY)
+    last_closed_day = F.date_sub(bronze.agg(F.max("ingestion_date")).scalar(), within_days)
+    return _label_visits(admissions, within_days).where(F.col("admission_date") <= last_closed_day)
+
+
+def _dated_records(bronze: DataFrame) -> DataFrame:
+    return normalize_strings(require_keys(bronze, ADMISSION))
+
+
+def _label_visits(admissions: DataFrame, within_days: int) -> DataFrame:
+    visits = Window.partitionBy(KEY).orderBy("admission_date")
     wait = F.datediff(F.lead("admission_date").over(visits), "admission_date")
-    return admissions.select(
-        *admission,
-        (F.row_number().over(visits) - 1).cast("long").alias("prior_admissions"),
-        wait.alias("days_to_next"),
-    ).withColumn(LABEL, holds(F.col("days_to_next") <= within_days).cast("int"))
+    prior = (F.row_number().over(visits) - 1).cast("long")
+    counted = admissions.withColumns({"prior_admissions": prior, "days_to_next": wait})
+    return counted.withColumn(LABEL, holds(F.col("days_to_next") <= within_days).cast("int"))

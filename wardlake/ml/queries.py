@@ -58,7 +58,8 @@ def cost_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 COST_FEATURE_VECTORS_SQL = f"""
 WITH usable AS (
     SELECT * FROM silver_patients
-    WHERE isfinite(cost) AND age IS NOT NULL AND gender || department || diagnosis_code IS NOT NULL),
+    WHERE isfinite(cost) AND age IS NOT NULL
+        AND gender || department || diagnosis_code IS NOT NULL),
 indexes AS ({_category_index_sql("usable")})
 SELECT patient_id,
     [age, g.category_index, d.category_index, c.category_index]::DOUBLE[] AS features, cost AS label
@@ -191,7 +192,8 @@ def best_training_runs(spark: SparkSession, data_dir: str, count: int = 10) -> D
 
 
 BEST_TRAINING_RUNS_SQL = f"""
-SELECT metric_name, (row_number() OVER best_first)::INT AS run_rank, run_id, metric_value, model_path
+SELECT metric_name, (row_number() OVER best_first)::INT AS run_rank,
+    run_id, metric_value, model_path
 FROM ({TRAINING_RUN_LOG_SQL}) UNPIVOT (metric_value FOR metric_name IN (rmse, auc))
 WHERE model_path IS NOT NULL
 WINDOW best_first AS (
@@ -233,11 +235,21 @@ def readmission_model_observed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _readmission_risks(spark: SparkSession, data_dir: str, outcomes: DataFrame | None) -> DataFrame:
     lake, silver_path = Lake.scratch(spark), table_path(data_dir, "silver_patients")
-    trained = training.train_readmission_model(
-        spark, silver_path, lake.readmission_model, lake.run_log, outcomes
-    )
+    paths = (silver_path, lake.readmission_model, lake.run_log)
+    return _risks(training.train_readmission_model(spark, *paths, outcomes), KEY)
+
+
+def readmission_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and log a classifier of real 30-day readmissions; returns the risks."""
+    lake, bronze_path = Lake.scratch(spark), table_path(data_dir, "bronze_records")
+    paths = (bronze_path, lake.readmission_model, lake.run_log)
+    trained = training.train_admission_model(spark, *paths)
+    return _risks(trained, *labels.ADMISSION, "prior_admissions")
+
+
+def _risks(trained: training.Training, *columns: str) -> DataFrame:
     return trained.scored.select(
-        KEY,
+        *columns,
         labels.LABEL,
         "is_test",
         F.col("prediction").alias("risk"),
@@ -247,10 +259,20 @@ def _readmission_risks(spark: SparkSession, data_dir: str, outcomes: DataFrame |
 
 def readmission_top_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the classifier of observed readmissions, ranked by what they contribute."""
-    silver, spec = load(spark, data_dir, "silver_patients"), READMISSION_FOREST
-    patients = training.observed_patients(silver, load(spark, data_dir, "readmission_outcomes"), spec)
+    return evaluation.top_factors(*_classifier_and_test_side(spark, data_dir))
+
+
+def readmission_risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed readmission rates of held-out patients, in ten bands of risk."""
+    classifier, held_out = _classifier_and_test_side(spark, data_dir)
+    return evaluation.calibration(classifier.predict(held_out, "risk"), "risk", labels.LABEL)
+
+
+def _classifier_and_test_side(spark: SparkSession, data_dir: str) -> tuple[Forest, DataFrame]:
+    outcomes, spec = load(spark, data_dir, "readmission_outcomes"), READMISSION_FOREST
+    patients = training.observed_patients(load(spark, data_dir, "silver_patients"), outcomes, spec)
     held_out = training.split_patients(patients, spec).where("is_test")
-    return evaluation.top_factors(training.fit_on_training_side(patients, spec), held_out)
+    return training.fit_on_training_side(patients, spec), held_out
 
 
 def cost_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +307,8 @@ def readmission_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = features.usable(load(spark, data_dir, "silver_patients"), COST_FOREST.columns)
     cost_model = _loaded_model(silver, COST_FOREST)
     risk_model = _loaded_model(labels.label_readmission(silver), READMISSION_FOREST)
-    answers = scoring.score_unbilled(cost_model, risk_model, load(spark, data_dir, "score_requests"))
+    requests = load(spark, data_dir, "score_requests")
+    answers = scoring.score_unbilled(cost_model, risk_model, requests)
     return answers.select("request_id", "scored", "predicted_cost", "risk")
 
 

@@ -58,7 +58,8 @@ def score_cost_batches(forest: Forest, batches: DataFrame) -> DataFrame:
             "accepted": holds(F.forall("patients", is_whole)),
         }
     )
-    listed = F.posexplode_outer(F.when(F.col("accepted"), F.col("patients"))).alias("place", "entry")
+    to_score = F.when(F.col("accepted"), F.col("patients"))
+    listed = F.posexplode_outer(to_score).alias("place", "entry")
     entries = checked.select(*summary, listed).select(*summary, "place", "entry.*")
     answer = F.when(F.col("place").isNotNull(), F.struct("place", "predicted_cost"))
     in_order = F.sort_array(F.collect_list(answer))["predicted_cost"]

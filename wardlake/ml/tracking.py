@@ -111,7 +111,8 @@ def best_runs(entries: DataFrame, count: int = 10) -> DataFrame:
         .dropna(subset=["model_path", "metric_value"])
     )
     direction = F.coalesce(*(F.when(F.col("metric_name") == m, d) for m, d in METRICS.items()))
-    best_first = Window.partitionBy("metric_name").orderBy(direction * F.col("metric_value"), "run_id")
+    loss = direction * F.col("metric_value")
+    best_first = Window.partitionBy("metric_name").orderBy(loss, "run_id")
     # Spark applies a rank limit inside every task, so only a few rows of each are shuffled.
     return (
         results.withColumn("run_rank", F.row_number().over(best_first))

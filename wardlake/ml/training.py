@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType
 from wardlake.ml.evaluation import rmse
 from wardlake.ml.features import split, usable
 from wardlake.ml.forests import (
+    ADMISSION_FOREST,
     COST_FOREST,
     READMISSION_FOREST,
     Forest,
@@ -19,10 +20,17 @@ from wardlake.ml.forests import (
     TrainingSet,
     fit_forest,
 )
-from wardlake.ml.labels import label_readmission, with_observed_label
+from wardlake.ml.labels import (
+    ADMISSION,
+    LABEL,
+    admission_examples,
+    label_readmission,
+    with_observed_label,
+)
 from wardlake.ml.tracking import Run, log_runs
 from wardlake.operators.ranking import area_under_roc
-from wardlake.plans.silver import KEY, read_silver
+from wardlake.plans.bronze import read_bronze
+from wardlake.plans.silver import KEY, RECENCY, read_silver
 from wardlake.schemas import DOUBLE, INT, LONG, record
 from wardlake.sources.frames import frame_of
 from wardlake.sources.scratch import checkpoint
@@ -53,7 +61,7 @@ class Training:
 
 def split_patients(patients: DataFrame, spec: ForestSpec) -> DataFrame:
     """The patients that have all that `spec` needs, a fifth of them marked `is_test`."""
-    return split(usable(patients, spec.columns).select(KEY, *spec.columns), KEY, seed=spec.seed)
+    return split(usable(patients, spec.columns), KEY, seed=spec.seed)
 
 
 def fit_on_training_side(patients: DataFrame, spec: ForestSpec) -> Forest:
@@ -86,12 +94,25 @@ def train_readmission_model(
     `readmitted` column, and only failing both from the stand-in rule.
     """
     if outcomes is None:
-        patients = label_readmission(read_table(spark, silver_path))
+        patients = label_readmission(read_table(spark, silver_path)).where(F.col(LABEL).isin(0, 1))
     else:
         patients = observed_patients(read_silver(spark, silver_path), outcomes, spec)
     return _train(patients, spec, model_path, run_log_path)
 
 
+def train_admission_model(
+    spark: SparkSession, bronze_path: str, model_path: str, run_log_path: str
+) -> Training:
+    """Train a classifier on the 30-day readmissions in the raw history, one row per admission.
+
+    It also knows how often the patient was admitted before. All of a patient's admissions fall on
+    the same side of the split.
+    """
+    needed = (*ADMISSION, *RECENCY, "ingestion_date", *READMISSION_FOREST.features)
+    admissions = checkpoint(admission_examples(read_bronze(spark, bronze_path).select(*needed)))
+    return _train(admissions, ADMISSION_FOREST, model_path, run_log_path)
+
+
 def observed_patients(silver: DataFrame, outcomes: DataFrame, spec: ForestSpec) -> DataFrame:
     """The usable patients with an observed outcome, joined once for all the passes to come."""
     labelled = usable(with_observed_label(silver, outcomes), spec.columns)
@@ -143,7 +164,7 @@ def select_cost_model(
     for forest, error in zip(forests, errors):
         spec, is_best = forest.spec, forest is best
         runs.append(Run(spec.name, _params(spec), {"rmse": error}, saved_path if is_best else None))
-        candidates.append({**common, "max_depth": spec.depth, "test_rmse": error, "is_best": is_best})
+        candidates.append(dict(common, max_depth=spec.depth, test_rmse=error, is_best=is_best))
     log_runs(spark, run_log_path, runs)
     return frame_of(spark, candidates, _CANDIDATE)
 

@@ -61,7 +61,7 @@ def build_stages(edges: DataFrame) -> DataFrame:
             break
         pending.append(following)
 
-    names = edges.select(F.explode(F.array("source", "target")).alias("node"), F.lit(0).alias("wait"))
+    names = edges.select(F.explode(F.array("source", "target")), F.lit(0)).toDF("node", "wait")
     waits = (level.frame.select("target", F.lit(no)) for no, level in enumerate(pending, start=1))
     stage = F.max("wait")
     return (

@@ -51,7 +51,8 @@ def measure(df: DataFrame) -> Measured:
     frame = checkpoint(df.observe(observation, F.count("*").alias("_rows"), *lengths))
     totals = observation.get
     fixed_bytes = totals["_rows"] * 16 * (len(df.columns) + 1)
-    return Measured(frame, totals["_rows"], fixed_bytes + sum(totals[name] or 0 for name in variable))
+    variable_bytes = sum(totals[name] or 0 for name in variable)
+    return Measured(frame, totals["_rows"], fixed_bytes + variable_bytes)
 
 
 def attach(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> DataFrame:

@@ -35,7 +35,7 @@ def column_moments(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
 
 @dataclass(frozen=True)
 class Baseline:
-    """A column's overall moments, held as constants so that tables and streams can be judged."""
+    """A column's overall moments, held as constants so that they apply to streams too."""
 
     value_count: int
     mean: float | None
@@ -106,8 +106,11 @@ def iterated_anomalies(df: DataFrame, column: str, sigmas: float = SIGMAS) -> Da
     since the passes in between work on the count of each distinct value.
     """
     rows = df.where(is_finite(column))
-    counts = rows.groupBy(F.col(column).cast("double").alias("value")).count()
-    baselines = _clipping_baselines(checkpoint(counts), sigmas)
+    counts = checkpoint(rows.groupBy(F.col(column).cast("double").alias("value")).count()).persist()
+    try:
+        baselines = _clipping_baselines(counts, sigmas)
+    finally:
+        counts.unpersist()
     zscores = F.array(*(baseline.zscore(column) for baseline in baselines)).cast("array<double>")
     first_beyond = F.array_position(F.transform(zscores, lambda z: F.abs(z) > sigmas), True)
     return (

@@ -52,10 +52,9 @@ def area_under_roc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()
     half, and null without both classes. It comes from counts per distinct score, so no pair is
     formed. Rows without a score are left out.
     """
-    per_score = (
-        df.where(F.col(score).isNotNull())
-        .groupBy(*by, score)
-        .agg(F.count_if(F.col(label) == 1).alias("_yes"), F.count_if(F.col(label) == 0).alias("_no"))
+    scored = df.where(F.col(score).isNotNull())
+    per_score = scored.groupBy(*by, score).agg(
+        F.count_if(F.col(label) == 1).alias("_yes"), F.count_if(F.col(label) == 0).alias("_no")
     )
     wins = F.col("_yes") * (F.col("weight_before") + F.col("_no") / 2)
     positives, negatives = sum_or_zero("_yes"), sum_or_zero("_no")

@@ -1,6 +1,6 @@
 """Series over time: daily volumes, their drift, and the gaps between events.
 
-Windows here run over one row per day or hour, so the calendar bounds them, not the table.
+Windows here run over one row per day or minute, so the calendar bounds them, not the table.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import holds
-from wardlake.functions.times import MICROS_PER_HOUR, hours_between
+from wardlake.functions.times import hours_between
 from wardlake.sources.scratch import checkpoint
 
 
@@ -91,15 +91,15 @@ def event_gaps(df: DataFrame, time_column: str, by: Sequence[str], limit_hours:
     between consecutive ones, and `late_gaps`, the number of gaps strictly above `limit_hours`.
 
     A streaming source has nearly as many times as rows, too many to sort in one task. So gaps are
-    found within each hour first, and then between the hours.
+    found within each minute first, and then between the minutes.
     """
-    hour = F.floor(F.unix_micros(time_column) / MICROS_PER_HOUR)
+    minute = F.floor(F.unix_seconds(time_column) / 60)
     times = df.select(*by, time_column).dropna(subset=time_column).distinct()
-    in_hour = Window.partitionBy(*by, "_hour").orderBy(time_column)
-    hours = (
-        times.withColumn("_hour", hour)
-        .withColumn("_gap", hours_between(F.lag(time_column).over(in_hour), time_column))
-        .groupBy(*by, "_hour")
+    in_minute = Window.partitionBy(*by, "_minute").orderBy(time_column)
+    minutes = (
+        times.withColumn("_minute", minute)
+        .withColumn("_gap", hours_between(F.lag(time_column).over(in_minute), time_column))
+        .groupBy(*by, "_minute")
         .agg(
             F.count("*").alias("_events"),
             F.min(time_column).alias("_first"),
@@ -108,9 +108,9 @@ def event_gaps(df: DataFrame, time_column: str, by: Sequence[str], limit_hours:
             F.count_if(F.col("_gap") > limit_hours).alias("_late"),
         )
     )
-    previous = F.lag("_last").over(Window.partitionBy(*by).orderBy("_hour"))
+    previous = F.lag("_last").over(Window.partitionBy(*by).orderBy("_minute"))
     return (
-        hours.withColumn("_gap", hours_between(previous, "_first"))
+        minutes.withColumn("_gap", hours_between(previous, "_first"))
         .groupBy(*by)
         .agg(
             F.sum("_events").alias("event_count"),

@@ -29,7 +29,7 @@ _MERGE_RUN = record(
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A working lakehouse whose Silver table starts as the dataset's."""
     lake = Lake.scratch(spark)
-    silver.restore_silver(spark, table_path(data_dir, "silver_patients"), lake.silver)
+    silver.restore_silver(load(spark, data_dir, "silver_patients"), lake.silver)
     return lake
 
 

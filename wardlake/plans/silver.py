@@ -61,9 +61,12 @@ def current_records(records: DataFrame, recency: Sequence[str] = RECENCY) -> Dat
     return normalize_strings(latest_per_key(identified, [KEY], recency), other_text)
 
 
-def restore_silver(spark: SparkSession, export_path: str, silver_path: str) -> Version:
-    """Make an exported Silver table the stored one. Its next merge or compaction clusters it."""
-    return replace_table(read_silver(spark, export_path), silver_path, PARTITION)
+def restore_silver(patients: DataFrame, silver_path: str) -> Version:
+    """Make curated rows from elsewhere, one per patient, the stored Silver table.
+
+    This is how a backup or a table in another format is taken over. The next merge clusters it.
+    """
+    return replace_table(patients.select(*SILVER.names), silver_path, PARTITION)
 
 
 def refresh_silver(

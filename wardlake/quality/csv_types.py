@@ -30,7 +30,9 @@ def infer_field_types(files: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.col("value") != "")
         .withColumn("rank", _narrowest_type(F.col("value")))
         .groupBy("file_id", "place")
-        .agg(F.count("*").alias("values"), F.min("rank").alias("least"), F.max("rank").alias("most"))
+        .agg(
+            F.count("*").alias("values"), F.min("rank").alias("least"), F.max("rank").alias("most")
+        )
     )
     is_number = F.col("most") <= TYPES.index("double")
     inferred = F.when(is_number | (F.col("least") == F.col("most")), F.lit([*TYPES])[F.col("most")])

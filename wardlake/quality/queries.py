@@ -275,9 +275,7 @@ SELECT source_system, ingestion_date, count(*) AS row_count,
     count(*) FILTER ({sql.BAD_AGE}) AS bad_age, count(*) FILTER ({sql.BAD_COST}) AS bad_cost,
     count(*) FILTER ({sql.BAD_GENDER}) AS bad_gender,
     count(*) FILTER ({sql.BAD_DIAGNOSIS}) AS bad_diagnosis,
-    count(*) FILTER ((patient_id IS NULL OR admission_date IS NULL OR {sql.BAD_AGE}
-        OR {sql.BAD_COST} OR {sql.BAD_GENDER} OR {sql.BAD_DIAGNOSIS}) IS NOT TRUE) / count(*)
-        AS clean_share
+    count(*) FILTER ({sql.ANY_FAILURE} IS NOT TRUE) / count(*) AS clean_share
 FROM {sql.TIDY_BRONZE} GROUP BY ALL
 """
 
@@ -354,7 +352,8 @@ WITH texts AS (
 cells AS (
     SELECT file_id, is_header, field_no::INT AS field_no,
         CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END AS v
-    FROM (SELECT file_id, is_header, unnest(parts) AS cell, generate_subscripts(parts, 1) AS field_no
+    FROM (SELECT file_id, is_header, unnest(parts) AS cell,
+              generate_subscripts(parts, 1) AS field_no
           FROM (SELECT *, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS parts
                 FROM texts))),
 seen AS (

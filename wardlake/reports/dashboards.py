@@ -1,4 +1,4 @@
-"""Executive roll-ups of Gold, and the points of the clinical scatter chart."""
+"""Executive roll-ups of Gold, the health of Silver, and the points of the scatter chart."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import is_finite, sum_or_zero
 from wardlake.functions.sampling import stable_draw
+from wardlake.operators.checks import failure_count
+from wardlake.operators.outliers import zscore_flags
+from wardlake.quality.rules import SILVER_CHECKS
 
 
 def headline_figures(gold: DataFrame) -> DataFrame:
@@ -40,6 +43,17 @@ def revenue_share(gold: DataFrame, by: str = "department") -> DataFrame:
     return totals.withColumn("revenue_share", F.try_divide("total_billing", revenue))
 
 
+def health_score(silver: DataFrame) -> DataFrame:
+    """One row with the share of patients who pass all checks and whose cost is no anomaly."""
+    is_invalid, is_anomaly = failure_count(SILVER_CHECKS) > 0, F.col("cost_is_anomaly")
+    return zscore_flags(silver, "cost").agg(
+        F.count("*").alias("patient_count"),
+        F.count_if(is_invalid).alias("invalid_count"),
+        F.count_if(is_anomaly).alias("anomaly_count"),
+        F.avg((~is_invalid & ~is_anomaly).cast("int")).alias("health_score"),
+    )
+
+
 def scatter_points(
     df: DataFrame, key: str, x: str, y: str, labels: Sequence[str] = (), fraction: float = 1.0
 ) -> DataFrame:

@@ -46,6 +46,20 @@ FROM (SELECT department, sum({sql.COST}) AS total_billing FROM silver_patients G
 """
 
 
+def data_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality page's headline: the share of curated patients with nothing wrong."""
+    return dashboards.health_score(load(spark, data_dir, "silver_patients"))
+
+
+DATA_HEALTH_SCORE_SQL = f"""
+SELECT count(*) AS patient_count, count(*) FILTER (is_invalid) AS invalid_count,
+    count(*) FILTER (is_anomaly) AS anomaly_count,
+    avg(((is_invalid OR is_anomaly) IS NOT TRUE)::INT) AS health_score
+FROM (SELECT {sql.ANY_FAILURE} AS is_invalid, abs({sql.COST_ZSCORE}) > 3 AS is_anomaly
+      FROM silver_patients)
+"""
+
+
 def age_histogram_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per gender on thirty age bins that all genders share."""
     counts = histogram(load(spark, data_dir, "silver_patients"), "age", ["gender"], bins=30)

@@ -6,8 +6,9 @@ the fields of `MANIFEST_ENTRY`; then exactly the listed ones are offered.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import reduce
 from itertools import batched
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from wardlake.functions.times import run_time
 from wardlake.schemas import LONG, TEXT, TIMESTAMP, record
-from wardlake.sources.files import Files, base_name, join, literal
+from wardlake.sources.files import Files, base_name, is_hidden, join, literal, parent
 from wardlake.sources.frames import frame_of
 from wardlake.sources.readers import csv_header, read_csv, read_json
 
@@ -33,7 +34,7 @@ MANIFEST_ENTRY = record(
 
 # Bounds the size of one read's plan, and of the table of parts that it broadcasts.
 PARTS_PER_READ = 20_000
-_PART = record(_uri=TEXT, _part_no=LONG, file_id=LONG, _sender=TEXT, _received_at=TIMESTAMP)
+_ORIGIN = record(_uri=TEXT, _part_no=LONG, file_id=LONG, source_system=TEXT, received_at=TIMESTAMP)
 _POSITION_BITS = 40
 
 
@@ -53,6 +54,19 @@ class Delivery:
         return format_of(self.file_name)
 
 
+@dataclass(frozen=True)
+class _Part:
+    """One file of a delivery, with its path in the form of `_metadata.file_path` as `uri`."""
+
+    number: int
+    path: str
+    uri: str
+    delivery: Delivery
+
+    def origin(self) -> dict[str, object]:
+        return {"_uri": self.uri, "_part_no": self.number, **asdict(self.delivery)}
+
+
 def format_of(file_name: str) -> str | None:
     """The supported format that a name's ending stands for, in any case."""
     return next((name for name in READERS if file_name.lower().endswith(f".{name}")), None)
@@ -61,7 +75,7 @@ def format_of(file_name: str) -> str | None:
 def find_deliveries(
     spark: SparkSession, source_path: str, source_system: str, at: datetime | None = None
 ) -> list[Delivery]:
-    """The one delivery at `source_path`, or those in that landing folder, ordered by file_id.
+    """The one delivery at `source_path`, or those in that landing folder.
 
     `source_system` and `at` apply wherever no manifest says otherwise. An unsupported file is an
     error when it is named directly; within a folder it is listed, to be rejected on its own.
@@ -70,25 +84,35 @@ def find_deliveries(
     if not files.exists(source_path):
         raise FileNotFoundError(f"nothing was delivered at {source_path}")
     if format_of(base_name(source_path)):
-        return [Delivery(1, base_name(source_path), source_path, source_system, at)]
-    if not files.is_folder(source_path):
+        paths = [source_path]
+    elif not files.is_folder(source_path):
         raise ValueError(f"{source_path} is neither a .csv nor a .json file")
-    manifest = join(source_path, MANIFEST)
-    if not files.exists(manifest):
-        found = enumerate(files.children(source_path), start=1)
-        return [Delivery(no, base_name(path), path, source_system, at) for no, path in found]
-    entries = spark.read.json(literal(manifest), MANIFEST_ENTRY, mode="FAILFAST")
-    deliveries = (
+    elif files.exists(join(source_path, MANIFEST)):
+        return _listed_in_manifest(spark, source_path, source_system, at)
+    else:
+        paths = files.children(source_path)
+    numbered = enumerate(paths, start=1)
+    return [Delivery(no, base_name(path), path, source_system, at) for no, path in numbered]
+
+
+def _listed_in_manifest(
+    spark: SparkSession, folder: str, source_system: str, at: datetime
+) -> list[Delivery]:
+    entries = spark.read.json(literal(join(folder, MANIFEST)), MANIFEST_ENTRY, mode="FAILFAST")
+    deliveries = [
         Delivery(
             entry["file_id"],
             entry["file_name"],
-            join(source_path, entry["stored_as"] or entry["file_name"]),
+            join(folder, entry["stored_as"] or entry["file_name"]),
             source_system if entry["source_system"] is None else entry["source_system"],
             run_time(entry["received_at"] or at),
         )
         for entry in entries.toArrow().to_pylist()
-    )
-    return sorted(deliveries, key=lambda delivery: delivery.file_id)
+    ]
+    ids, paths = {d.file_id for d in deliveries} - {None}, {d.path for d in deliveries}
+    if not len(deliveries) == len(ids) == len(paths):
+        raise ValueError(f"each entry of the manifest in {folder} needs its own file_id and file")
+    return deliveries
 
 
 def read_deliveries(
@@ -97,40 +121,58 @@ def read_deliveries(
     """The records of the supported deliveries, in one DataFrame per `PARTS_PER_READ` files.
 
     Beside `schema`, each has its delivery's `file_id`, `source_system` and `received_at`, and a
-    `record_seq` that rises with the order of `deliveries` and of the lines within each.
+    `record_seq` that rises with `file_id` and then with the lines of the delivery.
     """
-    files = Files(spark)
-    parts = (
-        (delivery, path)
-        for delivery in deliveries
-        if delivery.file_format
-        for path in files.data_files(delivery.path)
-    )
-    for numbered_parts in batched(enumerate(parts), PARTS_PER_READ):
-        headers, alike, origins = {}, defaultdict(list), []
-        for part_no, (delivery, path) in numbered_parts:
-            if delivery.file_format == "csv" and not headers.get(delivery):
-                headers[delivery] = csv_header(files, path)
-            alike[delivery.file_format, headers.get(delivery)].append(path)
-            origin = (delivery.file_id, delivery.source_system, delivery.received_at)
-            origins.append(dict(zip(_PART.names, (files.uri(path), part_no, *origin))))
-        # One scan for each distinct header, rather than one for each file.
+    supported = [delivery for delivery in deliveries if delivery.file_format]
+    for parts in batched(_list_parts(spark, supported), PARTS_PER_READ):
         scans = (
-            READERS[file_format](spark, paths, schema).withColumns(
+            reader(spark, paths, schema).withColumns(
                 {"_uri": F.col("_metadata.file_path"), "_position": _position_in_file()}
             )
-            for (file_format, _), paths in alike.items()
+            for reader, paths in _read_together(Files(spark), parts)
         )
-        rows = reduce(DataFrame.unionByName, scans)
-        yield rows.join(F.broadcast(frame_of(spark, origins, _PART)), "_uri", "left").select(
+        origins = frame_of(spark, (part.origin() for part in parts), _ORIGIN)
+        rows = reduce(DataFrame.unionByName, scans).join(F.broadcast(origins), "_uri", "left")
+        yield rows.select(
             *schema.names,
             "file_id",
-            F.col("_sender").alias("source_system"),
-            F.col("_received_at").alias("received_at"),
+            "source_system",
+            "received_at",
             (F.shiftleft("_part_no", _POSITION_BITS) + F.col("_position")).alias("record_seq"),
         )
 
 
+def _list_parts(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[_Part]:
+    """The non-empty files of the deliveries, in order. Spark lists them in parallel."""
+    if not deliveries:
+        return []
+    if hidden := [delivery.path for delivery in deliveries if is_hidden(delivery.path)]:
+        raise ValueError(f"Spark can't read names that start with '.' or '_': {hidden}")
+    files = Files(spark)
+    by_path = {files.qualified(delivery.path): delivery for delivery in deliveries}
+
+    def owner(path: str) -> Delivery:
+        return by_path.get(path) or owner(parent(path))
+
+    listing = spark.read.load([*map(literal, by_path)], "binaryFile", recursiveFileLookup=True)
+    found = listing.select("path", "_metadata.file_path").collect()
+    found.sort(key=lambda file: (owner(file.path).file_id, file.path))
+    return [_Part(no, path, uri, owner(path)) for no, (path, uri) in enumerate(found)]
+
+
+def _read_together(files: Files, parts: Sequence[_Part]) -> list[tuple[Callable, list[str]]]:
+    """Readers with their paths: one scan for each distinct header, rather than for each file."""
+    first_parts = {part.delivery: part.path for part in reversed(parts)}
+    with_header = [delivery for delivery in first_parts if delivery.file_format == "csv"]
+    with ThreadPoolExecutor() as pool:
+        found = pool.map(lambda delivery: csv_header(files, first_parts[delivery]), with_header)
+        headers = dict(zip(with_header, found))
+    alike = defaultdict(list)
+    for part in parts:
+        alike[part.delivery.file_format, headers.get(part.delivery)].append(part.path)
+    return [(READERS[file_format], paths) for (file_format, _), paths in alike.items()]
+
+
 def _position_in_file() -> Column:
     """A number that rises along a file without a shuffle, even when many tasks share the file.
 

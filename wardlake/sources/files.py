@@ -9,6 +9,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below `folder`."""
@@ -20,6 +22,16 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def parent(path: str) -> str:
+    """The folder that holds a path, or '' at the top."""
+    return path.rstrip("/").rpartition("/")[0]
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers skip a file or folder because of its name."""
+    return base_name(path).startswith((".", "_"))
+
+
 def literal(path: str) -> str:
     """A path escaped so that Spark's readers don't take it for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -57,32 +69,23 @@ class Files:
         system, location = self._locate(path)
         system.mkdirs(location)
 
-    def uri(self, path: str) -> str:
-        """A listed path in the form that Spark reports as `_metadata.file_path`."""
-        return self._path(path).toUri().toString()
+    def qualified(self, path: str) -> str:
+        """The path in its absolute form, with the file system's scheme."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
 
     def children(self, folder: str) -> list[str]:
-        """The sorted paths directly in a folder, without those that Spark treats as hidden."""
-        return [path for path, _ in self._entries(folder)]
-
-    def data_files(self, path: str) -> list[str]:
-        """The file at `path`, or all visible files at any depth of that folder, in name order."""
-        found = []
-        for child, is_folder in self._entries(path):
-            found.extend(self.data_files(child) if is_folder else [child])
-        return found
-
-    def _entries(self, path: str) -> list[tuple[str, bool]]:
-        system, location = self._locate(path)
-        listed = ((s.getPath().toString(), s.isDirectory()) for s in system.listStatus(location))
-        return sorted(entry for entry in listed if base_name(entry[0])[0] not in "._")
+        """The sorted paths directly in a folder, without the hidden ones."""
+        system, location = self._locate(folder)
+        listed = (status.getPath().toString() for status in system.listStatus(location))
+        return sorted(path for path in listed if not is_hidden(path))
 
     def first_line(self, path: str) -> str | None:
         """The first line of a UTF-8 file that isn't blank, or None without one."""
         system, location = self._locate(path)
         decoded = self._java_io.InputStreamReader(system.open(location), "UTF-8")
         with closing(self._java_io.BufferedReader(decoded)) as reader:
-            lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
+            lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
             return next((line for line in lines if line.strip(" \t")), None)
 
     def write_line(self, path: str, line: str) -> None:
@@ -96,6 +99,6 @@ class Files:
         system, location = self._locate(path)
         if system.exists(location):
             return False
-        draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        draft = join(parent(path), f".draft-{uuid.uuid4().hex}")
         self.write_line(draft, line)
         return system.rename(self._path(draft), location)

@@ -26,14 +26,17 @@ def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> N
     df.write.parquet(path, mode="append", partitionBy=partition_by)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The current version of a replaceable table, or else the plain Parquet data at `path`.
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """The current version of a replaceable table, or else the plain data at `path`.
 
-    With `schema`, exactly its columns are returned.
+    Plain data may have any `file_format` that the session can read. With `schema`, only its
+    columns and those that partition the data are returned.
     """
     version = Versions(spark, path).current()
     if version is None:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+        return spark.read.load(path, file_format, schema)
     rows = read_version(spark, version)
     return rows.select(*schema.names) if schema else rows
 

@@ -52,6 +52,8 @@ BAD_AGE = "age NOT BETWEEN 0 AND 120"
 BAD_COST = "cost NOT BETWEEN 0 AND 1000000"
 BAD_GENDER = "gender NOT IN ('M', 'F', 'O')"
 BAD_DIAGNOSIS = "diagnosis_code NOT IN ('I10', 'E11.9', 'F32.9', 'M54.5', 'J06.9', 'Z00.00')"
+ANY_FAILURE = f"""(patient_id IS NULL OR admission_date IS NULL
+    OR {BAD_AGE} OR {BAD_COST} OR {BAD_GENDER} OR {BAD_DIAGNOSIS})"""
 
 TIDY_BRONZE = f"""(
     SELECT * REPLACE (

@@ -21,11 +21,19 @@ from wardlake.streaming.messages import as_bronze_records
 from wardlake.streaming.sinks import StreamRun, latest_updates
 from wardlake.streaming.sources import stream_table
 
+FILES_PER_BATCH = 10_000
 
-def _stream(spark: SparkSession, data_dir: str, table: str = "patient_messages") -> DataFrame:
+
+def _as_backlog(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table as the first batch of a stream, in which no row can be late."""
     return stream_table(spark, table_path(data_dir, table), TABLES[table])
 
 
+def _in_batches(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table for a job that takes rows in any order, saving its progress along the way."""
+    return stream_table(spark, table_path(data_dir, table), TABLES[table], FILES_PER_BATCH)
+
+
 def _catch_up(
     spark: SparkSession, start: Callable[[str, StreamRun], StreamingQuery], path: str | None = None
 ) -> str:
@@ -41,7 +49,7 @@ def _cost_baseline(spark: SparkSession, data_dir: str) -> Baseline:
 
 def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the decoded messages to a Bronze table, and return them as stored."""
-    messages = _stream(spark, data_dir)
+    messages = _in_batches(spark, data_dir, "patient_messages")
     path = _catch_up(spark, partial(feeds.start_ingestion, messages))
     stored = read_table(spark, path, as_bronze_records(messages).schema)
     return stored.drop("source_system", "ingestion_date")
@@ -55,7 +63,8 @@ FROM {sql.DECODED_MESSAGES}
 
 def stream_masked_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the messages with hashed ids and age ranges, and return the stored feed."""
-    job = partial(feeds.start_masked_feed, _stream(spark, data_dir))
+    messages = _in_batches(spark, data_dir, "patient_messages")
+    job = partial(feeds.start_masked_feed, messages)
     return read_table(spark, _catch_up(spark, job))
 
 
@@ -68,7 +77,8 @@ FROM {sql.TIDY_MESSAGES} WHERE patient_id IS NOT NULL
 
 def stream_cost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored alerts for messages whose cost is an anomaly against Silver's costs."""
-    job = partial(feeds.start_cost_alerts, _stream(spark, data_dir), _cost_baseline(spark, data_dir))
+    messages = _in_batches(spark, data_dir, "patient_messages")
+    job = partial(feeds.start_cost_alerts, messages, _cost_baseline(spark, data_dir))
     return read_table(spark, _catch_up(spark, job))
 
 
@@ -83,13 +93,15 @@ WHERE abs(cost_zscore) > 3
 def stream_cost_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored predictions of the saved cost model for the messages, beside the billed costs."""
     model_path = saved_model(load(spark, data_dir, "silver_patients"), COST_FOREST)
-    job = partial(feeds.start_cost_scoring, _stream(spark, data_dir), model_path)
+    messages = _in_batches(spark, data_dir, "patient_messages")
+    job = partial(feeds.start_cost_scoring, messages, model_path)
     return read_table(spark, _catch_up(spark, job))
 
 
 def stream_cost_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final sliding five-minute cost statistics of Silver, read as a stream."""
-    job = partial(monitors.start_cost_windows, _stream(spark, data_dir, "silver_patients"))
+    records = _as_backlog(spark, data_dir, "silver_patients")
+    job = partial(monitors.start_cost_windows, records)
     return latest_updates(spark, _catch_up(spark, job), ["window_start"])
 
 
@@ -102,7 +114,8 @@ FROM {sql.sliding_windows("silver_patients", "ingestion_timestamp")} GROUP BY AL
 
 def stream_late_message_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final sliding cost statistics of the messages, by the senders' own times."""
-    job = partial(monitors.start_sender_windows, _stream(spark, data_dir))
+    messages = _as_backlog(spark, data_dir, "patient_messages")
+    job = partial(monitors.start_sender_windows, messages)
     return latest_updates(spark, _catch_up(spark, job), ["window_start"])
 
 
@@ -118,7 +131,8 @@ FROM {sql.sliding_windows("timed", "sent_at")} GROUP BY ALL
 def stream_window_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding windows of the messages that ended up as spikes against Silver's costs."""
     baseline = _cost_baseline(spark, data_dir)
-    job = partial(monitors.start_spike_detection, _stream(spark, data_dir), baseline)
+    messages = _as_backlog(spark, data_dir, "patient_messages")
+    job = partial(monitors.start_spike_detection, messages, baseline)
     windows = latest_updates(spark, _catch_up(spark, job), ["window_start"])
     return windows.where("is_spike").drop("is_spike")
 
@@ -135,7 +149,8 @@ WHERE spike_score > 3
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final hourly counts of malformed messages and failed checks."""
-    job = partial(monitors.start_quality_monitor, _stream(spark, data_dir))
+    messages = _as_backlog(spark, data_dir, "patient_messages")
+    job = partial(monitors.start_quality_monitor, messages)
     return latest_updates(spark, _catch_up(spark, job), ["hour_start"])
 
 
@@ -152,7 +167,8 @@ FROM {sql.TIDY_MESSAGES} GROUP BY ALL
 
 def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final live summary of messages and billing per Gold group."""
-    job = partial(monitors.start_live_summary, _stream(spark, data_dir))
+    messages = _in_batches(spark, data_dir, "patient_messages")
+    job = partial(monitors.start_live_summary, messages)
     return read_table(spark, _catch_up(spark, job))
 
 
@@ -166,7 +182,8 @@ FROM {sql.TIDY_MESSAGES} WHERE patient_id IS NOT NULL GROUP BY ALL
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw history into Silver as a stream, newest row winning; returns the table."""
-    job = partial(silver.start_silver_upsert, _stream(spark, data_dir, "bronze_records"))
+    records = _as_backlog(spark, data_dir, "bronze_records")
+    job = partial(silver.start_silver_upsert, records)
     return read_silver(spark, _catch_up(spark, job, lake_with_silver(spark, data_dir).silver))
 
 
