@@ -94,6 +94,19 @@ def test_a_second_load_of_today_is_not_skipped(spark, lake):
     assert costs(spark, lake).keys() == {"A", "B"}
 
 
+def test_a_back_dated_load_is_merged_without_undoing_later_ones(spark, lake):
+    land(spark, lake, patient("A", "2025-01-09", cost=9.0))
+    merge_new_days(spark, lake.bronze, lake.silver)
+    land(spark, lake, patient("A", "2025-01-03", cost=3.0), patient("B", "2025-01-03", cost=3.0))
+    merge_new_days(spark, lake.bronze, lake.silver, reopen_from=date(2025, 1, 3))
+    assert costs(spark, lake) == {"A": 9.0, "B": 3.0}
+
+
+def test_a_location_that_could_not_be_read_back_is_refused():
+    with pytest.raises(ValueError, match="glob"):
+        Lake.under("/data/lake [old]")
+
+
 def test_a_vanished_department_leaves_gold(spark, lake):
     for departments in (["A", "B"], ["B", "", None]):
         patients = [patient(str(no), department=name) for no, name in enumerate(departments)]

@@ -16,7 +16,7 @@ from wardlake.ml.scoring import quote_cost
 from wardlake.ml.training import train_cost_model
 from wardlake.plans.bronze import ingest, read_bronze
 from wardlake.plans.gold import refresh_gold
-from wardlake.plans.silver import read_silver, refresh_silver
+from wardlake.plans.silver import merge_new_days, read_silver
 from wardlake.quality.anomalies import cost_alert
 from wardlake.quality.validation import QualityError, publish_reports
 from wardlake.sources.lake import Lake
@@ -53,9 +53,10 @@ def run_lakehouse(
 ) -> RunSummary:
     """Ingest `source_path`, refresh Silver and Gold, check them and retrain the cost model.
 
-    The first stage that fails raises, and the later ones don't run. Failed quality checks are
-    reported but let the run go on, unless `strict`. A rerun stores the delivery in Bronze again,
-    and arrives at the same Silver and Gold.
+    Of Bronze, only the days from the delivery's on and those not merged yet are read. The first
+    stage that fails raises, and the later ones don't run. Failed quality checks are reported but
+    let the run go on, unless `strict`. A rerun stores the delivery in Bronze again, and arrives at
+    the same Silver and Gold.
     """
     at, started, stage_seconds = run_time(at), time.monotonic(), {}
 
@@ -67,10 +68,11 @@ def run_lakehouse(
         log.info("Finished %s in %.1f s", name, stage_seconds[name])
 
     with stage("bronze"):
-        ingest(spark, source_path, source_system, lake.bronze, at)
+        receipts = ingest(spark, source_path, source_system, lake.bronze, at)
+        first_day = receipts.agg(F.min("ingestion_date")).first()[0]
         bronze_rows = read_bronze(spark, lake.bronze).count()
     with stage("silver"):
-        refresh_silver(spark, lake.bronze, lake.silver)
+        merge = merge_new_days(spark, lake.bronze, lake.silver, reopen_from=first_day)
         silver = read_silver(spark, lake.silver)
     with stage("anomalies"):
         alert = cost_alert(silver).first()
@@ -78,7 +80,7 @@ def run_lakehouse(
             log.warning("Silver holds %d cost anomalies", alert.anomaly_count)
     with stage("gold"):
         gold = refresh_gold(spark, lake.silver, lake.gold, at)
-        gold_rows, total_billing = gold.agg(F.count("*"), F.sum("total_billing")).first()
+        gold_rows = gold.count()
     with stage("quality"):
         verdicts = publish_reports({"silver": silver, "gold": gold}, lake.quality_reports, at)
         if strict and not all(verdicts.values()):
@@ -93,9 +95,9 @@ def run_lakehouse(
     log.info("Finished the run in %.1f s", elapsed_seconds)
     return RunSummary(
         bronze_rows=bronze_rows,
-        silver_rows=alert.patient_count,
+        silver_rows=merge.silver_rows,
         gold_rows=gold_rows,
-        total_billing=total_billing,
+        total_billing=merge.silver_billing,
         anomaly_count=alert.anomaly_count,
         silver_valid=verdicts["silver"],
         gold_valid=verdicts["gold"],

@@ -84,16 +84,22 @@ def refresh_silver(
 
 
 def merge_new_days(
-    spark: SparkSession, bronze_path: str, silver_path: str, before: date | None = None
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    before: date | None = None,
+    reopen_from: date | None = None,
 ) -> MergeReport:
     """Merge the Bronze days that Silver hasn't taken in yet, up to but without `before`.
 
     How far Bronze has been merged is published together with the rows, so a stopped run resumes
     from the right day. Today's loads are merged too, but that day stays open for the next run.
+    After a load that was dated back into a merged day, pass that day as `reopen_from`.
     """
     stored = Versions(spark, silver_path).current()
     mark = stored.notes.get(_MERGED_BEFORE) if stored else None
-    bronze = _days(read_bronze(spark, bronze_path), mark and date.fromisoformat(mark), before)
+    since = min(date.fromisoformat(mark), reopen_from or date.max) if mark else None
+    bronze = _days(read_bronze(spark, bronze_path), since, before)
     records_read, patients, last_day = bronze.agg(
         F.count("*"), F.count_distinct(tidy(KEY)), F.max("ingestion_date")
     ).first()

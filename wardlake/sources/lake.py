@@ -1,11 +1,11 @@
 """Where the tables, logs and models of one lakehouse live."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Self
 
 from pyspark.sql import SparkSession
 
-from wardlake.sources.files import join
+from wardlake.sources.files import join, literal
 from wardlake.sources.scratch import new_folder
 
 
@@ -22,6 +22,11 @@ class Lake:
     cost_model: str
     readmission_model: str
 
+    def __post_init__(self) -> None:
+        for location in astuple(self):
+            if literal(location) != location:
+                raise ValueError(f"Spark would write to {location} but read it as a glob pattern")
+
     @classmethod
     def under(cls, root: str) -> Self:
         """The standard arrangement below one root folder."""
