@@ -2,10 +2,13 @@
 
 import pytest
 
+from tests.support import assert_matches_sql, keyed
 from wardlake.cli import main, named_queries
-from wardlake.sources.datasets import table_path
+from wardlake.plans.silver import restore_silver
+from wardlake.sources.datasets import load, table_path
 from wardlake.sources.lake import Lake
 from wardlake.sources.tables import read_table
+from wardlake.streaming.queries import STREAM_COST_ALERTS_SQL
 
 
 def test_the_jobs_chain_into_a_lakehouse(spark, tmp_path, awkward_dir, capsys):
@@ -26,6 +29,24 @@ def test_the_jobs_chain_into_a_lakehouse(spark, tmp_path, awkward_dir, capsys):
     assert scored.where("risk BETWEEN 0 AND 1").count() == scored.where("scored").count() > 0
 
 
+def test_an_extra_field_reaches_silver(spark, tmp_path):
+    root, delivery = str(tmp_path / "lake"), tmp_path / "made.csv"
+    for patient_id, options in (("A", []), ("B", ["--extra-fields", "readmitted int"])):
+        delivery.write_text(f"patient_id,readmitted\n{patient_id},1\n")
+        main(["ingest", root, str(delivery), "DEMO", *options])
+        main(["silver", root, *options])
+    silver = read_table(spark, Lake.under(root).silver)
+    assert keyed(silver, "patient_id", "readmitted") == {"A": None, "B": 1}
+
+
+def test_a_stream_takes_its_baseline_from_the_lakehouse(spark, awkward_dir, tmp_path):
+    root, alerts, progress = (str(tmp_path / name) for name in ("lake", "alerts", "progress"))
+    restore_silver(load(spark, awkward_dir, "silver_patients"), Lake.under(root).silver)
+    messages = table_path(awkward_dir, "patient_messages")
+    main(["stream", root, "alerts", messages, alerts, "--checkpoint", progress, "--catch-up"])
+    assert_matches_sql(read_table(spark, alerts), awkward_dir, STREAM_COST_ALERTS_SQL)
+
+
 def test_a_query_is_run_by_name(spark, awkward_dir, tmp_path):
     main(["query", "executive_kpis", awkward_dir, "--output", str(tmp_path / "kpis")])
     assert spark.read.parquet(str(tmp_path / "kpis")).first().total_patients > 0

@@ -6,29 +6,35 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pprint import pprint
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardlake.governance import queries as governance_queries
 from wardlake.ml import queries as ml_queries
 from wardlake.ml.forests import Forest
 from wardlake.ml.scoring import score_cost, score_unbilled
 from wardlake.ml.training import train_cost_model, train_readmission_model
+from wardlake.operators.outliers import Baseline
 from wardlake.plans import queries as layer_queries
 from wardlake.plans.bronze import ingest
 from wardlake.plans.gold import refresh_gold
 from wardlake.plans.nightly import run_lakehouse
-from wardlake.plans.silver import merge_new_days, refresh_silver
+from wardlake.plans.silver import merge_new_days, read_silver, refresh_silver
 from wardlake.quality import queries as quality_queries
 from wardlake.reports import queries as report_queries
-from wardlake.schemas import OUTCOME, SCORE_REQUEST
+from wardlake.schemas import MESSAGE, OUTCOME, PATIENT, SCORE_REQUEST
 from wardlake.session import build_session
 from wardlake.sources.lake import Lake
 from wardlake.sources.synthetic import synthetic_patients
 from wardlake.sources.tables import read_table
 from wardlake.sources.versions import Versions
+from wardlake.streaming import feeds, monitors
 from wardlake.streaming import queries as stream_queries
+from wardlake.streaming.sinks import StreamRun
+from wardlake.streaming.sources import read_topic, stream_table
 
 _QUERY_MODULES = (
     layer_queries,
@@ -38,6 +44,16 @@ _QUERY_MODULES = (
     ml_queries,
     stream_queries,
 )
+_STREAM_JOBS = {
+    "ingest": feeds.start_ingestion,
+    "mask": feeds.start_masked_feed,
+    "alerts": feeds.start_cost_alerts,
+    "score": feeds.start_cost_scoring,
+    "windows": monitors.start_sender_windows,
+    "spikes": monitors.start_spike_detection,
+    "quality": monitors.start_quality_monitor,
+    "summary": monitors.start_live_summary,
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -59,20 +75,28 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run the whole batch flow on a delivery or landing folder."""
-    pprint(run_lakehouse(spark, args.source, args.source_system, args.lake, args.at, args.strict))
+    source = (args.source, args.source_system)
+    pprint(run_lakehouse(spark, *source, args.lake, args.at, args.strict, _fields(args)))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append a delivery or landing folder to Bronze."""
-    ingest(spark, args.source, args.source_system, args.lake.bronze, args.at).show(truncate=False)
+    source = (args.source, args.source_system)
+    ingest(spark, *source, args.lake.bronze, args.at, _fields(args)).show(truncate=False)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Merge the new days of Bronze into Silver."""
+    paths = (args.lake.bronze, args.lake.silver)
     if args.full:
-        refresh_silver(spark, args.lake.bronze, args.lake.silver)
+        refresh_silver(spark, *paths, fields=_fields(args))
     else:
-        pprint(merge_new_days(spark, args.lake.bronze, args.lake.silver, args.before))
+        pprint(merge_new_days(spark, *paths, args.before, fields=_fields(args)))
+
+
+def _fields(args: Namespace) -> StructType:
+    extra = StructType.fromDDL(args.extra_fields) if args.extra_fields else ()
+    return StructType([*PATIENT, *extra])
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -102,6 +126,20 @@ def _score(spark: SparkSession, args: Namespace) -> None:
         score_cost(cost_model, requests).write.parquet(args.output)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on patient messages, resuming from its checkpoint."""
+    if args.kafka:
+        messages = read_topic(spark, args.kafka, args.messages)
+    else:
+        messages = stream_table(spark, args.messages, MESSAGE)
+    start = partial(_STREAM_JOBS[args.name], messages)
+    if args.name == "score":
+        start = partial(start, args.lake.cost_model)
+    elif args.name in ("alerts", "spikes"):
+        start = partial(start, Baseline.of(read_silver(spark, args.lake.silver), "cost"))
+    start(args.output, StreamRun(args.checkpoint, args.catch_up, args.interval)).awaitTermination()
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders of old table and model versions, for a retention job to expire."""
     lake = args.lake
@@ -135,14 +173,15 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--rows", type=int, default=2000)
     generate.add_argument("--seed", type=int, default=42)
 
-    run = command("run", _run)
+    run, load, silver = command("run", _run), command("ingest", _ingest), command("silver", _silver)
     run.add_argument("--strict", action="store_true", help="stop when a quality check fails")
-    for loader in (run, command("ingest", _ingest)):
+    for loader in (run, load):
         loader.add_argument("source", help="a .csv or .json delivery, or a folder of them")
         loader.add_argument("source_system", help="who sent it")
         loader.add_argument("--at", type=datetime.fromisoformat, help="run time; default is now")
-
-    scope = command("silver", _silver).add_mutually_exclusive_group()
+    for reader in (run, load, silver):
+        reader.add_argument("--extra-fields", help="more fields to keep, like 'readmitted int'")
+    scope = silver.add_mutually_exclusive_group()
     scope.add_argument("--before", type=date.fromisoformat, help="first load day to leave out")
     scope.add_argument("--full", action="store_true", help="read all of Bronze again")
 
@@ -157,6 +196,15 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("output", help="new folder for the answers")
     score.add_argument("--risk", action="store_true", help="add the readmission probability")
 
+    stream = command("stream", _stream)
+    stream.add_argument("name", choices=_STREAM_JOBS)
+    stream.add_argument("messages", help="Parquet table of messages, or the topic with --kafka")
+    stream.add_argument("output")
+    stream.add_argument("--checkpoint", required=True, help="folder for the job's progress")
+    stream.add_argument("--kafka", metavar="SERVERS")
+    stream.add_argument("--catch-up", action="store_true", help="stop at the end of the input")
+    stream.add_argument("--interval", default="10 seconds")
+
     unused = command("unused", _unused)
     unused.add_argument("--keep", type=int, default=2, help="newest versions to leave out")
 

@@ -48,7 +48,7 @@ class Baseline:
 
     def zscore(self, column: str) -> Column:
         """Deviations from the mean; null everywhere when the deviation is 0 or undefined."""
-        if not self.deviation:
+        if not (self.deviation and math.isfinite(self.deviation)):
             return F.lit(None).cast("double")
         return (finite(column) - self.mean) / self.deviation
 
@@ -108,44 +108,47 @@ def iterated_anomalies(df: DataFrame, column: str, sigmas: float = SIGMAS) -> Da
     rows = df.where(is_finite(column))
     counts = checkpoint(rows.groupBy(F.col(column).cast("double").alias("value")).count()).persist()
     try:
-        baselines = _clipping_baselines(counts, sigmas)
+        baselines, kept = [], _Spread.of(counts, pivot=0.0)
+        remaining = counts
+        while kept.has_anomalies(sigmas):
+            baselines.append(kept.baseline)
+            remaining = remaining.where(~kept.baseline.is_anomaly("value", sigmas))
+            kept = _Spread.of(remaining, pivot=kept.baseline.mean)
     finally:
         counts.unpersist()
     zscores = F.array(*(baseline.zscore(column) for baseline in baselines)).cast("array<double>")
     first_beyond = F.array_position(F.transform(zscores, lambda z: F.abs(z) > sigmas), True)
     return (
-        rows.withColumn("round_no", first_beyond.cast("int"))
-        .where(F.col("round_no") > 0)
+        rows.where(~holds(F.col(column).between(kept.least, kept.greatest)))
+        .withColumn("round_no", first_beyond.cast("int"))
         .withColumn(f"{column}_zscore", F.get(zscores, F.col("round_no") - 1))
     )
 
 
-def _clipping_baselines(counts: DataFrame, sigmas: float) -> list[Baseline]:
-    """The baseline of every pass that removes something, from a table of `value` and `count`."""
-    value, weight = F.col("value"), F.col("count")
-    baselines: list[Baseline] = []
-    remaining, pivot, is_centred = counts, 0.0, False
-    while True:
+@dataclass(frozen=True)
+class _Spread:
+    """The baseline and the extremes of a table with a `count` for each distinct `value`."""
+
+    baseline: Baseline
+    least: float | None
+    greatest: float | None
+
+    @classmethod
+    def of(cls, counts: DataFrame, pivot: float, retry: bool = True) -> Self:
+        """Measure in one pass, from the distances to a `pivot` that is a guess of the mean."""
+        value, weight = F.col("value"), F.col("count")
         offset = value - pivot
-        total, first, second, least, greatest = remaining.agg(
-            F.sum(weight),
-            F.sum(weight * offset),
-            F.sum(weight * offset * offset),
-            F.min(value),
-            F.max(value),
-        ).first()
+        sums = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
+        extremes = F.min(value), F.max(value)
+        total, first, second, least, greatest = counts.agg(*sums, *extremes).first()
         if least == greatest:
-            return baselines
-        shift = first / total
-        squares = second - first * shift
-        pivot += shift
-        # Squares taken far from the mean cancel and lose their digits; then take them again.
-        if squares < second / 1000 and not is_centred:
-            is_centred = True
-            continue
-        deviation = math.sqrt(max(squares, 0.0) / (total - 1))
-        if not (deviation and max(pivot - least, greatest - pivot) / deviation > sigmas):
-            return baselines
-        baselines.append(Baseline(total, pivot, deviation))
-        remaining = remaining.where(F.abs((value - pivot) / deviation) <= sigmas)
-        is_centred = False
+            return cls(Baseline(total or 0, least, None), least, greatest)
+        mean, squares = pivot + first / total, second - first * (first / total)
+        # Around a poor guess the squares cancel and lose their digits; the mean is a better one.
+        if retry and squares < second / 1000:
+            return cls.of(counts, mean, retry=False)
+        return cls(Baseline(total, mean, math.sqrt(max(squares, 0) / (total - 1))), least, greatest)
+
+    def has_anomalies(self, sigmas: float) -> bool:
+        mean, deviation = self.baseline.mean, self.baseline.deviation
+        return bool(deviation) and max(mean - self.least, self.greatest - mean) / deviation > sigmas

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from wardlake.functions.times import utc_date
 from wardlake.operators.records import stamp_ingestion
-from wardlake.schemas import BRONZE, DATE, LONG, PATIENT, TEXT, TIMESTAMP, record
+from wardlake.schemas import DATE, LANDING_FIELDS, LONG, PATIENT, TEXT, TIMESTAMP, record
 from wardlake.sources.deliveries import Delivery, find_deliveries, read_deliveries
 from wardlake.sources.files import Files
 from wardlake.sources.frames import frame_of
@@ -32,11 +32,11 @@ def ingest(
     source_system: str,
     bronze_path: str,
     at: datetime | None = None,
-    schema: StructType = PATIENT,
+    fields: StructType = PATIENT,
 ) -> DataFrame:
     """Append a delivered file, or a landing folder of them, to Bronze; returns the receipts.
 
-    CSV and JSON Lines are read into the same `schema`, stamped with their load time and sender,
+    CSV and JSON Lines are read into the same `fields`, stamped with their load time and sender,
     and stored by `ingestion_date`. Nothing is cleaned or deduplicated, so a file loaded twice is
     stored twice. `ingest_id` and `file_id` trace each row to this call and its delivery.
 
@@ -49,16 +49,20 @@ def ingest(
             log.warning("Rejected %s: only .csv and .json files are loaded", delivery.file_name)
     ingest_id = uuid.uuid4().hex
     Files(spark).make_folder(bronze_path)
-    for records in read_deliveries(spark, deliveries, schema):
+    for records in read_deliveries(spark, deliveries, fields):
         stamped = stamp_ingestion(records, F.col("source_system"), F.col("received_at"))
         traced = stamped.drop("received_at").withColumn("ingest_id", F.lit(ingest_id))
         append_table(traced, bronze_path, partition_by="ingestion_date")
     return _receipts(spark, deliveries, bronze_path, ingest_id)
 
 
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """All raw records. A filter on `ingestion_date` skips the other days' folders."""
-    return read_table(spark, bronze_path, BRONZE).select(*BRONZE.names)
+def read_bronze(spark: SparkSession, bronze_path: str, fields: StructType = PATIENT) -> DataFrame:
+    """All raw records; a field is null in the loads from before it was added.
+
+    A filter on `ingestion_date` skips the other days' folders.
+    """
+    schema = record(fields, **LANDING_FIELDS)
+    return read_table(spark, bronze_path, schema).select(*schema.names)
 
 
 def _receipts(

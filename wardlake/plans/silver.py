@@ -10,6 +10,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlake.functions.numbers import finite, holds
 from wardlake.functions.text import names_where, tidy
@@ -70,7 +71,11 @@ def restore_silver(patients: DataFrame, silver_path: str) -> Version:
 
 
 def refresh_silver(
-    spark: SparkSession, bronze_path: str, silver_path: str, since: date | None = None
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    since: date | None = None,
+    fields: StructType = PATIENT,
 ) -> Version:
     """Merge each patient's latest Bronze record into Silver, creating the table if needed.
 
@@ -78,8 +83,8 @@ def refresh_silver(
     `since`, only the loads from that day on are read. Silver changes all at once or not at all,
     ends up compacted and clustered on the id, and is the same after a rerun.
     """
-    bronze = _days(read_bronze(spark, bronze_path), since, None)
-    updates = current_records(bronze).select(*SILVER.names)
+    bronze = _days(read_bronze(spark, bronze_path, fields), since, None)
+    updates = current_records(bronze).drop("record_seq")
     return upsert_table(updates, silver_path, [KEY], PARTITION)
 
 
@@ -89,6 +94,7 @@ def merge_new_days(
     silver_path: str,
     before: date | None = None,
     reopen_from: date | None = None,
+    fields: StructType = PATIENT,
 ) -> MergeReport:
     """Merge the Bronze days that Silver hasn't taken in yet, up to but without `before`.
 
@@ -99,7 +105,7 @@ def merge_new_days(
     stored = Versions(spark, silver_path).current()
     mark = stored.notes.get(_MERGED_BEFORE) if stored else None
     since = min(date.fromisoformat(mark), reopen_from or date.max) if mark else None
-    bronze = _days(read_bronze(spark, bronze_path), since, before)
+    bronze = _days(read_bronze(spark, bronze_path, fields), since, before)
     records_read, patients, last_day = bronze.agg(
         F.count("*"), F.count_distinct(tidy(KEY)), F.max("ingestion_date")
     ).first()
@@ -107,7 +113,7 @@ def merge_new_days(
     if records_read:
         mark = min(last_day + timedelta(days=1), run_time().date()).isoformat()
     if records_read or stored is None:
-        updates = current_records(bronze).select(*SILVER.names)
+        updates = current_records(bronze).drop("record_seq")
         stored = upsert_table(updates, silver_path, [KEY], PARTITION, notes={_MERGED_BEFORE: mark})
     rows, billing = read_version(spark, stored).agg(F.count("*"), F.sum(finite("cost"))).first()
     inserted = rows - rows_before

@@ -33,9 +33,11 @@ PATIENT = record(
     blood_pressure=TEXT,
     cost=DOUBLE,
 )
-SILVER = record(PATIENT, ingestion_timestamp=TIMESTAMP, source_system=TEXT, ingestion_date=DATE)
+_AUDIT_FIELDS = {"ingestion_timestamp": TIMESTAMP, "source_system": TEXT, "ingestion_date": DATE}
 # record_seq settles which of a patient's records wins when they share a load time.
-BRONZE = record(SILVER, record_seq=LONG)
+LANDING_FIELDS = {**_AUDIT_FIELDS, "record_seq": LONG}
+SILVER = record(PATIENT, **_AUDIT_FIELDS)
+BRONZE = record(PATIENT, **LANDING_FIELDS)
 
 LANDING_FILE = record(
     file_id=LONG, file_name=TEXT, source_system=TEXT, received_at=TIMESTAMP, header_line=TEXT

@@ -64,6 +64,12 @@ class Files:
         system, location = self._locate(join(literal(folder), pattern))
         return bool(system.globStatus(location))
 
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files at any depth of a folder, and their bytes."""
+        system, location = self._locate(folder)
+        summary = system.getContentSummary(location)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless it exists."""
         system, location = self._locate(path)

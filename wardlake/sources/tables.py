@@ -1,5 +1,6 @@
 """Parquet tables: append-only ones as plain folders, replaceable ones as published versions."""
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -13,6 +14,7 @@ from wardlake.sources.files import Files
 from wardlake.sources.versions import Version, Versions
 
 MAX_ROWS_PER_FILE = 10_000_000
+TARGET_FILE_BYTES = 128 * 2**20
 
 # A folder name can't carry every text: Spark stores '' as null, and file systems limit length
 # and alphabet. Other values get a folder named by their hash, and travel in a column instead.
@@ -84,7 +86,7 @@ def upsert_table(
     versions = Versions(df.sparkSession, path)
     current = versions.current()
     if current is None:
-        merged = _in_ranges(df, partition_by, keys)
+        merged = df.repartitionByRange(*_file_order(partition_by, keys))
     else:
         merged = upsert(read_version(df.sparkSession, current), df, keys, newest_by)
     carried = {**(current.notes if current else {}), **(notes or {})}
@@ -98,13 +100,17 @@ def cluster_table(spark: SparkSession, path: str, by: Sequence[str]) -> Version:
     if current is None:
         raise FileNotFoundError(f"no table has been published at {path}")
     partition_by = current.notes["partition_by"]
-    rows = _in_ranges(read_version(spark, current), partition_by, by)
+    file_count, size = Files(spark).usage(current.path)
+    # A small table is still shared by a few tasks, as long as that leaves far fewer files.
+    few = min(spark.sparkContext.defaultParallelism, file_count // 16)
+    ranges = max(math.ceil(size / TARGET_FILE_BYTES), few, 1)
+    rows = read_version(spark, current).repartitionByRange(ranges, *_file_order(partition_by, by))
     return _publish(rows, versions, current, partition_by, by, current.notes)
 
 
-def _in_ranges(rows: DataFrame, partition_by: str | None, keys: Sequence[str]) -> DataFrame:
-    """Ranges follow the row counts, so a dominant partition value is shared by many tasks."""
-    return rows.repartitionByRange(*filter(None, [partition_by, *keys]))
+def _file_order(partition_by: str | None, keys: Sequence[str]) -> list[str]:
+    """Ranges in this order follow the row counts, so many tasks share a dominant partition."""
+    return [partition_by, *keys] if partition_by else [*keys]
 
 
 def _publish(
@@ -117,7 +123,7 @@ def _publish(
 ) -> Version:
     stored = _with_folder_names(rows, partition_by) if partition_by else rows
     if sort_by:
-        stored = stored.sortWithinPartitions(*filter(None, [partition_by, *sort_by]))
+        stored = stored.sortWithinPartitions(*_file_order(partition_by, sort_by))
     folder = versions.new_folder()
     writer = stored.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
     writer.parquet(folder, partitionBy=partition_by)
