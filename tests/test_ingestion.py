@@ -140,7 +140,7 @@ def test_record_seq_follows_the_lines_across_blocks_and_parts(
     deliver(landing / "a.csv", "age", *range(1500))
     deliver(landing / "b.csv" / "part-0")
     deliver(landing / "b.csv" / "part-1", "age", *range(1500, 2000))
-    deliver(landing / "b.csv" / "part-2", "age", *range(2000, 2100))
+    deliver(landing / "b.csv" / "part-2", "name,age", *(f",{age}" for age in range(2000, 2100)))
     deliver(landing / "b.csv" / "_SUCCESS", "age", -1)
     deliver(landing / "c.json", *(json.dumps({"age": age}) for age in range(2100, 2500)))
     receipts = ingest(spark, str(landing), "ehr", bronze, AT)

@@ -157,6 +157,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def _query_catalogue() -> str:
+    summaries = ((name, job.__doc__.partition("\n")[0]) for name, job in named_queries().items())
+    return "\n".join(f"{name}\n    {summary}" for name, summary in summaries)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -209,7 +214,8 @@ def _parser() -> argparse.ArgumentParser:
     unused.add_argument("--keep", type=int, default=2, help="newest versions to leave out")
 
     query = command("query", _query, on_lake=False)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, _query_catalogue()
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of those below")
     query.add_argument("data_dir", help="folder with one <table>.parquet for each input")
     query.add_argument("--output", help="new folder for the whole result; else its top is shown")
     return parser

@@ -66,7 +66,9 @@ def index_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def attach_category(rows: DataFrame, categories: Measured, column: str, value: Column) -> DataFrame:
     """Add `value` from the entry that a table of categories has for each row's `column`."""
     entries = categories.where(F.col("column_name") == column)
-    return attach(rows, entries.select(F.col("category").alias(column), value), [column])
+    entries = entries.select(F.col("category").alias(column), value)
+    # One column with very many values shouldn't keep the others' entries from being broadcast.
+    return attach(rows, entries if entries.is_small else measure(entries.frame), [column])
 
 
 def feature_vectors(df: DataFrame, key: str, features: Sequence[str], label: str) -> DataFrame:

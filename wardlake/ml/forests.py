@@ -7,6 +7,7 @@ cell's weight, and the trees' bootstrap samples draw shares of cells instead of
 """
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 
 from wardlake.ml.features import SEED, category_frequencies, columns_of_type, is_complete, usable
 from wardlake.ml.labels import LABEL
-from wardlake.operators.lookups import measure
+from wardlake.operators.lookups import Measured, measure
 from wardlake.sources.versions import Versions
 
 # The most values that a tree distinguishes in one feature. Categories beyond the most frequent
 # ones share the last bin with those that training never saw.
 MAX_BINS = 128
+MAX_CATEGORIES = MAX_BINS - 1
 CELLS_PER_TASK = 10_000
 # A floating-point feature enters a cell's key by bands that are this fraction of its size wide.
 BAND_WIDTH = 0.02
@@ -124,20 +126,16 @@ class TrainingSet:
     @classmethod
     def of(cls, rows: DataFrame, spec: ForestSpec) -> Self:
         """Prepare the usable ones among `rows`, which are read once."""
-        condensed = measure(_condense(usable(rows, spec.columns), spec))
+        weighted = usable(rows, spec.columns).withColumn("_weight", F.lit(1))
+        condensed = measure(_condense(weighted, spec))
         if not condensed.rows:
             raise ValueError(f"{spec.name} has no training row with all of {spec.columns}")
-        # A heavy cell is cut into shares, so that a bootstrap sample seldom misses it altogether.
-        # A very small set is cut further, since MLlib needs at least as many rows as bins.
-        shares = (1 + F.log2("_weight").cast("int")) * math.ceil(MAX_BINS / condensed.rows)
-        share = F.explode(F.array_repeat(F.col("_weight") / shares, shares))
-        # Bootstrap draws follow row positions. Fixing these makes the seed fix the forest.
-        cells = (
-            condensed.frame.withColumn("_weight", share)
-            .repartition(math.ceil(condensed.rows / CELLS_PER_TASK), "_cell")
-            .sortWithinPartitions("_cell")
-        )
-        return cls(cells, feature_stages(condensed.frame, spec, weight="_weight"))
+        categories = _frequent_categories(condensed.frame, spec)
+        if crowded := [name for name, known in categories.items() if len(known) == MAX_CATEGORIES]:
+            # The rarer values share one bin, so their cells can be merged too.
+            binned = {c: F.when(F.col(c).isin(categories[c]), F.col(c)) for c in crowded}
+            condensed = measure(_condense(condensed.frame.withColumns(binned), spec))
+        return cls(_for_bootstrap(condensed), feature_stages(spec.features, categories))
 
     def fit(self, spec: ForestSpec) -> Forest:
         """Grow one forest."""
@@ -174,46 +172,68 @@ def fit_forest(rows: DataFrame, spec: ForestSpec) -> Forest:
 
 
 def feature_stages(
-    rows: DataFrame, spec: ForestSpec, weight: str | None = None
+    features: Sequence[str], categories: Mapping[str, list[str]]
 ) -> tuple[Transformer, ...]:
-    """The stages that index text features by their frequency in `rows` and assemble the vector.
-
-    Fitting a `StringIndexer` would gather every distinct value of a dirty column in one place.
-    Only the values that get a bin of their own are collected here.
-    """
-    indexed = {name: f"_{name}_index" for name in columns_of_type(rows, spec.features, "string")}
-    inputs = [indexed.get(name, name) for name in spec.features]
+    """The stages that replace text by its place in `categories` and assemble the feature vector."""
+    indexed = {name: f"_{name}_index" for name in categories}
+    inputs = [indexed.get(name, name) for name in features]
     assembler = VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")
-    if not indexed:
+    if not categories:
         return (assembler,)
-    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("frequency"), "category")
-    frequent = (
-        category_frequencies(rows, list(indexed), weight)
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") < MAX_BINS)
-    )
-    labels = {name: [] for name in indexed}
-    for entry in sorted(frequent.collect(), key=lambda entry: entry.place):
-        labels[entry.column_name].append(entry.category)
     indexer = StringIndexerModel.from_arrays_of_labels(
-        list(labels.values()), list(indexed), list(indexed.values()), handleInvalid="keep"
+        list(categories.values()), list(indexed), list(indexed.values()), handleInvalid="keep"
     )
     return indexer, assembler
 
 
+def _frequent_categories(cells: DataFrame, spec: ForestSpec) -> dict[str, list[str]]:
+    """Each text feature's values that get a bin of their own, most frequent first.
+
+    Fitting a `StringIndexer` would instead gather every value of a dirty column in one place.
+    """
+    categories = {name: [] for name in columns_of_type(cells, spec.features, "string")}
+    if categories:
+        by_frequency = Window.partitionBy("column_name").orderBy(F.desc("frequency"), "category")
+        frequent = (
+            category_frequencies(cells, list(categories), "_weight")
+            .withColumn("place", F.row_number().over(by_frequency))
+            .where(F.col("place") <= MAX_CATEGORIES)
+        )
+        for entry in sorted(frequent.collect(), key=lambda entry: entry.place):
+            categories[entry.column_name].append(entry.category)
+    return categories
+
+
 def _condense(rows: DataFrame, spec: ForestSpec) -> DataFrame:
-    """One row per combination of features and class, with the means of what varies inside it."""
-    floats = columns_of_type(rows, spec.features, "double")
+    """One cell per combination of features and class, with the means of what varies inside it."""
+    floats, weight = columns_of_type(rows, spec.features, "double"), F.col("_weight")
     averaged = floats if spec.is_classifier else [*floats, spec.label]
     exact = [name for name in spec.columns if name not in averaged]
     bands = {f"_{name}_band": _relative_band(F.col(name)) for name in floats}
+    means = ((F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in averaged)
     return (
         rows.withColumns(bands)
         .groupBy(*exact, *bands)
-        .agg(F.count("*").alias("_weight"), *(F.avg(name).alias(name) for name in averaged))
+        .agg(F.sum(weight).alias("_weight"), *means)
         .select(*spec.columns, "_weight", F.xxhash64(*exact, *bands).alias("_cell"))
     )
 
 
+def _for_bootstrap(cells: Measured) -> DataFrame:
+    """The cells, cut into shares and put in an order that depends on their content alone.
+
+    A heavy cell gets more shares, so that a bootstrap sample seldom misses it altogether. A very
+    small set gets more of all, since MLlib needs as many rows as bins. Bootstrap draws follow row
+    positions, so it is the fixed order that lets the seed fix the forest.
+    """
+    shares = (1 + F.log2("_weight").cast("int")) * math.ceil(MAX_BINS / cells.rows)
+    share = F.explode(F.array_repeat(F.col("_weight") / shares, shares))
+    return (
+        cells.frame.withColumn("_weight", share)
+        .repartition(math.ceil(cells.rows / CELLS_PER_TASK), "_cell")
+        .sortWithinPartitions("_cell")
+    )
+
+
 def _relative_band(value: Column) -> Column:
     return F.floor(F.asinh(value) / BAND_WIDTH)

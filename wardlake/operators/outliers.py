@@ -80,6 +80,7 @@ def top_anomalies(df: DataFrame, column: str, key: str, count: int = 100) -> Dat
     order = (F.abs(f"{column}_zscore").desc(), F.col(key))
     anomalies = zscore_flags(df, column).where(F.col(f"{column}_is_anomaly"))
     top = anomalies.orderBy(*order).limit(count)
+    # Every task keeps only its own best rows, so this window sees `count` rows at most.
     rank = F.row_number().over(Window.orderBy(*order))
     return top.select(rank.alias("anomaly_rank"), *df.columns, f"{column}_zscore")
 

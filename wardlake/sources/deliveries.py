@@ -1,6 +1,6 @@
 """Find the deliveries at a source path and read them, whatever their format, as one DataFrame.
 
-A delivery is one file, or a folder of parts with one header that a sender exported together.
+A delivery is one file, or a folder of parts that a sender exported together.
 A landing folder holds several. It may describe them in a JSON Lines file named `MANIFEST`, with
 the fields of `MANIFEST_ENTRY`; then exactly the listed ones are offered.
 """
@@ -162,14 +162,15 @@ def _list_parts(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[_Pa
 
 def _read_together(files: Files, parts: Sequence[_Part]) -> list[tuple[Callable, list[str]]]:
     """Readers with their paths: one scan for each distinct header, rather than for each file."""
-    first_parts = {part.delivery: part.path for part in reversed(parts)}
-    with_header = [delivery for delivery in first_parts if delivery.file_format == "csv"]
-    with ThreadPoolExecutor() as pool:
-        found = pool.map(lambda delivery: csv_header(files, first_parts[delivery]), with_header)
-        headers = dict(zip(with_header, found))
+
+    def layout(part: _Part) -> tuple[str, tuple[str, ...]]:
+        file_format = part.delivery.file_format
+        return file_format, csv_header(files, part.path) if file_format == "csv" else ()
+
     alike = defaultdict(list)
-    for part in parts:
-        alike[part.delivery.file_format, headers.get(part.delivery)].append(part.path)
+    with ThreadPoolExecutor() as pool:
+        for part, found in zip(parts, pool.map(layout, parts)):
+            alike[found].append(part.path)
     return [(READERS[file_format], paths) for (file_format, _), paths in alike.items()]
 
 
