@@ -11,6 +11,12 @@ from wardlake.sources.tables import read_table
 from wardlake.streaming.queries import STREAM_COST_ALERTS_SQL
 
 
+@pytest.fixture(autouse=True)
+def restored_time_zone(configure):
+    """The command line switches the shared session to UTC, which other tests mustn't inherit."""
+    configure("spark.sql.session.timeZone", "UTC")
+
+
 def test_the_jobs_chain_into_a_lakehouse(spark, tmp_path, awkward_dir, capsys):
     delivery, root, answers = (str(tmp_path / name) for name in ("made.csv", "lake", "answers"))
     main(["generate", delivery, "--rows", "500"])

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.support import dicts, utc
 from wardlake.functions.numbers import finite
-from wardlake.functions.parsing import csv_fields, json_object, parse_as
+from wardlake.functions.parsing import csv_fields, enclosed_object, json_envelope, parse_as
 from wardlake.functions.privacy import band, pseudonymize
 from wardlake.functions.text import tidy
 from wardlake.functions.times import run_time, utc_date
@@ -83,6 +83,10 @@ def test_text_is_only_cast_when_written_exactly(evaluate, type_name, accepted, r
     assert parsed == [*accepted.values(), *[None] * len(refused)]
 
 
+def json_object(column, schema):
+    return enclosed_object(json_envelope(column, schema))
+
+
 def test_a_mistyped_json_field_leaves_the_others(evaluate):
     texts = ['{"age": "52", "cost": 3, "name": 12}', '{"age": [1], "cost": "1", "name": "a"}', "{}"]
     assert evaluate(json_object("v", BODY), texts) == [

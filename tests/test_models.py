@@ -9,6 +9,8 @@ from statistics import fmean
 
 import pytest
 from pyspark.ml.feature import StringIndexer
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support import dicts, keyed, pair_auc, patient, table_rows, write_parquet
 from wardlake.ml import queries, scoring
@@ -134,6 +136,12 @@ def test_a_single_row_of_a_single_class_is_enough_and_none_is_an_error(spark):
         fit_forest(patients.where("age < 0"), COST_FOREST)
 
 
+def test_a_classifier_scores_in_a_session_that_has_used_an_observation(spark):
+    patients = label_readmission(frame_of(spark.newSession(), [patient("A")], SILVER))
+    patients.observe(Observation(), F.count("*")).collect()
+    assert fit_forest(patients, READMISSION_FOREST).predict(patients.repartition(2), "risk").first()
+
+
 def test_scoring_without_a_saved_model_fails_clearly(spark, lake):
     with pytest.raises(ModelNotFoundError, match="train one first"):
         scoring.quote_cost(spark, lake.cost_model, {"age": 45})

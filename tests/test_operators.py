@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, dicts, keyed, pair_auc, physical_plan, utc
@@ -197,6 +199,13 @@ def test_measured_size_counts_the_bytes_of_text(spark):
     assert 10_000 < measured.size_bytes < 11_000
 
 
+def test_measuring_does_not_break_the_sessions_classifiers(spark):
+    rows = spark.range(4).select(array_to_vector(F.array("id")), F.col("id") % 2)
+    rows = rows.toDF("features", "label")
+    measure(rows.select("label"))
+    assert len(RandomForestClassifier(numTrees=1).fit(rows).transform(rows).collect()) == 4
+
+
 def test_a_small_lookup_moves_no_rows(spark, skewed):
     rows = rows_of(spark, *skewed)
     plan = physical_plan(attach(rows, measure(rows.groupBy("key").count()), ["key"]))

@@ -29,21 +29,24 @@ def parse_as(text: ColumnOrName, type_name: str) -> Column:
     return F.when(text.rlike(rf"\A{TEXT_FORMS[type_name]}\z"), text.try_cast(type_name))
 
 
-def json_object(text: ColumnOrName, schema: StructType) -> Column:
-    """A struct of the JSON object in `text`, or null when the text is anything else.
+def json_envelope(text: ColumnOrName, schema: StructType) -> Column:
+    """JSON text parsed inside an envelope, from which `enclosed_object` takes the object.
 
-    A mistyped or absent field is null and leaves its neighbours intact. `from_json` alone
-    overlooks text after the object and reports broken JSON like an empty object, so the text is
-    parsed inside an envelope whose last field is only reached when the object was whole.
+    `from_json` alone overlooks text after an object, and reports broken JSON like an empty object.
+    The envelope tells them apart: its last field is only reached when all before it was whole.
     """
     envelope = StructType().add("objects", ArrayType(schema)).add("whole", BooleanType())
     wrapped = F.concat(F.lit('{"objects":['), as_column(text), F.lit('],"whole":true}'))
+    return F.from_json(wrapped, envelope, _STANDARD_JSON)
 
-    def only_object(parsed: Column) -> Column:
-        return F.when(parsed["whole"] & (F.size(parsed["objects"]) == 1), parsed["objects"][0])
 
-    # The one-element array binds the parsed value to a name, so that it is computed only once.
-    return F.transform(F.array(F.from_json(wrapped, envelope, _STANDARD_JSON)), only_object)[0]
+def enclosed_object(envelope: Column) -> Column:
+    """A struct if the text was exactly one JSON object, and null if it was anything else.
+
+    A mistyped or absent field is null and leaves its neighbours intact.
+    """
+    objects = envelope["objects"]
+    return F.when(envelope["whole"] & (F.size(objects) == 1), objects[0])
 
 
 def csv_fields(line: ColumnOrName) -> Column:

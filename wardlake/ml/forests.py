@@ -161,7 +161,7 @@ def _fit_classifier(estimator: RandomForestClassifier, encoded: DataFrame) -> Tr
     estimator.setParams(probabilityCol="_probability", rawPredictionCol="_votes")
     trees = estimator.fit(encoded.withMetadata(estimator.getLabelCol(), _TWO_CLASSES))
     # A fresh classifier carries a training summary, and through it the session, into each scoring
-    # task. Spark 4.1 can't serialise a session that has observed metrics, so the summary must go.
+    # task. In Spark 4.1 that fails once anyone has used an `Observation`, so the summary must go.
     trees._java_obj.setSummary(encoded.sparkSession._jvm.scala.Option.empty())
     return trees
 

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from wardlake.functions.numbers import sum_or_zero
 from wardlake.sources.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
@@ -45,14 +46,16 @@ def measure(df: DataFrame) -> Measured:
     """Checkpoint a flat DataFrame and take its size in the same pass."""
     if not all(isinstance(field.dataType, AtomicType) for field in df.schema):
         raise TypeError(f"only flat columns can be measured: {df.schema.simpleString()}")
-    variable = [name for name, kind in df.dtypes if kind in ("string", "binary")]
-    lengths = (F.sum(F.octet_length(name)).alias(name) for name in variable)
-    observation = Observation()
-    frame = checkpoint(df.observe(observation, F.count("*").alias("_rows"), *lengths))
-    totals = observation.get
-    fixed_bytes = totals["_rows"] * 16 * (len(df.columns) + 1)
-    variable_bytes = sum(totals[name] or 0 for name in variable)
-    return Measured(frame, totals["_rows"], fixed_bytes + variable_bytes)
+    row_bytes = F.lit(16 * (len(df.columns) + 1))
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.zeroifnull(F.octet_length(name))
+    observed = df.observe("size", F.count("*"), sum_or_zero(row_bytes))
+    frame = checkpoint(observed)
+    # The metrics are read off the finished query. An `Observation` would do as well, but in Spark
+    # 4.1 it leaves the session unserialisable, which breaks every classifier fitted afterwards.
+    totals = observed._jdf.queryExecution().observedMetrics().apply("size")
+    return Measured(frame, rows=totals.getLong(0), size_bytes=totals.getLong(1))
 
 
 def attach(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> DataFrame:

@@ -110,10 +110,10 @@ def iterated_anomalies(df: DataFrame, column: str, sigmas: float = SIGMAS) -> Da
     counts = checkpoint(rows.groupBy(F.col(column).cast("double").alias("value")).count()).persist()
     try:
         baselines, kept = [], _Spread.of(counts, pivot=0.0)
-        remaining = counts
         while kept.has_anomalies(sigmas):
             baselines.append(kept.baseline)
-            remaining = remaining.where(~kept.baseline.is_anomaly("value", sigmas))
+            was_kept = F.col("value").between(kept.least, kept.greatest)
+            remaining = counts.where(was_kept & ~kept.baseline.is_anomaly("value", sigmas))
             kept = _Spread.of(remaining, pivot=kept.baseline.mean)
     finally:
         counts.unpersist()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.functions.parsing import json_object
+from wardlake.functions.parsing import enclosed_object, json_envelope
 from wardlake.functions.text import tidy
 from wardlake.functions.times import run_time, utc_date
 
@@ -19,9 +19,11 @@ def expand_json(df: DataFrame, column: str, schema: StructType) -> DataFrame:
     """
     others = [name for name in df.columns if name != column]
     # Filters can't be pushed through a generator, which would make each parse the text again.
-    parsed = F.explode(F.array(json_object(F.col(column).cast("string"), schema)))
-    return df.select(*others, parsed.alias("_object")).select(
-        *others, "_object.*", F.col("_object").isNull().alias("is_malformed")
+    envelope = F.explode(F.array(json_envelope(F.col(column).cast("string"), schema)))
+    return (
+        df.select(*others, envelope.alias("_envelope"))
+        .withColumn("_object", enclosed_object(F.col("_envelope")))
+        .select(*others, "_object.*", F.col("_object").isNull().alias("is_malformed"))
     )
 
 
