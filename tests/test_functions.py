@@ -6,6 +6,7 @@ import io
 import json
 import math
 from datetime import date, datetime, timedelta, timezone
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -99,13 +100,32 @@ def test_a_mistyped_json_field_leaves_the_others(evaluate):
 def test_anything_but_one_whole_json_object_is_null(evaluate):
     whole = json.dumps({"age": 1, "more": {"list": [1, {}]}, "name": 'a"}', "cost": 2.5})
     cut_off = [whole[:length] for length in range(len(whole))]
-    overlong = [whole + tail for tail in ("}", " x", whole, ",", ',"age":2')]
+    overlong = [whole + tail for tail in ("}", " x", whole, ",", ',"age":2', "]", ",{}", "],[")]
     unusual = [None, f"[{whole}]", "null", "{'age': 1}", '{"cost": NaN}', '{"age": 1,}']
     broken = cut_off + overlong + unusual
     assert evaluate(json_object("v", BODY), broken) == [None] * len(broken)
     assert evaluate(json_object("v", BODY), [f" {whole}\t"])[0]["name"] == 'a"}'
 
 
+def test_damaged_json_is_told_from_sound_json_like_python_does(evaluate):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    random, texts = Random(6), []
+    for _ in range(5000):
+        age = random.choice([4, "4", [4], {"years": 4}])
+        text = json.dumps({"name": 'a"b', "age": age, "more": {"a": [1]}, "cost": 2.5})
+        for _ in range(random.randint(1, 2)):
+            cut = random.randrange(len(text))
+            text = text[:cut] + random.choice([*'{}[]",:\\0\t', ""]) + text[cut + 1 :]
+        texts.append(text)
+    found = evaluate(json_object("v", BODY).isNotNull(), texts)
+    assert [text for text, accepted in zip(texts, found) if accepted != is_object(text)] == []
+
+
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.lists(st.text('a", \t\\é', max_size=6), min_size=1, max_size=5), max_size=40))
 def test_csv_fields_undo_what_a_csv_writer_does(evaluate, records):

@@ -1,6 +1,8 @@
 """Streams fed in several batches, stopped and resumed. All messages are made up."""
 
 import json
+from collections import Counter
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import batched
 from pathlib import Path
@@ -164,6 +166,28 @@ def test_a_sender_time_ten_minutes_behind_still_counts_in_all_its_windows(spark,
     assert keyed(windows.groupBy("avg_cost").count(), "avg_cost", "count") == {1.0: 5, 2.0: 5}
 
 
+def test_only_late_messages_are_missing_from_the_sender_windows(spark, feed, shared_dir):
+    topic = table_rows(shared_dir, "patient_messages")
+    topic.sort(key=lambda row: (row["arrived_at"], row["message_id"]))
+    on_time, in_all, newest = Counter(), Counter(), utc("2000-01-01")
+    for row in topic:
+        try:
+            sent = datetime.strptime(json.loads(row["payload"])["timestamp"], "%Y-%m-%dT%H:%M:%S%z")
+        except (KeyError, TypeError, ValueError):
+            continue
+        starts = [sent.replace(second=0) - timedelta(minutes=back) for back in range(5)]
+        in_all.update(starts)
+        on_time.update(starts if sent >= newest - timedelta(minutes=10) else [])
+        newest = max(newest, sent)
+
+    job = feed(monitors.start_sender_windows)
+    for batch in batched(topic, len(topic) // 3 + 1):
+        job.send(batch)
+    windows = latest_updates(spark, job.output, ["window_start"])
+    counted = Counter(keyed(windows, "window_start", "record_count"))
+    assert on_time <= counted < in_all
+
+
 def test_a_spike_is_emitted_at_once_and_withdrawn_when_it_evens_out(spark, feed):
     job = feed(with_second(monitors.start_spike_detection, Baseline(1000, 100.0, 10.0)))
     for cost, is_spike in ((140, True), (100, False)):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from wardlake.functions import ColumnOrName, as_column
 
@@ -15,7 +15,12 @@ TEXT_FORMS = {
     "timestamp": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z",
 }
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_suspect",
+}
+_END_MARKER = "_wardlake_end"
 
 # One CSV field and its closing comma: quoted with inner quotes doubled, or else bare.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -30,23 +35,27 @@ def parse_as(text: ColumnOrName, type_name: str) -> Column:
 
 
 def json_envelope(text: ColumnOrName, schema: StructType) -> Column:
-    """JSON text parsed inside an envelope, from which `enclosed_object` takes the object.
+    """JSON text parsed in a list with an end marker, from which `enclosed_object` takes the object.
 
     `from_json` alone overlooks text after an object, and reports broken JSON like an empty object.
-    The envelope tells them apart: its last field is only reached when all before it was whole.
+    The marker tells them apart: it is the list's second entry only after exactly one whole value.
     """
-    envelope = StructType().add("objects", ArrayType(schema)).add("whole", BooleanType())
-    wrapped = F.concat(F.lit('{"objects":['), as_column(text), F.lit('],"whole":true}'))
-    return F.from_json(wrapped, envelope, _STANDARD_JSON)
+    entry = StructType([*schema]).add(_END_MARKER, "boolean")
+    envelope = StructType().add("_entries", ArrayType(entry)).add("_suspect", "string")
+    opening, closing = '{"_entries":[', ',{"' + _END_MARKER + '":true}]}'
+    wrapped = F.concat(F.lit(opening), as_column(text), F.lit(closing))
+    return F.from_json(wrapped, envelope, _JSON_OPTIONS)
 
 
 def enclosed_object(envelope: Column) -> Column:
     """A struct if the text was exactly one JSON object, and null if it was anything else.
 
-    A mistyped or absent field is null and leaves its neighbours intact.
+    A mistyped or absent field is null and leaves its neighbours intact. The parser takes some
+    syntax errors for mistyped fields, so the few texts that had an error get a strict second look.
     """
-    objects = envelope["objects"]
-    return F.when(envelope["whole"] & (F.size(objects) == 1), objects[0])
+    entries, suspect = envelope["_entries"], envelope["_suspect"]
+    is_sound = suspect.isNull() | F.try_parse_json(suspect).isNotNull()
+    return F.when(F.get(entries, 1)[_END_MARKER] & is_sound, entries[0].dropFields(_END_MARKER))
 
 
 def csv_fields(line: ColumnOrName) -> Column:

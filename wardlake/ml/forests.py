@@ -118,7 +118,7 @@ class Forest:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Condensed training rows and the encoders learnt from them, good for several forests."""
+    """Encoded training cells and the encoders learnt from them, good for several forests."""
 
     cells: DataFrame
     encoders: tuple[Transformer, ...]
@@ -135,11 +135,11 @@ class TrainingSet:
             # The rarer values share one bin, so their cells can be merged too.
             binned = {c: F.when(F.col(c).isin(categories[c]), F.col(c)) for c in crowded}
             condensed = measure(_condense(condensed.frame.withColumns(binned), spec))
-        return cls(_for_bootstrap(condensed), feature_stages(spec.features, categories))
+        encoders = feature_stages(spec.features, categories)
+        return cls(PipelineModel([*encoders]).transform(_for_bootstrap(condensed)), encoders)
 
     def fit(self, spec: ForestSpec) -> Forest:
         """Grow one forest."""
-        encoded = PipelineModel(list(self.encoders)).transform(self.cells)
         estimator = spec.estimator(
             featuresCol="_features",
             labelCol=spec.label,
@@ -151,9 +151,9 @@ class TrainingSet:
             seed=spec.seed,
         )
         if spec.is_classifier:
-            trees = _fit_classifier(estimator, encoded)
+            trees = _fit_classifier(estimator, self.cells)
         else:
-            trees = estimator.fit(encoded)
+            trees = estimator.fit(self.cells)
         return Forest(spec, PipelineModel([*self.encoders, trees]))
 
 

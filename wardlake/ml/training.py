@@ -50,9 +50,7 @@ _CANDIDATE = record(
 
 @dataclass(frozen=True)
 class Training:
-    """A saved forest and its logged run; `scored` has all usable patients with `is_test` and
-    `prediction`.
-    """
+    """A saved forest, its logged run, and all usable rows with `is_test` and their `prediction`."""
 
     forest: Forest
     run: Run

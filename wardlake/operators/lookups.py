@@ -15,6 +15,8 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 # A key is hot from this share of all rows, so there are at most a thousand hot keys.
 HOT_KEY_SHARE = 0.001
 
+_METRICS_NAME = "wardlake.measure"
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -50,11 +52,11 @@ def measure(df: DataFrame) -> Measured:
     for name, kind in df.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.zeroifnull(F.octet_length(name))
-    observed = df.observe("size", F.count("*"), sum_or_zero(row_bytes))
+    observed = df.observe(_METRICS_NAME, F.count("*"), sum_or_zero(row_bytes))
     frame = checkpoint(observed)
     # The metrics are read off the finished query. An `Observation` would do as well, but in Spark
     # 4.1 it leaves the session unserialisable, which breaks every classifier fitted afterwards.
-    totals = observed._jdf.queryExecution().observedMetrics().apply("size")
+    totals = observed._jdf.queryExecution().observedMetrics().apply(_METRICS_NAME)
     return Measured(frame, rows=totals.getLong(0), size_bytes=totals.getLong(1))
 
 

@@ -15,16 +15,16 @@ from wardlake.sources.files import join
 AS_OF = datetime(2025, 4, 1, tzinfo=UTC)
 
 TABLES = {
-    "landing_files": schemas.LANDING_FILE,
-    "landing_lines": schemas.LANDING_LINE,
-    "bronze_records": schemas.BRONZE,
-    "silver_patients": schemas.SILVER,
-    "patient_messages": schemas.MESSAGE,
-    "readmission_outcomes": schemas.OUTCOME,
-    "score_requests": schemas.SCORE_REQUEST,
-    "score_batches": schemas.SCORE_BATCH,
-    "lineage_log": schemas.LINEAGE_ENTRY,
-    "run_entries": schemas.RUN_ENTRY,
+    "landing_files": schemas.LANDING_FILE,  # delivered files that haven't been loaded yet
+    "landing_lines": schemas.LANDING_LINE,  # their lines below the header
+    "bronze_records": schemas.BRONZE,  # the raw history, with many records per patient
+    "silver_patients": schemas.SILVER,  # the curated table before its next refresh
+    "patient_messages": schemas.MESSAGE,  # the message topic
+    "readmission_outcomes": schemas.OUTCOME,  # follow-ups: 1 if readmitted within 30 days
+    "score_requests": schemas.SCORE_REQUEST,  # prediction requests for one patient
+    "score_batches": schemas.SCORE_BATCH,  # prediction requests for a list of patients
+    "lineage_log": schemas.LINEAGE_ENTRY,  # recorded transformations
+    "run_entries": schemas.RUN_ENTRY,  # what training runs have logged
 }
 
 
