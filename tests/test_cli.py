@@ -1,5 +1,7 @@
 """The command line, from invented patients to answered requests."""
 
+import hashlib
+
 import pytest
 
 from tests.support import assert_matches_sql, keyed
@@ -37,12 +39,23 @@ def test_the_jobs_chain_into_a_lakehouse(spark, tmp_path, awkward_dir, capsys):
 
 def test_an_extra_field_reaches_silver(spark, tmp_path):
     root, delivery = str(tmp_path / "lake"), tmp_path / "made.csv"
-    for patient_id, options in (("A", []), ("B", ["--extra-fields", "readmitted int"])):
+    for patient_id, options in (("A", []), ("B", ["--extra-fields", "readmitted int"]), ("C", [])):
         delivery.write_text(f"patient_id,readmitted\n{patient_id},1\n")
         main(["ingest", root, str(delivery), "DEMO", *options])
-        main(["silver", root, *options])
+        main(["silver", root])
     silver = read_table(spark, Lake.under(root).silver)
-    assert keyed(silver, "patient_id", "readmitted") == {"A": None, "B": 1}
+    assert keyed(silver, "patient_id", "readmitted") == {"A": None, "B": 1, "C": 1}
+    with pytest.raises(TypeError, match="already holds readmitted"):
+        main(["ingest", root, str(delivery), "DEMO", "--extra-fields", "readmitted string"])
+
+
+def test_a_masked_feed_can_be_salted(spark, awkward_dir, tmp_path):
+    salt_file, feed = tmp_path / "salt", str(tmp_path / "feed")
+    salt_file.write_text("made-up\n")
+    options = ["--checkpoint", str(tmp_path / "progress"), "--catch-up", f"--salt-file={salt_file}"]
+    main(["stream", "lake", "mask", table_path(awkward_dir, "patient_messages"), feed, *options])
+    hashes = {row.patient_id_hash for row in read_table(spark, feed).collect()}
+    assert hashlib.sha256(b"made-upPAT_0").hexdigest() in hashes
 
 
 def test_a_stream_takes_its_baseline_from_the_lakehouse(spark, awkward_dir, tmp_path):

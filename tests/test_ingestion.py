@@ -107,6 +107,14 @@ def test_a_rejected_file_does_not_stop_its_folder(spark, landing, bronze):
     assert [row["patient_id"] for row in landed(spark, bronze)] == ["A", "C", None, "E"]
 
 
+def test_compressed_parts_are_read_and_a_foreign_header_is_reported(spark, landing, bronze, caplog):
+    deliver(landing / "a.csv" / "part-0.csv", "patient_id;age", "A;1")
+    (landing / "a.csv" / "part-1.csv.gz").write_bytes(gzip.compress(b"age,patient_id\n2,B\n"))
+    ingest(spark, str(landing), "ehr", bronze, AT)
+    assert landed(spark, bronze) == [NOTHING, {**NOTHING, "patient_id": "B", "age": 2}]
+    assert "part-0.csv names no known field" in caplog.text
+
+
 def test_a_manifest_gives_each_file_its_sender_time_and_order(spark, landing, bronze):
     for name in ("a.csv", "upload-17", "unlisted.csv"):
         deliver(landing / name, "patient_id", name)

@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows, dicts, keyed, patient, utc
-from wardlake.functions.times import run_time
 from wardlake.governance.lineage import lineage_history
 from wardlake.ml.tracking import read_entries, summarize_runs
+from wardlake.plans.bronze import ingest
 from wardlake.plans.gold import patient_summary, refresh_gold
 from wardlake.plans.nightly import run_lakehouse
 from wardlake.plans.silver import compact_silver, merge_new_days, read_silver, refresh_silver
@@ -87,19 +87,27 @@ def test_a_merge_stopped_before_publishing_is_done_again(spark, lake, monkeypatc
     assert costs(spark, lake) == {"A": 2.0}
 
 
-def test_a_second_load_of_today_is_not_skipped(spark, lake):
-    for patient_id in ("A", "B"):
-        land(spark, lake, patient(patient_id, run_time().isoformat()))
-        merge_new_days(spark, lake.bronze, lake.silver)
-    assert costs(spark, lake).keys() == {"A", "B"}
+@pytest.fixture
+def deliver_and_merge(spark, lake, tmp_path):
+    def run(at, *lines):
+        (tmp_path / "more.csv").write_text("\n".join(["patient_id,cost", *lines]))
+        ingest(spark, str(tmp_path / "more.csv"), "ehr", lake.bronze, utc(at))
+        return merge_new_days(spark, lake.bronze, lake.silver)
 
+    return run
 
-def test_a_back_dated_load_is_merged_without_undoing_later_ones(spark, lake):
-    land(spark, lake, patient("A", "2025-01-09", cost=9.0))
-    merge_new_days(spark, lake.bronze, lake.silver)
-    land(spark, lake, patient("A", "2025-01-03", cost=3.0), patient("B", "2025-01-03", cost=3.0))
-    merge_new_days(spark, lake.bronze, lake.silver, reopen_from=date(2025, 1, 3))
+
+def test_a_correction_under_the_same_load_time_wins(spark, lake, deliver_and_merge):
+    deliver_and_merge("2025-01-09", "A,1", "B,2", "C,3")
+    deliver_and_merge("2025-01-09", "C,999")
+    assert costs(spark, lake) == {"A": 1.0, "B": 2.0, "C": 999.0}
+
+
+def test_a_back_dated_load_is_merged_without_undoing_later_ones(spark, lake, deliver_and_merge):
+    deliver_and_merge("2025-01-09", "A,9")
+    deliver_and_merge("2025-01-03", "A,3", "B,3")
     assert costs(spark, lake) == {"A": 9.0, "B": 3.0}
+    assert deliver_and_merge("2025-01-10", "C,10").records_read == 1
 
 
 def test_a_location_that_could_not_be_read_back_is_refused():

@@ -164,13 +164,14 @@ def test_the_rule_needs_a_value_above_a_limit(spark):
 
 
 def test_selection_logs_every_candidate_and_saves_the_best(spark, planted, lake, awkward_forest):
-    awkward_forest.save(spark, lake.cost_model)
+    earlier_version = awkward_forest.save(spark, lake.cost_model)
     paths = (planted, lake.cost_model, lake.run_log)
     shallow, deep = select_cost_model(spark, *paths, date(2025, 1, 4), depths=(6, 1)).collect()
     assert (deep.max_depth, deep.train_rows, deep.test_rows) == (6, 2250, 750)
     assert deep.test_rmse < shallow.test_rmse < shallow.baseline_rmse
     assert (shallow.is_best, deep.is_best) == (False, True)
     assert Forest.load(spark, lake.cost_model).spec.depth == 6
+    assert Forest.load(spark, earlier_version).spec == awkward_forest.spec
     logged = keyed(summarize_runs(read_entries(spark, lake.run_log)), "rmse", "model_path")
     assert logged[shallow.test_rmse] is None and logged[deep.test_rmse]
 

@@ -26,10 +26,12 @@ from wardlake.ml.scoring import score_cost
 from wardlake.operators.outliers import Baseline
 from wardlake.operators.records import latest_per_key
 from wardlake.plans import queries as layer_queries
+from wardlake.plans.bronze import ingest
 from wardlake.plans.silver import compact_silver, merge_files_and_stream, read_silver
 from wardlake.schemas import BRONZE, MESSAGE, SILVER
 from wardlake.sources.datasets import load
 from wardlake.sources.frames import frame_of
+from wardlake.sources.lake import Lake
 from wardlake.sources.tables import read_table, replace_table
 from wardlake.streaming import feeds, monitors, queries, silver
 from wardlake.streaming.messages import decode_messages
@@ -155,12 +157,12 @@ def test_only_changed_windows_are_emitted_and_old_ones_are_forgotten(spark, feed
     assert latest_updates(spark, job.output, ["window_start"]).count() == 11
 
 
-def test_a_sender_time_ten_minutes_behind_still_counts_in_all_its_windows(spark, feed):
+def test_a_sender_ten_minutes_behind_counts_whatever_a_wrong_clock_says(spark, feed):
     def sent(clock, cost):
         return message("13:00", timestamp=f"2025-03-29T{clock}Z", cost=cost)
 
     job = feed(monitors.start_sender_windows)
-    job.send([sent("12:30:00", 1.0), sent("25:00:00", 9.0)])
+    job.send([sent("12:30:00", 1.0), sent("25:00:00", 9.0), sent("23:00:00", 8.0)])
     job.send([sent("12:20:00", 2.0), sent("12:14:59", 3.0)])
     windows = latest_updates(spark, job.output, ["window_start"])
     assert keyed(windows.groupBy("avg_cost").count(), "avg_cost", "count") == {1.0: 5, 2.0: 5}
@@ -204,6 +206,18 @@ def test_upserts_give_one_silver_in_any_order_and_when_replayed(spark, feed, awk
     assert_matches_sql(merged, awkward_dir, queries.STREAM_SILVER_UPSERT_SQL)
 
 
+def test_an_upsert_can_start_before_anything_has_landed(spark, tmp_path):
+    lake, delivery = Lake.under(str(tmp_path / "lake")), tmp_path / "a.csv"
+    Path(lake.bronze).mkdir(parents=True)
+    delivery.write_text("patient_id,cost\nA,9\nA,1\n")
+    records = stream_table(spark, lake.bronze, BRONZE)
+    ingest(spark, str(delivery), "ehr", lake.bronze, utc("2025-04-01"))
+    run = StreamRun(str(tmp_path / "progress"), catch_up=True)
+    silver.start_silver_upsert(records, lake.silver, run).awaitTermination()
+    merged = read_silver(spark, lake.silver)
+    assert keyed(merged, "ingestion_date", "cost") == {utc("2025-04-01").date(): 1.0}
+
+
 def test_a_published_table_streams_to_the_console(spark, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", "200")
     patients = [patient("A", source_system=""), patient("B")]

@@ -12,9 +12,10 @@ from tests.awkward import DEPARTMENTS, UNFIT_FOR_FOLDERS
 from tests.support import keyed, physical_plan
 from wardlake.schemas import LONG, TEXT, record
 from wardlake.sources.frames import frame_of
+from wardlake.sources.journal import ConcurrentWriteError
 from wardlake.sources.scratch import shared_folder
 from wardlake.sources.tables import cluster_table, read_table, replace_table, upsert_table
-from wardlake.sources.versions import ConcurrentWriteError, Versions
+from wardlake.sources.versions import Versions
 
 
 def table_of(spark, parts):

@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 from pprint import pprint
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from wardlake.plans.nightly import run_lakehouse
 from wardlake.plans.silver import merge_new_days, read_silver, refresh_silver
 from wardlake.quality import queries as quality_queries
 from wardlake.reports import queries as report_queries
-from wardlake.schemas import MESSAGE, OUTCOME, PATIENT, SCORE_REQUEST
+from wardlake.schemas import MESSAGE, OUTCOME, SCORE_REQUEST
 from wardlake.session import build_session
 from wardlake.sources.lake import Lake
 from wardlake.sources.synthetic import synthetic_patients
@@ -73,30 +74,28 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
     synthetic_patients(spark, args.rows, args.seed).write.csv(args.output, header=True)
 
 
+def _extra_fields(args: Namespace) -> StructType | None:
+    return StructType.fromDDL(args.extra_fields) if args.extra_fields else None
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run the whole batch flow on a delivery or landing folder."""
     source = (args.source, args.source_system)
-    pprint(run_lakehouse(spark, *source, args.lake, args.at, args.strict, _fields(args)))
+    pprint(run_lakehouse(spark, *source, args.lake, args.at, args.strict, _extra_fields(args)))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append a delivery or landing folder to Bronze."""
     source = (args.source, args.source_system)
-    ingest(spark, *source, args.lake.bronze, args.at, _fields(args)).show(truncate=False)
+    ingest(spark, *source, args.lake.bronze, args.at, _extra_fields(args)).show(truncate=False)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Merge the new days of Bronze into Silver."""
-    paths = (args.lake.bronze, args.lake.silver)
     if args.full:
-        refresh_silver(spark, *paths, fields=_fields(args))
+        refresh_silver(spark, args.lake.bronze, args.lake.silver)
     else:
-        pprint(merge_new_days(spark, *paths, args.before, fields=_fields(args)))
-
-
-def _fields(args: Namespace) -> StructType:
-    extra = StructType.fromDDL(args.extra_fields) if args.extra_fields else ()
-    return StructType([*PATIENT, *extra])
+        pprint(merge_new_days(spark, args.lake.bronze, args.lake.silver, args.before))
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -137,7 +136,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         start = partial(start, args.lake.cost_model)
     elif args.name in ("alerts", "spikes"):
         start = partial(start, Baseline.of(read_silver(spark, args.lake.silver), "cost"))
-    start(args.output, StreamRun(args.checkpoint, args.catch_up, args.interval)).awaitTermination()
+    elif args.name == "mask" and args.salt_file:
+        start = partial(start, salt=args.salt_file.read_text().strip())
+    run = StreamRun(args.checkpoint, args.catch_up, args.interval, args.state_partitions)
+    start(args.output, run).awaitTermination()
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
@@ -178,15 +180,15 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--rows", type=int, default=2000)
     generate.add_argument("--seed", type=int, default=42)
 
-    run, load, silver = command("run", _run), command("ingest", _ingest), command("silver", _silver)
+    run = command("run", _run)
     run.add_argument("--strict", action="store_true", help="stop when a quality check fails")
-    for loader in (run, load):
+    for loader in (run, command("ingest", _ingest)):
         loader.add_argument("source", help="a .csv or .json delivery, or a folder of them")
         loader.add_argument("source_system", help="who sent it")
         loader.add_argument("--at", type=datetime.fromisoformat, help="run time; default is now")
-    for reader in (run, load, silver):
-        reader.add_argument("--extra-fields", help="more fields to keep, like 'readmitted int'")
-    scope = silver.add_mutually_exclusive_group()
+        loader.add_argument("--extra-fields", help="more fields to keep, like 'readmitted int'")
+
+    scope = command("silver", _silver).add_mutually_exclusive_group()
     scope.add_argument("--before", type=date.fromisoformat, help="first load day to leave out")
     scope.add_argument("--full", action="store_true", help="read all of Bronze again")
 
@@ -209,6 +211,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--kafka", metavar="SERVERS")
     stream.add_argument("--catch-up", action="store_true", help="stop at the end of the input")
     stream.add_argument("--interval", default="10 seconds")
+    stream.add_argument("--state-partitions", type=int, help="fixed at the job's first start")
+    stream.add_argument("--salt-file", type=Path, help="secret that keeps masked ids unguessable")
 
     unused = command("unused", _unused)
     unused.add_argument("--keep", type=int, default=2, help="newest versions to leave out")

@@ -6,6 +6,7 @@ depends on the variety of the features, not on the size of the table. Every row
 cell's weight, and the trees' bootstrap samples draw shares of cells instead of single rows.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from wardlake.ml.features import SEED, category_frequencies, columns_of_type, is_complete, usable
 from wardlake.ml.labels import LABEL
 from wardlake.operators.lookups import Measured, measure
+from wardlake.sources.files import Files, join
 from wardlake.sources.versions import Versions
 
 # The most values that a tree distinguishes in one feature. Categories beyond the most frequent
@@ -32,6 +34,7 @@ CELLS_PER_TASK = 10_000
 # A floating-point feature enters a cell's key by bands that are this fraction of its size wide.
 BAND_WIDTH = 0.02
 
+_SPEC_FILE = "spec.json"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -104,16 +107,19 @@ class Forest:
         versions = Versions(spark, model_path)
         current, folder = versions.current(), versions.new_folder()
         self.model.save(folder)
-        return versions.publish(folder, current, asdict(self.spec)).path
+        Files(spark).write_line(join(folder, _SPEC_FILE), json.dumps(asdict(self.spec)))
+        return versions.publish(folder, current, notes={}).path
 
     @classmethod
     def load(cls, spark: SparkSession, model_path: str) -> Self:
-        """The model that was last saved at `model_path`."""
-        version = Versions(spark, model_path).current()
-        if version is None:
+        """The model last saved at `model_path`, or the version whose folder a logged run names."""
+        files, current = Files(spark), Versions(spark, model_path).current()
+        folder = current.path if current else model_path
+        if not files.exists(join(folder, _SPEC_FILE)):
             raise ModelNotFoundError(f"no model has been saved at {model_path}; train one first")
-        spec = ForestSpec(**{**version.notes, "features": tuple(version.notes["features"])})
-        return cls(spec, PipelineModel.load(version.path))
+        stored = json.loads(files.first_line(join(folder, _SPEC_FILE)))
+        spec = ForestSpec(**{**stored, "features": tuple(stored["features"])})
+        return cls(spec, PipelineModel.load(folder))
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,14 @@
-"""Bronze: the append-only history of everything that was delivered, as it was delivered."""
+"""Bronze: the append-only history of everything that was delivered, as it was delivered.
+
+Each completed ingest adds a line to the journal in the table's `_ingests` folder. From it, later
+jobs learn which days have grown, which fields exist, and where `record_seq` goes on.
+"""
 
 import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +17,10 @@ from pyspark.sql.types import StructType
 from wardlake.functions.times import utc_date
 from wardlake.operators.records import stamp_ingestion
 from wardlake.schemas import DATE, LANDING_FIELDS, LONG, PATIENT, TEXT, TIMESTAMP, record
-from wardlake.sources.deliveries import Delivery, find_deliveries, read_deliveries
-from wardlake.sources.files import Files
+from wardlake.sources.deliveries import Delivery, find_deliveries, list_parts, read_parts
+from wardlake.sources.files import Files, join
 from wardlake.sources.frames import frame_of
+from wardlake.sources.journal import Journal
 from wardlake.sources.tables import append_table, read_table
 
 log = logging.getLogger(__name__)
@@ -32,13 +37,14 @@ def ingest(
     source_system: str,
     bronze_path: str,
     at: datetime | None = None,
-    fields: StructType = PATIENT,
+    extra_fields: StructType | None = None,
 ) -> DataFrame:
     """Append a delivered file, or a landing folder of them, to Bronze; returns the receipts.
 
-    CSV and JSON Lines are read into the same `fields`, stamped with their load time and sender,
-    and stored by `ingestion_date`. Nothing is cleaned or deduplicated, so a file loaded twice is
-    stored twice. `ingest_id` and `file_id` trace each row to this call and its delivery.
+    CSV and JSON Lines are read into the patient fields and any `extra_fields`, which later ingests
+    then keep too. Rows are stamped with their load time and sender, and stored by `ingestion_date`.
+    Nothing is cleaned or deduplicated, so a file loaded twice is stored twice. `ingest_id` and
+    `file_id` trace each row to this call and its delivery.
 
     There is one receipt per delivery, saying whether it was `accepted` and how many rows Bronze
     holds from it. A file with an unsupported ending doesn't stop the others in its folder.
@@ -47,24 +53,64 @@ def ingest(
     for delivery in deliveries:
         if not delivery.file_format:
             log.warning("Rejected %s: only .csv and .json files are loaded", delivery.file_name)
-    ingest_id = uuid.uuid4().hex
+    journal, ingest_id = _journal(spark, bronze_path), uuid.uuid4().hex
+    count = journal.last_number()
+    all_fields = _merge_fields(_known_fields(journal, count), extra_fields)
+    parts = list_parts(spark, deliveries, journal.read(count)["next_seq"] if count else 0)
     Files(spark).make_folder(bronze_path)
-    for records in read_deliveries(spark, deliveries, fields):
+    for records in read_parts(spark, parts, all_fields):
         stamped = stamp_ingestion(records, F.col("source_system"), F.col("received_at"))
         traced = stamped.drop("received_at").withColumn("ingest_id", F.lit(ingest_id))
         append_table(traced, bronze_path, partition_by="ingestion_date")
+    if parts:
+        entry = {
+            "ingest_id": ingest_id,
+            "first_day": min(part.delivery.received_at for part in parts).date().isoformat(),
+            "next_seq": parts[-1].sequence.stop,
+            "fields": all_fields.jsonValue(),
+        }
+        journal.write(count + 1, entry)
     return _receipts(spark, deliveries, bronze_path, ingest_id)
 
 
-def read_bronze(spark: SparkSession, bronze_path: str, fields: StructType = PATIENT) -> DataFrame:
+def bronze_schema(spark: SparkSession, bronze_path: str) -> StructType:
+    """All fields that have been ingested so far, followed by the audit columns."""
+    journal = _journal(spark, bronze_path)
+    return record(_known_fields(journal, journal.last_number()), **LANDING_FIELDS)
+
+
+def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """All raw records; a field is null in the loads from before it was added.
 
     A filter on `ingestion_date` skips the other days' folders.
     """
-    schema = record(fields, **LANDING_FIELDS)
+    schema = bronze_schema(spark, bronze_path)
     return read_table(spark, bronze_path, schema).select(*schema.names)
 
 
+def first_days_ingested(spark: SparkSession, bronze_path: str, skip: int = 0) -> list[date]:
+    """The earliest load day that each ingest wrote to, leaving out the first `skip` ingests."""
+    journal = _journal(spark, bronze_path)
+    entries = map(journal.read, range(skip + 1, journal.last_number() + 1))
+    return [date.fromisoformat(entry["first_day"]) for entry in entries]
+
+
+def _journal(spark: SparkSession, bronze_path: str) -> Journal:
+    return Journal(spark, join(bronze_path, "_ingests"))
+
+
+def _known_fields(journal: Journal, number: int) -> StructType:
+    return StructType.fromJson(journal.read(number)["fields"]) if number else PATIENT
+
+
+def _merge_fields(known: StructType, extra: StructType | None) -> StructType:
+    types = {field.name: field.dataType for field in known}
+    for field in extra or ():
+        if types.setdefault(field.name, field.dataType) != field.dataType:
+            raise TypeError(f"Bronze already holds {field.name} as {types[field.name]}")
+    return record(**types)
+
+
 def _receipts(
     spark: SparkSession, deliveries: Sequence[Delivery], bronze_path: str, ingest_id: str
 ) -> DataFrame:

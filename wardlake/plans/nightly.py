@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.functions.times import run_time
@@ -20,7 +19,6 @@ from wardlake.plans.gold import refresh_gold
 from wardlake.plans.silver import merge_new_days, read_silver
 from wardlake.quality.anomalies import cost_alert
 from wardlake.quality.validation import QualityError, publish_reports
-from wardlake.schemas import PATIENT
 from wardlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -52,7 +50,7 @@ def run_lakehouse(
     lake: Lake,
     at: datetime | None = None,
     strict: bool = False,
-    fields: StructType = PATIENT,
+    extra_fields: StructType | None = None,
 ) -> RunSummary:
     """Ingest `source_path`, refresh Silver and Gold, check them and retrain the cost model.
 
@@ -71,13 +69,10 @@ def run_lakehouse(
         log.info("Finished %s in %.1f s", name, stage_seconds[name])
 
     with stage("bronze"):
-        receipts = ingest(spark, source_path, source_system, lake.bronze, at, fields)
-        first_day = receipts.agg(F.min("ingestion_date")).first()[0]
+        ingest(spark, source_path, source_system, lake.bronze, at, extra_fields)
         bronze_rows = read_bronze(spark, lake.bronze).count()
     with stage("silver"):
-        merge = merge_new_days(
-            spark, lake.bronze, lake.silver, reopen_from=first_day, fields=fields
-        )
+        merge = merge_new_days(spark, lake.bronze, lake.silver)
         silver = read_silver(spark, lake.silver)
     with stage("anomalies"):
         alert = cost_alert(silver).first()

@@ -6,18 +6,16 @@ always comes from a single record, nulls included.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardlake.functions.numbers import finite, holds
 from wardlake.functions.text import names_where, tidy
-from wardlake.functions.times import run_time
 from wardlake.operators.lookups import attach, measure
 from wardlake.operators.records import latest_per_key, normalize_strings, require_keys
-from wardlake.plans.bronze import read_bronze
+from wardlake.plans.bronze import first_days_ingested, read_bronze
 from wardlake.schemas import PATIENT, SILVER
 from wardlake.sources.tables import (
     cluster_table,
@@ -33,6 +31,7 @@ RECENCY = ("ingestion_timestamp", "record_seq")
 PARTITION = "source_system"
 
 _MERGED_BEFORE = "bronze_merged_before"
+_INGESTS_SEEN = "bronze_ingests_seen"
 
 
 @dataclass(frozen=True)
@@ -71,11 +70,7 @@ def restore_silver(patients: DataFrame, silver_path: str) -> Version:
 
 
 def refresh_silver(
-    spark: SparkSession,
-    bronze_path: str,
-    silver_path: str,
-    since: date | None = None,
-    fields: StructType = PATIENT,
+    spark: SparkSession, bronze_path: str, silver_path: str, since: date | None = None
 ) -> Version:
     """Merge each patient's latest Bronze record into Silver, creating the table if needed.
 
@@ -83,38 +78,38 @@ def refresh_silver(
     `since`, only the loads from that day on are read. Silver changes all at once or not at all,
     ends up compacted and clustered on the id, and is the same after a rerun.
     """
-    bronze = _days(read_bronze(spark, bronze_path, fields), since, None)
+    bronze = _days(read_bronze(spark, bronze_path), since, None)
     updates = current_records(bronze).drop("record_seq")
     return upsert_table(updates, silver_path, [KEY], PARTITION)
 
 
 def merge_new_days(
-    spark: SparkSession,
-    bronze_path: str,
-    silver_path: str,
-    before: date | None = None,
-    reopen_from: date | None = None,
-    fields: StructType = PATIENT,
+    spark: SparkSession, bronze_path: str, silver_path: str, before: date | None = None
 ) -> MergeReport:
     """Merge the Bronze days that Silver hasn't taken in yet, up to but without `before`.
 
     How far Bronze has been merged is published together with the rows, so a stopped run resumes
-    from the right day. Today's loads are merged too, but that day stays open for the next run.
-    After a load that was dated back into a merged day, pass that day as `reopen_from`.
+    from the right day. A merged day counts as new again when an ingest has added to it.
     """
     stored = Versions(spark, silver_path).current()
-    mark = stored.notes.get(_MERGED_BEFORE) if stored else None
-    since = min(date.fromisoformat(mark), reopen_from or date.max) if mark else None
-    bronze = _days(read_bronze(spark, bronze_path, fields), since, before)
-    records_read, patients, last_day = bronze.agg(
-        F.count("*"), F.count_distinct(tidy(KEY)), F.max("ingestion_date")
+    progress = stored.notes if stored else {}
+    ingests_seen = progress.get(_INGESTS_SEEN, 0)
+    grown_days = first_days_ingested(spark, bronze_path, skip=ingests_seen)
+    mark = progress.get(_MERGED_BEFORE)
+    since = min([date.fromisoformat(mark), *grown_days]) if mark else None
+
+    bronze = _days(read_bronze(spark, bronze_path), since, before)
+    records_read, patients, next_day = bronze.agg(
+        F.count("*"), F.count_distinct(tidy(KEY)), F.date_add(F.max("ingestion_date"), 1)
     ).first()
     rows_before = read_version(spark, stored).count() if stored else 0
-    if records_read:
-        mark = min(last_day + timedelta(days=1), run_time().date()).isoformat()
     if records_read or stored is None:
+        progress = {
+            _MERGED_BEFORE: next_day and next_day.isoformat(),
+            _INGESTS_SEEN: ingests_seen + len(grown_days),
+        }
         updates = current_records(bronze).drop("record_seq")
-        stored = upsert_table(updates, silver_path, [KEY], PARTITION, notes={_MERGED_BEFORE: mark})
+        stored = upsert_table(updates, silver_path, [KEY], PARTITION, notes=progress)
     rows, billing = read_version(spark, stored).agg(F.count("*"), F.sum(finite("cost"))).first()
     inserted = rows - rows_before
     return MergeReport(records_read, inserted, patients - inserted, rows, billing)

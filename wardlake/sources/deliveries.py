@@ -34,8 +34,9 @@ MANIFEST_ENTRY = record(
 
 # Bounds the size of one read's plan, and of the table of parts that it broadcasts.
 PARTS_PER_READ = 20_000
-_ORIGIN = record(_uri=TEXT, _part_no=LONG, file_id=LONG, source_system=TEXT, received_at=TIMESTAMP)
-_POSITION_BITS = 40
+_ORIGIN = record(_uri=TEXT, _start=LONG, file_id=LONG, source_system=TEXT, received_at=TIMESTAMP)
+# The low 33 bits of `monotonically_increasing_id` count the rows of a task.
+_ROWS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
@@ -55,16 +56,16 @@ class Delivery:
 
 
 @dataclass(frozen=True)
-class _Part:
-    """One file of a delivery, with its path in the form of `_metadata.file_path` as `uri`."""
+class Part:
+    """One file of a delivery, and the range of sequence numbers set aside for its records.
+
+    `uri` is its path in the form that Spark reports as `_metadata.file_path`.
+    """
 
-    number: int
     path: str
     uri: str
     delivery: Delivery
-
-    def origin(self) -> dict[str, object]:
-        return {"_uri": self.uri, "_part_no": self.number, **asdict(self.delivery)}
+    sequence: range
 
 
 def format_of(file_name: str) -> str | None:
@@ -115,55 +116,58 @@ def _listed_in_manifest(
     return deliveries
 
 
-def read_deliveries(
-    spark: SparkSession, deliveries: Sequence[Delivery], schema: StructType
-) -> Iterator[DataFrame]:
-    """The records of the supported deliveries, in one DataFrame per `PARTS_PER_READ` files.
+def list_parts(spark: SparkSession, deliveries: Sequence[Delivery], first_seq: int) -> list[Part]:
+    """The non-empty files of the supported deliveries, by `file_id` and then by name.
 
-    Beside `schema`, each has its delivery's `file_id`, `source_system` and `received_at`, and a
-    `record_seq` that rises with `file_id` and then with the lines of the delivery.
+    Spark lists them in parallel. Their sequence numbers follow each other from `first_seq` on.
     """
-    supported = [delivery for delivery in deliveries if delivery.file_format]
-    for parts in batched(_list_parts(spark, supported), PARTS_PER_READ):
-        scans = (
-            reader(spark, paths, schema).withColumns(
-                {"_uri": F.col("_metadata.file_path"), "_position": _position_in_file()}
-            )
-            for reader, paths in _read_together(Files(spark), parts)
-        )
-        origins = frame_of(spark, (part.origin() for part in parts), _ORIGIN)
-        rows = reduce(DataFrame.unionByName, scans).join(F.broadcast(origins), "_uri", "left")
-        yield rows.select(
-            *schema.names,
-            "file_id",
-            "source_system",
-            "received_at",
-            (F.shiftleft("_part_no", _POSITION_BITS) + F.col("_position")).alias("record_seq"),
-        )
-
-
-def _list_parts(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[_Part]:
-    """The non-empty files of the deliveries, in order. Spark lists them in parallel."""
-    if not deliveries:
+    files = Files(spark)
+    by_path = {files.qualified(d.path): d for d in deliveries if d.file_format}
+    if not by_path:
         return []
-    if hidden := [delivery.path for delivery in deliveries if is_hidden(delivery.path)]:
+    if hidden := [path for path in by_path if is_hidden(path)]:
         raise ValueError(f"Spark can't read names that start with '.' or '_': {hidden}")
-    files = Files(spark)
-    by_path = {files.qualified(delivery.path): delivery for delivery in deliveries}
 
     def owner(path: str) -> Delivery:
         return by_path.get(path) or owner(parent(path))
 
     listing = spark.read.load([*map(literal, by_path)], "binaryFile", recursiveFileLookup=True)
-    found = listing.select("path", "_metadata.file_path").collect()
-    found.sort(key=lambda file: (owner(file.path).file_id, file.path))
-    return [_Part(no, path, uri, owner(path)) for no, (path, uri) in enumerate(found)]
+    found, parts = listing.select("path", "_metadata.file_path", "length").collect(), []
+    for path, uri, length in sorted(found, key=lambda file: (owner(file.path).file_id, file.path)):
+        start = parts[-1].sequence.stop if parts else first_seq
+        parts.append(Part(path, uri, owner(path), range(start, start + length + _ROWS_PER_TASK)))
+    return parts
+
+
+def read_parts(
+    spark: SparkSession, parts: Sequence[Part], fields: StructType
+) -> Iterator[DataFrame]:
+    """The records of the parts, in one DataFrame per `PARTS_PER_READ` of them.
+
+    Beside `fields`, each has its delivery's `file_id`, `source_system` and `received_at`, and a
+    `record_seq` from its part's range that rises from line to line.
+    """
+    for some_parts in batched(parts, PARTS_PER_READ):
+        scans = (
+            reader(spark, paths, fields).withColumns(
+                {"_uri": F.col("_metadata.file_path"), "_position": _position_in_file()}
+            )
+            for reader, paths in _read_together(Files(spark), some_parts)
+        )
+        described = (
+            {"_uri": part.uri, "_start": part.sequence.start, **asdict(part.delivery)}
+            for part in some_parts
+        )
+        origins = F.broadcast(frame_of(spark, described, _ORIGIN))
+        rows = reduce(DataFrame.unionByName, scans).join(origins, "_uri", "left")
+        record_seq = (F.col("_start") + F.col("_position")).alias("record_seq")
+        yield rows.select(*fields.names, "file_id", "source_system", "received_at", record_seq)
 
 
-def _read_together(files: Files, parts: Sequence[_Part]) -> list[tuple[Callable, list[str]]]:
+def _read_together(files: Files, parts: Sequence[Part]) -> list[tuple[Callable, list[str]]]:
     """Readers with their paths: one scan for each distinct header, rather than for each file."""
 
-    def layout(part: _Part) -> tuple[str, tuple[str, ...]]:
+    def layout(part: Part) -> tuple[str, tuple[str, ...]]:
         file_format = part.delivery.file_format
         return file_format, csv_header(files, part.path) if file_format == "csv" else ()
 
@@ -180,5 +184,5 @@ def _position_in_file() -> Column:
     It is the byte offset of the task's block plus the task's own row count so far. A record
     takes more than one byte, so that count stays short of the next block's offset.
     """
-    rows_so_far = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    rows_so_far = F.monotonically_increasing_id() % _ROWS_PER_TASK
     return F.col("_metadata.file_block_start") + rows_so_far

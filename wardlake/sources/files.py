@@ -6,6 +6,7 @@ Table rows never pass through here; Spark's readers and writers move those.
 import re
 import uuid
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -42,9 +43,14 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._java_io = spark._jvm.java.io
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
 
+    @cached_property
+    def _codecs(self):
+        return self._hadoop.io.compress.CompressionCodecFactory(self._configuration)
+
     def _locate(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
@@ -87,9 +93,12 @@ class Files:
         return sorted(path for path in listed if not is_hidden(path))
 
     def first_line(self, path: str) -> str | None:
-        """The first line of a UTF-8 file that isn't blank, or None without one."""
+        """The first non-blank line of a UTF-8 file, compressed or not; None without one."""
         system, location = self._locate(path)
-        decoded = self._java_io.InputStreamReader(system.open(location), "UTF-8")
+        stream = system.open(location)
+        if codec := self._codecs.getCodec(location):
+            stream = codec.createInputStream(stream)
+        decoded = self._java_io.InputStreamReader(stream, "UTF-8")
         with closing(self._java_io.BufferedReader(decoded)) as reader:
             lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
             return next((line for line in lines if line.strip(" \t")), None)

@@ -1,6 +1,10 @@
-"""Readers for delivered CSV and JSON Lines files. Both split large files over many tasks."""
+"""Readers for delivered CSV and JSON Lines files.
+
+Both split a large file over many tasks, which requires that no record spans several lines.
+"""
 
 import csv
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +16,8 @@ from wardlake.operators.records import expand_json
 from wardlake.schemas import DATE, TEXT, record
 from wardlake.sources.files import Files, literal
 
+log = logging.getLogger(__name__)
+
 _CSV_DIALECT = {"header": True, "escape": '"'}
 
 
@@ -34,6 +40,8 @@ def read_csv(
     if schema is None:
         return reader.csv(exact_paths, inferSchema=True)
     header = csv_header(Files(spark), paths[0])
+    if not set(header) & set(schema.names):
+        log.warning("The header of %s names no known field, so its rows are all null", paths[0])
 
     def typed(field: StructField) -> Column:
         if field.name not in header:

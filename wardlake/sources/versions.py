@@ -10,8 +10,6 @@ and a job may read the version that it is replacing. Nothing is deleted here: `u
 tells a retention job what can go.
 """
 
-import bisect
-import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -20,10 +18,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from wardlake.sources.files import Files, base_name, join
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job published first. Rerun this one, so that it starts from the new version."""
+from wardlake.sources.journal import Journal
 
 
 @dataclass(frozen=True)
@@ -40,35 +35,19 @@ class Versions:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
-        self.commit_folder = join(location, "commits")
+        self.commits = Journal(spark, join(location, "commits"))
         self._content_folder = join(location, "versions")
         self._files = Files(spark)
 
-    def _commit_path(self, number: int) -> str:
-        return join(self.commit_folder, f"{number:010d}.json")
-
-    def _is_free(self, number: int) -> bool:
-        return not self._files.exists(self._commit_path(number))
-
     def get(self, number: int) -> Version:
         """The version published under `number`."""
-        if self._is_free(number):
-            raise FileNotFoundError(f"{self.location} has no version {number}")
-        commit = json.loads(self._files.first_line(self._commit_path(number)))
+        commit = self.commits.read(number)
         return Version(number, join(self._content_folder, commit["folder"]), commit["notes"])
 
     def current(self) -> Version | None:
-        """The newest version, or None before the first.
-
-        Numbers have no gaps, so a binary search finds it without listing a long history.
-        """
-        if not self._files.is_folder(self.location):
-            return None
-        free = 1
-        while not self._is_free(free):
-            free *= 2
-        newest = bisect.bisect_left(range(1, free), True, key=self._is_free)
-        return self.get(newest) if newest else None
+        """The newest version, or None before the first."""
+        number = self.commits.last_number()
+        return self.get(number) if number else None
 
     def new_folder(self) -> str:
         """A fresh folder to write the next version into."""
@@ -81,9 +60,7 @@ class Versions:
     def publish(self, folder: str, replaces: Version | None, notes: Mapping[str, Any]) -> Version:
         """Make a fully written `folder` current, provided that `replaces` still is."""
         number = replaces.number + 1 if replaces else 1
-        commit = {"version": number, "folder": base_name(folder), "notes": notes}
-        if not self._files.claim(self._commit_path(number), json.dumps(commit)):
-            raise ConcurrentWriteError(f"version {number} of {self.location} already exists")
+        self.commits.write(number, {"version": number, "folder": base_name(folder), "notes": notes})
         return Version(number, folder, notes)
 
     def unused_folders(self, keep: int = 2) -> list[str]:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.numbers import finite, holds
 from wardlake.functions.parsing import parse_as
+from wardlake.functions.times import hours_between
 from wardlake.operators.outliers import SIGMAS, Baseline
 from wardlake.operators.records import require_keys
 from wardlake.plans.gold import GRAIN
@@ -27,13 +28,19 @@ def start_cost_windows(records: DataFrame, path: str | None, run: StreamRun) ->
     return emit_updates(windows, path, run)
 
 
-def start_sender_windows(messages: DataFrame, path: str | None, run: StreamRun) -> StreamingQuery:
+def start_sender_windows(
+    messages: DataFrame, path: str | None, run: StreamRun, max_lead_hours: float | None = 1.0
+) -> StreamingQuery:
     """Keep sliding cost statistics by the time that the sender wrote into each message.
 
-    Messages without a valid UTC time, such as 2025-03-29T08:15:00Z, are left out.
+    Messages without a valid UTC time, such as 2025-03-29T08:15:00Z, are left out. So are those
+    dated more than `max_lead_hours` after their arrival: one wrong clock would otherwise move the
+    watermark into the future, and every later message would count as late.
     """
-    sent_at = parse_as("message_timestamp", "timestamp").alias("sent_at")
-    timed = decode_messages(messages).select(sent_at, "cost").dropna(subset="sent_at")
+    sent_at = parse_as("message_timestamp", "timestamp")
+    timed = decode_messages(messages).withColumn("sent_at", sent_at).dropna(subset="sent_at")
+    if max_lead_hours is not None:
+        timed = timed.where(hours_between("arrived_at", "sent_at") <= max_lead_hours)
     windows = sliding_stats(with_lateness(timed, "sent_at"), "sent_at", "cost")
     figures = windows.select("window_start", "window_end", "record_count", "avg_cost")
     return emit_updates(figures, path, run)

@@ -115,7 +115,7 @@ FROM {sql.sliding_windows("silver_patients", "ingestion_timestamp")} GROUP BY AL
 def stream_late_message_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final sliding cost statistics of the messages, by the senders' own times."""
     messages = _as_backlog(spark, data_dir, "patient_messages")
-    job = partial(monitors.start_sender_windows, messages)
+    job = partial(monitors.start_sender_windows, messages, max_lead_hours=None)
     return latest_updates(spark, _catch_up(spark, job), ["window_start"])
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlake.operators.records import latest_per_key
+from wardlake.sources.scratch import is_single_machine
 from wardlake.sources.tables import append_table, read_table, replace_table
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
@@ -37,12 +38,14 @@ class StreamRun:
         """Start an aggregating query.
 
         It keeps for life the number of state partitions that it first starts with, and commits
-        each in every batch. So unless `state_partitions` is set, it gets no more than one per core.
+        each in every batch. That is `state_partitions`, or else the session's shuffle width, which
+        a single machine lowers to its number of cores.
         """
         with _starting:
-            width = spark.conf.get(_SHUFFLE_WIDTH)
-            one_wave = min(int(width), spark.sparkContext.defaultParallelism)
-            spark.conf.set(_SHUFFLE_WIDTH, self.state_partitions or one_wave)
+            width = default = int(spark.conf.get(_SHUFFLE_WIDTH))
+            if is_single_machine(spark):
+                default = min(width, spark.sparkContext.defaultParallelism)
+            spark.conf.set(_SHUFFLE_WIDTH, self.state_partitions or default)
             try:
                 return self.start(writer)
             finally:

@@ -35,7 +35,11 @@ def as_messages(topic_records: DataFrame) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    partition_by: str = "ingestion_date",
 ) -> DataFrame:
     """A table as a stream: first the rows that it holds, then the files appended to it.
 
@@ -43,8 +47,8 @@ def stream_table(
     none of them is late however the files are ordered, just as if they came in time order. Jobs
     without a watermark may set `files_per_batch` to save their progress through a long backlog.
 
-    A replaceable table is never appended to, so its current version is all that comes;
-    `stream_versions` follows its rewrites.
+    `partition_by` names the column whose folders the table has or will have, if any. A replaceable
+    table is never appended to, so only its current version comes; `stream_versions` follows it.
     """
     if version := Versions(spark, path).current():
         return read_version(spark, version, streaming=True).select(*schema.names)
@@ -53,7 +57,10 @@ def stream_table(
         # The file source takes a lone file only in the form of a glob pattern.
         folder, slash, name = pattern.rpartition("/")
         pattern = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    # Batches bring the partition column last, and are matched to the stream's columns by position.
+    # Spark can't see that in a table that is still empty, so the column has to be declared last.
+    partition_last = sorted(schema, key=lambda field: field.name == partition_by)
+    reader = spark.readStream.schema(StructType(partition_last))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern).select(*schema.names)
@@ -61,4 +68,4 @@ def stream_table(
 
 def stream_versions(spark: SparkSession, table_path: str) -> DataFrame:
     """The `version` numbers of a replaceable table, each as soon as it has been published."""
-    return spark.readStream.json(Versions(spark, table_path).commit_folder, "version int")
+    return spark.readStream.json(Versions(spark, table_path).commits.folder, "version int")
