@@ -97,6 +97,11 @@ def test_a_mistyped_json_field_leaves_the_others(evaluate):
     ]
 
 
+def test_a_repeated_key_beside_a_mistyped_field_is_no_syntax_error(evaluate):
+    text = '{"age": "x", "cost": 5, "k": 1, "k": 2}'
+    assert evaluate(json_object("v", BODY), [text]) == [{"age": None, "cost": 5.0, "name": None}]
+
+
 def test_anything_but_one_whole_json_object_is_null(evaluate):
     whole = json.dumps({"age": 1, "more": {"list": [1, {}]}, "name": 'a"}', "cost": 2.5})
     cut_off = [whole[:length] for length in range(len(whole))]

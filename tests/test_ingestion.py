@@ -44,7 +44,7 @@ def test_csv_fields_are_matched_by_header_and_parsed_strictly(spark, landing, br
         '12.5,W1,"Test ""T"", \\ Person", pat_1 ,45,2025-03-01\r',
         "",
         "   ",
-        '"$1,250.00",W2,"",PAT_2,41.5,2025-02-30,surplus',
+        '"$1,250.00",W2,"",PAT_2,41.5,2025-02-30' + ",surplus" * 30_000,
         "#7",
     )
     ingest(spark, source, "ehr", bronze, AT)

@@ -15,6 +15,7 @@ from wardlake.plans.gold import patient_summary, refresh_gold
 from wardlake.plans.nightly import run_lakehouse
 from wardlake.plans.silver import compact_silver, merge_new_days, read_silver, refresh_silver
 from wardlake.quality.anomalies import flag_costs
+from wardlake.quality.audits import reconcile
 from wardlake.quality.validation import (
     QualityError,
     check_layer,
@@ -130,6 +131,12 @@ def test_headline_cost_is_given_unweighted_and_weighted(spark):
     assert tuple(figures) == (4, 150.0, 175.0, 700.0, 2)
 
 
+def test_a_huge_kept_cost_does_not_blur_the_superseded_billing(spark):
+    records = [patient("A", "2025-01-01", cost=1234.56), patient("A", "2025-01-02", cost=1e18)]
+    source = reconcile(frame_of(spark, records, BRONZE)).first()
+    assert (source.superseded_billing, source.kept_billing) == (1234.56, 1e18)
+
+
 def test_failing_columns_and_flagged_rows_are_logged(spark, caplog):
     rows = [*(patient(str(no)) for no in range(20)), patient("X", age=121, cost=2e6)]
     patients = frame_of(spark, rows, SILVER)

@@ -66,7 +66,7 @@ def test_a_suite_of_checks_is_one_scan(spark, awkward_dir):
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark, awkward_dir):
     messages = clean_messages(load(spark, awkward_dir, "patient_messages"))
     plan = physical_plan(messages.where("patient_id IS NOT NULL AND cost > age"))
-    assert plan.count("from_json") == 1
+    assert len(re.findall(r"concat\([^\n]*?payload#", plan)) == 1
 
 
 def test_the_best_runs_are_cut_down_before_the_shuffle(spark, awkward_dir):

@@ -27,6 +27,10 @@ def stored(spark, path):
     return keyed(read_table(spark, path), "id", "part")
 
 
+def file_count(version):
+    return len(list(Path(version.path).rglob("*.parquet")))
+
+
 def assert_clustered(version):
     for folder in Path(version.path).glob("part=*"):
         files = sorted(pq.ParquetFile(f).read()["id"].to_pylist() for f in folder.glob("*.parquet"))
@@ -112,9 +116,6 @@ def test_plain_data_can_have_another_format(spark, path):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_compaction_and_merges_leave_sorted_files_with_disjoint_ranges(spark, path):
-    def file_count(version):
-        return len(list(Path(version.path).rglob("*.parquet")))
-
     rows = {key: ["hot", "hot", "hot", None, ""][key % 5] for key in range(3000)}
     scattered = replace_table(table_of(spark, rows).repartition(12), path, "part")
     compacted = cluster_table(spark, path, ["id"])
@@ -126,6 +127,15 @@ def test_compaction_and_merges_leave_sorted_files_with_disjoint_ranges(spark, pa
     assert "EqualTo(id,7)" in physical_plan(read_table(spark, path).where("id = 7"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_merge_into_many_partitions_leaves_about_one_file_in_each(spark, path):
+    rows = table_of(spark, {key: f"P{key % 20}" for key in range(2000)})
+    replace_table(rows, path, "part")
+    merged = upsert_table(rows, path, ["id"], "part")
+    assert 20 <= file_count(merged) < 20 + 8
+    assert_clustered(merged)
+
+
 def test_notes_outlive_merges_and_compaction_but_not_replacement(spark, path):
     rows = table_of(spark, {1: "A"})
     upsert_table(rows, path, ["id"], notes={"mark": 5})

@@ -128,7 +128,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on patient messages, resuming from its checkpoint."""
     if args.kafka:
-        messages = read_topic(spark, args.kafka, args.messages)
+        messages = read_topic(spark, args.kafka, args.messages, {"startingOffsets": args.offsets})
     else:
         messages = stream_table(spark, args.messages, MESSAGE)
     start = partial(_STREAM_JOBS[args.name], messages)
@@ -209,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output")
     stream.add_argument("--checkpoint", required=True, help="folder for the job's progress")
     stream.add_argument("--kafka", metavar="SERVERS")
+    stream.add_argument("--offsets", default="earliest", help="where a new job starts in a topic")
     stream.add_argument("--catch-up", action="store_true", help="stop at the end of the input")
     stream.add_argument("--interval", default="10 seconds")
     stream.add_argument("--state-partitions", type=int, help="fixed at the job's first start")

@@ -51,10 +51,11 @@ def enclosed_object(envelope: Column) -> Column:
     """A struct if the text was exactly one JSON object, and null if it was anything else.
 
     A mistyped or absent field is null and leaves its neighbours intact. The parser takes some
-    syntax errors for mistyped fields, so the few texts that had an error get a strict second look.
+    syntax errors for mistyped fields, so the few texts that had an error are parsed once more,
+    without any field that could be mistyped.
     """
     entries, suspect = envelope["_entries"], envelope["_suspect"]
-    is_sound = suspect.isNull() | F.try_parse_json(suspect).isNotNull()
+    is_sound = F.from_json(suspect, "_suspect string", _JSON_OPTIONS)["_suspect"].isNull()
     return F.when(F.get(entries, 1)[_END_MARKER] & is_sound, entries[0].dropFields(_END_MARKER))
 
 

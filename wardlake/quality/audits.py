@@ -6,7 +6,7 @@ without one form a source of their own.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import finite, sum_or_zero
@@ -98,25 +98,23 @@ def reconcile(bronze: DataFrame) -> DataFrame:
     saves joining the winners back to the history.
     """
     records = bronze.select(KEY, *RECENCY, SOURCE, finite("cost").alias("cost"))
-    fate = F.when(F.col(KEY).isNull(), "dropped").otherwise("superseded")
-    booked = normalize_strings(records).select(SOURCE, "cost", fate.alias("fate"), F.lit(1))
+    account = F.when(F.col(KEY).isNull(), "dropped").otherwise("superseded")
+    booked = normalize_strings(records).select(SOURCE, "cost", account, F.lit(1))
     transfer = F.explode(F.create_map(F.lit("superseded"), F.lit(-1), F.lit("kept"), F.lit(1)))
     moved = current_records(records).select(SOURCE, "cost", transfer)
     ledger = booked.union(moved).toDF(SOURCE, "cost", "fate", "sign")
-
-    def balance(fate: str, amount: Column) -> Column:
-        return sum_or_zero(F.when(F.col("fate") == fate, F.col("sign") * amount))
-
-    def billing(fate: str) -> Column:
-        costs_left = balance(fate, F.col("cost").isNotNull().cast("int"))
-        return F.when(costs_left > 0, balance(fate, F.col("cost"))).otherwise(0.0)
-
-    fates = ("dropped", "superseded", "kept")
-    return ledger.groupBy(SOURCE).agg(
-        F.sum("sign").alias("bronze_rows"),
-        *(balance(fate, F.lit(1)).alias(f"{fate}_rows") for fate in fates),
-        *(billing(fate).alias(f"{fate}_billing") for fate in fates),
+    # Costs are balanced by order of magnitude, so that moving a huge one can't blur the small ones.
+    balances = (
+        ledger.groupBy(SOURCE, "fate", F.floor(F.log10(F.abs("cost"))))
+        .agg(F.sum("sign").alias("rows"), F.sum(F.col("sign") * F.col("cost")).alias("billing"))
+        .where(F.col("rows") > 0)
+    )
+    totals = (
+        sum_or_zero(F.when(F.col("fate") == fate, F.col(amount))).alias(f"{fate}_{amount}")
+        for amount in ("rows", "billing")
+        for fate in ("dropped", "superseded", "kept")
     )
+    return balances.groupBy(SOURCE).agg(F.sum("rows").alias("bronze_rows"), *totals)
 
 
 def patients_delivered(bronze: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from wardlake.sources.files import Files, literal
 
 log = logging.getLogger(__name__)
 
-_CSV_DIALECT = {"header": True, "escape": '"'}
+# The parser fails a whole read on a line with more than maxColumns fields.
+_CSV_DIALECT = {"header": True, "escape": '"', "maxColumns": 1_000_000}
 
 
 def csv_header(files: Files, path: str) -> tuple[str, ...]:

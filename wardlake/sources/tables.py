@@ -14,6 +14,7 @@ from wardlake.sources.files import Files
 from wardlake.sources.versions import Version, Versions
 
 MAX_ROWS_PER_FILE = 10_000_000
+MAX_FILES_PER_RANGE = 10
 TARGET_FILE_BYTES = 128 * 2**20
 
 # A folder name can't carry every text: Spark stores '' as null, and file systems limit length
@@ -83,12 +84,13 @@ def upsert_table(
     compacts the table and clusters it on `keys`. `notes` become visible together with the rows,
     and are carried into later versions.
     """
-    versions = Versions(df.sparkSession, path)
+    spark, versions = df.sparkSession, Versions(df.sparkSession, path)
     current = versions.current()
-    if current is None:
-        merged = df.repartitionByRange(*_file_order(partition_by, keys))
-    else:
-        merged = upsert(read_version(df.sparkSession, current), df, keys, newest_by)
+    merged = upsert(read_version(spark, current), df, keys, newest_by) if current else df
+    # A merge leaves the rows in key ranges, each of which writes one file per partition. With many
+    # partitions these would be too small, and a second shuffle is worth its price.
+    if current is None or len(Files(spark).children(current.path)) > MAX_FILES_PER_RANGE:
+        merged = merged.repartitionByRange(*_file_order(partition_by, keys))
     carried = {**(current.notes if current else {}), **(notes or {})}
     return _publish(merged, versions, current, partition_by, keys, carried)
 

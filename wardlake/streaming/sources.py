@@ -1,5 +1,6 @@
 """Open a message topic or a stored table as a stream."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from wardlake.sources.files import Files, literal
 from wardlake.sources.tables import read_version
 from wardlake.sources.versions import Versions
 
+log = logging.getLogger(__name__)
+
 _OFFSET_BITS = 48
 
 
@@ -51,6 +54,7 @@ def stream_table(
     table is never appended to, so only its current version comes; `stream_versions` follows it.
     """
     if version := Versions(spark, path).current():
+        log.warning("Streaming version %d of %s only; later ones won't come", version.number, path)
         return read_version(spark, version, streaming=True).select(*schema.names)
     files, pattern = Files(spark), literal(path)
     if files.exists(path) and not files.is_folder(path):
