@@ -66,6 +66,15 @@ def test_a_stream_takes_its_baseline_from_the_lakehouse(spark, awkward_dir, tmp_
     assert_matches_sql(read_table(spark, alerts), awkward_dir, STREAM_COST_ALERTS_SQL)
 
 
+def test_silver_is_upserted_and_followed_as_a_stream(spark, tmp_path):
+    root, delivery, windows = (str(tmp_path / name) for name in ("lake", "made.csv", "windows"))
+    main(["generate", delivery, "--rows", "50"])
+    main(["ingest", root, delivery, "DEMO"])
+    main(["upsert", root, "--catch-up", "--checkpoint", str(tmp_path / "merged")])
+    main(["follow", root, windows, "--catch-up", "--checkpoint", str(tmp_path / "followed")])
+    assert [row.record_count for row in read_table(spark, windows).collect()] == [50] * 5
+
+
 def test_a_query_is_run_by_name(spark, awkward_dir, tmp_path):
     main(["query", "executive_kpis", awkward_dir, "--output", str(tmp_path / "kpis")])
     assert spark.read.parquet(str(tmp_path / "kpis")).first().total_patients > 0

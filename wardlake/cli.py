@@ -20,7 +20,7 @@ from wardlake.ml.scoring import score_cost, score_unbilled
 from wardlake.ml.training import train_cost_model, train_readmission_model
 from wardlake.operators.outliers import Baseline
 from wardlake.plans import queries as layer_queries
-from wardlake.plans.bronze import ingest
+from wardlake.plans.bronze import bronze_schema, ingest
 from wardlake.plans.gold import refresh_gold
 from wardlake.plans.nightly import run_lakehouse
 from wardlake.plans.silver import merge_new_days, read_silver, refresh_silver
@@ -34,6 +34,7 @@ from wardlake.sources.tables import read_table
 from wardlake.sources.versions import Versions
 from wardlake.streaming import feeds, monitors
 from wardlake.streaming import queries as stream_queries
+from wardlake.streaming.silver import start_following_silver, start_silver_upsert
 from wardlake.streaming.sinks import StreamRun
 from wardlake.streaming.sources import read_topic, stream_table
 
@@ -138,8 +139,23 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         start = partial(start, Baseline.of(read_silver(spark, args.lake.silver), "cost"))
     elif args.name == "mask" and args.salt_file:
         start = partial(start, salt=args.salt_file.read_text().strip())
-    run = StreamRun(args.checkpoint, args.catch_up, args.interval, args.state_partitions)
-    start(args.output, run).awaitTermination()
+    start(args.output, _stream_run(args)).awaitTermination()
+
+
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Keep merging Bronze into Silver as its files land."""
+    records = stream_table(spark, args.lake.bronze, bronze_schema(spark, args.lake.bronze))
+    start_silver_upsert(records, args.lake.silver, _stream_run(args)).awaitTermination()
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Log the sliding cost windows that each new version of Silver changes."""
+    run = _stream_run(args)
+    start_following_silver(spark, args.lake.silver, args.output, run).awaitTermination()
+
+
+def _stream_run(args: Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, args.catch_up, args.interval, args.state_partitions)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
@@ -207,13 +223,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAM_JOBS)
     stream.add_argument("messages", help="Parquet table of messages, or the topic with --kafka")
     stream.add_argument("output")
-    stream.add_argument("--checkpoint", required=True, help="folder for the job's progress")
     stream.add_argument("--kafka", metavar="SERVERS")
     stream.add_argument("--offsets", default="earliest", help="where a new job starts in a topic")
-    stream.add_argument("--catch-up", action="store_true", help="stop at the end of the input")
-    stream.add_argument("--interval", default="10 seconds")
-    stream.add_argument("--state-partitions", type=int, help="fixed at the job's first start")
     stream.add_argument("--salt-file", type=Path, help="secret that keeps masked ids unguessable")
+    upsert, follow = command("upsert", _upsert), command("follow", _follow)
+    follow.add_argument("output")
+    for streaming in (stream, upsert, follow):
+        streaming.add_argument("--checkpoint", required=True, help="folder for the job's progress")
+        streaming.add_argument("--catch-up", action="store_true", help="stop at the input's end")
+        streaming.add_argument("--interval", default="10 seconds")
+        streaming.add_argument("--state-partitions", type=int, help="fixed at the first start")
 
     unused = command("unused", _unused)
     unused.add_argument("--keep", type=int, default=2, help="newest versions to leave out")
