@@ -319,22 +319,73 @@ def test_every_accepted_batch_gets_costs_within_the_known_range(spark, awkward_d
     assert all(min(costs) <= cost <= max(costs) for row in accepted for cost in row.predictions)
 
 
-def test_risk_scores_rank_the_latest_records(spark, shared_dir):
-    records = table_rows(shared_dir, "bronze_records")
+def risks_by_features(spark, data_dir):
+    """The risk scores, checked to be one per patient and to follow from the latest record."""
+    records = table_rows(data_dir, "bronze_records")
     records.sort(key=lambda row: (row["ingestion_timestamp"], row["record_seq"]))
     latest = {
         row["patient_id"].strip(" ").upper(): features(row, READMISSION_FOREST)
         for row in records
         if row["patient_id"] is not None
     }
-    rows = queries.readmission_risk_scores(spark, shared_dir).collect()
+    rows = queries.readmission_risk_scores(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((key, bool(f)) for key, f in latest.items())
     risks = single_valued((latest[row.patient_id], row.risk) for row in rows)
     assert risks.pop(None) is None
+    return risks
+
+
+def test_risk_scores_rank_the_latest_records(spark, shared_dir):
+    risks = risks_by_features(spark, shared_dir)
     labelled = ((risk, int(age > 65 or cost > 15_000)) for (age, *_, cost), risk in risks.items())
     assert pair_auc(labelled) >= 0.95
 
 
+def test_awkward_records_get_a_probability_or_none(spark, awkward_dir):
+    assert all(0 <= risk <= 1 for risk in risks_by_features(spark, awkward_dir).values())
+
+
+def test_conflicting_outcomes_give_each_usable_patient_one_label(spark, awkward_dir):
+    said = defaultdict(set)
+    for outcome in table_rows(awkward_dir, "readmission_outcomes"):
+        said[outcome["patient_id"]] |= {outcome["readmitted"]} & {0, 1}
+    expected = [
+        (row["patient_id"], max(said[row["patient_id"]]))
+        for row in table_rows(awkward_dir, "silver_patients")
+        if said[row["patient_id"]] and features(row, READMISSION_FOREST)
+    ]
+    rows = queries.readmission_model_observed(spark, awkward_dir).collect()
+    assert sorted(row[:2] for row in rows) == sorted(expected)
+    auc = pair_auc((row.risk, row.readmitted) for row in rows if row.is_test)
+    assert rows[0].test_auc == pytest.approx(auc)
+
+
+def test_non_finite_costs_stay_out_of_training(spark, awkward_dir):
+    rows = queries.cost_model_train(spark, awkward_dir).collect()
+    assert {row.patient_id for row in rows} == {row["patient_id"] for row in usable(awkward_dir)}
+    learnt = [row.cost for row in rows if not row.is_test]
+    assert all(min(learnt) <= row.predicted_cost <= max(learnt) for row in rows)
+    held_out = rmse((row.predicted_cost, row.cost) for row in rows if row.is_test)
+    assert rows[0].test_rmse == pytest.approx(held_out)
+
+
+def test_the_predicted_cost_stands_in_for_the_bill(spark, awkward_dir, awkward_forest):
+    patients = label_readmission(load(spark, awkward_dir, "silver_patients"))
+    classifier = fit_forest(patients, READMISSION_FOREST)
+    requests = load(spark, awkward_dir, "score_requests")
+    answers = scoring.score_unbilled(awkward_forest, classifier, requests)
+    billed = answers.drop("risk").withColumnRenamed("predicted_cost", "cost")
+    expected = keyed(scoring.score_readmission(classifier, billed), "request_id", "risk")
+    assert keyed(answers, "request_id", "risk") == expected
+    assert None in expected.values() and len(set(expected.values())) > 3
+
+
+def test_on_newer_records_the_model_still_beats_the_mean(spark, shared_dir):
+    groups = queries.cost_model_monitoring(spark, shared_dir).collect()
+    assert sum(group.record_count for group in groups) == len(usable(shared_dir, "bronze_records"))
+    assert sum(g.record_count * (g.baseline_rmse**2 - g.rmse**2) for g in groups) > 0
+
+
 def test_old_patients_without_a_bill_are_at_high_risk(spark, shared_dir):
     asked = {row["request_id"]: features(row) for row in table_rows(shared_dir, "score_requests")}
     risks = keyed(queries.readmission_score_requests(spark, shared_dir), "request_id", "risk")

@@ -1,8 +1,10 @@
 """Every query that has a SQL statement beside it returns that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 from wardlake.governance import queries as governance
 from wardlake.ml import queries as ml
 from wardlake.plans import queries as plans
@@ -34,9 +36,19 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, name, data_dir):
+def test_query_matches_its_sql(spark, name, shared_dir, awkward_dir, empty_dir):
     query, statement = STATED[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+
+    def compare(data_dir):
+        try:
+            assert_matches_sql(query(spark, data_dir), data_dir, statement)
+        except Exception as error:
+            error.add_note(f"on the dataset in {data_dir}")
+            raise
+
+    # Each comparison mostly waits for tiny jobs, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, (shared_dir, awkward_dir, empty_dir)))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -44,3 +56,7 @@ def test_query_matches_its_sql(spark, name, data_dir):
 def test_plan_for_large_data_gives_the_same_rows(spark, name, awkward_dir):
     query, statement = STATED[name]
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement)
+
+
+def test_no_comparison_on_the_awkward_dataset_is_of_empty_results(awkward_dir):
+    assert [name for name, (_, sql) in STATED.items() if not run_sql(awkward_dir, sql)] == []
