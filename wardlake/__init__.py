@@ -4,5 +4,3 @@ Deliveries and messages land in a raw layer (Bronze), are cleaned into one curre
 patient (Silver) and summarised (Gold). Quality checks, reports, privacy and lineage audits,
 models and stream monitors work on those layers.
 """
-
-__version__ = "0.1.0"

@@ -38,6 +38,8 @@ from wardlake.streaming.silver import start_following_silver, start_silver_upser
 from wardlake.streaming.sinks import StreamRun
 from wardlake.streaming.sources import read_topic, stream_table
 
+_AddCommand = Callable[..., argparse.ArgumentParser]
+
 _QUERY_MODULES = (
     layer_queries,
     quality_queries,
@@ -180,6 +182,13 @@ def _query_catalogue() -> str:
     return "\n".join(f"{name}\n    {summary}" for name, summary in summaries)
 
 
+def _lake(root: str) -> Lake:
+    try:
+        return Lake.under(root)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -188,9 +197,17 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
         if on_lake:
-            added.add_argument("lake", type=Lake.under, help="root folder of the lakehouse")
+            added.add_argument("lake", type=_lake, help="root folder of the lakehouse")
         return added
 
+    _add_layer_commands(command)
+    _add_model_commands(command)
+    _add_stream_commands(command)
+    _add_query_command(command)
+    return parser
+
+
+def _add_layer_commands(command: _AddCommand) -> None:
     generate = command("generate", _generate, on_lake=False)
     generate.add_argument("output", help="new folder for the parts; its name must end in .csv")
     generate.add_argument("--rows", type=int, default=2000)
@@ -210,6 +227,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("gold", _gold)
 
+    unused = command("unused", _unused)
+    unused.add_argument("--keep", type=int, default=2, help="newest versions to leave out")
+
+
+def _add_model_commands(command: _AddCommand) -> None:
     train = command("train", _train)
     train.add_argument("model", choices=["cost", "readmission"])
     train.add_argument("--outcomes", help="Parquet table of observed readmissions")
@@ -219,6 +241,8 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("output", help="new folder for the answers")
     score.add_argument("--risk", action="store_true", help="add the readmission probability")
 
+
+def _add_stream_commands(command: _AddCommand) -> None:
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAM_JOBS)
     stream.add_argument("messages", help="Parquet table of messages, or the topic with --kafka")
@@ -234,15 +258,13 @@ def _parser() -> argparse.ArgumentParser:
         streaming.add_argument("--interval", default="10 seconds")
         streaming.add_argument("--state-partitions", type=int, help="fixed at the first start")
 
-    unused = command("unused", _unused)
-    unused.add_argument("--keep", type=int, default=2, help="newest versions to leave out")
 
+def _add_query_command(command: _AddCommand) -> None:
     query = command("query", _query, on_lake=False)
     query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, _query_catalogue()
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those below")
     query.add_argument("data_dir", help="folder with one <table>.parquet for each input")
     query.add_argument("--output", help="new folder for the whole result; else its top is shown")
-    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

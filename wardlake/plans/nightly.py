@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -54,20 +55,13 @@ def run_lakehouse(
 ) -> RunSummary:
     """Ingest `source_path`, refresh Silver and Gold, check them and retrain the cost model.
 
-    Of Bronze, only the days from the delivery's on and those not merged yet are read. The first
-    stage that fails raises, and the later ones don't run. Failed quality checks are reported but
-    let the run go on, unless `strict`. A rerun stores the delivery in Bronze again, and arrives at
-    the same Silver and Gold.
+    The merge reads Bronze from the first day that has unmerged loads. The first stage that fails
+    raises, and the later ones don't run. Failed quality checks are reported but let the run go on,
+    unless `strict`. A rerun stores the delivery in Bronze again, and arrives at the same Silver
+    and Gold.
     """
     at, started, stage_seconds = run_time(at), time.monotonic(), {}
-
-    @contextmanager
-    def stage(name: str) -> Iterator[None]:
-        begun = time.monotonic()
-        yield
-        stage_seconds[name] = time.monotonic() - begun
-        log.info("Finished %s in %.1f s", name, stage_seconds[name])
-
+    stage = partial(_timed, stage_seconds)
     with stage("bronze"):
         ingest(spark, source_path, source_system, lake.bronze, at, extra_fields)
         bronze_rows = read_bronze(spark, lake.bronze).count()
@@ -105,3 +99,11 @@ def run_lakehouse(
         stage_seconds=stage_seconds,
         elapsed_seconds=elapsed_seconds,
     )
+
+
+@contextmanager
+def _timed(seconds: dict[str, float], stage: str) -> Iterator[None]:
+    started = time.monotonic()
+    yield
+    seconds[stage] = time.monotonic() - started
+    log.info("Finished %s in %.1f s", stage, seconds[stage])
