@@ -6,7 +6,15 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    NullType,
+    StringType,
+    StructType,
+)
 
 from wardlake.functions.numbers import sum_or_zero
 from wardlake.sources.scratch import checkpoint
@@ -15,8 +23,6 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 # A key is hot from this share of all rows, so there are at most a thousand hot keys.
 HOT_KEY_SHARE = 0.001
 
-_METRICS_NAME = "wardlake.measure"
-
 
 @dataclass(frozen=True)
 class Measured:
@@ -45,19 +51,25 @@ class Measured:
 
 
 def measure(df: DataFrame) -> Measured:
-    """Checkpoint a flat DataFrame and take its size in the same pass."""
-    if not all(isinstance(field.dataType, AtomicType) for field in df.schema):
-        raise TypeError(f"only flat columns can be measured: {df.schema.simpleString()}")
-    row_bytes = F.lit(16 * (len(df.columns) + 1))
-    for name, kind in df.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.zeroifnull(F.octet_length(name))
-    observed = df.observe(_METRICS_NAME, F.count("*"), sum_or_zero(row_bytes))
-    frame = checkpoint(observed)
-    # The metrics are read off the finished query. An `Observation` would do as well, but in Spark
-    # 4.1 it leaves the session unserialisable, which breaks every classifier fitted afterwards.
-    totals = observed._jdf.queryExecution().observedMetrics().apply(_METRICS_NAME)
-    return Measured(frame, rows=totals.getLong(0), size_bytes=totals.getLong(1))
+    """Checkpoint a DataFrame, and take the size of what was stored."""
+    frame, row_bytes = checkpoint(df), _bytes_in_memory(F.col("row"), df.schema)
+    totals = frame.select(F.struct("*").alias("row")).agg(F.count("*"), sum_or_zero(row_bytes))
+    rows, size_bytes = totals.first()
+    return Measured(frame, rows, size_bytes)
+
+
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    slot = F.lit(16).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, AtomicType | NullType):
+        return slot
+    if isinstance(kind, StructType):
+        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: _bytes_in_memory(item, kind.elementType))
+        return F.coalesce(F.aggregate(sizes, slot, lambda total, size: total + size), slot)
+    raise TypeError(f"a column of type {kind.simpleString()} can't be measured")
 
 
 def attach(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> DataFrame:

@@ -39,3 +39,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: smaller, and read back column by column."""
+    spark = df.sparkSession
+    folder = new_folder(spark, purpose)
+    df.write.parquet(folder, compression="zstd")
+    return spark.read.schema(df.schema).parquet(folder)
