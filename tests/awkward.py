@@ -55,6 +55,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "score_batches": _batches(random),
         "lineage_log": _lineage(random),
         "run_entries": _run_entries(random),
+        "admission_history": _bronze(random, silver),
     }
 
 

@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 from statistics import fmean
 
@@ -18,22 +18,23 @@ from wardlake.ml.evaluation import calibration, monitor_cost_model, top_factors
 from wardlake.ml.features import index_categories, split
 from wardlake.ml.forests import (
     COST_FOREST,
-    MAX_BINS,
     READMISSION_FOREST,
     Forest,
     ModelNotFoundError,
     fit_forest,
 )
 from wardlake.ml.labels import admission_examples, label_readmission
-from wardlake.ml.tracking import Run, archive_runs, log_runs, read_entries, summarize_runs
+from wardlake.ml.tracking import archive_runs, open_run, read_entries, run_outcomes, summarize_runs
 from wardlake.ml.training import (
     fit_on_training_side,
+    retrain_models,
     select_cost_model,
+    train_admission_model,
     train_cost_model,
     train_readmission_model,
 )
 from wardlake.schemas import BRONZE, INT, SILVER, record
-from wardlake.sources.datasets import load
+from wardlake.sources.datasets import load, table_path
 from wardlake.sources.frames import frame_of
 from wardlake.sources.lake import Lake
 
@@ -118,16 +119,58 @@ def test_the_seed_fixes_the_forest_whatever_the_layout(spark, planted):
     assert predictions(patients, replace(COST_FOREST, seed=1)) != pytest.approx(first)
 
 
-def test_encodings_are_bounded_and_come_from_training_rows_only(spark):
+def test_every_training_category_and_no_other_is_encoded(spark):
     rows = [patient(f"P{no}", department=f"P{no}", cost=float(no)) for no in range(400)]
     patients = frame_of(spark, rows, SILVER)
     forest = fit_on_training_side(patients, COST_FOREST)
-    known = set(forest.model.stages[0].labelsArray[1])
+    encoded = forest.encoding.categories.frame.where("column_name = 'department'")
+    known = {row.category for row in encoded.collect()}
     tested = {row.patient_id for row in split(patients, "patient_id").where("is_test").collect()}
-    assert len(known) == MAX_BINS - 1 and not known & tested
+    assert known == {row["department"] for row in rows} - tested
     assert forest.predict(patients, "guess").where("guess BETWEEN 0 AND 399").count() == 400
 
 
+def test_two_hundred_departments_are_all_told_apart(spark, lake, tmp_path):
+    random, rows, costs = Random(11), [], defaultdict(list)
+    for no in range(20_000):
+        cost = random.gauss(9000 if no % 2 else 2000, 3000)
+        fields = {"age": random.randrange(90), "gender": random.choice("MF"), "cost": cost}
+        rows.append(patient(f"P{no}", department=f"D{no % 200}", **fields))
+        costs[no % 200].append(cost)
+    silver = write_parquet(tmp_path / "silver.parquet", rows, SILVER)
+    scored = dicts(train_cost_model(spark, silver, lake.cost_model, lake.run_log).scored)
+    bar = rmse((mean, cost) for own in costs.values() for mean in [fmean(own)] for cost in own)
+    assert rmse((row["prediction"], row["cost"]) for row in scored) <= 1.02 * bar
+
+
+def test_categories_too_many_to_broadcast_give_the_same_predictions(spark, planted, request):
+    patients = spark.read.parquet(planted)
+
+    def predictions():
+        guessed = fit_forest(patients, COST_FOREST).predict(patients, "guess")
+        return keyed(guessed, "patient_id", "guess")
+
+    expected = predictions()
+    request.getfixturevalue("as_if_large")
+    assert predictions() == pytest.approx(expected)
+
+
+def test_failed_runs_stay_on_record_and_the_earlier_model_serves(spark, planted, empty_dir, lake):
+    models = [("cost", planted), ("cost", lake.cost_model)]
+    assert retrain_models(spark, planted, models, lake.run_log) == [False, True]
+    nobody = table_path(empty_dir, "silver_patients")
+    assert train_cost_model(spark, nobody, lake.cost_model, lake.run_log).scored.collect() == []
+
+    entries = read_entries(spark, lake.run_log)
+    unsaved, finished, untrained = run_outcomes(entries).orderBy("run_no").collect()
+    assert finished[:6] == (2, "cost", "FINISHED", True, 3000, "rmse")
+    assert unsaved[:] == (1, "cost", "FAILED", False, 3000, "rmse", pytest.approx(finished[6]))
+    assert untrained[:] == (3, "cost", "FAILED", False, 0, "rmse", None)
+    errors = {row.entry_name for row in entries.where("entry_kind = 'error'").collect()}
+    assert errors == {"FileExistsError", "NoTrainingRowsError"}
+    assert scoring.quote_cost(spark, lake.cost_model, patient("A")) > 0
+
+
 def test_a_single_row_of_a_single_class_is_enough_and_none_is_an_error(spark):
     patients = label_readmission(frame_of(spark, [patient("A")], SILVER))
     for spec, expected in ((COST_FOREST, 100), (READMISSION_FOREST, 0)):
@@ -218,12 +261,18 @@ def test_category_indexes_agree_with_mllib(spark, planted):
     assert indexes == dict(enumerate(labels))
 
 
-def test_later_runs_are_appended_to_the_table_of_runs(spark, lake, tmp_path):
-    stepped = Run("stepped", {"numTrees": 5}, {"rmse": [9.0, 7.0, math.nan]})
-    for run in (stepped, Run("bare", {"numTrees": 1}, {})):
-        log_runs(spark, lake.run_log, [run])
-        table = archive_runs(read_entries(spark, lake.run_log), str(tmp_path / "runs"))
+def test_the_table_of_runs_takes_later_runs_and_later_entries(spark, lake, tmp_path):
+    def archived(name):
+        return archive_runs(read_entries(spark, lake.run_log), str(tmp_path / name))
+
+    with open_run(spark, lake.run_log, "stepped", {"numTrees": 5}) as run:
+        assert keyed(archived("twice"), "run_name", "rmse") == {"stepped": None}
+        for step, value in enumerate([9.0, 7.0, math.nan]):
+            run.log_metric("rmse", value, step)
+    with open_run(spark, lake.run_log, "bare", {"numTrees": 1}):
+        table = archived("twice")
     assert keyed(table, "run_name", "rmse") == {"stepped": 7.0, "bare": None}
+    assert sorted(table.collect()) == sorted(archived("once").collect())
 
 
 def test_the_cost_model_is_no_worse_than_department_means(spark, shared_dir):
@@ -294,6 +343,21 @@ def test_admissions_still_open_are_no_examples_but_label_earlier_ones(spark):
     assert list(map(tuple, found)) == [(2.0, 0, 0), (3.0, 1, 1)]
 
 
+def test_the_history_model_learns_a_planted_cause_and_skips_shared_ids(spark, lake, tmp_path):
+    random, records = Random(12), []
+    for no in range(900):
+        department, day = random.choice("AB"), date(2024, 1, 1) + timedelta(random.randrange(90))
+        fields = {"name": f"N{no}", "department": department, "age": random.randrange(90)}
+        for _ in range(4):
+            records.append(patient(f"P{no if no % 9 else 0}", admission_date=day, **fields))
+            day += timedelta(10 if random.random() < {"A": 0.9, "B": 0.1}[department] else 50)
+    bronze = write_parquet(tmp_path / "bronze.parquet", records, BRONZE)
+    trained = train_admission_model(spark, bronze, lake.readmission_model, lake.run_log)
+    rows = dicts(trained.scored)
+    by_count = pair_auc((-r["prior_admissions"], r["readmitted"]) for r in rows if r["is_test"])
+    assert len(rows) == 4 * 800 and trained.run.metrics["auc"] > max(0.9, by_count + 0.15)
+
+
 def test_the_history_model_beats_chance_on_unseen_patients(spark, shared_dir):
     rows = dicts(queries.readmission_model_history(spark, shared_dir))
     single_valued((row["patient_id"], row["is_test"]) for row in rows)

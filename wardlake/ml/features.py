@@ -39,16 +39,13 @@ def split(df: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = S
     return df.withColumn("is_test", stable_draw(key, seed) < test_share)
 
 
-def category_frequencies(
-    df: DataFrame, columns: Sequence[str], weight: str | None = None
-) -> DataFrame:
+def category_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `frequency` of every `column_name` and non-null `category`, from one scan."""
-    weighted = df.withColumn("_weight", F.col(weight) if weight else F.lit(1))
     return (
-        weighted.unpivot("_weight", list(columns), "column_name", "category")
+        df.unpivot([], list(columns), "column_name", "category")
         .where(F.col("category").isNotNull())
         .groupBy("column_name", "category")
-        .agg(F.sum("_weight").alias("frequency"))
+        .agg(F.count("*").alias("frequency"))
     )
 
 

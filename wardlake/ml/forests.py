@@ -1,39 +1,37 @@
 """Fit, store and apply MLlib random forests.
 
-A tree can't tell apart rows with the same features. So one aggregation first condenses the
-training rows into weighted cells, and the forest's many passes run over those. Their number
-depends on the variety of the features, not on the size of the table. Every row counts through its
-cell's weight, and the trees' bootstrap samples draw shares of cells instead of single rows.
+A text feature enters the trees as the mean training label of its category. That orders the
+categories as a tree would order them itself, but takes a join with a table instead of one bin per
+value, so a column may have any number of them.
 """
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.ml.features import SEED, category_frequencies, columns_of_type, is_complete, usable
+from wardlake.ml.features import SEED, attach_category, columns_of_type, is_complete, usable
 from wardlake.ml.labels import LABEL
 from wardlake.operators.lookups import Measured, measure
+from wardlake.plans.silver import KEY
+from wardlake.schemas import DOUBLE, TEXT, record
 from wardlake.sources.files import Files, join
 from wardlake.sources.versions import Versions
 
-# The most values that a tree distinguishes in one feature. Categories beyond the most frequent
-# ones share the last bin with those that training never saw.
-MAX_BINS = 128
-MAX_CATEGORIES = MAX_BINS - 1
-CELLS_PER_TASK = 10_000
-# A floating-point feature enters a cell's key by bands that are this fraction of its size wide.
-BAND_WIDTH = 0.02
+# The thresholds that a tree tries on a feature lie at this many of its quantiles.
+SPLIT_QUANTILES = 128
+ROWS_PER_TASK = 500_000
+LEAST_TASKS = 8
 
+_CATEGORY = record(column_name=TEXT, category=TEXT, code=DOUBLE)
 _SPEC_FILE = "spec.json"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -42,6 +40,10 @@ class ModelNotFoundError(FileNotFoundError):
     """Scoring was asked for before any model had been saved."""
 
 
+class NoTrainingRowsError(ValueError):
+    """No row has all the columns that a model learns from."""
+
+
 @dataclass(frozen=True)
 class ForestSpec:
     """What a forest predicts, from which columns, and how it is grown."""
@@ -59,6 +61,11 @@ class ForestSpec:
         """The columns that a training row needs."""
         return (*self.features, self.label)
 
+    @property
+    def metric(self) -> str:
+        """The name of what the forest is judged by."""
+        return "auc" if self.is_classifier else "rmse"
+
     @property
     def estimator(self) -> type[RandomForestClassifier | RandomForestRegressor]:
         """The MLlib class that grows the forest."""
@@ -77,37 +84,88 @@ ADMISSION_FOREST = ForestSpec(
 )
 
 
+class LabelRange(NamedTuple):
+    """The least, mean and greatest label of the training rows."""
+
+    least: float
+    mean: float
+    greatest: float
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """The `code` of each `column_name` and `category` seen in training; others get the mean label."""
+
+    categories: Measured
+    labels: LabelRange
+
+    @classmethod
+    def learn(cls, rows: DataFrame, spec: ForestSpec, labels: LabelRange) -> Self:
+        """Take every category's mean label from the usable `rows`."""
+        entries = [
+            F.struct(F.lit(name), F.col(name))
+            for name in columns_of_type(rows, spec.features, "string")
+        ]
+        entry_type = "struct<column_name: string, category: string>"
+        listed = F.array(*(entry.cast(entry_type) for entry in entries))
+        # Single precision hides the last digits, which depend on the order of adding up.
+        code = F.avg(spec.label).cast("float").cast("double").alias("code")
+        pairs = rows.select(F.inline(listed.cast(f"array<{entry_type}>")), spec.label)
+        return cls(measure(pairs.groupBy("column_name", "category").agg(code)), labels)
+
+    def assemble(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Add the `_features` vector to a table or stream."""
+        coded = {name: f"_{name}_code" for name in columns_of_type(df, features, "string")}
+        for name, code in coded.items():
+            df = attach_category(df, self.categories, name, F.col("code").alias(code))
+            df = df.withColumn(code, F.coalesce(code, F.lit(self.labels.mean)))
+        inputs = [coded.get(name, name) for name in features]
+        assembler = VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")
+        return assembler.transform(df).drop(*coded.values())
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest together with its category encodings."""
+    """A fitted forest together with its category encoding."""
 
     spec: ForestSpec
-    model: PipelineModel
+    encoding: Encoding
+    trees: RandomForestClassificationModel | RandomForestRegressionModel
 
     def predict(self, df: DataFrame, output: str) -> DataFrame:
         """Add `output` to a table or stream: the prediction, or a classifier's probability of 1.
 
         It is null exactly where a feature is missing. Unseen categories are scored.
         """
-        is_classifier = self.spec.is_classifier
-        value = vector_to_array(F.col("_probability"))[1] if is_classifier else F.col("_prediction")
+        if self.spec.is_classifier:
+            value = vector_to_array(F.col("_probability"))[1]
+        else:
+            # A tree whose bootstrap sample happens to be empty predicts 0, whatever the labels.
+            least, _, greatest = map(F.lit, self.encoding.labels)
+            value = F.least(F.greatest("_prediction", least), greatest)
         known = F.when(is_complete(df, self.spec.features), value)
-        return self.model.transform(df).select(*df.columns, known.alias(output))
+        predicted = self.trees.transform(self.encoding.assemble(df, self.spec.features))
+        return predicted.select(*df.columns, known.alias(output))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the trees' splits remove."""
-        shares = self.model.stages[-1].featureImportances.toArray().tolist()
-        return dict(zip(self.spec.features, shares))
+        return dict(zip(self.spec.features, self.trees.featureImportances.toArray().tolist()))
 
     def save(self, spark: SparkSession, model_path: str) -> str:
         """Make this the model at `model_path`, and return the folder of this very version.
 
         The earlier model stays in force until this one is completely written.
         """
-        versions = Versions(spark, model_path)
+        versions, categories = Versions(spark, model_path), self.encoding.categories
         current, folder = versions.current(), versions.new_folder()
-        self.model.save(folder)
-        Files(spark).write_line(join(folder, _SPEC_FILE), json.dumps(asdict(self.spec)))
+        description = {
+            "spec": asdict(self.spec),
+            "labels": self.encoding.labels,
+            "categories": {"rows": categories.rows, "size_bytes": categories.size_bytes},
+        }
+        Files(spark).write_line(join(folder, _SPEC_FILE), json.dumps(description))
+        categories.frame.write.parquet(join(folder, "categories"))
+        self.trees.save(join(folder, "trees"))
         return versions.publish(folder, current, notes={}).path
 
     @classmethod
@@ -118,128 +176,61 @@ class Forest:
         if not files.exists(join(folder, _SPEC_FILE)):
             raise ModelNotFoundError(f"no model has been saved at {model_path}; train one first")
         stored = json.loads(files.first_line(join(folder, _SPEC_FILE)))
-        spec = ForestSpec(**{**stored, "features": tuple(stored["features"])})
-        return cls(spec, PipelineModel.load(folder))
+        spec = ForestSpec(**{**stored["spec"], "features": tuple(stored["spec"]["features"])})
+        table = spark.read.schema(_CATEGORY).parquet(join(folder, "categories"))
+        categories = Measured(table, **stored["categories"])
+        encoding = Encoding(categories, LabelRange(*stored["labels"]))
+        if spec.is_classifier:
+            return cls(spec, encoding, RandomForestClassificationModel.load(join(folder, "trees")))
+        return cls(spec, encoding, RandomForestRegressionModel.load(join(folder, "trees")))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded training cells and the encoders learnt from them, good for several forests."""
+    """Encoded training rows and the encoding learnt from them, good for several forests."""
 
-    cells: DataFrame
-    encoders: tuple[Transformer, ...]
+    rows: DataFrame
+    encoding: Encoding
 
     @classmethod
-    def of(cls, rows: DataFrame, spec: ForestSpec) -> Self:
-        """Prepare the usable ones among `rows`, which are read once."""
-        weighted = usable(rows, spec.columns).withColumn("_weight", F.lit(1))
-        condensed = measure(_condense(weighted, spec))
-        if not condensed.rows:
-            raise ValueError(f"{spec.name} has no training row with all of {spec.columns}")
-        categories = _frequent_categories(condensed.frame, spec)
-        if crowded := [name for name, known in categories.items() if len(known) == MAX_CATEGORIES]:
-            # The rarer values share one bin, so their cells can be merged too.
-            binned = {c: F.when(F.col(c).isin(categories[c]), F.col(c)) for c in crowded}
-            condensed = measure(_condense(condensed.frame.withColumns(binned), spec))
-        encoders = feature_stages(spec.features, categories)
-        return cls(PipelineModel([*encoders]).transform(_for_bootstrap(condensed)), encoders)
+    def of(cls, patients: DataFrame, spec: ForestSpec) -> Self:
+        """Prepare all the usable rows of `patients`."""
+        rows = usable(patients, spec.columns)
+        count, *labels = rows.agg(*(f(spec.label) for f in (F.count, F.min, F.avg, F.max))).first()
+        if not count:
+            raise NoTrainingRowsError(f"{spec.name} has no training row with all of {spec.columns}")
+        encoding = Encoding.learn(rows, spec, LabelRange(*labels))
+        # Bootstrap draws follow row positions. Only in an order that depends on the rows' content
+        # alone does the seed fix the forest, whatever the files' layout and in a retried task.
+        ordered = (
+            encoding.assemble(rows.select(KEY, *spec.columns), spec.features)
+            .select(F.xxhash64(KEY, *spec.columns).alias("_order"), "_features", spec.label)
+            .repartition(max(LEAST_TASKS, math.ceil(count / ROWS_PER_TASK)), "_order")
+            .sortWithinPartitions("_order")
+        )
+        return cls(ordered, encoding)
 
     def fit(self, spec: ForestSpec) -> Forest:
-        """Grow one forest."""
+        """Grow one forest, each tree on a bootstrap sample of the rows."""
         estimator = spec.estimator(
             featuresCol="_features",
             labelCol=spec.label,
-            weightCol="_weight",
             predictionCol="_prediction",
             numTrees=spec.trees,
             maxDepth=spec.depth,
-            maxBins=MAX_BINS,
+            maxBins=SPLIT_QUANTILES,
             seed=spec.seed,
         )
-        if spec.is_classifier:
-            trees = _fit_classifier(estimator, self.cells)
-        else:
-            trees = estimator.fit(self.cells)
-        return Forest(spec, PipelineModel([*self.encoders, trees]))
-
-
-def _fit_classifier(estimator: RandomForestClassifier, encoded: DataFrame) -> Transformer:
-    estimator.setParams(probabilityCol="_probability", rawPredictionCol="_votes")
-    trees = estimator.fit(encoded.withMetadata(estimator.getLabelCol(), _TWO_CLASSES))
-    # A fresh classifier carries a training summary, and through it the session, into each scoring
-    # task. In Spark 4.1 that fails once anyone has used an `Observation`, so the summary must go.
-    trees._java_obj.setSummary(encoded.sparkSession._jvm.scala.Option.empty())
-    return trees
-
-
-def fit_forest(rows: DataFrame, spec: ForestSpec) -> Forest:
-    """Learn the category encodings and the trees from the usable ones among `rows`."""
-    return TrainingSet.of(rows, spec).fit(spec)
-
-
-def feature_stages(
-    features: Sequence[str], categories: Mapping[str, list[str]]
-) -> tuple[Transformer, ...]:
-    """The stages that replace text by its place in `categories` and assemble the feature vector."""
-    indexed = {name: f"_{name}_index" for name in categories}
-    inputs = [indexed.get(name, name) for name in features]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")
-    if not categories:
-        return (assembler,)
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        list(categories.values()), list(indexed), list(indexed.values()), handleInvalid="keep"
-    )
-    return indexer, assembler
-
-
-def _frequent_categories(cells: DataFrame, spec: ForestSpec) -> dict[str, list[str]]:
-    """Each text feature's values that get a bin of their own, most frequent first.
-
-    Fitting a `StringIndexer` would instead gather every value of a dirty column in one place.
-    """
-    categories = {name: [] for name in columns_of_type(cells, spec.features, "string")}
-    if categories:
-        by_frequency = Window.partitionBy("column_name").orderBy(F.desc("frequency"), "category")
-        frequent = (
-            category_frequencies(cells, list(categories), "_weight")
-            .withColumn("place", F.row_number().over(by_frequency))
-            .where(F.col("place") <= MAX_CATEGORIES)
-        )
-        for entry in sorted(frequent.collect(), key=lambda entry: entry.place):
-            categories[entry.column_name].append(entry.category)
-    return categories
-
-
-def _condense(rows: DataFrame, spec: ForestSpec) -> DataFrame:
-    """One cell per combination of features and class, with the means of what varies inside it."""
-    floats, weight = columns_of_type(rows, spec.features, "double"), F.col("_weight")
-    averaged = floats if spec.is_classifier else [*floats, spec.label]
-    exact = [name for name in spec.columns if name not in averaged]
-    bands = {f"_{name}_band": _relative_band(F.col(name)) for name in floats}
-    means = ((F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in averaged)
-    return (
-        rows.withColumns(bands)
-        .groupBy(*exact, *bands)
-        .agg(F.sum(weight).alias("_weight"), *means)
-        .select(*spec.columns, "_weight", F.xxhash64(*exact, *bands).alias("_cell"))
-    )
-
-
-def _for_bootstrap(cells: Measured) -> DataFrame:
-    """The cells, cut into shares and put in an order that depends on their content alone.
-
-    A heavy cell gets more shares, so that a bootstrap sample seldom misses it altogether. A very
-    small set gets more of all, since MLlib needs as many rows as bins. Bootstrap draws follow row
-    positions, so it is the fixed order that lets the seed fix the forest.
-    """
-    shares = (1 + F.log2("_weight").cast("int")) * math.ceil(MAX_BINS / cells.rows)
-    share = F.explode(F.array_repeat(F.col("_weight") / shares, shares))
-    return (
-        cells.frame.withColumn("_weight", share)
-        .repartition(math.ceil(cells.rows / CELLS_PER_TASK), "_cell")
-        .sortWithinPartitions("_cell")
-    )
-
-
-def _relative_band(value: Column) -> Column:
-    return F.floor(F.asinh(value) / BAND_WIDTH)
+        if not spec.is_classifier:
+            # Of so few features, a random third would often miss the only one that matters.
+            estimator.setFeatureSubsetStrategy("all")
+            return Forest(spec, self.encoding, estimator.fit(self.rows))
+        estimator.setParams(probabilityCol="_probability", rawPredictionCol="_votes")
+        trees = estimator.fit(self.rows.withMetadata(spec.label, _TWO_CLASSES))
+        # A copy lacks the training summary, which would carry the session into each scoring task.
+        return Forest(spec, self.encoding, trees.copy())
+
+
+def fit_forest(patients: DataFrame, spec: ForestSpec) -> Forest:
+    """Learn the category encoding and the trees from the usable rows of `patients`."""
+    return TrainingSet.of(patients, spec).fit(spec)

@@ -40,15 +40,22 @@ def admission_labels(bronze: DataFrame, within_days: int = 30) -> DataFrame:
     return _label_visits(_dated_records(bronze).select(*ADMISSION).distinct(), within_days)
 
 
-def admission_examples(bronze: DataFrame, within_days: int = 30) -> DataFrame:
+def admission_examples(bronze: DataFrame, within_days: int = 30, max_names: int = 3) -> DataFrame:
     """The labelled admissions that a model can learn from, each with its latest record's fields.
 
     Admissions less than `within_days` before the last load are left out. Their time to come back
-    isn't over, and calling them negative would understate the risk.
+    isn't over, and calling them negative would understate the risk. So are those under a blank id
+    or one with more than `max_names` names: the next admission there is somebody else's.
     """
     admissions = latest_per_key(_dated_records(bronze), ADMISSION, RECENCY)
     last_closed_day = F.date_sub(bronze.agg(F.max("ingestion_date")).scalar(), within_days)
-    return _label_visits(admissions, within_days).where(F.col("admission_date") <= last_closed_day)
+    names = F.size(F.collect_set(F.xxhash64("name")).over(Window.partitionBy(KEY)))
+    return (
+        _label_visits(admissions, within_days)
+        .withColumn("is_person", (F.col(KEY) != "") & (names <= max_names))
+        .where(F.col("is_person") & (F.col("admission_date") <= last_closed_day))
+        .drop("is_person")
+    )
 
 
 def _dated_records(bronze: DataFrame) -> DataFrame:

@@ -211,7 +211,7 @@ def cost_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
         "cost",
         "is_test",
         F.col("prediction").alias("predicted_cost"),
-        F.lit(trained.run.metrics["rmse"]).cast("double").alias("test_rmse"),
+        F.lit(trained.run.metrics.get("rmse")).cast("double").alias("test_rmse"),
     )
 
 
@@ -241,7 +241,7 @@ def _readmission_risks(spark: SparkSession, data_dir: str, outcomes: DataFrame |
 
 def readmission_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and log a classifier of real 30-day readmissions; returns the risks."""
-    lake, bronze_path = Lake.scratch(spark), table_path(data_dir, "bronze_records")
+    lake, bronze_path = Lake.scratch(spark), table_path(data_dir, "admission_history")
     paths = (bronze_path, lake.readmission_model, lake.run_log)
     trained = training.train_admission_model(spark, *paths)
     return _risks(trained, *labels.ADMISSION, "prior_admissions")
@@ -253,7 +253,7 @@ def _risks(trained: training.Training, *columns: str) -> DataFrame:
         labels.LABEL,
         "is_test",
         F.col("prediction").alias("risk"),
-        F.lit(trained.run.metrics["auc"]).cast("double").alias("test_auc"),
+        F.lit(trained.run.metrics.get("auc")).cast("double").alias("test_auc"),
     )
 
 

@@ -1,9 +1,9 @@
-"""The log of training runs: one appended entry for each parameter, metric value and saved model."""
+"""The log of training runs: an appended entry for each parameter, metric value, model and error."""
 
 import secrets
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import is_finite
 from wardlake.functions.times import run_time
+from wardlake.operators.ranking import running_totals
 from wardlake.schemas import RUN_ENTRY
-from wardlake.sources.files import Files
 from wardlake.sources.frames import frame_of
-from wardlake.sources.tables import append_table, read_table
+from wardlake.sources.tables import append_table, read_table, read_version, upsert_table
 
 # The logged parameters that get a column in the table of runs.
 PARAMETERS = {"numTrees": "num_trees", "features": "features", "model_type": "model_type"}
@@ -22,41 +22,59 @@ PARAMETERS = {"numTrees": "num_trees", "features": "features", "model_type": "mo
 METRICS = {"rmse": 1, "auc": -1}
 
 _ENTRY_ORDER = ("logged_at", "entry_id")
+_OUTCOME_PARAMETERS = ("model_name", "usable_rows", "metric_name")
 
 
-@dataclass(frozen=True)
+@dataclass
 class Run:
-    """What one training run reports. A metric is one value, or a list with one for each step."""
+    """An open training run. Whatever it logs is stored at once, and so outlasts a failure."""
 
+    spark: SparkSession = field(repr=False)
+    log_path: str = field(repr=False)
     name: str
-    params: Mapping[str, Any]
-    metrics: Mapping[str, float | None | Sequence[float]]
-    model_path: str | None = None
     run_id: int = field(default_factory=lambda: secrets.randbits(62))
-
-    def entries(self) -> Iterator[dict[str, Any]]:
-        """The run's log entries, still without ids and times."""
-        for name, value in self.params.items():
-            yield {"entry_kind": "param", "entry_name": name, "text_value": str(value)}
-        for name, values in self.metrics.items():
-            metric = {"entry_kind": "metric", "entry_name": name}
-            for step, value in enumerate(values if isinstance(values, Sequence) else [values]):
-                yield {**metric, "metric_value": value, "metric_step": step}
-        if self.model_path:
-            yield {"entry_kind": "model", "entry_name": "model_path", "text_value": self.model_path}
-
-
-def log_runs(
-    spark: SparkSession, log_path: str, runs: Sequence[Run], at: datetime | None = None
-) -> None:
-    """Append the entries of `runs` to the log, as one file."""
-    at = run_time(at)
-    entries = (
-        {"entry_id": entry_id, "run_id": run.run_id, "run_name": run.name, "logged_at": at, **entry}
-        for run in runs
-        for entry_id, entry in enumerate(run.entries(), start=run.run_id)
-    )
-    append_table(frame_of(spark, entries, RUN_ENTRY).coalesce(1), log_path)
+    metrics: dict[str, float | None] = field(default_factory=dict)
+    model_path: str | None = None
+    entry_count: int = 0
+
+    def log_params(self, params: Mapping[str, Any]) -> None:
+        """Log settings, as text."""
+        self._append("param", *({"entry_name": k, "text_value": str(v)} for k, v in params.items()))
+
+    def log_metric(self, name: str, value: float | None, step: int | None = None) -> None:
+        """Log a measurement; of several under one name, that at the highest step counts."""
+        self._append("metric", {"entry_name": name, "metric_value": value, "metric_step": step})
+        self.metrics[name] = value
+
+    def log_model(self, model_path: str) -> None:
+        """Log where the run's model has been saved, which finishes the run."""
+        self._append("model", {"entry_name": "model_path", "text_value": model_path})
+        self.model_path = model_path
+
+    def log_error(self, error: BaseException) -> None:
+        """Log why the run failed."""
+        self._append("error", {"entry_name": type(error).__name__, "text_value": str(error)})
+
+    def _append(self, kind: str, *entries: Mapping[str, Any]) -> None:
+        own = dict(run_id=self.run_id, run_name=self.name, entry_kind=kind, logged_at=run_time())
+        numbered = enumerate(entries, start=self.run_id + self.entry_count)
+        rows = ({"entry_id": entry_id, **own, **entry} for entry_id, entry in numbered)
+        append_table(frame_of(self.spark, rows, RUN_ENTRY).coalesce(1), self.log_path)
+        self.entry_count += len(entries)
+
+
+@contextmanager
+def open_run(
+    spark: SparkSession, log_path: str, name: str, params: Mapping[str, Any]
+) -> Iterator[Run]:
+    """Enter a run into the log with its first parameters. An error is logged and then raised."""
+    run = Run(spark, log_path, name)
+    run.log_params(params)
+    try:
+        yield run
+    except Exception as error:
+        run.log_error(error)
+        raise
 
 
 def read_entries(spark: SparkSession, log_path: str) -> DataFrame:
@@ -64,7 +82,7 @@ def read_entries(spark: SparkSession, log_path: str) -> DataFrame:
     return read_table(spark, log_path, RUN_ENTRY)
 
 
-def summarize_runs(entries: DataFrame) -> DataFrame:
+def summarize_runs(entries: DataFrame, parameters: Mapping[str, str] = PARAMETERS) -> DataFrame:
     """One row per run, failed ones included, with null for whatever it didn't log.
 
     A parameter or model logged again counts with its last entry. A metric counts with its finite
@@ -87,20 +105,35 @@ def summarize_runs(entries: DataFrame) -> DataFrame:
         F.count("*").alias("entry_count"),
         *(
             last_text((kind == "param") & (name == parameter)).alias(column)
-            for parameter, column in PARAMETERS.items()
+            for parameter, column in parameters.items()
         ),
         last_text(kind == "model").alias("model_path"),
         *(final_value(metric).alias(metric) for metric in METRICS),
     )
 
 
+def run_outcomes(entries: DataFrame) -> DataFrame:
+    """Each training's `status` and the value of its metric, with `run_no` in order of starting.
+
+    A run that has saved its model is 'FINISHED'; any other counts as 'FAILED'.
+    """
+    runs = summarize_runs(entries, {name: name for name in _OUTCOME_PARAMETERS})
+    has_model, metric = F.col("model_path").isNotNull(), F.col("metric_name")
+    return running_totals(runs, [], ["started_at", "run_id"], F.lit(1)).select(
+        (F.col("weight_before") + 1).cast("int").alias("run_no"),
+        "model_name",
+        F.when(has_model, "FINISHED").otherwise("FAILED").alias("status"),
+        has_model.alias("model_logged"),
+        F.col("usable_rows").try_cast("long").alias("usable_rows"),
+        metric,
+        F.coalesce(*(F.when(metric == m, F.col(m)) for m in METRICS)).alias("metric_value"),
+    )
+
+
 def archive_runs(entries: DataFrame, runs_path: str) -> DataFrame:
-    """Append the finished runs that the table of runs lacks, and return that whole table."""
-    spark, runs = entries.sparkSession, summarize_runs(entries)
-    if Files(spark).exists(runs_path):
-        runs = runs.join(read_table(spark, runs_path, runs.schema), "run_id", "left_anti")
-    append_table(runs, runs_path)
-    return read_table(spark, runs_path, runs.schema)
+    """Add these entries' runs to the table of runs or bring them up to date; returns all of it."""
+    stored = upsert_table(summarize_runs(entries), runs_path, ["run_id"])
+    return read_version(entries.sparkSession, stored)
 
 
 def best_runs(entries: DataFrame, count: int = 10) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -17,6 +18,7 @@ from wardlake.ml.forests import (
     READMISSION_FOREST,
     Forest,
     ForestSpec,
+    NoTrainingRowsError,
     TrainingSet,
     fit_forest,
 )
@@ -27,7 +29,7 @@ from wardlake.ml.labels import (
     label_readmission,
     with_observed_label,
 )
-from wardlake.ml.tracking import Run, log_runs
+from wardlake.ml.tracking import Run, open_run
 from wardlake.operators.ranking import area_under_roc
 from wardlake.plans.bronze import read_bronze
 from wardlake.plans.silver import KEY, RECENCY, read_silver
@@ -50,9 +52,13 @@ _CANDIDATE = record(
 
 @dataclass(frozen=True)
 class Training:
-    """A saved forest, its logged run, and all usable rows with `is_test` and their `prediction`."""
+    """A saved forest, its logged run, and all usable rows with `is_test` and their `prediction`.
 
-    forest: Forest
+    Without a row to train on there is no forest and no prediction. The run is then logged as
+    failed, and the earlier model stays in force.
+    """
+
+    forest: Forest | None
     run: Run
     scored: DataFrame
 
@@ -106,7 +112,7 @@ def train_admission_model(
     It also knows how often the patient was admitted before. All of a patient's admissions fall on
     the same side of the split.
     """
-    needed = (*ADMISSION, *RECENCY, "ingestion_date", *READMISSION_FOREST.features)
+    needed = (*ADMISSION, *RECENCY, "name", "ingestion_date", *READMISSION_FOREST.features)
     admissions = checkpoint(admission_examples(read_bronze(spark, bronze_path).select(*needed)))
     return _train(admissions, ADMISSION_FOREST, model_path, run_log_path)
 
@@ -117,20 +123,48 @@ def observed_patients(silver: DataFrame, outcomes: DataFrame, spec: ForestSpec)
     return checkpoint(labelled.select(KEY, *spec.columns))
 
 
+def retrain_models(
+    spark: SparkSession, silver_path: str, models: Sequence[tuple[str, str]], run_log_path: str
+) -> list[bool]:
+    """Train `models` in turn, each 'cost' or 'readmission' with its path; says which were saved.
+
+    A failure is reported and stays in the run log. It stops none of the later runs, and whatever
+    model was saved before keeps serving.
+    """
+    trainers, saved = {"cost": train_cost_model, "readmission": train_readmission_model}, []
+    for train, model_path in [(trainers[name], path) for name, path in models]:
+        try:
+            saved.append(train(spark, silver_path, model_path, run_log_path).forest is not None)
+        except Exception:
+            log.exception("Training the model for %s failed", model_path)
+            saved.append(False)
+    return saved
+
+
 def _train(patients: DataFrame, spec: ForestSpec, model_path: str, run_log_path: str) -> Training:
-    spark, forest = patients.sparkSession, fit_on_training_side(patients, spec)
-    scored = forest.predict(split_patients(patients, spec), "prediction")
-    held_out = scored.where("is_test")
-    if spec.is_classifier:
-        metrics = area_under_roc(held_out, "prediction", spec.label).select("auc")
-    else:
-        metrics = held_out.agg(rmse("prediction", spec.label).alias("rmse"))
-    run = Run(spec.name, _params(spec), metrics.first().asDict(), forest.save(spark, model_path))
-    log_runs(spark, run_log_path, [run])
+    spark = patients.sparkSession
+    with open_run(spark, run_log_path, spec.name, _params(spec)) as run:
+        sides = split_patients(patients, spec)
+        run.log_params({"usable_rows": sides.count()})
+        try:
+            forest = fit_forest(sides.where(~F.col("is_test")), spec)
+        except NoTrainingRowsError as error:
+            log.warning("%s; the earlier model stays", error)
+            run.log_error(error)
+            return Training(None, run, sides.withColumn("prediction", F.lit(None).cast("double")))
+        scored = forest.predict(sides, "prediction")
+        run.log_metric(spec.metric, _test_metric(scored.where("is_test"), spec))
+        run.log_model(forest.save(spark, model_path))
     log.info("Trained %s with %s, saved in %s", run.name, run.metrics, run.model_path)
     return Training(forest, run, scored)
 
 
+def _test_metric(held_out: DataFrame, spec: ForestSpec) -> float | None:
+    if spec.is_classifier:
+        return area_under_roc(held_out, "prediction", spec.label).first().auc
+    return held_out.agg(rmse("prediction", spec.label)).first()[0]
+
+
 def select_cost_model(
     spark: SparkSession,
     silver_path: str,
@@ -153,17 +187,23 @@ def select_cost_model(
     if not (train_rows and test_rows):
         return frame_of(spark, ({"max_depth": depth, **common} for depth in depths), _CANDIDATE)
 
-    training_set = TrainingSet.of(patients.where(is_train), COST_FOREST)
-    forests = [training_set.fit(replace(COST_FOREST, depth=depth)) for depth in sorted(depths)]
-    common["baseline_rmse"], *errors = _test_errors(patients.where(~is_train), train_mean, forests)
-    best = forests[errors.index(min(errors))]
-    saved_path = best.save(spark, model_path)
-    runs, candidates = [], []
-    for forest, error in zip(forests, errors):
-        spec, is_best = forest.spec, forest is best
-        runs.append(Run(spec.name, _params(spec), {"rmse": error}, saved_path if is_best else None))
-        candidates.append(dict(common, max_depth=spec.depth, test_rmse=error, is_best=is_best))
-    log_runs(spark, run_log_path, runs)
+    specs = [replace(COST_FOREST, depth=depth) for depth in sorted(depths)]
+    with ExitStack() as stack:
+        runs = [
+            stack.enter_context(open_run(spark, run_log_path, spec.name, _params(spec)))
+            for spec in specs
+        ]
+        forests = list(map(TrainingSet.of(patients.where(is_train), COST_FOREST).fit, specs))
+        baseline, *errors = _test_errors(patients.where(~is_train), train_mean, forests)
+        for run, error in zip(runs, errors):
+            run.log_metric("rmse", error)
+        best = errors.index(min(errors))
+        runs[best].log_model(forests[best].save(spark, model_path))
+    candidates = [
+        dict(common, max_depth=spec.depth, baseline_rmse=baseline, test_rmse=error)
+        for spec, error in zip(specs, errors)
+    ]
+    candidates[best]["is_best"] = True
     return frame_of(spark, candidates, _CANDIDATE)
 
 
@@ -177,6 +217,8 @@ def _test_errors(rows: DataFrame, constant: float, forests: Sequence[Forest]) ->
 
 def _params(spec: ForestSpec) -> dict[str, object]:
     return {
+        "model_name": spec.name.removesuffix("-forest"),
+        "metric_name": spec.metric,
         "model_type": spec.estimator.__name__,
         "features": ",".join(spec.features),
         "numTrees": spec.trees,

@@ -49,6 +49,11 @@ class Measured:
         """Some of the columns, possibly renamed, for which the same bounds hold."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def union(self, other: Self) -> Self:
+        """The rows of both, whose bounds add up."""
+        rows, size_bytes = self.rows + other.rows, self.size_bytes + other.size_bytes
+        return replace(self, frame=self.frame.union(other.frame), rows=rows, size_bytes=size_bytes)
+
 
 def measure(df: DataFrame) -> Measured:
     """Checkpoint a DataFrame, and take the size of what was stored."""
@@ -77,10 +82,10 @@ def attach(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> DataFrame:
 
     A small lookup is broadcast, and `rows` aren't shuffled at all. Of a large one, only the hot
     keys' entries are broadcast. The other rows are shuffled, and none of their keys can swamp
-    a task.
+    a task. A stream has no hot keys to look up in advance, and is joined batch by batch.
     """
-    if lookup.is_small:
-        return _left_join(rows, F.broadcast(lookup.frame), keys)
+    if lookup.is_small or rows.isStreaming:
+        return _left_join(rows, lookup.for_join(), keys)
     key_hash = F.xxhash64(*keys)
     frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = key_hash.isin(frequent)

@@ -18,6 +18,7 @@ TABLES = {
     "landing_files": schemas.LANDING_FILE,  # delivered files that haven't been loaded yet
     "landing_lines": schemas.LANDING_LINE,  # their lines below the header
     "bronze_records": schemas.BRONZE,  # the raw history, with many records per patient
+    "admission_history": schemas.BRONZE,  # a year of another hospital group's raw records
     "silver_patients": schemas.SILVER,  # the curated table before its next refresh
     "patient_messages": schemas.MESSAGE,  # the message topic
     "readmission_outcomes": schemas.OUTCOME,  # follow-ups: 1 if readmitted within 30 days
