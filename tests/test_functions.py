@@ -97,6 +97,14 @@ def test_a_mistyped_json_field_leaves_the_others(evaluate):
     ]
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(evaluate):
+    numbers = ["250.00", "1e3", "-0", "0.12345678901234567890123"]
+    texts = [f'{{"cost": 1.50, "name" : {number} }}' for number in numbers]
+    found = evaluate(json_object("v", BODY), [*texts, json.dumps({"name": '{"name": 1.0}'})])
+    assert [body["name"] for body in found] == [*numbers, '{"name": 1.0}']
+    assert found[0]["cost"] == 1.5
+
+
 def test_a_repeated_key_beside_a_mistyped_field_is_no_syntax_error(evaluate):
     text = '{"age": "x", "cost": 5, "k": 1, "k": 2}'
     assert evaluate(json_object("v", BODY), [text]) == [{"age": None, "cost": 5.0, "name": None}]
@@ -107,6 +115,7 @@ def test_anything_but_one_whole_json_object_is_null(evaluate):
     cut_off = [whole[:length] for length in range(len(whole))]
     overlong = [whole + tail for tail in ("}", " x", whole, ",", ',"age":2', "]", ",{}", "],[")]
     unusual = [None, f"[{whole}]", "null", "{'age': 1}", '{"cost": NaN}', '{"age": 1,}']
+    unusual += ['{"name": 01}', '{"age": 1},{"_wardlake_end": true}']
     broken = cut_off + overlong + unusual
     assert evaluate(json_object("v", BODY), broken) == [None] * len(broken)
     assert evaluate(json_object("v", BODY), [f" {whole}\t"])[0]["name"] == 'a"}'

@@ -1,8 +1,11 @@
 """Strict parsers for delivered text. A value that doesn't fit becomes null and fails no job."""
 
+import re
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from wardlake.functions import ColumnOrName, as_column
 
@@ -20,7 +23,10 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_suspect",
 }
-_END_MARKER = "_wardlake_end"
+# Random, so that no sender can forge it.
+_END_MARKER = f"_end_{uuid.uuid4().hex[:16]}"
+_JSON_SPACE = r"[ \t\r\n]*+"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 # One CSV field and its closing comma: quoted with inner quotes doubled, or else bare.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -43,10 +49,17 @@ def json_envelope(text: ColumnOrName, schema: StructType) -> Column:
     entry = StructType([*schema]).add(_END_MARKER, "boolean")
     envelope = StructType().add("_entries", ArrayType(entry)).add("_suspect", "string")
     opening, closing = '{"_entries":[', ',{"' + _END_MARKER + '":true}]}'
-    wrapped = F.concat(F.lit(opening), as_column(text), F.lit(closing))
+    wrapped = F.concat(F.lit(opening), _quote_numbers(as_column(text), schema), F.lit(closing))
     return F.from_json(wrapped, envelope, _JSON_OPTIONS)
 
 
+def _quote_numbers(text: Column, schema: StructType) -> Column:
+    """Quote the numbers in text fields, lest the parser turn a code like 250.00 into 250.0."""
+    keys = "|".join(re.escape(field.name) for field in schema if field.dataType == StringType())
+    number = f'("(?:{keys})"{_JSON_SPACE}:{_JSON_SPACE})({_JSON_NUMBER})(?={_JSON_SPACE}[,}}])'
+    return F.regexp_replace(text, number, '$1"$2"')
+
+
 def enclosed_object(envelope: Column) -> Column:
     """A struct if the text was exactly one JSON object, and null if it was anything else.
 

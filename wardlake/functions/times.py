@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import ColumnOrName
 
-MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 

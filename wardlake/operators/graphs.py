@@ -1,8 +1,8 @@
 """Walks over directed graphs held as a DataFrame of `source` and `target` names.
 
 Each walk advances one level per step, for all nodes at once, and ends when a step finds nothing
-new: cycles are safe and depth has no limit. Every level is checkpointed, so plans stay short and
-a lost executor costs one step. A join side is broadcast only when it was measured as small;
+new: cycles are safe and depth has no limit. Each level is checkpointed once, so plans stay short
+and a lost executor costs one step. A join side is broadcast only when it was measured as small;
 otherwise adaptive execution splits the partitions of hub nodes.
 """
 
@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.lookups import Measured, measure
+from wardlake.operators.lookups import measure
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -21,26 +21,20 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     path: the least name among several, and null at the origin.
     """
     links = measure(_simple(edges))
-    at_origin = ("origin AS node", "0 AS hops", "CAST(NULL AS STRING) AS via", "true AS is_new")
+    at_origin = ("origin AS node", "0 AS hops", "CAST(NULL AS STRING) AS via")
     frontier = reached = measure(origins.toDF("origin").distinct().selectExpr("origin", *at_origin))
-    leads_on, is_new = F.col("node") == F.col("source"), F.col("is_new")
-    best = F.min(F.struct("hops", "via", "is_new")).alias("best")
+    leads_on, pair = F.col("node") == F.col("source"), ["origin", "node"]
     while frontier.rows:
         if frontier.size_bytes <= links.size_bytes:
             steps = links.frame.join(frontier.for_join(), leads_on)
         else:
             steps = frontier.frame.join(links.for_join(), leads_on)
-        known = reached.frame.selectExpr("origin", "node", "hops", "via", "false AS is_new")
-        arrivals = steps.selectExpr("origin", "target", "hops + 1", "source", "true")
-        # One aggregate merges parallel arrivals and discards those at nodes reached before.
-        merged = known.union(arrivals).groupBy("origin", "node").agg(best)
-        before, reached = reached, measure(merged.select("origin", "node", "best.*"))
-        frontier = Measured(
-            reached.frame.where(is_new),
-            rows=reached.rows - before.rows,
-            size_bytes=reached.size_bytes - before.size_bytes,
+        arrivals = steps.groupBy("origin", F.col("target").alias("node")).agg(
+            (F.min("hops") + 1).alias("hops"), F.min("source").alias("via")
         )
-    return reached.frame.drop("is_new")
+        frontier = measure(arrivals.join(reached.select(*pair).for_join(), pair, "left_anti"))
+        reached = reached.union(frontier)
+    return reached.frame
 
 
 def build_stages(edges: DataFrame) -> DataFrame:
