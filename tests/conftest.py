@@ -4,7 +4,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import shared_dataset, write_dataset
-from wardlake.operators import lookups
+from wardlake.operators import lookups, records
 from wardlake.session import build_session
 
 
@@ -60,5 +60,6 @@ def as_if_large(configure, monkeypatch):
     """Take the paths meant for large data: nothing counts as small, and no partitions merge."""
     monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(lookups, "HOT_KEY_SHARE", 0.25)
+    monkeypatch.setattr(records, "ROWS_PER_RANGE", (50, 1000))
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

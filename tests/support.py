@@ -90,8 +90,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a dataset."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            connection.sql(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(statement))
 
 

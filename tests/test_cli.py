@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_matches_sql, keyed
 from wardlake.cli import main, named_queries
+from wardlake.governance.lineage import export_exposure, lineage_history
 from wardlake.plans.silver import restore_silver
 from wardlake.sources.datasets import load, table_path
 from wardlake.sources.lake import Lake
@@ -31,7 +32,7 @@ def test_the_jobs_chain_into_a_lakehouse(spark, tmp_path, awkward_dir, capsys):
     main(["gold", root])
     assert read_table(spark, Lake.under(root).gold).groupBy().sum("patient_count").first()[0] == 500
     main(["train", root, "cost"])
-    main(["train", root, "readmission"])
+    main(["train", root, "both"])
     main(["score", root, table_path(awkward_dir, "score_requests"), answers, "--risk"])
     scored = spark.read.parquet(answers)
     assert scored.where("risk BETWEEN 0 AND 1").count() == scored.where("scored").count() > 0
@@ -75,6 +76,24 @@ def test_silver_is_upserted_and_followed_as_a_stream(spark, tmp_path):
     assert [row.record_count for row in read_table(spark, windows).collect()] == [50] * 5
 
 
+def test_streamed_messages_are_merged_and_exports_are_on_record(spark, awkward_dir, tmp_path):
+    root, salt = str(tmp_path / "lake"), tmp_path / "salt"
+    lake, topic = Lake.under(root), table_path(awkward_dir, "patient_messages")
+    salt.write_text("made-up")
+    main(["stream", root, "ingest", topic, "--catch-up", f"--checkpoint={tmp_path / 'progress'}"])
+    main(["silver", root])
+    assert {row.source_system for row in read_table(spark, lake.silver).collect()} == {"STREAM"}
+    main(["messages", root, topic, f"--checkpoint={tmp_path / 'progress'}"])
+    assert read_table(spark, lake.streamed).count() == 300
+    main(["release", root, f"--salt-file={salt}"])
+    main(["extract", root, f"{root}/exports/history", f"--salt-file={salt}"])
+    exposure = export_exposure(lineage_history(spark, lake.lineage), sensitive="bronze/patients")
+    assert keyed(exposure, "export_name", "status") == {
+        "exports/research": "masked",
+        "exports/history": "masked",
+    }
+
+
 def test_a_query_is_run_by_name(spark, awkward_dir, tmp_path):
     main(["query", "executive_kpis", awkward_dir, "--output", str(tmp_path / "kpis")])
     assert spark.read.parquet(str(tmp_path / "kpis")).first().total_patients > 0

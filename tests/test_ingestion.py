@@ -2,14 +2,18 @@
 
 import gzip
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from threading import Barrier
 
 import pytest
 
-from tests.support import dicts, keyed, utc
-from wardlake.plans.bronze import ingest, read_bronze
+from tests.support import dicts, keyed, physical_plan, utc
+from wardlake.plans.bronze import delivered_columns, ingest, read_bronze, read_delivered
+from wardlake.plans.loads import Loads
 from wardlake.schemas import PATIENT
 from wardlake.sources import deliveries
+from wardlake.sources.files import Files
 from wardlake.sources.readers import read_csv, read_json
 from wardlake.sources.synthetic import synthetic_patients
 
@@ -56,6 +60,60 @@ def test_csv_fields_are_matched_by_header_and_parsed_strictly(spark, landing, br
     ]
 
 
+def test_lines_of_tabs_and_copies_of_the_header_are_rows(spark, landing, bronze):
+    source = deliver(landing / "a.csv", "", "patient_id", "\t", " \t ", "patient_id", "  ", "A")
+    assert ingest(spark, source, "ehr", bronze, AT).first().rows_landed == 4
+    assert [row["patient_id"] for row in landed(spark, bronze)] == ["\t", " \t ", "patient_id", "A"]
+
+
+def test_many_headers_take_one_scan_and_no_file_is_opened_outside_it(spark, landing, monkeypatch):
+    monkeypatch.delattr(Files, "first_line")
+    paths = [deliver(landing / f"{no}.csv", "x," * no + "age", f"{',' * no}{no}") for no in range(9)]
+    records = read_csv(spark, paths, PATIENT)
+    assert "Union" not in physical_plan(records)
+    assert sorted(row.age for row in records.collect()) == list(range(9))
+
+
+def test_overlapping_ingests_all_succeed_with_numbers_of_their_own(
+    spark, landing, bronze, monkeypatch
+):
+    together, begin = Barrier(3, timeout=120), Loads.begin
+    monkeypatch.setattr(Loads, "begin", lambda *claim: (together.wait(), begin(*claim))[1])
+    sources = [deliver(landing / f"{name}.csv", "patient_id", name, name) for name in "ABC"]
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda source: ingest(spark, source, "ehr", bronze, AT), sources))
+    numbered = keyed(read_bronze(spark, bronze), "record_seq", "patient_id")
+    assert sorted(numbered.values()) == list("AABBCC")
+    assert Loads(spark, bronze).total_rows() == 6
+
+
+def test_inferred_loads_keep_every_value_although_their_types_conflict(spark, landing, bronze):
+    first = deliver(landing / "a.csv", "age,Age,day,a.b", "+4,x,2025-01-02,1", "5,,2025-01-03,2.5")
+    second = deliver(
+        landing / "b.json",
+        '{"age": "unknown", "device": {"build": 27}, "big": 9223372036854775808, "day": null}',
+        '{"age": 6, "device": {}, "big": 1, "code": "7", "list": [1]}',
+        '{"age": 7} and more',
+    )
+    for source in (first, second, deliver(landing / "c.json", "{}")):
+        ingest(spark, source, "ehr", bronze, AT, infer=True)
+    assert sorted(row[2:] for row in delivered_columns(spark, bronze).collect()) == [
+        ("Age", "other", 1, None),
+        ("a.b", "number", 2, 3.5),
+        ("age", "integer", 2, 9.0),
+        ("age", "other", 2, None),
+        ("big", "number", 2, 2.0**63),
+        ("code", "other", 1, None),
+        ("day", "date", 2, None),
+        ("device", "nested", 2, None),
+        ("list", "other", 1, None),
+    ]
+    kept = read_delivered(spark, bronze).orderBy("record_seq").select("delivered.*")
+    kept = kept.selectExpr("age_integer", "age_other", "device_nested:build::int").collect()
+    assert list(map(tuple, kept[1:4])) == [(5, None, None), (None, "unknown", 27), (None, "6", None)]
+    assert [row["age"] for row in landed(spark, bronze)] == [4, 5, None, 6, None, None]
+
+
 def test_every_json_line_gives_one_row(spark, landing, bronze):
     source = deliver(
         landing / "a.json",
@@ -144,7 +202,7 @@ def test_record_seq_follows_the_lines_across_blocks_and_parts(
 ):
     configure("spark.sql.files.maxPartitionBytes", "1500")
     configure("spark.sql.files.openCostInBytes", "0")
-    monkeypatch.setattr(deliveries, "PARTS_PER_READ", 3)
+    monkeypatch.setattr(deliveries, "DELIVERIES_PER_READ", 2)
     deliver(landing / "a.csv", "age", *range(1500))
     deliver(landing / "b.csv" / "part-0")
     deliver(landing / "b.csv" / "part-1", "age", *range(1500, 2000))

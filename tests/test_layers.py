@@ -8,12 +8,16 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows, dicts, keyed, patient, utc
-from wardlake.governance.lineage import lineage_history
+from wardlake.governance.lineage import export_exposure, lineage_history
 from wardlake.ml.tracking import read_entries, summarize_runs
-from wardlake.plans.bronze import ingest
+from wardlake.plans import bronze
+from wardlake.plans.bronze import ingest, read_bronze, restore_bronze
+from wardlake.plans.flows import lineage_totals, run_release, run_stream_to_gold
 from wardlake.plans.gold import patient_summary, refresh_gold
+from wardlake.plans.loads import Loads
 from wardlake.plans.nightly import run_lakehouse
 from wardlake.plans.silver import compact_silver, merge_new_days, read_silver, refresh_silver
+from wardlake.plans.stages import Stages
 from wardlake.quality.anomalies import flag_costs
 from wardlake.quality.audits import reconcile
 from wardlake.quality.validation import (
@@ -42,6 +46,10 @@ def land(spark, lake, *records):
     append_table(frame_of(spark, records, BRONZE), lake.bronze, "ingestion_date")
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def costs(spark, lake):
     return keyed(read_silver(spark, lake.silver), "patient_id", "cost")
 
@@ -74,9 +82,6 @@ def test_an_incremental_merge_never_opens_a_merged_day(spark, lake):
 
 
 def test_a_merge_stopped_before_publishing_is_done_again(spark, lake, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     land(spark, lake, patient("A", "2025-01-01"))
     merge_new_days(spark, lake.bronze, lake.silver)
     land(spark, lake, patient("A", "2025-01-02", cost=2.0))
@@ -111,6 +116,70 @@ def test_a_back_dated_load_is_merged_without_undoing_later_ones(spark, lake, del
     assert deliver_and_merge("2025-01-10", "C,10").records_read == 1
 
 
+def test_a_load_stopped_after_writing_still_reaches_silver(
+    spark, lake, deliver_and_merge, monkeypatch
+):
+    deliver_and_merge("2025-01-09", "A,1")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Loads, "finish", stop)
+        deliver_and_merge("2025-01-09", "B,2")
+    deliver_and_merge("2025-01-10", "C,3")
+    assert costs(spark, lake) == {"A": 1.0, "B": 2.0, "C": 3.0}
+    assert len(keyed(read_bronze(spark, lake.bronze), "record_seq", "patient_id")) == 3
+    assert deliver_and_merge("2025-01-11", "D,4").records_read == 1
+    assert Loads(spark, lake.bronze).total_rows() == 4
+
+
+def test_a_slow_load_is_merged_although_later_ones_overtook_it(
+    spark, lake, deliver_and_merge, monkeypatch, tmp_path
+):
+    def write_late(*arguments, **options):
+        monkeypatch.undo()
+        deliver_and_merge("2025-01-12", "C,3")
+        append_table(*arguments, **options)
+
+    (tmp_path / "slow.csv").write_text("patient_id,cost\nB,2")
+    monkeypatch.setattr(bronze, "append_table", write_late)
+    ingest(spark, str(tmp_path / "slow.csv"), "lab", lake.bronze, utc("2025-01-09"))
+    merge_new_days(spark, lake.bronze, lake.silver)
+    assert costs(spark, lake) == {"B": 2.0, "C": 3.0}
+
+
+def test_messages_from_text_files_reach_gold_once(spark, lake, deliver_and_merge, tmp_path):
+    topic, progress = tmp_path / "topic", str(tmp_path / "progress")
+    topic.mkdir()
+    (topic / "1.txt").write_text('{"patient_id": " m ", "department": "icu", "cost": 5}\nbroken\n')
+    gold = run_stream_to_gold(spark, "text", str(topic), lake, progress)
+    assert keyed(gold, "department", "total_billing") == {"ICU": 5.0}
+
+    deliver_and_merge("2999-01-01", "A,1")
+    (topic / "2.txt").write_text('{"patient_id": "N", "cost": 7}\n')
+    stages = Stages(spark, lake)
+    stages.take_messages("text", str(topic), progress)
+    assert [stages.merge_new_days().records_read for _ in range(2)] == [4, 0]
+    assert costs(spark, lake) == {"A": 1.0, "M": 5.0, "N": 7.0}
+
+
+def test_a_release_logs_each_finished_stage_and_its_export_is_masked(spark, lake, delivery):
+    restore_bronze(frame_of(spark, [patient("A"), patient("B", cost=-1.0)], BRONZE), lake.bronze)
+    with pytest.raises(FileExistsError):
+        run_release(spark, replace(lake, quarantine=delivery), "made-up salt")
+    logged = keyed(lineage_history(spark, lake.lineage), "transform_type", "target_name")
+    assert sorted(logged) == ["AGGREGATE", "FILTER", "NORMALIZE"]
+
+    run_release(spark, lake, "made-up salt")
+    assert set(map(tuple, lineage_totals(spark, lake).collect())) == {
+        ("NORMALIZE", "bronze/patients", "silver/patients", 2, 2, 99.0),
+        ("AGGREGATE", "silver/patients", "gold/patient_summary", 2, 1, 99.0),
+        ("FILTER", "silver/patients", "silver/valid", 2, 1, 100.0),
+        ("QUARANTINE", "silver/patients", "silver/quarantine", 2, 1, -1.0),
+        ("MASK", "silver/valid", "exports/research", 1, 1, 100.0),
+    }
+    exposure = export_exposure(lineage_history(spark, lake.lineage))
+    assert keyed(exposure, "export_name", "status") == {"exports/research": "masked"}
+    assert not {"patient_id", "age"} & set(read_table(spark, lake.research_export).columns)
+
+
 def test_a_location_that_could_not_be_read_back_is_refused():
     with pytest.raises(ValueError, match="glob"):
         Lake.under("/data/lake [old]")
@@ -202,6 +271,10 @@ def test_a_layer_that_cannot_be_written_stops_the_flow(spark, lake, delivery):
     with pytest.raises(FileExistsError):
         run_lakehouse(spark, delivery, "ehr", replace(lake, gold=delivery), AT)
     assert read_silver(spark, lake.silver).count() == 40
+    assert keyed(lineage_history(spark, lake.lineage), "source_name", "target_name") == {
+        delivery: "bronze/patients",
+        "bronze/patients": "silver/patients",
+    }
     assert not Path(lake.quality_reports).exists() and not Path(lake.cost_model).exists()
 
 

@@ -21,7 +21,13 @@ from wardlake.operators.graphs import build_stages, shortest_paths
 from wardlake.operators.lookups import attach, measure
 from wardlake.operators.outliers import anomaly_count, iterated_anomalies, zscore_flags
 from wardlake.operators.ranking import area_under_roc, running_totals
-from wardlake.operators.records import latest_per_key, normalize_strings, require_keys, upsert
+from wardlake.operators.records import (
+    latest_per_key,
+    normalize_strings,
+    patch,
+    require_keys,
+    upsert,
+)
 from wardlake.operators.series import event_gaps, volume_drift
 from wardlake.schemas import DATE, DOUBLE, INT, TEXT, TIMESTAMP, record
 from wardlake.sources.frames import frame_of
@@ -70,6 +76,8 @@ def test_upsert_is_a_dictionary_update_and_idempotent(spark, target, source, by_
     for _ in range(2):
         merged = upsert(merged, frame(source), ["key"], ["time"] if by_time else [])
         assert_same_rows(dicts(merged), expected)
+    patched = patch(frame(target), measure(frame(source)), ["key"], ["time"] if by_time else [])
+    assert_same_rows(dicts(patched), expected)
 
 
 @pytest.mark.parametrize("values", [[], [None, math.nan], [5.0], [0.1] * 49])

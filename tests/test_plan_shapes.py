@@ -8,7 +8,8 @@ from tests.support import physical_plan
 from wardlake.governance import queries as governance
 from wardlake.ml import queries as ml
 from wardlake.operators.checks import validate
-from wardlake.operators.records import upsert
+from wardlake.operators.lookups import measure
+from wardlake.operators.records import patch, upsert
 from wardlake.plans import queries as plans
 from wardlake.quality import queries as quality
 from wardlake.quality.rules import SILVER_CHECKS
@@ -53,9 +54,22 @@ def test_a_hot_patient_is_reduced_before_the_shuffle_and_names_are_not_read(spar
     assert "name:" not in plan.partition("ReadSchema")[2]
 
 
-def test_a_merge_shuffles_the_table_once(spark, awkward_dir):
+@pytest.mark.usefixtures("as_if_large")
+def test_a_merge_reads_and_shuffles_the_table_once(spark, awkward_dir):
     table = load(spark, awkward_dir, "silver_patients")
-    assert shuffles(physical_plan(upsert(table, table, ["patient_id"]))) == ["rangepartitioning"]
+    plan = physical_plan(upsert(table, measure(table).frame, ["patient_id"]))
+    # Range partitioning would scan the whole rows a second time, to sample its bounds.
+    assert shuffles(plan) == ["shufflepartitionidpassthrough"]
+    assert plan.count("FileScan") == 1
+
+
+def test_a_small_batch_is_patched_in_without_a_shuffle(spark, awkward_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = load(spark, awkward_dir, "silver_patients")
+    batch = measure(table.limit(3))
+    plan = physical_plan(patch(table, batch, ["patient_id"], ["ingestion_timestamp"]))
+    assert shuffles(plan) == []
+    assert len(re.findall(r"ReadSchema: [^\n]*name:string", plan)) == 1
 
 
 def test_a_suite_of_checks_is_one_scan(spark, awkward_dir):

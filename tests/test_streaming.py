@@ -27,9 +27,9 @@ from wardlake.operators.outliers import Baseline
 from wardlake.operators.records import latest_per_key
 from wardlake.plans import queries as layer_queries
 from wardlake.plans.bronze import ingest
-from wardlake.plans.silver import compact_silver, merge_files_and_stream, read_silver
+from wardlake.plans.silver import compact_silver, read_silver, refresh_silver
 from wardlake.schemas import BRONZE, MESSAGE, SILVER
-from wardlake.sources.datasets import load
+from wardlake.sources.datasets import load, table_path
 from wardlake.sources.frames import frame_of
 from wardlake.sources.lake import Lake
 from wardlake.sources.tables import read_table, replace_table
@@ -104,11 +104,12 @@ def message(arrived, **body):
 def test_ingestion_stores_each_message_once_and_joins_the_file_loads(
     spark, feed, messages, awkward_dir, tmp_path
 ):
-    stored = read_table(spark, feed(feeds.start_ingestion).send_in_halves(messages))
-    decoded = stored.drop("source_system", "ingestion_date")
+    streamed = feed(feeds.start_ingestion).send_in_halves(messages)
+    decoded = read_table(spark, streamed).drop("source_system", "ingestion_date")
     assert_matches_sql(decoded, awkward_dir, queries.STREAM_INGEST_BRONZE_SQL)
     silver_path = str(tmp_path / "silver")
-    merge_files_and_stream(load(spark, awkward_dir, "bronze_records"), stored, silver_path)
+    loaded = table_path(awkward_dir, "bronze_records")
+    refresh_silver(spark, loaded, silver_path, streamed_path=streamed)
     pooled = read_silver(spark, silver_path)
     assert_matches_sql(pooled, awkward_dir, layer_queries.BATCH_AND_STREAM_SILVER_SQL)
 
@@ -157,11 +158,19 @@ def test_only_changed_windows_are_emitted_and_old_ones_are_forgotten(spark, feed
     assert latest_updates(spark, job.output, ["window_start"]).count() == 11
 
 
-def test_a_sender_ten_minutes_behind_counts_whatever_a_wrong_clock_says(spark, feed):
+@pytest.mark.parametrize("sent", ["2025-03-29T14:30:00Z", "1969-12-31T12:00:00Z"])
+def test_a_message_that_is_not_late_counts_in_five_windows_whatever_its_date(spark, feed, sent):
+    job = feed(monitors.start_sender_windows)
+    job.send([message("13:00", timestamp=sent)])
+    counts = keyed(latest_updates(spark, job.output, ["window_start"]), "window_end", "record_count")
+    assert counts == {utc(sent) + timedelta(minutes=ahead): 1 for ahead in range(1, 6)}
+
+
+def test_a_limit_on_the_lead_keeps_a_wrong_clock_from_making_others_late(spark, feed):
     def sent(clock, cost):
         return message("13:00", timestamp=f"2025-03-29T{clock}Z", cost=cost)
 
-    job = feed(monitors.start_sender_windows)
+    job = feed(partial(monitors.start_sender_windows, max_lead_hours=1))
     job.send([sent("12:30:00", 1.0), sent("25:00:00", 9.0), sent("23:00:00", 8.0)])
     job.send([sent("12:20:00", 2.0), sent("12:14:59", 3.0)])
     windows = latest_updates(spark, job.output, ["window_start"])
@@ -218,22 +227,54 @@ def test_an_upsert_can_start_before_anything_has_landed(spark, tmp_path):
     assert keyed(merged, "ingestion_date", "cost") == {utc("2025-04-01").date(): 1.0}
 
 
-def test_a_published_table_streams_to_the_console(spark, tmp_path, configure):
+def test_windows_go_to_the_console_and_the_session_keeps_its_width(spark, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", "200")
-    patients = [patient("A", source_system=""), patient("B")]
-    replace_table(frame_of(spark, patients, SILVER), str(tmp_path / "silver"), "source_system")
-    records = stream_table(spark, str(tmp_path / "silver"), SILVER)
-    query = monitors.start_cost_windows(records, None, StreamRun(str(tmp_path / "progress")))
+    path = write_parquet(tmp_path / "records.parquet", [patient("A"), patient("B")], SILVER)
+    run = StreamRun(str(tmp_path / "progress"), state_partitions=3)
+    query = monitors.start_cost_windows(stream_table(spark, path, SILVER), None, run)
     try:
         query.processAllAvailable()
         assert query.isActive and query.recentProgress[0].sink.numOutputRows == 5
-        state = query.recentProgress[0].stateOperators[0]
-        assert state.numShufflePartitions == min(200, spark.sparkContext.defaultParallelism)
+        assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 3
         assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
     finally:
         query.stop()
 
 
+def test_the_windows_of_a_stored_silver_see_merges_and_survive_a_restart(spark, tmp_path):
+    silver_path, updates = str(tmp_path / "silver"), str(tmp_path / "updates")
+    run, totals = StreamRun(str(tmp_path / "progress")), []
+    patients = [patient("A", source_system=""), patient("B", "2025-01-01T09:00")]
+    replace_table(frame_of(spark, patients, SILVER), silver_path, "source_system")
+    with pytest.raises(ValueError, match="follow its versions"):
+        stream_table(spark, silver_path, SILVER)
+
+    ten_minutes_late, too_late = patient("C", "2025-01-01T08:50"), patient("D", "2025-01-01T08:40")
+    for merged in (ten_minutes_late, too_late):
+        query = silver.start_silver_windows(spark, silver_path, updates, run)
+        try:
+            for records in ([], [merged]):
+                if records:
+                    silver.merge_newest(frame_of(spark, records, BRONZE), silver_path)
+                query.processAllAvailable()
+                windows = silver.current_windows(spark, updates)
+                totals.append(windows.agg(F.sum("record_count")).first()[0])
+        finally:
+            query.stop()
+    assert totals == [10, 15, 15, 15]
+    assert read_table(spark, str(tmp_path / "progress" / "minutes")).count() == 2
+
+
+def test_a_running_upsert_expires_only_its_own_old_versions(spark, feed):
+    job = feed(partial(silver.start_silver_upsert, keep_versions=2), BRONZE)
+    first = replace_table(frame_of(spark, [patient("Z")], SILVER), job.output, "source_system")
+    for name in "ABCD":
+        write_parquet(job.input / f"{name}.parquet", [patient(name)], BRONZE)
+    job.resume()
+    assert sorted(row.patient_id for row in read_silver(spark, job.output).collect()) == [*"ABCDZ"]
+    assert Path(first.path).is_dir() and len(list(Path(first.path).parent.iterdir())) == 3
+
+
 def test_following_silver_emits_the_windows_left_and_entered(spark, tmp_path):
     silver_path, updates = str(tmp_path / "silver"), str(tmp_path / "updates")
 

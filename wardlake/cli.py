@@ -17,16 +17,16 @@ from wardlake.governance import queries as governance_queries
 from wardlake.ml import queries as ml_queries
 from wardlake.ml.forests import Forest
 from wardlake.ml.scoring import score_cost, score_unbilled
-from wardlake.ml.training import train_cost_model, train_readmission_model
 from wardlake.operators.outliers import Baseline
 from wardlake.plans import queries as layer_queries
-from wardlake.plans.bronze import bronze_schema, ingest
-from wardlake.plans.gold import refresh_gold
+from wardlake.plans.bronze import bronze_schema
+from wardlake.plans.flows import run_release, run_stream_to_gold
 from wardlake.plans.nightly import run_lakehouse
-from wardlake.plans.silver import merge_new_days, read_silver, refresh_silver
+from wardlake.plans.silver import read_silver
+from wardlake.plans.stages import Stages
 from wardlake.quality import queries as quality_queries
 from wardlake.reports import queries as report_queries
-from wardlake.schemas import MESSAGE, OUTCOME, SCORE_REQUEST
+from wardlake.schemas import OUTCOME, SCORE_REQUEST
 from wardlake.session import build_session
 from wardlake.sources.lake import Lake
 from wardlake.sources.synthetic import synthetic_patients
@@ -34,9 +34,9 @@ from wardlake.sources.tables import read_table
 from wardlake.sources.versions import Versions
 from wardlake.streaming import feeds, monitors
 from wardlake.streaming import queries as stream_queries
-from wardlake.streaming.silver import start_following_silver, start_silver_upsert
+from wardlake.streaming.silver import KEPT_VERSIONS, start_following_silver, start_silver_upsert
 from wardlake.streaming.sinks import StreamRun
-from wardlake.streaming.sources import read_topic, stream_table
+from wardlake.streaming.sources import read_messages, stream_table
 
 _AddCommand = Callable[..., argparse.ArgumentParser]
 
@@ -48,15 +48,16 @@ _QUERY_MODULES = (
     ml_queries,
     stream_queries,
 )
+# Each job with the kind of step that the lineage log records for it.
 _STREAM_JOBS = {
-    "ingest": feeds.start_ingestion,
-    "mask": feeds.start_masked_feed,
-    "alerts": feeds.start_cost_alerts,
-    "score": feeds.start_cost_scoring,
-    "windows": monitors.start_sender_windows,
-    "spikes": monitors.start_spike_detection,
-    "quality": monitors.start_quality_monitor,
-    "summary": monitors.start_live_summary,
+    "ingest": (feeds.start_ingestion, "INGEST"),
+    "mask": (feeds.start_masked_feed, "MASK"),
+    "alerts": (feeds.start_cost_alerts, "FILTER"),
+    "score": (feeds.start_cost_scoring, "SCORE"),
+    "windows": (monitors.start_sender_windows, "AGGREGATE"),
+    "spikes": (monitors.start_spike_detection, "AGGREGATE"),
+    "quality": (monitors.start_quality_monitor, "AGGREGATE"),
+    "summary": (monitors.start_live_summary, "AGGREGATE"),
 }
 
 
@@ -87,34 +88,52 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     pprint(run_lakehouse(spark, *source, args.lake, args.at, args.strict, _extra_fields(args)))
 
 
+def _stages(spark: SparkSession, args: Namespace) -> Stages:
+    return Stages(spark, args.lake, "command line", getattr(args, "at", None))
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append a delivery or landing folder to Bronze."""
     source = (args.source, args.source_system)
-    ingest(spark, *source, args.lake.bronze, args.at, _extra_fields(args)).show(truncate=False)
+    _stages(spark, args).ingest(*source, _extra_fields(args), args.infer).show(truncate=False)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
-    """Merge the new days of Bronze into Silver."""
+    """Merge the new days of Bronze, loaded or streamed, into Silver."""
     if args.full:
-        refresh_silver(spark, args.lake.bronze, args.lake.silver)
+        _stages(spark, args).refresh_silver()
     else:
-        pprint(merge_new_days(spark, args.lake.bronze, args.lake.silver, args.before))
+        pprint(_stages(spark, args).merge_new_days(args.before))
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Gold from Silver."""
-    refresh_gold(spark, args.lake.silver, args.lake.gold)
+    _stages(spark, args).refresh_gold()
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Refresh Silver and Gold, set failing rows aside and export the others, masked."""
+    run_release(spark, args.lake, args.salt)
+
+
+def _extract(spark: SparkSession, args: Namespace) -> None:
+    """Export the whole record history for a study, masked."""
+    _stages(spark, args).export_history(args.output, args.salt)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Train, save and log a model."""
-    lake = args.lake
-    if args.model == "cost":
-        pprint(train_cost_model(spark, lake.silver, lake.cost_model, lake.run_log).run)
+    """Train, save and log a model; with 'both', a failure of one doesn't stop the other."""
+    stages = _stages(spark, args)
+    if args.model == "both":
+        is_saved = stages.retrain_models()
     else:
         outcomes = read_table(spark, args.outcomes, OUTCOME) if args.outcomes else None
-        paths = (lake.silver, lake.readmission_model, lake.run_log)
-        pprint(train_readmission_model(spark, *paths, outcomes).run)
+        is_cost = args.model == "cost"
+        trained = stages.train_cost_model() if is_cost else stages.train_readmission_model(outcomes)
+        pprint(trained.run)
+        is_saved = trained.forest is not None
+    if not is_saved:
+        raise SystemExit(f"A training failed; see the log in {args.lake.run_log}.")
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -130,30 +149,42 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on patient messages, resuming from its checkpoint."""
-    if args.kafka:
-        messages = read_topic(spark, args.kafka, args.messages, {"startingOffsets": args.offsets})
-    else:
-        messages = stream_table(spark, args.messages, MESSAGE)
-    start = partial(_STREAM_JOBS[args.name], messages)
+    if not args.output and args.name != "ingest":
+        raise SystemExit(f"The {args.name} job needs an output path.")
+    (job, step_type), output = _STREAM_JOBS[args.name], args.output or args.lake.streamed
+    start = partial(job, read_messages(spark, args.format, args.messages, dict(args.option)))
     if args.name == "score":
         start = partial(start, args.lake.cost_model)
     elif args.name in ("alerts", "spikes"):
         start = partial(start, Baseline.of(read_silver(spark, args.lake.silver), "cost"))
-    elif args.name == "mask" and args.salt_file:
-        start = partial(start, salt=args.salt_file.read_text().strip())
-    start(args.output, _stream_run(args)).awaitTermination()
+    elif args.name == "mask":
+        start = partial(start, salt=args.salt)
+    elif args.name == "windows":
+        start = partial(start, max_lead_hours=args.max_lead_hours)
+    query = start(output, _stream_run(args))
+    # A stream may never finish, so it is on record from its start.
+    _stages(spark, args).record(step_type, [args.messages], output)
+    query.awaitTermination()
+
+
+def _messages(spark: SparkSession, args: Namespace) -> None:
+    """Store the waiting messages in Bronze, then refresh Silver and Gold."""
+    source = (args.format, args.messages)
+    run_stream_to_gold(spark, *source, args.lake, args.checkpoint, dict(args.option))
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Keep merging Bronze into Silver as its files land."""
     records = stream_table(spark, args.lake.bronze, bronze_schema(spark, args.lake.bronze))
-    start_silver_upsert(records, args.lake.silver, _stream_run(args)).awaitTermination()
+    query = start_silver_upsert(records, args.lake.silver, _stream_run(args), args.keep)
+    _stages(spark, args).record("NORMALIZE", [args.lake.bronze], args.lake.silver)
+    query.awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Log the sliding cost windows that each new version of Silver changes."""
-    run = _stream_run(args)
-    start_following_silver(spark, args.lake.silver, args.output, run).awaitTermination()
+    paths = (args.lake.silver, args.output)
+    start_following_silver(spark, *paths, _stream_run(args), args.late_minutes).awaitTermination()
 
 
 def _stream_run(args: Namespace) -> StreamRun:
@@ -163,7 +194,8 @@ def _stream_run(args: Namespace) -> StreamRun:
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders of old table and model versions, for a retention job to expire."""
     lake = args.lake
-    for location in (lake.silver, lake.gold, lake.cost_model, lake.readmission_model):
+    tables = (lake.silver, lake.valid, lake.quarantine, lake.gold, lake.research_export)
+    for location in (*tables, lake.cost_model, lake.readmission_model):
         for folder in Versions(spark, location).unused_folders(args.keep):
             print(folder)
 
@@ -189,6 +221,17 @@ def _lake(root: str) -> Lake:
         raise argparse.ArgumentTypeError(error) from error
 
 
+def _add_salt(parser: argparse.ArgumentParser, required: bool) -> None:
+    parser.add_argument(
+        "--salt-file",
+        dest="salt",
+        type=lambda path: Path(path).read_text().strip(),
+        required=required,
+        metavar="FILE",
+        help="holds the secret that keeps masked ids unguessable",
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -215,7 +258,9 @@ def _add_layer_commands(command: _AddCommand) -> None:
 
     run = command("run", _run)
     run.add_argument("--strict", action="store_true", help="stop when a quality check fails")
-    for loader in (run, command("ingest", _ingest)):
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("--infer", action="store_true", help="also keep all delivered columns")
+    for loader in (run, ingest):
         loader.add_argument("source", help="a .csv or .json delivery, or a folder of them")
         loader.add_argument("source_system", help="who sent it")
         loader.add_argument("--at", type=datetime.fromisoformat, help="run time; default is now")
@@ -227,13 +272,18 @@ def _add_layer_commands(command: _AddCommand) -> None:
 
     command("gold", _gold)
 
+    extract = command("extract", _extract)
+    extract.add_argument("output", help="location of the extract, best below the lake's exports/")
+    for exporter in (command("release", _release), extract):
+        _add_salt(exporter, required=True)
+
     unused = command("unused", _unused)
     unused.add_argument("--keep", type=int, default=2, help="newest versions to leave out")
 
 
 def _add_model_commands(command: _AddCommand) -> None:
     train = command("train", _train)
-    train.add_argument("model", choices=["cost", "readmission"])
+    train.add_argument("model", choices=["cost", "readmission", "both"])
     train.add_argument("--outcomes", help="Parquet table of observed readmissions")
 
     score = command("score", _score)
@@ -245,13 +295,26 @@ def _add_model_commands(command: _AddCommand) -> None:
 def _add_stream_commands(command: _AddCommand) -> None:
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAM_JOBS)
-    stream.add_argument("messages", help="Parquet table of messages, or the topic with --kafka")
-    stream.add_argument("output")
-    stream.add_argument("--kafka", metavar="SERVERS")
-    stream.add_argument("--offsets", default="earliest", help="where a new job starts in a topic")
-    stream.add_argument("--salt-file", type=Path, help="secret that keeps masked ids unguessable")
+    messages = command("messages", _messages)
+    messages.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    for reader in (stream, messages):
+        reader.add_argument("messages", help="folder or file of messages, or the Kafka topic")
+        reader.add_argument("--format", default="parquet", help="kafka, text or a file format")
+        reader.add_argument(
+            "--option",
+            action="append",
+            default=[],
+            type=lambda setting: setting.partition("=")[::2],
+            metavar="NAME=VALUE",
+            help="for Spark's reader, such as kafka.bootstrap.servers",
+        )
+    stream.add_argument("output", nargs="?", help="'ingest' writes to the lake's Bronze without it")
+    stream.add_argument("--max-lead-hours", type=float, help="'windows' skips clocks so far ahead")
+    _add_salt(stream, required=False)
     upsert, follow = command("upsert", _upsert), command("follow", _follow)
+    upsert.add_argument("--keep", type=int, default=KEPT_VERSIONS, help="own versions to keep")
     follow.add_argument("output")
+    follow.add_argument("--late-minutes", type=int, help="close the windows so far behind")
     for streaming in (stream, upsert, follow):
         streaming.add_argument("--checkpoint", required=True, help="folder for the job's progress")
         streaming.add_argument("--catch-up", action="store_true", help="stop at the input's end")

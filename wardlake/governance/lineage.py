@@ -3,6 +3,8 @@
 The audits treat every entry as a directed edge, whenever and however often it was recorded.
 """
 
+import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -14,7 +16,7 @@ from wardlake.functions.times import run_time
 from wardlake.operators.graphs import build_stages, shortest_paths
 from wardlake.operators.lookups import attach, measure
 from wardlake.schemas import LINEAGE_ENTRY, TEXT, record
-from wardlake.sources.files import Files
+from wardlake.sources.files import Files, join
 from wardlake.sources.frames import frame_of
 
 LANDING = "landing/patients"
@@ -56,10 +58,10 @@ def append_entries(entries: DataFrame, log_path: str) -> None:
 def record_lineage(
     spark: SparkSession, log_path: str, steps: Sequence[Step], at: datetime | None = None
 ) -> None:
-    """Log the steps of one run, all under the same time."""
-    at = run_time(at)
-    entries = ({"recorded_at": at, **asdict(step)} for step in steps)
-    append_entries(frame_of(spark, entries, LINEAGE_ENTRY).coalesce(1), log_path)
+    """Log some finished steps under one time, in a new JSON file that appears whole."""
+    recorded_at = run_time(at).isoformat(timespec="microseconds")
+    lines = (json.dumps({"recorded_at": recorded_at, **asdict(step)}) for step in steps)
+    Files(spark).claim(join(log_path, f"{uuid.uuid4().hex}.json"), "\n".join(lines))
 
 
 def lineage_history(spark: SparkSession, log_path: str) -> DataFrame:

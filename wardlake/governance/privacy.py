@@ -16,6 +16,8 @@ from wardlake.sources.tables import read_version, replace_table
 REDACTED = "[REDACTED]"
 SENSITIVE_COLUMNS = ("name", "admission_date", "blood_pressure", "ssn")
 
+_CLINICAL = ("gender", "department", "diagnosis_code")
+
 
 def mask_patients(df: DataFrame, salt: str | None = None, drop_source: bool = False) -> DataFrame:
     """Add `patient_id_hash` and a five-year `age_range`, each only if its source column exists.
@@ -34,28 +36,34 @@ def redact(df: DataFrame, columns: Sequence[str] = SENSITIVE_COLUMNS) -> DataFra
     return df.withColumns({name: F.lit(REDACTED) for name in df.columns if name in columns})
 
 
-def export_for_research(bronze: DataFrame, extract_path: str, salt: str) -> DataFrame:
-    """Store the record history without direct identifiers, and return what was stored.
+def research_view(records: DataFrame, salt: str) -> DataFrame:
+    """Cleaned records without direct identifiers.
 
     Ids become tokens under the study's own `salt`, so a patient's records can be linked within the
-    study but not across studies. Ages become ranges and admission dates years. A row that Bronze
-    holds twice is exported once.
+    study but not across studies. Ages become ranges and admission dates years.
     """
     if not salt:
         raise ValueError("a research extract needs a salt, or its tokens can be reversed")
-    clinical = ["gender", "department", "diagnosis_code"]
-    needed = bronze.select("record_seq", "patient_id", "age", *clinical, "admission_date", "cost")
-    # Copies are equal in all columns, so `distinct` finds them by hashing rather than sorting.
-    records = normalize_strings(require_keys(needed, ["patient_id"]).distinct())
-    extract = records.select(
+    return records.select(
         pseudonymize("patient_id", salt).alias("patient_token"),
         F.lit(REDACTED).alias("name"),
         band("age").alias("age_range"),
-        *clinical,
+        *_CLINICAL,
         F.year("admission_date").alias("admission_year"),
         "cost",
     )
-    return read_version(bronze.sparkSession, replace_table(extract, extract_path))
+
+
+def export_for_research(bronze: DataFrame, extract_path: str, salt: str) -> DataFrame:
+    """Store the `research_view` of the record history, and return what was stored.
+
+    A row that Bronze holds twice is exported once.
+    """
+    needed = bronze.select("record_seq", "patient_id", "age", *_CLINICAL, "admission_date", "cost")
+    # Copies are equal in all columns, so `distinct` finds them by hashing rather than sorting.
+    records = normalize_strings(require_keys(needed, ["patient_id"]).distinct())
+    stored = replace_table(research_view(records, salt), extract_path)
+    return read_version(bronze.sparkSession, stored)
 
 
 def cohort_sizes(patients: DataFrame, least_size: int = 5) -> DataFrame:

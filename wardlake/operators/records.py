@@ -1,5 +1,6 @@
 """Row-level curation: decode, stamp, clean, deduplicate and merge."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -8,8 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.functions.parsing import enclosed_object, json_envelope
+from wardlake.functions.sampling import stable_draw
 from wardlake.functions.text import tidy
 from wardlake.functions.times import run_time, utc_date
+from wardlake.operators.lookups import Measured
+
+# A key range holds the larger number of rows, or down to the smaller while cores would be idle.
+ROWS_PER_RANGE = (25_000, 4_000_000)
+_SAMPLES_PER_RANGE = 100
 
 
 def expand_json(df: DataFrame, column: str, schema: StructType) -> DataFrame:
@@ -74,11 +81,53 @@ def upsert(
     With `newest_by`, a target row stays when it is strictly greater in those columns. Each side
     must have one row per key. A column that only one side has is null in the other's rows.
 
-    The sides meet in a single shuffle, by key ranges instead of hashes, so the result is already
-    clustered on `keys` and can be stored without shuffling the whole table a second time.
+    The sides meet in a single shuffle, by ranges of the first key instead of hashes, so the result
+    is already clustered and can be stored without shuffling the whole table a second time. The
+    ranges are found from that column alone, so whole rows are read only once.
     """
     both = target.withColumn("_is_source", F.lit(False)).unionByName(
         source.withColumn("_is_source", F.lit(True)), allowMissingColumns=True
     )
-    winners = latest_per_key(both.repartitionByRange(*keys), keys, [*newest_by, "_is_source"])
-    return winners.drop("_is_source")
+    bounds = _range_bounds(both.select(keys[0]))
+    ranged = both.withColumn("_range", _bounds_reached(F.col(keys[0]), bounds))
+    ranged = ranged.repartitionById(len(bounds) + 1, "_range")
+    winners = latest_per_key(ranged, [*keys, "_range"], [*newest_by, "_is_source"])
+    return winners.drop("_range", "_is_source")
+
+
+def patch(
+    target: DataFrame, source: Measured, keys: Sequence[str], newest_by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of `upsert`, unclustered. With a small `source`, none of `target` is shuffled."""
+    stored = target.unionByName(source.frame.limit(0), allowMissingColumns=True)
+    key, stamp = F.struct(*keys), F.struct(F.lit(0), *newest_by)
+    offers = source.select(key.alias("_key"), stamp.alias("_stamp"))
+    is_offered, is_newer = key == F.col("_key"), stamp > F.col("_stamp")
+    kept = stored.join(offers.for_join(), is_offered & ~is_newer, "left_anti")
+    # Each offer meets one stored row at most, so the refused ones are no larger than all offers.
+    refused = stored.join(offers.for_join(), is_offered & is_newer).select("_key")
+    refused = Measured(refused, offers.rows, offers.size_bytes)
+    accepted = source.frame.join(refused.for_join(), is_offered, "left_anti")
+    return kept.unionByName(accepted, allowMissingColumns=True)
+
+
+def _range_bounds(keys: DataFrame) -> list:
+    """Rising values that cut a one-column table into evenly filled ranges."""
+    rows, (fewest, most) = keys.count(), ROWS_PER_RANGE
+    cores = keys.sparkSession.sparkContext.defaultParallelism
+    ranges = max(math.ceil(rows / most), min(cores, math.ceil(rows / fewest)))
+    if ranges <= 1:
+        return []
+    is_drawn = stable_draw(keys.columns[0], "ranges") < ranges * _SAMPLES_PER_RANGE / rows
+    sample = sorted(key for key, in keys.dropna().where(is_drawn).collect())
+    return sorted({sample[len(sample) * no // ranges] for no in range(1, ranges) if sample})
+
+
+def _bounds_reached(key: Column, bounds: list) -> Column:
+    """How many of the rising `bounds` are at most the key, by binary search."""
+    steps, ordered = [2**bit for bit in range(len(bounds).bit_length(), -1, -1)], F.lit(bounds)
+
+    def advance(reached: Column, step: Column) -> Column:
+        return F.when(key >= F.get(ordered, reached + step - 1), reached + step).otherwise(reached)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -1,34 +1,37 @@
-"""Bronze: the append-only history of everything that was delivered, as it was delivered.
-
-Each completed ingest adds a line to the journal in the table's `_ingests` folder. From it, later
-jobs learn which days have grown, which fields exist, and where `record_seq` goes on.
-"""
+"""Bronze: the append-only history of everything that was delivered, as it was delivered."""
 
 import logging
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict
-from datetime import date, datetime
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake.functions.numbers import finite
 from wardlake.functions.times import utc_date
+from wardlake.operators.lookups import Measured, attach, measure
 from wardlake.operators.records import stamp_ingestion
-from wardlake.schemas import DATE, LANDING_FIELDS, LONG, PATIENT, TEXT, TIMESTAMP, record
-from wardlake.sources.deliveries import Delivery, find_deliveries, list_parts, read_parts
-from wardlake.sources.files import Files, join
-from wardlake.sources.frames import frame_of
-from wardlake.sources.journal import Journal
+from wardlake.plans.loads import Loads
+from wardlake.schemas import BRONZE, DATE, LANDING_FIELDS, LONG, PATIENT, STREAMED, TEXT, record
+from wardlake.sources.deliveries import PARSERS, find_deliveries, list_parts, paths_to_read
+from wardlake.sources.files import Files
+from wardlake.sources.inference import (
+    DELIVERED,
+    Delivered,
+    delivered_type,
+    named_values,
+    with_delivered,
+)
+from wardlake.sources.readers import read_lines
 from wardlake.sources.tables import append_table, read_table
 
 log = logging.getLogger(__name__)
 
-_OFFER = record(
-    file_id=LONG, file_name=TEXT, source_system=TEXT, file_format=TEXT, received_at=TIMESTAMP
-)
-_PROVENANCE = record(ingest_id=TEXT, file_id=LONG, ingestion_date=DATE)
+_ORIGIN = record(ingest_id=TEXT, file_id=LONG)
 
 
 def ingest(
@@ -38,45 +41,59 @@ def ingest(
     bronze_path: str,
     at: datetime | None = None,
     extra_fields: StructType | None = None,
+    infer: bool = False,
 ) -> DataFrame:
     """Append a delivered file, or a landing folder of them, to Bronze; returns the receipts.
 
     CSV and JSON Lines are read into the patient fields and any `extra_fields`, which later ingests
-    then keep too. Rows are stamped with their load time and sender, and stored by `ingestion_date`.
-    Nothing is cleaned or deduplicated, so a file loaded twice is stored twice. `ingest_id` and
-    `file_id` trace each row to this call and its delivery.
+    then keep too. With `infer`, every column that a file brings is also kept, unchanged and under
+    its inferred type; see `read_delivered`. Rows are stamped with their load time and sender, and
+    stored by `ingestion_date`. Nothing is cleaned or deduplicated, so a file loaded twice is stored
+    twice. `ingest_id` and `file_id` trace each row to this call and its delivery.
 
     There is one receipt per delivery, saying whether it was `accepted` and how many rows Bronze
-    holds from it. A file with an unsupported ending doesn't stop the others in its folder.
+    holds from it. A file with an unsupported ending doesn't stop the others in its folder. Several
+    ingests may run at once.
     """
     deliveries = find_deliveries(spark, source_path, source_system, at)
-    for delivery in deliveries:
-        if not delivery.file_format:
-            log.warning("Rejected %s: only .csv and .json files are loaded", delivery.file_name)
-    journal, ingest_id = _journal(spark, bronze_path), uuid.uuid4().hex
-    count = journal.last_number()
-    all_fields = _merge_fields(_known_fields(journal, count), extra_fields)
-    parts = list_parts(spark, deliveries, journal.read(count)["next_seq"] if count else 0)
+    loads, ingest_id, all_days = Loads(spark, bronze_path), uuid.uuid4().hex, set()
+    fields = loads.fields(extra_fields)
     Files(spark).make_folder(bronze_path)
-    for records in read_parts(spark, parts, all_fields):
-        stamped = stamp_ingestion(records, F.col("source_system"), F.col("received_at"))
-        traced = stamped.drop("received_at").withColumn("ingest_id", F.lit(ingest_id))
-        append_table(traced, bronze_path, partition_by="ingestion_date")
-    if parts:
-        entry = {
-            "ingest_id": ingest_id,
-            "first_day": min(part.delivery.received_at for part in parts).date().isoformat(),
-            "next_seq": parts[-1].sequence.stop,
-            "fields": all_fields.jsonValue(),
-        }
-        journal.write(count + 1, entry)
-    return _receipts(spark, deliveries, bronze_path, ingest_id)
+    for paths in paths_to_read(deliveries):
+        parts = measure(list_parts(deliveries, [*chain(*paths.values())]))
+        if not parts.rows:
+            continue
+        records, delivered = _read_parts(parts, paths, fields, infer)
+        room, days = parts.frame.agg(F.max("_stop"), F.collect_set(utc_date("received_at"))).first()
+        number, first_seq = loads.begin(room, days, fields, delivered)
+        traces = {"record_seq": F.col("record_seq") + first_seq, "ingest_id": F.lit(ingest_id)}
+        append_table(records.withColumns(traces), bronze_path, partition_by="ingestion_date")
+        loads.finish(number)
+        all_days.update(days)
+    if rejected := deliveries.where(F.col("file_format").isNull()).count():
+        log.warning("Rejected %d deliveries: only .csv and .json files are loaded", rejected)
+    landed = read_table(spark, bronze_path, record(_ORIGIN, ingestion_date=DATE))
+    is_own = F.col("ingestion_date").isin(sorted(all_days)) & (F.col("ingest_id") == ingest_id)
+    return _receipts(deliveries, landed.where(is_own))
+
+
+def restore_bronze(records: DataFrame, bronze_path: str) -> None:
+    """Make a raw history from elsewhere, with its own audit columns, a new table's first load."""
+    loads = Loads(records.sparkSession, bronze_path)
+    if loads.count():
+        raise FileExistsError(f"{bronze_path} has loads already, whose numbers these might repeat")
+    last_seq, days = records.agg(F.max("record_seq"), F.collect_set("ingestion_date")).first()
+    Files(records.sparkSession).make_folder(bronze_path)
+    if days:
+        number, _ = loads.begin(last_seq + 1, days, PATIENT, delivered=())
+        by_day = records.select(*BRONZE.names).hint("rebalance", "ingestion_date")
+        append_table(by_day, bronze_path, partition_by="ingestion_date")
+        loads.finish(number)
 
 
 def bronze_schema(spark: SparkSession, bronze_path: str) -> StructType:
     """All fields that have been ingested so far, followed by the audit columns."""
-    journal = _journal(spark, bronze_path)
-    return record(_known_fields(journal, journal.last_number()), **LANDING_FIELDS)
+    return record(Loads(spark, bronze_path).fields(), **LANDING_FIELDS)
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -88,51 +105,71 @@ def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     return read_table(spark, bronze_path, schema).select(*schema.names)
 
 
-def first_days_ingested(spark: SparkSession, bronze_path: str, skip: int = 0) -> list[date]:
-    """The earliest load day that each ingest wrote to, leaving out the first `skip` ingests."""
-    journal = _journal(spark, bronze_path)
-    entries = map(journal.read, range(skip + 1, journal.last_number() + 1))
-    return [date.fromisoformat(entry["first_day"]) for entry in entries]
+def read_streamed(spark: SparkSession, streamed_path: str | None) -> DataFrame | None:
+    """The messages that a stream has stored, or None if none has ever started there."""
+    if streamed_path and Files(spark).exists(streamed_path):
+        return read_table(spark, streamed_path, STREAMED)
+    return None
 
 
-def _journal(spark: SparkSession, bronze_path: str) -> Journal:
-    return Journal(spark, join(bronze_path, "_ingests"))
+def read_delivered(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Each raw record's origin and audit columns, and the struct of its `delivered` columns.
 
+    The struct has a field such as `age_integer` for each name and kind that any load has inferred.
+    """
+    columns = Loads(spark, bronze_path).delivered()
+    inferred = {DELIVERED: delivered_type(columns)} if columns else {}
+    return read_table(spark, bronze_path, record(_ORIGIN, **inferred, **LANDING_FIELDS))
 
-def _known_fields(journal: Journal, number: int) -> StructType:
-    return StructType.fromJson(journal.read(number)["fields"]) if number else PATIENT
 
+def delivered_columns(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Per file and inferred column that has values: their kind, their count and, if any, sum."""
 
-def _merge_fields(known: StructType, extra: StructType | None) -> StructType:
-    types = {field.name: field.dataType for field in known}
-    for field in extra or ():
-        if types.setdefault(field.name, field.dataType) != field.dataType:
-            raise TypeError(f"Bronze already holds {field.name} as {types[field.name]}")
-    return record(**types)
+    def described(column: Delivered) -> Column:
+        value = F.col(DELIVERED)[column.stored_name]
+        number = value if column.kind in ("integer", "number") else F.lit(None)
+        entry = F.struct(F.lit(column.name), F.lit(column.kind), number.cast("double").alias("n"))
+        return F.when(value.isNotNull(), entry)
 
+    entries = F.array(*map(described, Loads(spark, bronze_path).delivered()))
+    entries = entries.cast("array<struct<column_name: string, value_kind: string, number: double>>")
+    return (
+        read_delivered(spark, bronze_path)
+        .select(*_ORIGIN.names, F.inline(entries))
+        .dropna(subset="column_name")
+        .groupBy(*_ORIGIN.names, "column_name", "value_kind")
+        .agg(F.count("*").alias("value_count"), F.sum(finite("number")).alias("number_sum"))
+    )
 
-def _receipts(
-    spark: SparkSession, deliveries: Sequence[Delivery], bronze_path: str, ingest_id: str
-) -> DataFrame:
-    days = sorted({delivery.received_at.date() for delivery in deliveries})
-    landed = (
-        read_table(spark, bronze_path, _PROVENANCE)
-        .where(F.col("ingestion_date").isin(days) & (F.col("ingest_id") == ingest_id))
-        .groupBy("file_id")
-        .count()
+
+def _read_parts(
+    parts: Measured, paths: Mapping[str, Sequence[str]], fields: StructType, infer: bool
+) -> tuple[DataFrame, list[Delivered]]:
+    """The stamped records, numbered from 0 and from one scan per format, and what was inferred."""
+
+    def scan(file_format: str) -> DataFrame:
+        lines = read_lines(parts.frame.sparkSession, paths[file_format])
+        values = [named_values(file_format).alias("_values")] if infer else []
+        parsed = PARSERS[file_format](lines, fields)
+        return parsed.select("_file", "_position", *fields.names, *values)
+
+    rows = attach(reduce(DataFrame.unionByName, map(scan, paths)), parts, ["_file"])
+    records = (
+        stamp_ingestion(rows, F.col("source_system"), F.col("received_at"))
+        .withColumn("record_seq", F.col("_start") + F.col("_position"))
+        .drop("_file", "_position", "_start", "_stop", "received_at")
     )
-    offers = ({**asdict(delivery), "file_format": delivery.file_format} for delivery in deliveries)
+    return with_delivered(records, "_values") if infer else (records, [])
+
+
+def _receipts(deliveries: DataFrame, landed: DataFrame) -> DataFrame:
     accepted = F.col("file_format").isNotNull()
-    return (
-        frame_of(spark, offers, _OFFER)
-        .join(landed, "file_id", "left")
-        .select(
-            "file_id",
-            "file_name",
-            "source_system",
-            "file_format",
-            accepted.alias("accepted"),
-            F.when(accepted, utc_date("received_at")).alias("ingestion_date"),
-            F.coalesce("count", F.lit(0)).alias("rows_landed"),
-        )
+    return deliveries.join(landed.groupBy("file_id").count(), "file_id", "left").select(
+        "file_id",
+        "file_name",
+        "source_system",
+        "file_format",
+        accepted.alias("accepted"),
+        F.when(accepted, utc_date("received_at")).alias("ingestion_date"),
+        F.coalesce("count", F.lit(0)).alias("rows_landed"),
     )

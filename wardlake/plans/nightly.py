@@ -12,12 +12,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from wardlake.functions.times import run_time
-from wardlake.governance.lineage import NIGHTLY_STEPS, record_lineage
 from wardlake.ml.scoring import quote_cost
-from wardlake.ml.training import train_cost_model
-from wardlake.plans.bronze import ingest, read_bronze
-from wardlake.plans.gold import refresh_gold
-from wardlake.plans.silver import merge_new_days, read_silver
+from wardlake.plans.loads import Loads
+from wardlake.plans.silver import read_silver
+from wardlake.plans.stages import Stages
 from wardlake.quality.anomalies import cost_alert
 from wardlake.quality.validation import QualityError, publish_reports
 from wardlake.sources.lake import Lake
@@ -39,7 +37,7 @@ class RunSummary:
     anomaly_count: int
     silver_valid: bool
     gold_valid: bool
-    sample_prediction: float
+    sample_prediction: float | None
     stage_seconds: dict[str, float]
     elapsed_seconds: float
 
@@ -55,35 +53,34 @@ def run_lakehouse(
 ) -> RunSummary:
     """Ingest `source_path`, refresh Silver and Gold, check them and retrain the cost model.
 
-    The merge reads Bronze from the first day that has unmerged loads. The first stage that fails
+    The merge reads from the first day with unmerged loads or messages. The first stage that fails
     raises, and the later ones don't run. Failed quality checks are reported but let the run go on,
     unless `strict`. A rerun stores the delivery in Bronze again, and arrives at the same Silver
-    and Gold.
+    and Gold. Each stage is in the lineage log as soon as it has finished.
     """
     at, started, stage_seconds = run_time(at), time.monotonic(), {}
-    stage = partial(_timed, stage_seconds)
+    stage, stages = partial(_timed, stage_seconds), Stages(spark, lake, "nightly run", at)
     with stage("bronze"):
-        ingest(spark, source_path, source_system, lake.bronze, at, extra_fields)
-        bronze_rows = read_bronze(spark, lake.bronze).count()
+        stages.ingest(source_path, source_system, extra_fields)
+        bronze_rows = Loads(spark, lake.bronze).total_rows()
     with stage("silver"):
-        merge = merge_new_days(spark, lake.bronze, lake.silver)
+        merge = stages.merge_new_days()
         silver = read_silver(spark, lake.silver)
     with stage("anomalies"):
         alert = cost_alert(silver).first()
         if alert.alert:
             log.warning("Silver holds %d cost anomalies", alert.anomaly_count)
     with stage("gold"):
-        gold = refresh_gold(spark, lake.silver, lake.gold, at)
+        gold = stages.refresh_gold()
         gold_rows = gold.count()
     with stage("quality"):
         verdicts = publish_reports({"silver": silver, "gold": gold}, lake.quality_reports, at)
         if strict and not all(verdicts.values()):
             raise QualityError(f"checks failed; see the reports in {lake.quality_reports}")
     with stage("training"):
-        train_cost_model(spark, lake.silver, lake.cost_model, lake.run_log)
+        forest = stages.train_cost_model().forest
     with stage("prediction"):
-        sample_prediction = quote_cost(spark, lake.cost_model, SAMPLE_REQUEST)
-    record_lineage(spark, lake.lineage, NIGHTLY_STEPS, at)
+        sample_prediction = quote_cost(spark, lake.cost_model, SAMPLE_REQUEST) if forest else None
 
     elapsed_seconds = time.monotonic() - started
     log.info("Finished the run in %.1f s", elapsed_seconds)

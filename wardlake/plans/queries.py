@@ -1,18 +1,21 @@
 """The layer jobs, run on a dataset folder."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake import sql_fragments as sql
 from wardlake.plans import gold, silver
+from wardlake.plans.bronze import restore_bronze
+from wardlake.plans.flows import lineage_totals, run_release, run_stream_to_gold
+from wardlake.plans.stages import Stages
 from wardlake.schemas import DOUBLE, INT, LONG, record
 from wardlake.sources.datasets import AS_OF, load, table_path
 from wardlake.sources.frames import frame_of
 from wardlake.sources.lake import Lake
-from wardlake.streaming.messages import as_bronze_records
+from wardlake.sources.scratch import new_folder
 
 MONTH_STARTS = (date(2025, 2, 1), date(2025, 3, 1))
 
@@ -126,9 +129,10 @@ FROM (
 
 def batch_and_stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one Silver table from the file loads and the messages, and return it."""
-    lake = Lake.scratch(spark)
-    streamed = as_bronze_records(load(spark, data_dir, "patient_messages"))
-    silver.merge_files_and_stream(load(spark, data_dir, "bronze_records"), streamed, lake.silver)
+    lake = replace(Lake.scratch(spark), bronze=table_path(data_dir, "bronze_records"))
+    stages, topic = Stages(spark, lake), table_path(data_dir, "patient_messages")
+    stages.take_messages("parquet", topic, new_folder(spark, "progress"))
+    stages.refresh_silver()
     return silver.read_silver(spark, lake.silver)
 
 
@@ -148,6 +152,52 @@ QUALIFY row_number() OVER (
 """
 
 
+def stream_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the messages through Bronze into the existing Silver, and return the rebuilt Gold."""
+    lake, topic = lake_with_silver(spark, data_dir), table_path(data_dir, "patient_messages")
+    restore_bronze(load(spark, data_dir, "bronze_records"), lake.bronze)
+    summary = run_stream_to_gold(spark, "parquet", topic, lake, new_folder(spark, "progress"))
+    return summary.drop("report_generation_time")
+
+
+STREAM_TO_GOLD_RUN_SQL = f"""
+WITH latest AS ({BATCH_AND_STREAM_SILVER_SQL})
+SELECT {sql.SUMMARY_COLUMNS}
+FROM (FROM latest UNION ALL BY NAME FROM silver_patients ANTI JOIN latest USING (patient_id))
+GROUP BY ALL
+"""
+
+
+def governed_release_run(spark: SparkSession, data_dir: str, salt: str = "study-7:") -> DataFrame:
+    """Release the admission history for research; returns the logged stages with their totals."""
+    lake = Lake.scratch(spark)
+    restore_bronze(load(spark, data_dir, "admission_history"), lake.bronze)
+    run_release(spark, lake, salt)
+    return lineage_totals(spark, lake)
+
+
+GOVERNED_RELEASE_RUN_SQL = f"""
+WITH bronze_records AS (FROM admission_history),
+silver AS (SELECT *, coalesce({sql.ANY_FAILURE}, false) AS fails FROM {sql.LATEST_BRONZE}),
+totals(name, row_count, billing) AS (
+    SELECT 'bronze/patients', count(*), sum({sql.COST}) FROM admission_history
+    UNION ALL SELECT 'silver/patients', count(*), sum({sql.COST}) FROM silver
+    UNION ALL SELECT 'silver/quarantine', count(*), sum({sql.COST}) FROM silver WHERE fails
+    UNION ALL SELECT unnest(['silver/valid', 'exports/research']), count(*), sum({sql.COST})
+        FROM silver WHERE NOT fails
+    UNION ALL SELECT 'gold/patient_summary', count(*), sum(total_billing)
+        FROM (SELECT {sql.SUMMARY_COLUMNS} FROM silver GROUP BY ALL))
+SELECT stages.*, s.row_count AS source_rows, t.row_count AS target_rows, t.billing AS target_billing
+FROM (VALUES ('NORMALIZE', 'bronze/patients', 'silver/patients'),
+             ('AGGREGATE', 'silver/patients', 'gold/patient_summary'),
+             ('FILTER', 'silver/patients', 'silver/valid'),
+             ('QUARANTINE', 'silver/patients', 'silver/quarantine'),
+             ('MASK', 'silver/valid', 'exports/research')
+     ) stages(transform_type, source_name, target_name)
+    JOIN totals s ON s.name = source_name JOIN totals t ON t.name = target_name
+"""
+
+
 def gold_patient_summary(spark: SparkSession, data_dir: str, at: datetime = AS_OF) -> DataFrame:
     """Rebuild Gold from Silver, and return the stored table."""
     silver_path = table_path(data_dir, "silver_patients")

@@ -4,18 +4,20 @@ Cleaning upper-cases and trims text. No value is range-checked or repaired, and
 always comes from a single record, nulls included.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import finite, holds
-from wardlake.functions.text import names_where, tidy
+from wardlake.functions.text import names_where
 from wardlake.operators.lookups import attach, measure
 from wardlake.operators.records import latest_per_key, normalize_strings, require_keys
-from wardlake.plans.bronze import first_days_ingested, read_bronze
+from wardlake.plans.bronze import read_bronze, read_streamed
+from wardlake.plans.loads import Loads
 from wardlake.schemas import PATIENT, SILVER
 from wardlake.sources.tables import (
     cluster_table,
@@ -31,7 +33,9 @@ RECENCY = ("ingestion_timestamp", "record_seq")
 PARTITION = "source_system"
 
 _MERGED_BEFORE = "bronze_merged_before"
-_INGESTS_SEEN = "bronze_ingests_seen"
+_LOADS_SEEN = "bronze_ingests_seen"
+_OPEN_LOADS = "bronze_open_loads"
+_STREAMED_ROWS = "streamed_rows_by_day"
 
 
 @dataclass(frozen=True)
@@ -70,51 +74,90 @@ def restore_silver(patients: DataFrame, silver_path: str) -> Version:
 
 
 def refresh_silver(
-    spark: SparkSession, bronze_path: str, silver_path: str, since: date | None = None
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    since: date | None = None,
+    streamed_path: str | None = None,
 ) -> Version:
     """Merge each patient's latest Bronze record into Silver, creating the table if needed.
 
     The record replaces the patient's row even if that row is newer; nobody is deleted. With
-    `since`, only the loads from that day on are read. Silver changes all at once or not at all,
-    ends up compacted and clustered on the id, and is the same after a rerun.
+    `since`, only the loads from that day on are read. The messages stored at `streamed_path` count
+    as records too. Silver changes all at once or not at all, ends up compacted and clustered on
+    the id, and is the same after a rerun.
     """
-    bronze = _days(read_bronze(spark, bronze_path), since, None)
-    updates = current_records(bronze).drop("record_seq")
-    return upsert_table(updates, silver_path, [KEY], PARTITION)
+    records = _pooled(read_bronze(spark, bronze_path), read_streamed(spark, streamed_path))
+    return upsert_table(_updates(_days(records, since, None)), silver_path, [KEY], PARTITION)
 
 
 def merge_new_days(
-    spark: SparkSession, bronze_path: str, silver_path: str, before: date | None = None
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    before: date | None = None,
+    streamed_path: str | None = None,
 ) -> MergeReport:
     """Merge the Bronze days that Silver hasn't taken in yet, up to but without `before`.
 
     How far Bronze has been merged is published together with the rows, so a stopped run resumes
-    from the right day. A merged day counts as new again when an ingest has added to it.
+    from the right day. A merged day counts as new again when a load, even an unfinished one, or
+    the stream at `streamed_path` has added to it.
     """
-    stored = Versions(spark, silver_path).current()
-    progress = stored.notes if stored else {}
-    ingests_seen = progress.get(_INGESTS_SEEN, 0)
-    grown_days = first_days_ingested(spark, bronze_path, skip=ingests_seen)
-    mark = progress.get(_MERGED_BEFORE)
-    since = min([date.fromisoformat(mark), *grown_days]) if mark else None
-
-    bronze = _days(read_bronze(spark, bronze_path), since, before)
-    records_read, patients, next_day = bronze.agg(
-        F.count("*"), F.count_distinct(tidy(KEY)), F.date_add(F.max("ingestion_date"), 1)
-    ).first()
-    rows_before = read_version(spark, stored).count() if stored else 0
+    stored, streamed = Versions(spark, silver_path).current(), read_streamed(spark, streamed_path)
+    since, progress = _unmerged(stored.notes if stored else {}, Loads(spark, bronze_path), streamed)
+    records = _days(_pooled(read_bronze(spark, bronze_path), streamed), since, before)
+    records_read, last_day = records.agg(F.count("*"), F.max("ingestion_date")).first()
+    rows_before, patients = read_version(spark, stored).count() if stored else 0, 0
     if records_read or stored is None:
-        progress = {
-            _MERGED_BEFORE: next_day and next_day.isoformat(),
-            _INGESTS_SEEN: ingests_seen + len(grown_days),
-        }
-        updates = current_records(bronze).drop("record_seq")
+        progress[_MERGED_BEFORE] = last_day and (last_day + timedelta(days=1)).isoformat()
+        updates = measure(_updates(records))
+        patients = updates.rows
         stored = upsert_table(updates, silver_path, [KEY], PARTITION, notes=progress)
     rows, billing = read_version(spark, stored).agg(F.count("*"), F.sum(finite("cost"))).first()
     inserted = rows - rows_before
     return MergeReport(records_read, inserted, patients - inserted, rows, billing)
 
 
+def _unmerged(
+    merged: Mapping[str, Any], loads: Loads, streamed: DataFrame | None
+) -> tuple[date | None, dict[str, Any]]:
+    """The first day to read after the `merged` progress, and the progress once it has been read.
+
+    Ask before listing Bronze: rows that land in between then count as new once more, not never.
+    """
+    count, left_open = loads.count(), merged.get(_OPEN_LOADS, {})
+    numbers = [*map(int, left_open), *range(merged.get(_LOADS_SEEN, 0) + 1, count + 1)]
+    states = {str(number): loads.state(number) for number in numbers}
+    grown = [load.first_day for no, load in states.items() if load.rows != left_open.get(no, 0)]
+
+    day = F.col("ingestion_date").cast("string")
+    by_day = {} if streamed is None else dict(streamed.groupBy(day).count().collect())
+    grown += [day for day, _ in by_day.items() - merged.get(_STREAMED_ROWS, {}).items()]
+    progress = {
+        _LOADS_SEEN: count,
+        _OPEN_LOADS: {no: load.rows for no, load in states.items() if not load.is_finished},
+        _STREAMED_ROWS: by_day,
+    }
+    mark = merged.get(_MERGED_BEFORE)
+    return mark and date.fromisoformat(min([mark, *grown])), progress
+
+
+def _pooled(bronze: DataFrame, streamed: DataFrame | None) -> DataFrame:
+    """File-loaded and streamed records under one schema; what messages don't carry is null."""
+    loaded = bronze.withColumn("is_message", F.lit(False))
+    if streamed is None:
+        return loaded
+    messages = streamed.withColumnRenamed("message_id", "record_seq").drop("message_timestamp")
+    return loaded.unionByName(messages.withColumn("is_message", F.lit(True)), True)
+
+
+def _updates(pooled: DataFrame) -> DataFrame:
+    """At equal load times a message beats a file's record, and the higher number a lower."""
+    latest = current_records(pooled, ("ingestion_timestamp", "is_message", "record_seq"))
+    return latest.drop("is_message", "record_seq")
+
+
 def _days(bronze: DataFrame, since: date | None, before: date | None) -> DataFrame:
     if since:
         bronze = bronze.where(F.col("ingestion_date") >= since)
@@ -147,21 +190,6 @@ def preview_merge(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def merge_files_and_stream(bronze: DataFrame, streamed: DataFrame, silver_path: str) -> Version:
-    """Merge file-loaded and streamed Bronze records into one Silver table.
-
-    Fields that messages don't carry are null. At equal load times a message beats a file's record,
-    and the higher `message_id` a lower.
-    """
-    messages = streamed.withColumnRenamed("message_id", "record_seq")
-    pooled = bronze.withColumn("is_message", F.lit(False)).unionByName(
-        messages.withColumn("is_message", F.lit(True)), allowMissingColumns=True
-    )
-    records = pooled.select(*SILVER.names, "is_message", "record_seq")
-    latest = current_records(records, ("ingestion_timestamp", "is_message", "record_seq"))
-    return upsert_table(latest.select(*SILVER.names), silver_path, [KEY], PARTITION)
-
-
 def compact_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """Rewrite Silver into few files with disjoint id ranges, so a lookup opens one per source.
 

@@ -78,6 +78,17 @@ def read_reports(spark: SparkSession, reports_path: str) -> DataFrame:
     )
 
 
+def passing_rows(patients: DataFrame, checks: Sequence[Check] = SILVER_CHECKS) -> DataFrame:
+    """The whole rows that pass all checks."""
+    return patients.where(failure_count(checks) == 0)
+
+
+def failing_rows(patients: DataFrame, checks: Sequence[Check] = SILVER_CHECKS) -> DataFrame:
+    """The other whole rows, with their `failed_columns` and `failure_count`."""
+    reasons = {"failed_columns": failed_columns(checks), "failure_count": failure_count(checks)}
+    return patients.withColumns(reasons).where(F.col("failure_count") > 0)
+
+
 def quarantine(
     patients: DataFrame,
     valid_path: str,
@@ -90,10 +101,8 @@ def quarantine(
     Returns both tables as stored, with the `destination` of each row.
     """
     spark = patients.sparkSession
-    reasons = {"failed_columns": failed_columns(checks), "failure_count": failure_count(checks)}
-    passes = reasons["failure_count"] == 0
-    valid = replace_table(patients.where(passes), valid_path)
-    rejected = replace_table(patients.where(~passes).withColumns(reasons), quarantine_path)
+    valid = replace_table(passing_rows(patients, checks), valid_path)
+    rejected = replace_table(failing_rows(patients, checks), quarantine_path)
     published = read_version(spark, valid).withColumns(
         {"destination": F.lit("valid"), "failed_columns": F.lit(""), "failure_count": F.lit(0)}
     )

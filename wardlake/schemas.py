@@ -54,6 +54,12 @@ PAYLOAD = record(
     diagnosis_code=TEXT,
     timestamp=TEXT,
 )
+STREAMED = record(
+    message_id=LONG,
+    **{field.name: field.dataType for field in PAYLOAD if field.name in PATIENT.names},
+    message_timestamp=TEXT,
+    **_AUDIT_FIELDS,
+)
 
 OUTCOME = record(patient_id=TEXT, readmitted=INT, observed_on=DATE)
 

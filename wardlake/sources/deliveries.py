@@ -1,29 +1,25 @@
-"""Find the deliveries at a source path and read them, whatever their format, as one DataFrame.
+"""Find the deliveries at a source path, and the files that they consist of, as DataFrames.
 
 A delivery is one file, or a folder of parts that a sender exported together.
 A landing folder holds several. It may describe them in a JSON Lines file named `MANIFEST`, with
 the fields of `MANIFEST_ENTRY`; then exactly the listed ones are offered.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
 from datetime import datetime
-from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardlake.functions.times import run_time
+from wardlake.operators.ranking import running_totals
 from wardlake.schemas import LONG, TEXT, TIMESTAMP, record
 from wardlake.sources.files import Files, base_name, is_hidden, join, literal, parent
 from wardlake.sources.frames import frame_of
-from wardlake.sources.readers import csv_header, read_csv, read_json
+from wardlake.sources.readers import ROWS_PER_TASK, parse_csv, parse_json
 
-READERS = {"csv": read_csv, "json": read_json}
+PARSERS = {"csv": parse_csv, "json": parse_json}
 
 MANIFEST = "MANIFEST"
 # Only file_id and file_name are required. stored_as names the delivery in the landing folder
@@ -32,157 +28,90 @@ MANIFEST_ENTRY = record(
     file_id=LONG, file_name=TEXT, stored_as=TEXT, source_system=TEXT, received_at=TIMESTAMP
 )
 
-# Bounds the size of one read's plan, and of the table of parts that it broadcasts.
-PARTS_PER_READ = 20_000
-_ORIGIN = record(_uri=TEXT, _start=LONG, file_id=LONG, source_system=TEXT, received_at=TIMESTAMP)
-# The low 33 bits of `monotonically_increasing_id` count the rows of a task.
-_ROWS_PER_TASK = 2**33
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """What a source system sent, and when."""
-
-    file_id: int
-    file_name: str
-    path: str
-    source_system: str
-    received_at: datetime
-
-    @property
-    def file_format(self) -> str | None:
-        """'csv' or 'json', or None when no reader supports the delivery."""
-        return format_of(self.file_name)
-
-
-@dataclass(frozen=True)
-class Part:
-    """One file of a delivery, and the range of sequence numbers set aside for its records.
-
-    `uri` is its path in the form that Spark reports as `_metadata.file_path`.
-    """
-
-    path: str
-    uri: str
-    delivery: Delivery
-    sequence: range
-
-
-def format_of(file_name: str) -> str | None:
-    """The supported format that a name's ending stands for, in any case."""
-    return next((name for name in READERS if file_name.lower().endswith(f".{name}")), None)
+# Spark's readers take their paths as a list; this bounds it, and with it the size of one plan.
+DELIVERIES_PER_READ = 20_000
 
 
 def find_deliveries(
     spark: SparkSession, source_path: str, source_system: str, at: datetime | None = None
-) -> list[Delivery]:
+) -> DataFrame:
     """The one delivery at `source_path`, or those in that landing folder.
 
+    Each has its `file_id`, `file_name`, `path`, `source_system`, `received_at` and `file_format`.
     `source_system` and `at` apply wherever no manifest says otherwise. An unsupported file is an
-    error when it is named directly; within a folder it is listed, to be rejected on its own.
+    error when it is named directly; within a folder it is listed with a null format.
     """
-    files, at = Files(spark), run_time(at)
+    files = Files(spark)
     if not files.exists(source_path):
         raise FileNotFoundError(f"nothing was delivered at {source_path}")
-    if format_of(base_name(source_path)):
-        paths = [source_path]
-    elif not files.is_folder(source_path):
+    folder = files.qualified(source_path)
+    if folder.lower().endswith(tuple(f".{ending}" for ending in PARSERS)):
+        folder, entries = parent(folder), _numbered(spark, [folder])
+    elif not files.is_folder(folder):
         raise ValueError(f"{source_path} is neither a .csv nor a .json file")
-    elif files.exists(join(source_path, MANIFEST)):
-        return _listed_in_manifest(spark, source_path, source_system, at)
+    elif files.exists(join(folder, MANIFEST)):
+        entries = _manifest(spark, folder)
     else:
-        paths = files.children(source_path)
-    numbered = enumerate(paths, start=1)
-    return [Delivery(no, base_name(path), path, source_system, at) for no, path in numbered]
+        entries = _numbered(spark, files.children(folder))
+    formats = (F.when(F.lower("file_name").endswith(f".{ending}"), ending) for ending in PARSERS)
+    return entries.select(
+        "file_id",
+        "file_name",
+        F.concat(F.lit(join(folder, "")), F.coalesce("stored_as", "file_name")).alias("path"),
+        F.coalesce("source_system", F.lit(source_system)).alias("source_system"),
+        F.coalesce("received_at", F.lit(run_time(at))).alias("received_at"),
+        F.coalesce(*formats).alias("file_format"),
+    )
+
 
+def _numbered(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    entries = ({"file_id": no, "file_name": base_name(path)} for no, path in enumerate(paths, 1))
+    return frame_of(spark, entries, MANIFEST_ENTRY)
 
-def _listed_in_manifest(
-    spark: SparkSession, folder: str, source_system: str, at: datetime
-) -> list[Delivery]:
+
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     entries = spark.read.json(literal(join(folder, MANIFEST)), MANIFEST_ENTRY, mode="FAILFAST")
-    deliveries = [
-        Delivery(
-            entry["file_id"],
-            entry["file_name"],
-            join(folder, entry["stored_as"] or entry["file_name"]),
-            source_system if entry["source_system"] is None else entry["source_system"],
-            run_time(entry["received_at"] or at),
-        )
-        for entry in entries.toArrow().to_pylist()
-    ]
-    ids, paths = {d.file_id for d in deliveries} - {None}, {d.path for d in deliveries}
-    if not len(deliveries) == len(ids) == len(paths):
-        raise ValueError(f"each entry of the manifest in {folder} needs its own file_id and file")
-    return deliveries
-
-
-def list_parts(spark: SparkSession, deliveries: Sequence[Delivery], first_seq: int) -> list[Part]:
-    """The non-empty files of the supported deliveries, by `file_id` and then by name.
-
-    Spark lists them in parallel. Their sequence numbers follow each other from `first_seq` on.
-    """
-    files = Files(spark)
-    by_path = {files.qualified(d.path): d for d in deliveries if d.file_format}
-    if not by_path:
-        return []
-    if hidden := [path for path in by_path if is_hidden(path)]:
-        raise ValueError(f"Spark can't read names that start with '.' or '_': {hidden}")
-
-    def owner(path: str) -> Delivery:
-        return by_path.get(path) or owner(parent(path))
-
-    listing = spark.read.load([*map(literal, by_path)], "binaryFile", recursiveFileLookup=True)
-    found, parts = listing.select("path", "_metadata.file_path", "length").collect(), []
-    for path, uri, length in sorted(found, key=lambda file: (owner(file.path).file_id, file.path)):
-        start = parts[-1].sequence.stop if parts else first_seq
-        parts.append(Part(path, uri, owner(path), range(start, start + length + _ROWS_PER_TASK)))
-    return parts
-
-
-def read_parts(
-    spark: SparkSession, parts: Sequence[Part], fields: StructType
-) -> Iterator[DataFrame]:
-    """The records of the parts, in one DataFrame per `PARTS_PER_READ` of them.
-
-    Beside `fields`, each has its delivery's `file_id`, `source_system` and `received_at`, and a
-    `record_seq` from its part's range that rises from line to line.
-    """
-    for some_parts in batched(parts, PARTS_PER_READ):
-        scans = (
-            reader(spark, paths, fields).withColumns(
-                {"_uri": F.col("_metadata.file_path"), "_position": _position_in_file()}
-            )
-            for reader, paths in _read_together(Files(spark), some_parts)
-        )
-        described = (
-            {"_uri": part.uri, "_start": part.sequence.start, **asdict(part.delivery)}
-            for part in some_parts
-        )
-        origins = F.broadcast(frame_of(spark, described, _ORIGIN))
-        rows = reduce(DataFrame.unionByName, scans).join(origins, "_uri", "left")
-        record_seq = (F.col("_start") + F.col("_position")).alias("record_seq")
-        yield rows.select(*fields.names, "file_id", "source_system", "received_at", record_seq)
-
-
-def _read_together(files: Files, parts: Sequence[Part]) -> list[tuple[Callable, list[str]]]:
-    """Readers with their paths: one scan for each distinct header, rather than for each file."""
-
-    def layout(part: Part) -> tuple[str, tuple[str, ...]]:
-        file_format = part.delivery.file_format
-        return file_format, csv_header(files, part.path) if file_format == "csv" else ()
-
-    alike = defaultdict(list)
-    with ThreadPoolExecutor() as pool:
-        for part, found in zip(parts, pool.map(layout, parts)):
-            alike[found].append(part.path)
-    return [(READERS[file_format], paths) for (file_format, _), paths in alike.items()]
-
-
-def _position_in_file() -> Column:
-    """A number that rises along a file without a shuffle, even when many tasks share the file.
-
-    It is the byte offset of the task's block plus the task's own row count so far. A record
-    takes more than one byte, so that count stays short of the next block's offset.
+    name = F.coalesce("stored_as", "file_name")
+    plain_name = F.when(~name.rlike(r"(\A|/)\.{0,2}(/|\z)"), name)
+    counts = entries.agg(F.count("*"), F.count_distinct("file_id"), F.count_distinct(plain_name))
+    if len(set(counts.first())) > 1:
+        raise ValueError(f"each entry of the manifest needs its own file_id and file in {folder}")
+    return entries
+
+
+def paths_to_read(deliveries: DataFrame) -> Iterator[dict[str, list[str]]]:
+    """The supported deliveries' paths by format, a bounded number at a time and by `file_id`."""
+    supported = deliveries.dropna(subset="file_format").orderBy("file_id")
+    listed = supported.select("file_format", "path").toLocalIterator()
+    for some in batched(listed, DELIVERIES_PER_READ):
+        paths = {}
+        for file_format, path in some:
+            if is_hidden(path):
+                raise ValueError(f"Spark can't read names that start with '.' or '_': {path}")
+            paths.setdefault(file_format, []).append(path)
+        yield paths
+
+
+def list_parts(deliveries: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Each non-empty `_file` of the deliveries at `paths`, with its delivery's id, sender and time.
+
+    The positions of a file's lines fit between its `_start` and `_stop`. These ranges follow each
+    other from 0, by `file_id` and then by name.
     """
-    rows_so_far = F.monotonically_increasing_id() % _ROWS_PER_TASK
-    return F.col("_metadata.file_block_start") + rows_so_far
+    reader = deliveries.sparkSession.read.option("recursiveFileLookup", True)
+    names = F.split("path", "/")
+    holders = F.transform(names, lambda _, no: F.array_join(F.slice(names, 1, no + 1), "/"))
+    listing = reader.load([*map(literal, paths)], "binaryFile").select(
+        F.col("_metadata.file_path").alias("_file"),
+        (F.col("length") + ROWS_PER_TASK).alias("room"),
+        F.explode(holders).alias("path"),
+    )
+    parts = running_totals(listing.join(deliveries, "path"), [], ["file_id", "_file"], F.col("room"))
+    return parts.selectExpr(
+        "_file",
+        "file_id",
+        "source_system",
+        "received_at",
+        "weight_before AS _start",
+        "weight_before + room AS _stop",
+    )

@@ -3,15 +3,13 @@
 Table rows never pass through here; Spark's readers and writers move those.
 """
 
+import os
 import re
 import uuid
 from contextlib import closing
-from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below `folder`."""
@@ -44,13 +42,10 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._java_io = spark._jvm.java.io
         self._hadoop = spark._jvm.org.apache.hadoop
+        self._scala = spark._jvm.scala
         self._path = self._hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
 
-    @cached_property
-    def _codecs(self):
-        return self._hadoop.io.compress.CompressionCodecFactory(self._configuration)
-
     def _locate(self, path: str):
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
@@ -89,19 +84,25 @@ class Files:
     def children(self, folder: str) -> list[str]:
         """The sorted paths directly in a folder, without the hidden ones."""
         system, location = self._locate(folder)
-        listed = (status.getPath().toString() for status in system.listStatus(location))
-        return sorted(path for path in listed if not is_hidden(path))
+        paths = self._hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+        # Joined in the JVM, so that a long listing takes one call instead of two for each entry.
+        listed = self._scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+        return sorted(path for path in listed if path and not is_hidden(path))
+
+    def move_children(self, folder: str, target: str) -> None:
+        """Move what `children` lists into another folder, which is created if need be."""
+        system, location = self._locate(target)
+        system.mkdirs(location)
+        for child in self.children(folder):
+            if not system.rename(self._path(child), self._path(join(target, base_name(child)))):
+                raise OSError(f"{child} couldn't be moved into {target}")
 
     def first_line(self, path: str) -> str | None:
-        """The first non-blank line of a UTF-8 file, compressed or not; None without one."""
+        """The first line of a UTF-8 file; None if it is empty."""
         system, location = self._locate(path)
-        stream = system.open(location)
-        if codec := self._codecs.getCodec(location):
-            stream = codec.createInputStream(stream)
-        decoded = self._java_io.InputStreamReader(stream, "UTF-8")
+        decoded = self._java_io.InputStreamReader(system.open(location), "UTF-8")
         with closing(self._java_io.BufferedReader(decoded)) as reader:
-            lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
-            return next((line for line in lines if line.strip(" \t")), None)
+            return reader.readLine()
 
     def write_line(self, path: str, line: str) -> None:
         """Store one line of text as the content of a file."""
@@ -110,10 +111,25 @@ class Files:
             stream.write(f"{line}\n".encode())
 
     def claim(self, path: str, line: str) -> bool:
-        """Make a one-line file appear whole under a free name; False if the name is taken."""
+        """Make a small text file appear whole under a free name; False if the name is taken."""
         system, location = self._locate(path)
         if system.exists(location):
             return False
         draft = join(parent(path), f".draft-{uuid.uuid4().hex}")
         self.write_line(draft, line)
-        return system.rename(self._path(draft), location)
+        if system.getUri().getScheme() != "file":
+            return system.rename(self._path(draft), location)
+        # A local rename would overwrite a rival's file, whereas a link fails.
+        own, name = (system.pathToFile(place).getPath() for place in (self._path(draft), location))
+        try:
+            os.link(own, name)
+        except FileExistsError:
+            return False
+        finally:
+            self.remove_own(draft)
+        return True
+
+    def remove_own(self, path: str) -> None:
+        """Delete a file or folder that the caller has itself created, under a random name."""
+        system, location = self._locate(path)
+        system.delete(location, True)

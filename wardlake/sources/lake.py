@@ -13,9 +13,14 @@ from wardlake.sources.scratch import new_folder
 class Lake:
     """The locations of a lakehouse. Each may be any path or URI that Spark can write to."""
 
+    root: str
     bronze: str
+    streamed: str
     silver: str
+    valid: str
+    quarantine: str
     gold: str
+    research_export: str
     quality_reports: str
     lineage: str
     run_log: str
@@ -27,13 +32,22 @@ class Lake:
             if literal(location) != location:
                 raise ValueError(f"Spark would write to {location} but read it as a glob pattern")
 
+    def name_of(self, location: str) -> str:
+        """What the lineage log calls a location: its path below the root, or else all of it."""
+        return location.removeprefix(join(self.root, "")).rstrip("/")
+
     @classmethod
     def under(cls, root: str) -> Self:
         """The standard arrangement below one root folder."""
         return cls(
+            root=root,
             bronze=join(root, "bronze/patients"),
+            streamed=join(root, "bronze/messages"),
             silver=join(root, "silver/patients"),
+            valid=join(root, "silver/valid"),
+            quarantine=join(root, "silver/quarantine"),
             gold=join(root, "gold/patient_summary"),
+            research_export=join(root, "exports/research"),
             quality_reports=join(root, "logs/quality"),
             lineage=join(root, "logs/lineage"),
             run_log=join(root, "logs/training"),

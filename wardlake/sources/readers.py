@@ -1,9 +1,9 @@
 """Readers for delivered CSV and JSON Lines files.
 
-Both split a large file over many tasks, which requires that no record spans several lines.
+Both split a large file over many tasks, which requires that no record spans several lines. Files
+are scanned as text, any number at once, whatever their headers.
 """
 
-import csv
 import logging
 from collections.abc import Sequence
 
@@ -11,64 +11,91 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wardlake.functions.parsing import parse_as
+from wardlake.functions.parsing import csv_fields, parse_as
+from wardlake.operators.lookups import attach, measure
 from wardlake.operators.records import expand_json
 from wardlake.schemas import DATE, TEXT, record
-from wardlake.sources.files import Files, literal
+from wardlake.sources.files import literal
+from wardlake.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-# The parser fails a whole read on a line with more than maxColumns fields.
-_CSV_DIALECT = {"header": True, "escape": '"', "maxColumns": 1_000_000}
-
-
-def csv_header(files: Files, path: str) -> tuple[str, ...]:
-    """The field names at the top of a CSV file; none for an empty file."""
-    line = files.first_line(path)
-    return tuple(next(csv.reader([line]))) if line else ()
+# The low 33 bits of `monotonically_increasing_id` count the rows of a task.
+ROWS_PER_TASK = 2**33
+_FOREIGN_HEADERS_NAMED = 20
 
 
 def read_csv(
     spark: SparkSession, paths: Sequence[str], schema: StructType | None = None
 ) -> DataFrame:
-    """CSV files that share one header, under `schema` or else with inferred types.
-
-    Fields are matched to `schema` by name, in any order. Unknown ones are ignored. Absent, empty
-    and unparsable ones are null, and their row stays. Blank lines are skipped.
-    """
-    reader = spark.read.options(**_CSV_DIALECT)
-    exact_paths = [literal(path) for path in paths]
+    """CSV files as `parse_csv` reads them, or without `schema` as Spark's reader infers them."""
     if schema is None:
-        return reader.csv(exact_paths, inferSchema=True)
-    header = csv_header(Files(spark), paths[0])
-    if not set(header) & set(schema.names):
-        log.warning("The header of %s names no known field, so its rows are all null", paths[0])
-
-    def typed(field: StructField) -> Column:
-        if field.name not in header:
-            return F.lit(None).cast(field.dataType)
-        return parse_as(f"field_{header.index(field.name)}", field.dataType.simpleString())
-
-    # Spark applies a schema by position, so the fields are read as numbered text first.
-    numbered = ", ".join(f"field_{place} string" for place in range(max(len(header), 1)))
-    rows = reader.schema(numbered).csv(exact_paths)
-    return rows.select(*(typed(field).alias(field.name) for field in schema))
+        return spark.read.csv([*map(literal, paths)], header=True, escape='"', inferSchema=True)
+    return parse_csv(read_lines(spark, paths), schema).select(*schema.names)
 
 
 def read_json(
     spark: SparkSession, paths: Sequence[str], schema: StructType | None = None
 ) -> DataFrame:
-    """JSON Lines files, under `schema` or else with inferred types.
+    """JSON Lines files as `parse_json` reads them, or without `schema` with inferred types."""
+    if schema is None:
+        return spark.read.json([*map(literal, paths)])
+    return parse_json(read_lines(spark, paths), schema).select(*schema.names)
+
 
-    Under `schema`, every line that isn't blank gives exactly one row: a mistyped field is null,
-    and a line that is no JSON object is null in all fields.
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each `_line` at or below `paths` that isn't all spaces, with its `_file` and `_position`.
+
+    Positions rise along a file without a shuffle, even when many tasks share it: they are the byte
+    offset of the task's `_block` plus the task's own row count so far. A line takes a byte or more,
+    so that count stays short of the next block's offset.
+    """
+    block = F.col("_metadata.file_block_start")
+    lines = spark.read.text([*map(literal, paths)], recursiveFileLookup=True)
+    return lines.where(F.trim("value") != "").select(
+        F.col("_metadata.file_path").alias("_file"),
+        block.alias("_block"),
+        (block + F.monotonically_increasing_id() % ROWS_PER_TASK).alias("_position"),
+        F.col("value").alias("_line"),
+    )
+
+
+def parse_csv(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines below each file's header, with the fields of `schema`, the `_header` and `_cells`.
+
+    Fields are matched by name, in any order. Unknown ones are ignored. Absent, empty and unparsable
+    ones are null, and their row stays.
+    """
+    # A header is told by its position, which must therefore be the same in both passes.
+    lines = checkpoint(lines)
+    tops = lines.where(F.col("_block") == 0).groupBy("_file")
+    tops = tops.agg(F.min(F.struct("_position", "_line")).alias("top"))
+    named = tops.select("_file", F.col("top._position"), csv_fields("top._line"))
+    places = F.array(*(F.array_position("_header", name).cast("int") - 1 for name in schema.names))
+    headers = measure(named.toDF("_file", "_top", "_header").withColumn("_places", places))
+    for foreign in headers.frame.where(F.array_max("_places") < 0).take(_FOREIGN_HEADERS_NAMED):
+        log.warning("The header of %s names no known field", foreign["_file"])
+
+    def typed(no: int, field: StructField) -> Column:
+        cell = F.get("_cells", F.col("_places")[no])
+        return parse_as(F.when(cell != "", cell), field.dataType.simpleString())
+
+    return (
+        attach(lines, headers, ["_file"])
+        .where(~F.col("_position").eqNullSafe(F.col("_top")))
+        .withColumn("_cells", csv_fields("_line"))
+        .withColumns({field.name: typed(no, field) for no, field in enumerate(schema)})
+        .drop("_top", "_places")
+    )
+
+
+def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines with the fields of `schema`, of which a mistyped or absent one is null.
+
+    A line that is no JSON object stays, marked `is_malformed` and null in all fields.
     """
-    exact_paths = [literal(path) for path in paths]
-    if schema is None:
-        return spark.read.json(exact_paths)
-    lines = spark.read.text(exact_paths).where(F.trim("value") != "")
     # Spark's JSON parser would take nearly any digits for a date, so dates are read as text.
     dates = [field.name for field in schema if field.dataType == DATE]
     as_sent = record(**{f.name: TEXT if f.name in dates else f.dataType for f in schema})
-    rows = expand_json(lines, "value", as_sent).select(*schema.names)
+    rows = expand_json(lines.withColumn("_json", F.col("_line")), "_json", as_sent)
     return rows.withColumns({name: parse_as(name, "date") for name in dates})

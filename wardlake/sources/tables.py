@@ -1,6 +1,7 @@
 """Parquet tables: append-only ones as plain folders, replaceable ones as published versions."""
 
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -8,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.operators.records import upsert
+from wardlake.operators.lookups import Measured, measure
+from wardlake.operators.records import patch, upsert
 from wardlake.schemas import TEXT, record
-from wardlake.sources.files import Files
+from wardlake.sources.files import Files, base_name, join
 from wardlake.sources.versions import Version, Versions
 
 MAX_ROWS_PER_FILE = 10_000_000
@@ -25,8 +27,17 @@ _EXACT_VALUE = "_partition_value"
 
 
 def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Add rows to an append-only table, leaving its earlier files untouched."""
-    df.write.parquet(path, mode="append", partitionBy=partition_by)
+    """Add rows to an append-only table, leaving its earlier files untouched.
+
+    Jobs that append to one folder would share its `_temporary` folder, and the first to finish
+    would discard the others' work. So each writes into a hidden folder of its own, and then moves
+    its files into place.
+    """
+    files, staging = Files(df.sparkSession), join(path, f"_staging-{uuid.uuid4().hex}")
+    df.write.parquet(staging, partitionBy=partition_by)
+    for folder in files.children(staging) if partition_by else [staging]:
+        files.move_children(folder, join(path, base_name(folder)) if partition_by else path)
+    files.remove_own(staging)
 
 
 def read_table(
@@ -45,12 +56,11 @@ def read_table(
 
 
 def read_version(
-    spark: SparkSession, version: Version, file_column: str | None = None, streaming: bool = False
+    spark: SparkSession, version: Version, file_column: str | None = None
 ) -> DataFrame:
     """The rows of one version, with each row's file in `file_column` if that is given."""
     schema = StructType.fromJson(version.notes["schema"])
-    reader = spark.readStream if streaming else spark.read
-    rows = reader.schema(record(schema, **{_EXACT_VALUE: TEXT})).parquet(version.path)
+    rows = spark.read.schema(record(schema, **{_EXACT_VALUE: TEXT})).parquet(version.path)
     columns = list(schema.names)
     if file_column:
         rows = rows.withColumn(file_column, F.col("_metadata.file_path"))
@@ -64,34 +74,49 @@ def read_version(
     return rows.select(*columns)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> Version:
-    """Replace all of a table's rows and its schema at once, or create the table."""
+def replace_table(
+    df: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    notes: Mapping[str, Any] | None = None,
+) -> Version:
+    """Replace all of a table's rows, its schema and its notes at once, or create the table."""
     versions = Versions(df.sparkSession, path)
-    return _publish(df, versions, versions.current(), partition_by)
+    return _publish(df, versions, versions.current(), partition_by, notes=notes)
 
 
 def upsert_table(
-    df: DataFrame,
+    rows: DataFrame | Measured,
     path: str,
     keys: Sequence[str],
     partition_by: str | None = None,
     newest_by: Sequence[str] = (),
     notes: Mapping[str, Any] | None = None,
+    cluster: bool = True,
 ) -> Version:
     """Merge rows with unique `keys` into a table as `upsert` does, or create the table from them.
 
     All partitions are rewritten, since a key may move from one to another. That one write also
-    compacts the table and clusters it on `keys`. `notes` become visible together with the rows,
-    and are carried into later versions.
+    compacts the table and clusters it on `keys`. Without `cluster`, a small set of rows is patched
+    in instead, and the stored ones are copied without a shuffle. `notes` become visible together
+    with the rows, and are carried into later versions.
     """
-    spark, versions = df.sparkSession, Versions(df.sparkSession, path)
+    source = rows if isinstance(rows, Measured) else measure(rows)
+    spark = source.frame.sparkSession
+    versions = Versions(spark, path)
     current = versions.current()
-    merged = upsert(read_version(spark, current), df, keys, newest_by) if current else df
+    carried = {**(current.notes if current else {}), **(notes or {})}
+    if current is None:
+        merged = source.frame
+    elif source.is_small and not cluster:
+        merged = patch(read_version(spark, current), source, keys, newest_by)
+        return _publish(merged, versions, current, partition_by, notes=carried)
+    else:
+        merged = upsert(read_version(spark, current), source.frame, keys, newest_by)
     # A merge leaves the rows in key ranges, each of which writes one file per partition. With many
     # partitions these would be too small, and a second shuffle is worth its price.
     if current is None or len(Files(spark).children(current.path)) > MAX_FILES_PER_RANGE:
         merged = merged.repartitionByRange(*_file_order(partition_by, keys))
-    carried = {**(current.notes if current else {}), **(notes or {})}
     return _publish(merged, versions, current, partition_by, keys, carried)
 
 

@@ -15,7 +15,7 @@ from wardlake.streaming.sinks import StreamRun, stream_to_table
 def start_ingestion(messages: DataFrame, bronze_path: str, run: StreamRun) -> StreamingQuery:
     """Append every message, malformed ones too, to a Bronze table of its own.
 
-    `wardlake.plans.silver.merge_files_and_stream` brings it together with the file loads.
+    The merges of `wardlake.plans.silver` bring it together with the file loads.
     """
     return stream_to_table(as_bronze_records(messages), bronze_path, run, "ingestion_date")
 

@@ -4,13 +4,13 @@ The windowed ones log every window that a batch changes, open windows included;
 figures with `wardlake.streaming.sinks.latest_updates`. Without a path they print instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.numbers import finite, holds
 from wardlake.functions.parsing import parse_as
-from wardlake.functions.times import hours_between
+from wardlake.functions.times import MICROS_PER_DAY, hours_between
 from wardlake.operators.outliers import SIGMAS, Baseline
 from wardlake.operators.records import require_keys
 from wardlake.plans.gold import GRAIN
@@ -20,30 +20,42 @@ from wardlake.streaming.messages import clean_messages, decode_messages
 from wardlake.streaming.sinks import StreamRun, emit_updates, keep_table
 from wardlake.streaming.windows import per_window, sliding_stats, with_lateness
 
+# Spark takes every time before 1970 for late. Senders' times are moved on by these whole days
+# while they are in the stream, which puts even the year 1 after that.
+_CALENDAR_SHIFT_MICROS = 720_000 * MICROS_PER_DAY
+
 
 def start_cost_windows(records: DataFrame, path: str | None, run: StreamRun) -> StreamingQuery:
-    """Keep sliding cost statistics of curated records, by their load time."""
+    """Keep sliding cost statistics of appended records, by their load time.
+
+    For a Silver table that merges rewrite, use `wardlake.streaming.silver.start_silver_windows`.
+    """
     timely = with_lateness(records, "ingestion_timestamp")
     windows = sliding_stats(timely, "ingestion_timestamp", "cost").drop("cost_count")
     return emit_updates(windows, path, run)
 
 
 def start_sender_windows(
-    messages: DataFrame, path: str | None, run: StreamRun, max_lead_hours: float | None = 1.0
+    messages: DataFrame, path: str | None, run: StreamRun, max_lead_hours: float | None = None
 ) -> StreamingQuery:
     """Keep sliding cost statistics by the time that the sender wrote into each message.
 
-    Messages without a valid UTC time, such as 2025-03-29T08:15:00Z, are left out. So are those
-    dated more than `max_lead_hours` after their arrival: one wrong clock would otherwise move the
-    watermark into the future, and every later message would count as late.
+    Every message with a valid UTC time, such as 2025-03-29T08:15:00Z, counts unless it is late. One
+    clock that runs far ahead makes the messages after it late. Where that is the greater harm, set
+    `max_lead_hours` to leave out those dated more than that after their arrival.
     """
     sent_at = parse_as("message_timestamp", "timestamp")
     timed = decode_messages(messages).withColumn("sent_at", sent_at).dropna(subset="sent_at")
     if max_lead_hours is not None:
         timed = timed.where(hours_between("arrived_at", "sent_at") <= max_lead_hours)
-    windows = sliding_stats(with_lateness(timed, "sent_at"), "sent_at", "cost")
-    figures = windows.select("window_start", "window_end", "record_count", "avg_cost")
-    return emit_updates(figures, path, run)
+    shifted = timed.select(_moved("sent_at", _CALENDAR_SHIFT_MICROS), "cost")
+    windows = sliding_stats(with_lateness(shifted, "sent_at"), "sent_at", "cost")
+    bounds = (_moved(name, -_CALENDAR_SHIFT_MICROS) for name in ("window_start", "window_end"))
+    return emit_updates(windows.select(*bounds, "record_count", "avg_cost"), path, run)
+
+
+def _moved(time_column: str, micros: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(time_column) + micros).alias(time_column)
 
 
 def start_spike_detection(

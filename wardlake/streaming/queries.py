@@ -13,11 +13,11 @@ from wardlake.ml.queries import saved_model
 from wardlake.operators.outliers import Baseline
 from wardlake.plans.queries import MONTH_STARTS, lake_with_silver
 from wardlake.plans.silver import merge_new_days, read_silver
+from wardlake.schemas import STREAMED
 from wardlake.sources.datasets import TABLES, load, table_path
 from wardlake.sources.scratch import new_folder
 from wardlake.sources.tables import read_table
 from wardlake.streaming import feeds, monitors, silver
-from wardlake.streaming.messages import as_bronze_records
 from wardlake.streaming.sinks import StreamRun, latest_updates
 from wardlake.streaming.sources import stream_table
 
@@ -39,7 +39,9 @@ def _catch_up(
 ) -> str:
     """Run a job to the end of its input, and return the path of its output."""
     path = path or new_folder(spark, "stream")
-    start(path, StreamRun(new_folder(spark, "progress"), catch_up=True)).awaitTermination()
+    cores = spark.sparkContext.defaultParallelism
+    run = StreamRun(new_folder(spark, "progress"), catch_up=True, state_partitions=cores)
+    start(path, run).awaitTermination()
     return path
 
 
@@ -51,8 +53,7 @@ def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the decoded messages to a Bronze table, and return them as stored."""
     messages = _in_batches(spark, data_dir, "patient_messages")
     path = _catch_up(spark, partial(feeds.start_ingestion, messages))
-    stored = read_table(spark, path, as_bronze_records(messages).schema)
-    return stored.drop("source_system", "ingestion_date")
+    return read_table(spark, path, STREAMED).drop("source_system", "ingestion_date")
 
 
 STREAM_INGEST_BRONZE_SQL = f"""
@@ -100,9 +101,8 @@ def stream_cost_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cost_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final sliding five-minute cost statistics of Silver, read as a stream."""
-    records = _as_backlog(spark, data_dir, "silver_patients")
-    job = partial(monitors.start_cost_windows, records)
-    return latest_updates(spark, _catch_up(spark, job), ["window_start"])
+    job = partial(silver.start_silver_windows, spark, lake_with_silver(spark, data_dir).silver)
+    return silver.current_windows(spark, _catch_up(spark, job))
 
 
 STREAM_COST_WINDOWS_SQL = f"""

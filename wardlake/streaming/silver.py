@@ -1,79 +1,176 @@
 """Keep Silver current from a stream, and follow Silver while merges rewrite it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import deque
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.functions.numbers import finite
+from wardlake.functions.numbers import finite, sum_or_zero
+from wardlake.functions.times import MICROS_PER_MINUTE
+from wardlake.operators.records import latest_per_key
 from wardlake.plans.silver import KEY, PARTITION, RECENCY, current_records
-from wardlake.sources.tables import append_table, read_table, read_version, upsert_table
-from wardlake.sources.versions import Versions
+from wardlake.sources.files import Files, join
+from wardlake.sources.scratch import checkpoint
+from wardlake.sources.tables import (
+    append_table,
+    read_table,
+    read_version,
+    replace_table,
+    upsert_table,
+)
+from wardlake.sources.versions import Version, Versions
 from wardlake.streaming.sinks import StreamRun
 from wardlake.streaming.sources import stream_versions
-from wardlake.streaming.windows import per_window
+from wardlake.streaming.windows import LATE_MINUTES, WINDOW_MINUTES, WINDOW_SLIDE, per_window
+
+KEPT_VERSIONS = 10
+
+_LOADED_AT = "ingestion_timestamp"
+
+
+class _OwnVersions:
+    """The versions that one running job has published, of which it keeps only the newest."""
 
+    def __init__(self, spark: SparkSession, keep: int):
+        if keep < 1:
+            raise ValueError("at least the current version must be kept")
+        self._files, self._keep, self._published = Files(spark), keep, deque()
 
-def merge_newest(records: DataFrame, silver_path: str) -> None:
+    def add(self, version: Version) -> None:
+        self._published.append(version)
+        if len(self._published) > self._keep:
+            self._files.remove_own(self._published.popleft().path)
+
+
+def merge_newest(records: DataFrame, silver_path: str) -> Version:
     """Merge raw records into Silver so that each patient's newest row stands.
 
     Silver keeps the winner's `record_seq` to settle ties with later batches; a row without one
-    loses a tie. Batches may therefore come in any order, and more than once.
+    loses a tie. Batches may therefore come in any order, and more than once. A small one shuffles
+    no stored row.
     """
-    upsert_table(current_records(records), silver_path, [KEY], PARTITION, newest_by=RECENCY)
+    updates = current_records(records)
+    return upsert_table(updates, silver_path, [KEY], PARTITION, RECENCY, cluster=False)
 
 
-def start_silver_upsert(records: DataFrame, silver_path: str, run: StreamRun) -> StreamingQuery:
+def start_silver_upsert(
+    records: DataFrame, silver_path: str, run: StreamRun, keep_versions: int = KEPT_VERSIONS
+) -> StreamingQuery:
     """Merge a stream of raw records into Silver; a late record never overwrites a newer row.
 
-    Every batch publishes a whole new version, so give a large table a long trigger interval.
+    Every batch publishes a whole new version, so give a large table a long trigger interval. The
+    job deletes the versions that it has itself published since it started, except for the newest
+    `keep_versions`. A reader must be done within that many batches.
     """
-    writer = records.writeStream.foreachBatch(lambda batch, _: merge_newest(batch, silver_path))
-    return run.start(writer)
+    own = _OwnVersions(records.sparkSession, keep_versions)
 
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        own.add(merge_newest(batch, silver_path))
 
-def changed_cost_windows(before: DataFrame | None, after: DataFrame) -> DataFrame:
-    """The new cost statistics of the sliding windows that differ between two states of Silver.
+    return run.start(records.writeStream.foreachBatch(merge))
 
-    A merge moves a patient to another load time, so the windows left behind change too; one that
-    is left empty has a `record_count` of 0. The hashes of unchanged rows cancel out within each
-    window, which finds the changes in one aggregation and without joining the two states.
-    """
-    columns = (KEY, "ingestion_timestamp", "cost")
-    rows = after.select(*columns, F.lit(True).alias("is_current"))
-    if before is not None:
-        rows = rows.union(before.select(*columns, F.lit(False)))
-    cost = F.when(F.col("is_current"), finite("cost"))
-    windows = per_window(
-        rows.withColumn("row_hash", F.xxhash64(*columns)),
-        "ingestion_timestamp",
-        F.avg(cost).alias("avg_cost"),
-        F.stddev_samp(cost).alias("std_cost"),
-        F.count_if("is_current").alias("record_count"),
-        F.bit_xor("row_hash").alias("difference"),
-    )
-    return windows.where(F.col("difference") != 0).drop("difference")
+
+def start_silver_windows(
+    spark: SparkSession, silver_path: str, updates_path: str, run: StreamRun
+) -> StreamingQuery:
+    """Keep sliding cost statistics of Silver, accepting rows up to ten minutes late."""
+    return start_following_silver(spark, silver_path, updates_path, run, LATE_MINUTES)
 
 
 def start_following_silver(
-    spark: SparkSession, silver_path: str, updates_path: str, run: StreamRun
+    spark: SparkSession,
+    silver_path: str,
+    updates_path: str,
+    run: StreamRun,
+    late_minutes: int | None = None,
 ) -> StreamingQuery:
     """Log every sliding cost window anew whenever a new version of Silver changes it.
 
     The stream is the table's own sequence of versions, so any writer's changes are seen, and only
-    complete ones. Versions that pile up are taken in one step. The last version taken must still
-    exist when the next comes.
+    complete ones. Each step reads just the newest version, and compares its figures per minute with
+    those saved beside the job's progress. With `late_minutes`, the windows that end further behind
+    the newest row are closed: their figures are dropped, and their rows no longer read.
     """
-    versions = Versions(spark, silver_path)
-
-    def emit_changes(published: DataFrame, _batch_id: int) -> None:
-        first, last = published.agg(F.min("version"), F.max("version")).first()
-        before = read_version(spark, versions.get(first - 1)) if first > 1 else None
-        changed = changed_cost_windows(before, read_version(spark, versions.get(last)))
-        append_table(changed.select(F.lit(last).alias("silver_version"), "*"), updates_path)
+    silver, figures = Versions(spark, silver_path), join(run.checkpoint_path, "minutes")
+    own = _OwnVersions(spark, keep=1)
+
+    def emit_changes(_published: DataFrame, _batch_id: int) -> None:
+        current, saved = silver.current(), Versions(spark, figures).current()
+        notes = saved.notes if saved else {"silver_version": 0, "open_from": None}
+        if notes["silver_version"] == current.number:
+            return
+        open_from = notes["open_from"]
+        rows = read_version(spark, current).where(_is_from(_LOADED_AT, open_from))
+        minutes = checkpoint(minute_figures(rows))
+        changed = changed_windows(saved and read_version(spark, saved), minutes)
+        changed = changed.where(_is_from("window_start", open_from))
+        append_table(changed.selectExpr(f"{current.number} AS silver_version", "*"), updates_path)
+
+        if late_minutes is not None:
+            reach = (late_minutes + WINDOW_MINUTES - 1) * MICROS_PER_MINUTE
+            horizon = F.greatest(F.max(F.unix_micros("minute")) - reach, F.lit(open_from))
+            open_from = minutes.agg(horizon).first()[0]
+        notes = {"silver_version": current.number, "open_from": open_from}
+        own.add(replace_table(minutes.where(_is_from("minute", open_from)), figures, notes=notes))
 
     return run.start(stream_versions(spark, silver_path).writeStream.foreachBatch(emit_changes))
 
 
+def minute_figures(patients: DataFrame) -> DataFrame:
+    """Per `minute` of loading: its `rows`, a hash of them all, and the moments of their costs."""
+    cost = finite("cost")
+    return per_window(
+        patients.withColumn("row_hash", F.xxhash64(KEY, _LOADED_AT, "cost")),
+        _LOADED_AT,
+        F.count("*").alias("rows"),
+        F.bit_xor("row_hash").alias("hash"),
+        F.count(cost).alias("costs"),
+        F.avg(cost).alias("mean"),
+        F.var_pop(cost).alias("variance"),
+        size=WINDOW_SLIDE,
+    ).withColumnRenamed("window_start", "minute").drop("window_end")
+
+
+def changed_windows(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """The new cost statistics of the sliding windows that differ between two `minute_figures`.
+
+    A merge moves a patient to another load time, so the windows left behind change too; one that
+    is left empty has a `record_count` of 0. The hashes of unchanged minutes cancel out.
+    """
+    minutes = after if before is None else after.unionByName(before.select("minute", "hash"), True)
+    costs, moments = F.col("costs"), F.struct("costs", "mean", "variance")
+    windows = per_window(
+        minutes,
+        "minute",
+        F.bit_xor("hash").alias("difference"),
+        sum_or_zero("rows").alias("record_count"),
+        F.sum(costs).alias("costs"),
+        F.try_divide(F.sum(costs * F.col("mean")), F.sum(costs)).alias("avg_cost"),
+        F.collect_list(F.when(costs > 0, moments)).alias("minutes"),
+    )
+
+    def add_squares(total: Column, minute: Column) -> Column:
+        offset = minute["mean"] - F.col("avg_cost")
+        return total + minute["costs"] * (minute["variance"] + offset * offset)
+
+    squares = F.aggregate("minutes", F.lit(0.0), add_squares)
+    deviation = F.when(costs > 1, F.sqrt(squares / (costs - 1)))
+    return windows.where(F.col("difference") != 0).select(
+        "window_start", "window_end", "avg_cost", deviation.alias("std_cost"), "record_count"
+    )
+
+
 def window_history(spark: SparkSession, updates_path: str) -> DataFrame:
     """What `start_following_silver` has logged, without the repeats of a replayed batch."""
     return read_table(spark, updates_path).dropDuplicates(["silver_version", "window_start"])
+
+
+def current_windows(spark: SparkSession, updates_path: str) -> DataFrame:
+    """The last logged figures of each window that still holds a row."""
+    latest = latest_per_key(read_table(spark, updates_path), ["window_start"], ["silver_version"])
+    return latest.where(F.col("record_count") > 0).drop("silver_version")
+
+
+def _is_from(time_column: str, micros: int | None) -> Column:
+    return F.lit(True) if micros is None else F.col(time_column) >= F.timestamp_micros(F.lit(micros))

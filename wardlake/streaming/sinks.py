@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlake.operators.records import latest_per_key
-from wardlake.sources.scratch import is_single_machine
 from wardlake.sources.tables import append_table, read_table, replace_table
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
@@ -38,14 +37,14 @@ class StreamRun:
         """Start an aggregating query.
 
         It keeps for life the number of state partitions that it first starts with, and commits
-        each in every batch. That is `state_partitions`, or else the session's shuffle width, which
-        a single machine lowers to its number of cores.
+        each in every batch. That is `state_partitions`, or else the session's shuffle width. Spark
+        takes it from that setting only, so an explicit number is set there while the query starts.
         """
+        if self.state_partitions is None:
+            return self.start(writer)
         with _starting:
-            width = default = int(spark.conf.get(_SHUFFLE_WIDTH))
-            if is_single_machine(spark):
-                default = min(width, spark.sparkContext.defaultParallelism)
-            spark.conf.set(_SHUFFLE_WIDTH, self.state_partitions or default)
+            width = spark.conf.get(_SHUFFLE_WIDTH)
+            spark.conf.set(_SHUFFLE_WIDTH, self.state_partitions)
             try:
                 return self.start(writer)
             finally:

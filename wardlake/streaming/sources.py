@@ -1,30 +1,42 @@
 """Open a message topic or a stored table as a stream."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake.schemas import MESSAGE
 from wardlake.sources.files import Files, literal
-from wardlake.sources.tables import read_version
 from wardlake.sources.versions import Versions
 
-log = logging.getLogger(__name__)
-
 _OFFSET_BITS = 48
 
 
-def read_topic(
-    spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
+def read_messages(
+    spark: SparkSession,
+    source_format: str,
+    location: str,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The messages of a Kafka topic; Spark's Kafka connector must be on the class path.
+    """A stream of `message_id`, `arrived_at` and `payload`; `options` go to Spark's reader.
 
-    A new job starts at the latest offsets unless `options` say otherwise.
+    - 'kafka': `location` is the topic, and `options` name the `kafka.bootstrap.servers`. A new job
+      starts at the latest offsets unless they say otherwise. It needs Spark's Kafka connector.
+    - 'text': each line of the files at `location` is a payload, which arrived when its file was
+      written. Its id is a hash of both, so the lines of one file have no order.
+    - any other file format: the files at `location` have the three columns.
     """
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
-    return as_messages(spark.readStream.load(format="kafka", **{**settings, **(options or {})}))
+    reader = spark.readStream.format(source_format).options(**(options or {}))
+    if source_format == "kafka":
+        return as_messages(reader.option("subscribe", location).load())
+    if source_format != "text":
+        return reader.schema(MESSAGE).load(_file_pattern(spark, location))
+    return reader.load(_file_pattern(spark, location)).select(
+        F.xxhash64("_metadata.file_name", "value").alias("message_id"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("payload"),
+    )
 
 
 def as_messages(topic_records: DataFrame) -> DataFrame:
@@ -44,32 +56,35 @@ def stream_table(
     files_per_batch: int | None = None,
     partition_by: str = "ingestion_date",
 ) -> DataFrame:
-    """A table as a stream: first the rows that it holds, then the files appended to it.
+    """An append-only table as a stream: first the rows that it holds, then those appended.
 
     By default the rows already there form one batch. A watermark only moves between batches, so
     none of them is late however the files are ordered, just as if they came in time order. Jobs
     without a watermark may set `files_per_batch` to save their progress through a long backlog.
 
     `partition_by` names the column whose folders the table has or will have, if any. A replaceable
-    table is never appended to, so only its current version comes; `stream_versions` follows it.
+    table is refused, since its files say nothing of what changed; `stream_versions` follows it.
     """
-    if version := Versions(spark, path).current():
-        log.warning("Streaming version %d of %s only; later ones won't come", version.number, path)
-        return read_version(spark, version, streaming=True).select(*schema.names)
-    files, pattern = Files(spark), literal(path)
-    if files.exists(path) and not files.is_folder(path):
-        # The file source takes a lone file only in the form of a glob pattern.
-        folder, slash, name = pattern.rpartition("/")
-        pattern = f"{folder}{slash}{{{name}}}"
+    if Versions(spark, path).current():
+        raise ValueError(f"{path} is rewritten rather than appended to; follow its versions instead")
     # Batches bring the partition column last, and are matched to the stream's columns by position.
     # Spark can't see that in a table that is still empty, so the column has to be declared last.
     partition_last = sorted(schema, key=lambda field: field.name == partition_by)
     reader = spark.readStream.schema(StructType(partition_last))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern).select(*schema.names)
+    return reader.parquet(_file_pattern(spark, path)).select(*schema.names)
 
 
 def stream_versions(spark: SparkSession, table_path: str) -> DataFrame:
     """The `version` numbers of a replaceable table, each as soon as it has been published."""
     return spark.readStream.json(Versions(spark, table_path).commits.folder, "version int")
+
+
+def _file_pattern(spark: SparkSession, path: str) -> str:
+    """The file source takes a lone file only in the form of a glob pattern."""
+    files = Files(spark)
+    if files.is_folder(path) or not files.exists(path):
+        return literal(path)
+    folder, slash, name = literal(path).rpartition("/")
+    return f"{folder}{slash}{{{name}}}"

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import finite
 
-WINDOW_SIZE = "5 minutes"
+WINDOW_MINUTES = 5
+LATE_MINUTES = 10
+WINDOW_SIZE = f"{WINDOW_MINUTES} minutes"
 WINDOW_SLIDE = "1 minute"
-LATENESS = "10 minutes"
+LATENESS = f"{LATE_MINUTES} minutes"
 
 
 def with_lateness(df: DataFrame, time_column: str, delay: str = LATENESS) -> DataFrame:
