@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the dataset's folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from wardlake.llm.decontamination import drop_contaminated
 from wardlake.llm.mixing import cycled_weights, plan_mix
 from wardlake.llm.quality import fit_quality_model, ratings_from_labels, select_documents
 from wardlake.llm.queries import SHARDS, SOURCE_WEIGHTS, load
-from wardlake.llm.sharding import assign_shards
+from wardlake.llm.sharding import assign_shards, write_shards
 from wardlake.llm.simhash import drop_near_duplicates
+from wardlake.session import build_session
 from wardlake.sources.scratch import store
 
 
@@ -46,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats and nulls included, a `shard` and a `slot`; shards are equally long."""
+    """Give every row, repeats and nulls included, a `slot` in one of equally long shards."""
     return assign_shards(docs, SHARDS)
 
 
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"corpus-{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus-pipeline"), args.data_dir), args.output)

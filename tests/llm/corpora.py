@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import write_parquet
-from wardlake.llm.queries import TABLES
 from wardlake.sources.frames import frame_of
 
+TABLES = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
+    "embeddings": "vec_id long, embedding array<float>",
+}
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key id row doc size draw point arc before _cell count score spans shard slot epoch term "
@@ -24,9 +29,8 @@ def prose(seed: int, count: int, syllables: str = "ka lo mi né su ta ri ße on
 
 
 def numbered(texts: list[str | None], first_id: int = 0) -> list[dict]:
-    return [
-        {"doc_id": no, "text": text, "source": f"s{no % 3}"} for no, text in enumerate(texts, first_id)
-    ]
+    pairs = enumerate(texts, first_id)
+    return [{"doc_id": no, "text": text, "source": f"s{no % 3}"} for no, text in pairs]
 
 
 def odd_rows() -> list[dict]:

@@ -15,7 +15,8 @@ from wardlake.llm.queries import benchmark_contamination
 
 
 def words(row):
-    return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (row["text"] or "").encode().lower()))
+    lower_cased = (row["text"] or "").encode().lower()
+    return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_cased))
 
 
 def items(*texts, first_id=0):
@@ -75,6 +76,7 @@ def test_a_stored_index_gives_exact_and_proximity_matches(spark, tmp_path):
 
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, odd_rows())
-    kept = drop_contaminated(docs, table(spark, "benchmark", items(prose(9001, 10), prose(9003, 10))))
+    benchmark = table(spark, "benchmark", items(prose(9001, 10), prose(9003, 10)))
+    kept = drop_contaminated(docs, benchmark)
     leaked = (prose(9001, 120), prose(9003, 100))
     assert_same_rows(dicts(kept), [row for row in dicts(docs) if row["text"] not in leaked])

@@ -85,7 +85,8 @@ def test_the_states_learn_that_languages_come_in_stretches(spark):
     first, second = (prose(99, 20, language).split() for language in languages)
     shuffled = [word for pair in zip(first, second) for word in pair]
     probes = documents(spark, numbered([" ".join(first + second), " ".join(shuffled)]))
-    scores = keyed(train_language_model(documents(spark, training)).score(probes), "doc_id", "score")
+    model = train_language_model(documents(spark, training))
+    scores = keyed(model.score(probes), "doc_id", "score")
     assert scores[0] > scores[1] + 10
 
 

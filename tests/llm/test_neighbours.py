@@ -36,9 +36,10 @@ def test_search_over_shards_and_blocks_equals_brute_force(spark, metric, largest
 
 
 def test_odd_vectors(spark):
-    embeddings = [[1.0, -0.001], [0.5], [0.5], [], None, [None, 1.0], [math.nan], [-math.inf], [9.0]]
-    ids = [0, 1, 1, 2, 3, 4, 5, 6, None]
-    rows = table(spark, "embeddings", [{"vec_id": i, "embedding": e} for i, e in zip(ids, embeddings)])
+    usable = [(0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, [])]
+    unusable = [(3, None), (4, [None, 1.0]), (5, [math.nan]), (6, [-math.inf]), (None, [9.0])]
+    embeddings = [{"vec_id": no, "embedding": vector} for no, vector in usable + unusable]
+    rows = table(spark, "embeddings", embeddings)
     vectors = rows.withColumn("vector", quantize(rows.embedding, 256))
     found = KdIndex.build(vectors).search(vectors.where("vec_id <> 2"), k=5)
     assert sorted(map(tuple, found.collect())) == [

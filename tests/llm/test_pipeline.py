@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import dataset, documents, numbered, odd_rows, prose
+from tests.llm.corpora import TABLES, dataset, documents, numbered, odd_rows, prose
 from tests.support import assert_same_rows, dicts, physical_plan
 from wardlake.llm import queries
 from wardlake.sources.scratch import store
@@ -66,7 +66,7 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_tables_of_nothing_but_nulls(spark, tmp_path, query):
-    folder = dataset(tmp_path, **dict.fromkeys(queries.TABLES, [{}, {"doc_id": 1, "vec_id": 0}]))
+    folder = dataset(tmp_path, **dict.fromkeys(TABLES, [{}, {"doc_id": 1, "vec_id": 0}]))
     is_selective = query in (queries.nearest_vectors, corpus_pipeline.run)
     assert len(query(spark, folder).collect()) == (0 if is_selective else 2)
 

@@ -46,7 +46,8 @@ def test_odd_rows_and_ratings(spark):
     texts = [prose(no, 40).replace(" ", " " if no % 2 else "$$$ ") for no in range(60)]
     docs = documents(spark, [*numbered(texts), *numbered(texts[:2]), *odd_rows()])
     ratings = [*((no, no % 2) for no in range(40)), (0, 1), (1, None), (3, 7), (None, 0), (999, 0)]
-    model = fit_quality_model(docs, spark.createDataFrame(ratings, "doc_id long, grade int"), levels=2)
+    rated = spark.createDataFrame(ratings, "doc_id long, grade int")
+    model = fit_quality_model(docs, rated, levels=2)
     graded = dicts(grade_documents(docs, model))
     keep = {row["doc_id"]: row["keep"] for row in graded}
     assert len(graded) == docs.count()

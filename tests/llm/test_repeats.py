@@ -58,7 +58,8 @@ def test_the_report_equals_brute_force(spark, tmp_path):
         passage[1000:1400],
         f"{prose(2, 100)} {prose(3, 20_000)} {prose(2, 100)}",
     ]
-    rows = [*table_rows(shared_dataset("sf0.001"), "documents"), *numbered(texts, 5000), *odd_rows()]
+    given_rows = table_rows(shared_dataset("sf0.001"), "documents")
+    rows = [*given_rows, *numbered(texts, 5000), *odd_rows()]
     expected = [
         {
             "doc_id": doc_id,
@@ -69,7 +70,8 @@ def test_the_report_equals_brute_force(spark, tmp_path):
         }
         for doc_id, text, stays in brute_force(rows, 400)
     ]
-    assert_same_rows(dicts(repeated_string_removal(spark, dataset(tmp_path, documents=rows))), expected)
+    report = repeated_string_removal(spark, dataset(tmp_path, documents=rows))
+    assert_same_rows(dicts(report), expected)
 
 
 @pytest.mark.parametrize(("length", "max_passages"), [(1, 100), (14, 1000), (24, 2)])

@@ -34,7 +34,8 @@ def close_pairs(prints):
 
 @pytest.mark.parametrize("radius", [0, 2, 4])
 def test_every_choice_of_differing_bits_misses_some_mask(radius):
-    choices = np.array([sum(bits) for bits in combinations([1 << n for n in range(64)], radius)], "u8")
+    bits = [1 << place for place in range(64)]
+    choices = np.array([*map(sum, combinations(bits, radius))], np.uint64)
     masks = np.array(covering_masks(radius)).view(np.uint64)
     assert np.any([choices & mask == 0 for mask in masks], axis=0).all()
 
@@ -73,7 +74,8 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 
 def test_exactly_one_whole_row_of_each_group_stays(spark, as_if_large):
     text = prose(1, 4000)
-    docs = documents(spark, [*numbered([f"{text} more", text, text.replace("k", "K")]), *odd_rows()])
+    variants = numbered([f"{text} more", text, text.replace("k", "K")])
+    docs = documents(spark, [*variants, *odd_rows()])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     expected = [0, -7, None, None, *(10**12 + no for no in (0, 3, 4, 5, 6, 7))]

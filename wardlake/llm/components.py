@@ -20,10 +20,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, steps = measure(_simple(links.toDF("low", "high"))), []
     while edges.rows:
         first = F.min_by("other", draw(F.col("other"), seed=len(steps)))
-        ends = F.array("low", "high")
-        around = edges.frame.withColumn("node", F.explode(ends)).withColumn("other", F.explode(ends))
-        steps.append(measure(around.groupBy("node").agg(first.alias("component"))))
-        edges = measure(_simple(_renamed(_renamed(edges.frame, "low", steps[-1]), "high", steps[-1])))
+        each_end = F.explode(F.array("low", "high"))
+        around = edges.frame.withColumn("node", each_end).withColumn("other", each_end)
+        names = measure(around.groupBy("node").agg(first.alias("component")))
+        edges = measure(_simple(_renamed(_renamed(edges.frame, "low", names), "high", names)))
+        steps.append(names)
     if not steps:
         return edges.frame.toDF("node", "component")
 

@@ -67,7 +67,7 @@ class PositionalIndex:
 def find_matches(
     index: PositionalIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """Every occurrence of a window of a benchmark: `doc`, `start`, `length`, `item_ids`, `is_exact`.
+    """Each occurrence of a benchmark window: `doc`, `start`, `length`, `item_ids`, `is_exact`.
 
     `benchmark` has an `item_id` and a `text`. A window is `window` consecutive words of an item, or
     all of a shorter one; an item without words has none. `item_ids` lists, as strings, the items
@@ -109,7 +109,7 @@ def contamination(
 ) -> DataFrame:
     """Each row's `doc_id`, `n_words`, `n_hit`, `item_ids` and `n_near`.
 
-    `n_hit` counts the words inside exact occurrences of windows, and `item_ids` lists those windows'
+    `n_hit` counts the words inside exact occurrences of windows, and `item_ids` lists their
     items, sorted as strings. `n_near` counts the proximity matches that aren't exact.
 
     A null or empty text has no words, and a very long one is indexed whole. Repeated rows get the
@@ -160,7 +160,8 @@ def _shifts(slop: int) -> Column:
 def _among(postings: DataFrame, key: str, wanted: Measured, column: str) -> DataFrame:
     """The postings whose `key` occurs in a column of `wanted`."""
     keys = wanted.frame.select(F.col(column).alias(key))
-    return postings.join(F.broadcast(keys) if wanted.is_small else keys.distinct(), key, "left_semi")
+    keys = F.broadcast(keys) if wanted.is_small else keys.distinct()
+    return postings.join(keys, key, "left_semi")
 
 
 def _phrases(benchmark: DataFrame, window: int) -> DataFrame:

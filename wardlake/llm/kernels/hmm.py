@@ -18,7 +18,7 @@ _WORKING_VALUES = 2**22
 
 @dataclass(frozen=True)
 class Hmm:
-    """`transitions[state, next_state]`, whose last row is the start, and `emissions[state, symbol]`."""
+    """`transitions[state, next]`, with the start as last row, and `emissions[state, symbol]`."""
 
     transitions: np.ndarray
     emissions: np.ndarray

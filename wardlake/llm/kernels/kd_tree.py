@@ -1,4 +1,4 @@
-"""A KD-tree over integer vectors, held as a table of nodes and searched for many queries at once."""
+"""A KD-tree over integer vectors, held as a table of nodes and searched for blocks of queries."""
 
 import heapq
 from collections.abc import Callable

@@ -10,7 +10,7 @@ _CODE_BITS, _CODES_PER_KEY = 10, 6
 
 
 def repeated_starts(texts: Texts, length: int) -> np.ndarray:
-    """For each byte, whether the `length` bytes from there, within one text, occur twice or more."""
+    """For each byte, whether the `length` bytes from there, within one text, occur again."""
     symbols = joined_symbols(texts)
     order = suffix_array(symbols)
     matches = np.flatnonzero(common_prefixes(symbols, order) >= length)
@@ -106,7 +106,7 @@ def _refine(ranks: np.ndarray, members: np.ndarray, keys: np.ndarray, key_bits:
 
 
 def _induce(symbols: np.ndarray, is_small: np.ndarray, small: np.ndarray) -> np.ndarray:
-    """Stage two: scan the buckets upwards, and file each large predecessor at its bucket's front."""
+    """Stage two: scan the buckets upwards, filing each large predecessor at its bucket's front."""
     sizes = np.bincount(symbols, minlength=_ALPHABET)
     large_sizes = sizes - np.bincount(symbols[small], minlength=_ALPHABET)
     ends = np.cumsum(sizes)

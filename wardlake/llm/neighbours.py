@@ -92,19 +92,26 @@ class KdIndex:
         blocks = math.ceil(count * self.width / block_values)
 
         by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(by_score)
         best = queries.limit(0).selectExpr("query_id", "0L AS vec_id", "0L AS score", "0 AS rank")
         wave = range(min(1, self.shards, blocks))
         while wave:
             bars = best.where(F.col("rank") == k).drop("rank")
             barred = queries.join(bars.toDF("query_id", "bar_id", "bar_score"), "query_id", "left")
             found = self._search_wave(barred, wave, blocks, k, metric, exclude_own)
-            ranked = found.union(best.drop("rank")).withColumn("rank", F.row_number().over(by_score))
+            ranked = found.union(best.drop("rank")).withColumn("rank", rank)
             best = checkpoint(ranked.where(F.col("rank") <= k))
             wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, self.shards))
         return best.select("query_id", "rank", "vec_id", "score")
 
     def _search_wave(
-        self, queries: DataFrame, wave: range, blocks: int, k: int, metric: Metric, exclude_own: bool
+        self,
+        queries: DataFrame,
+        wave: range,
+        blocks: int,
+        k: int,
+        metric: Metric,
+        exclude_own: bool,
     ) -> DataFrame:
         """Let every block of queries meet every tree of a wave; gives what beats their bars."""
         width = self.width

@@ -146,7 +146,10 @@ RECOGNIZERS = (
         cues="nhs patient",
     ),
     Recognizer(
-        "tel", r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b", score=0.3, cues=_PHONE_CUES
+        "tel",
+        r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
+        score=0.3,
+        cues=_PHONE_CUES,
     ),
     Recognizer(
         "birthdate",

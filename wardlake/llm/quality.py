@@ -96,8 +96,8 @@ def fit_quality_model(
     examples = chosen.mapInArrow(
         _examples, "draw long, grade int, columns array<int>, values array<float>"
     ).dropDuplicates(["draw"])
-    entries = F.sum(F.size("columns")).over(Window.orderBy("draw"))
-    sample = examples.withColumn("entries", entries).where(F.col("entries") <= max_entries).toArrow()
+    fits = F.sum(F.size("columns")).over(Window.orderBy("draw")) <= max_entries
+    sample = examples.withColumn("fits", fits).where("fits").toArrow()
     if not len(sample):
         return QualityModel(np.zeros(FEATURES), np.full(levels - 1, -np.inf))
 
@@ -151,9 +151,8 @@ def _features(texts: pa.Array) -> SparseRows:
         (outlines, words == near(words, -1), words == near(words, -2)),
         (shapes.traits, near(outlines, 1)),
     )
-    found = [
-        shapes.owners * FEATURES + feature_numbers(*family, _FORM_BITS) for family in enumerate(forms)
-    ]
+    traits = (feature_numbers(*family, _FORM_BITS) for family in enumerate(forms))
+    found = [shapes.owners * FEATURES + columns for columns in traits]
     for family, (owners, hashes) in enumerate([(shapes.owners, words), *map(shapes.stems, _STEMS)]):
         columns = 2**_FORM_BITS + feature_numbers(family, (hashes,), _WORD_BITS)
         found.append(owners * FEATURES + columns)

@@ -1,7 +1,13 @@
 """Run each corpus operator with its production settings on the whole tables of a dataset.
 
-A dataset is a folder with one `<table>.parquet` for each of `TABLES`. The results are compact
-reports, with counts and digests in place of texts, that two runs can be compared by.
+A dataset is a folder with a `<table>.parquet` for each of these:
+
+- `documents`: `doc_id`, `text` and `source`;
+- `labels`: `doc_id`, `quality` and `toxic`, the last two 0 or 1, for some of the documents;
+- `benchmark`: the `item_id` and `text` of each test item;
+- `embeddings`: `vec_id` and `embedding`.
+
+The results are compact reports, with counts and digests in place of texts, to compare runs by.
 """
 
 from collections.abc import Sequence
@@ -23,18 +29,12 @@ from wardlake.llm.simhash import near_duplicates
 from wardlake.sources.datasets import table_path
 from wardlake.sources.scratch import checkpoint
 
-TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<float>",
-}
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 16
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the `TABLES` of a dataset, with the columns and types that it is stored with."""
+    """One table of a dataset, with the columns and types that it is stored with."""
     return spark.read.parquet(table_path(data_dir, table))
 
 

@@ -42,9 +42,9 @@ def remove_repeats(
     """Cut out every byte covered by a string of `min_bytes` that also starts anywhere else.
 
     Gives each row's `doc_id`, its length `n_bytes` in UTF-8, the maximal `removed` runs as byte
-    `start` and exclusive `end`, and the `kept` bytes. `text` is those as a string, with U+FFFD where
-    a cut fell inside a character. All occurrences go, also overlapping ones and those within one
-    text; no string reaches across texts.
+    `start` and exclusive `end`, and the `kept` bytes. `text` is those as a string, with U+FFFD
+    where a cut fell inside a character. All occurrences go, also overlapping ones and those within
+    one text; no string reaches across texts.
 
     A null text is empty, and one shorter than `min_bytes` stays as it is. A very long one is
     searched whole. Repeated rows repeat each other, and a row without an id takes part like any.
@@ -188,7 +188,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The spans that repeats cover in passages sorted by anchor, a few anchors to a suffix array."""
+    """The repeated spans of passages sorted by anchor; a few anchors share a suffix array."""
     for batch in whole_groups(batches, "anchor"):
         firsts = np.unique(batch["anchor"].to_numpy(), return_index=True)[1]
         bounds = np.append(firsts, len(batch))
@@ -208,6 +208,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         kept = []
         for text, runs in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
-            starts, ends = [0, *(run["end"] for run in runs)], [*(run["start"] for run in runs), None]
+            starts = [0, *(run["end"] for run in runs)]
+            ends = [*(run["start"] for run in runs), len(text)]
             kept.append(b"".join(text[start:end] for start, end in zip(starts, ends)))
         yield batch.drop_columns("text").append_column("text", pa.array(kept, pa.binary()))

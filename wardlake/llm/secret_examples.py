@@ -42,7 +42,7 @@ _SECRET_PHRASES = (
 
 
 def planted(text: str, rng: Random, count: int = 2) -> tuple[str, list[tuple[int, int]]]:
-    """The text with `count` secrets and as many decoys between its words, and the secrets' spans."""
+    """The text with `count` secrets and as many decoys put in, and the secrets' spans."""
     gaps = [0, *(match.end() for match in re.finditer(r"\s+", text))]
     result, spans, taken = "", [], 0
     kinds = rng.sample([True, False] * count, 2 * count)

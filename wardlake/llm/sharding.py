@@ -97,8 +97,8 @@ def _with_arc(points: DataFrame, ring: Sequence[_Node]) -> DataFrame:
     arcs = ((no % len(ring), *bounds) for no, bounds in enumerate(zip(starts, ends)))
     shift = 64 - len(ring).bit_length()
     sectors = F.explode(F.sequence(F.shiftright("start", shift), F.shiftright("end", shift)))
-    arcs = _constants(points.sparkSession, arcs, "arc", "start", "end").withColumn("sector", sectors)
-    point = F.col("point")
+    arcs = _constants(points.sparkSession, arcs, "arc", "start", "end")
+    arcs, point = arcs.withColumn("sector", sectors), F.col("point")
     is_on_arc = point.between(F.col("start"), F.col("end"))
     is_on_arc &= F.shiftright(point, shift) == F.col("sector")
     return points.join(F.broadcast(arcs), is_on_arc).select(*points.columns, "arc")

@@ -72,7 +72,8 @@ def drop_near_duplicates(
     kept = rows.join(exceptions.for_join(), "key", "left_anti")
     repeated = exceptions.where(F.col("stays"))
     if not repeated.frame.isEmpty():
-        kept = kept.union(rows.join(repeated.for_join(), "key", "left_semi").dropDuplicates(["key"]))
+        copies = rows.join(repeated.for_join(), "key", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["key"]))
     return kept.select("row.*")
 
 
