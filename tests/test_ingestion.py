@@ -68,7 +68,7 @@ def test_lines_of_tabs_and_copies_of_the_header_are_rows(spark, landing, bronze)
 
 def test_many_headers_take_one_scan_and_no_file_is_opened_outside_it(spark, landing, monkeypatch):
     monkeypatch.delattr(Files, "first_line")
-    paths = [deliver(landing / f"{no}.csv", "x," * no + "age", f"{',' * no}{no}") for no in range(9)]
+    paths = [deliver(landing / f"{n}.csv", "x," * n + "age", "," * n + str(n)) for n in range(9)]
     records = read_csv(spark, paths, PATIENT)
     assert "Union" not in physical_plan(records)
     assert sorted(row.age for row in records.collect()) == list(range(9))
@@ -110,7 +110,7 @@ def test_inferred_loads_keep_every_value_although_their_types_conflict(spark, la
     ]
     kept = read_delivered(spark, bronze).orderBy("record_seq").select("delivered.*")
     kept = kept.selectExpr("age_integer", "age_other", "device_nested:build::int").collect()
-    assert list(map(tuple, kept[1:4])) == [(5, None, None), (None, "unknown", 27), (None, "6", None)]
+    assert kept[1:4] == [(5, None, None), (None, "unknown", 27), (None, "6", None)]
     assert [row["age"] for row in landed(spark, bronze)] == [4, 5, None, 6, None, None]
 
 

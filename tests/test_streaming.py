@@ -162,7 +162,8 @@ def test_only_changed_windows_are_emitted_and_old_ones_are_forgotten(spark, feed
 def test_a_message_that_is_not_late_counts_in_five_windows_whatever_its_date(spark, feed, sent):
     job = feed(monitors.start_sender_windows)
     job.send([message("13:00", timestamp=sent)])
-    counts = keyed(latest_updates(spark, job.output, ["window_start"]), "window_end", "record_count")
+    windows = latest_updates(spark, job.output, ["window_start"])
+    counts = keyed(windows, "window_end", "record_count")
     assert counts == {utc(sent) + timedelta(minutes=ahead): 1 for ahead in range(1, 6)}
 
 

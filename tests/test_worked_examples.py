@@ -260,7 +260,7 @@ def test_runs_rank_by_their_last_finite_step_and_tie_by_id(given):
         {"run_id": no, "entry_kind": "model", "entry_name": "model_path", "text_value": path}
         for no, path in ((1, "old"), (1, "one"), (2, "two"), (3, "gone"), (3, None))
     ]
-    logged = [{"entry_id": no, "logged_at": utc(FIRST), **entry} for no, entry in enumerate(entries)]
+    logged = [{"entry_id": no, "logged_at": utc(FIRST), **e} for no, e in enumerate(entries)]
     given(run_entries=logged)(
         ml.best_training_runs,
         ("rmse", 1, 1, 5.0, "one"),

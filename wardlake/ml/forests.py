@@ -94,7 +94,7 @@ class LabelRange(NamedTuple):
 
 @dataclass(frozen=True)
 class Encoding:
-    """The `code` of each `column_name` and `category` seen in training; others get the mean label."""
+    """The `code` of each `column_name` and `category` seen in training; others get the mean."""
 
     categories: Measured
     labels: LabelRange

@@ -52,7 +52,7 @@ def run_release(spark: SparkSession, lake: Lake, salt: str, at: datetime | None
 
 
 def lineage_totals(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Each entry of the lineage log, with the rows that its tables hold now and the target's billing.
+    """Each entry of the lineage log, with its tables' present rows and the target's billing.
 
     The figures are null for anything but the lake's own tables of patients.
     """
@@ -67,8 +67,8 @@ def lineage_totals(spark: SparkSession, lake: Lake) -> DataFrame:
     totals = measure(reduce(DataFrame.union, map(totals_of, filter(Files(spark).exists, billed))))
     sources = totals.for_join().toDF("source_name", "source_rows", "source_billing")
     targets = totals.for_join().toDF("target_name", "target_rows", "target_billing")
-    logged = lineage_history(spark, lake.lineage)
-    return logged.join(sources, "source_name", "left").join(targets, "target_name", "left").select(
+    logged = lineage_history(spark, lake.lineage).join(sources, "source_name", "left")
+    return logged.join(targets, "target_name", "left").select(
         "transform_type",
         "source_name",
         "target_name",

@@ -55,7 +55,7 @@ class Loads:
     def begin(
         self, numbers: int, days: Iterable[date], fields: StructType, delivered: Iterable[Delivered]
     ) -> tuple[int, int]:
-        """Claim so many sequence `numbers`; returns the load's own number and the first of those."""
+        """Claim so many sequence `numbers`; returns the load's number and the first of those."""
         self._files.make_folder(self._bronze_path)
         own = {"days": sorted(day.isoformat() for day in days)}
         while True:

@@ -106,8 +106,8 @@ def list_parts(deliveries: DataFrame, paths: Sequence[str]) -> DataFrame:
         (F.col("length") + ROWS_PER_TASK).alias("room"),
         F.explode(holders).alias("path"),
     )
-    parts = running_totals(listing.join(deliveries, "path"), [], ["file_id", "_file"], F.col("room"))
-    return parts.selectExpr(
+    parts = listing.join(deliveries, "path")
+    return running_totals(parts, [], ["file_id", "_file"], F.col("room")).selectExpr(
         "_file",
         "file_id",
         "source_system",

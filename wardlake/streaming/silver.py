@@ -120,7 +120,7 @@ def start_following_silver(
 def minute_figures(patients: DataFrame) -> DataFrame:
     """Per `minute` of loading: its `rows`, a hash of them all, and the moments of their costs."""
     cost = finite("cost")
-    return per_window(
+    minutes = per_window(
         patients.withColumn("row_hash", F.xxhash64(KEY, _LOADED_AT, "cost")),
         _LOADED_AT,
         F.count("*").alias("rows"),
@@ -129,7 +129,8 @@ def minute_figures(patients: DataFrame) -> DataFrame:
         F.avg(cost).alias("mean"),
         F.var_pop(cost).alias("variance"),
         size=WINDOW_SLIDE,
-    ).withColumnRenamed("window_start", "minute").drop("window_end")
+    )
+    return minutes.withColumnRenamed("window_start", "minute").drop("window_end")
 
 
 def changed_windows(before: DataFrame | None, after: DataFrame) -> DataFrame:
@@ -173,4 +174,6 @@ def current_windows(spark: SparkSession, updates_path: str) -> DataFrame:
 
 
 def _is_from(time_column: str, micros: int | None) -> Column:
-    return F.lit(True) if micros is None else F.col(time_column) >= F.timestamp_micros(F.lit(micros))
+    if micros is None:
+        return F.lit(True)
+    return F.col(time_column) >= F.timestamp_micros(F.lit(micros))

@@ -66,7 +66,7 @@ def stream_table(
     table is refused, since its files say nothing of what changed; `stream_versions` follows it.
     """
     if Versions(spark, path).current():
-        raise ValueError(f"{path} is rewritten rather than appended to; follow its versions instead")
+        raise ValueError(f"{path} is rewritten, not appended to; follow its versions instead")
     # Batches bring the partition column last, and are matched to the stream's columns by position.
     # Spark can't see that in a table that is still empty, so the column has to be declared last.
     partition_last = sorted(schema, key=lambda field: field.name == partition_by)
