@@ -31,10 +31,10 @@ from wardlake.session import build_session
 from wardlake.sources.lake import Lake
 from wardlake.sources.synthetic import synthetic_patients
 from wardlake.sources.tables import read_table
-from wardlake.sources.versions import Versions
+from wardlake.sources.versions import KEPT_VERSIONS, Versions
 from wardlake.streaming import feeds, monitors
 from wardlake.streaming import queries as stream_queries
-from wardlake.streaming.silver import KEPT_VERSIONS, start_following_silver, start_silver_upsert
+from wardlake.streaming.silver import start_following_silver, start_silver_upsert
 from wardlake.streaming.sinks import StreamRun
 from wardlake.streaming.sources import read_messages, stream_table
 
@@ -145,6 +145,8 @@ def _score(spark: SparkSession, args: Namespace) -> None:
         score_unbilled(cost_model, risk_model, requests).write.parquet(args.output)
     else:
         score_cost(cost_model, requests).write.parquet(args.output)
+    models = [args.lake.cost_model, *([args.lake.readmission_model] if args.risk else [])]
+    _stages(spark, args).record("SCORE", [args.requests, *models], args.output)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

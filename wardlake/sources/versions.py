@@ -6,11 +6,12 @@ New content goes to a fresh folder, and a numbered one-line record then points a
     <location>/commits/0000000007.json
 
 Readers follow the highest number. A job that stops earlier leaves the previous version in force,
-and a job may read the version that it is replacing. Nothing is deleted here: `unused_folders`
-tells a retention job what can go.
+and a job may read the version that it is replacing. A job deletes no other's versions:
+`unused_folders` tells a retention job what can go.
 """
 
 import uuid
+from collections import deque
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -20,6 +21,8 @@ from pyspark.sql import SparkSession
 from wardlake.sources.files import Files, base_name, join
 from wardlake.sources.journal import Journal
 
+KEPT_VERSIONS = 10
+
 
 @dataclass(frozen=True)
 class Version:
@@ -72,3 +75,18 @@ class Versions:
         kept = {base_name(version.path) for version in (current, *map(self.get, numbers))}
         folders = self._files.children(self._content_folder)
         return [folder for folder in folders if base_name(folder) not in kept]
+
+
+class OwnVersions:
+    """The versions that one running job has published, of which it keeps only the newest."""
+
+    def __init__(self, spark: SparkSession, keep: int = KEPT_VERSIONS):
+        if keep < 1:
+            raise ValueError("at least the current version must be kept")
+        self._files, self._keep, self._published = Files(spark), keep, deque()
+
+    def add(self, version: Version) -> None:
+        """Take note of a version that the job has just written, and delete its oldest if due."""
+        self._published.append(version)
+        if len(self._published) > self._keep:
+            self._files.remove_own(self._published.popleft().path)

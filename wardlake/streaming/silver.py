@@ -1,7 +1,5 @@
 """Keep Silver current from a stream, and follow Silver while merges rewrite it."""
 
-from collections import deque
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,30 +17,14 @@ from wardlake.sources.tables import (
     replace_table,
     upsert_table,
 )
-from wardlake.sources.versions import Version, Versions
+from wardlake.sources.versions import KEPT_VERSIONS, OwnVersions, Version, Versions
 from wardlake.streaming.sinks import StreamRun
 from wardlake.streaming.sources import stream_versions
 from wardlake.streaming.windows import LATE_MINUTES, WINDOW_MINUTES, WINDOW_SLIDE, per_window
 
-KEPT_VERSIONS = 10
-
 _LOADED_AT = "ingestion_timestamp"
 
 
-class _OwnVersions:
-    """The versions that one running job has published, of which it keeps only the newest."""
-
-    def __init__(self, spark: SparkSession, keep: int):
-        if keep < 1:
-            raise ValueError("at least the current version must be kept")
-        self._files, self._keep, self._published = Files(spark), keep, deque()
-
-    def add(self, version: Version) -> None:
-        self._published.append(version)
-        if len(self._published) > self._keep:
-            self._files.remove_own(self._published.popleft().path)
-
-
 def merge_newest(records: DataFrame, silver_path: str) -> Version:
     """Merge raw records into Silver so that each patient's newest row stands.
 
@@ -63,7 +45,7 @@ def start_silver_upsert(
     job deletes the versions that it has itself published since it started, except for the newest
     `keep_versions`. A reader must be done within that many batches.
     """
-    own = _OwnVersions(records.sparkSession, keep_versions)
+    own = OwnVersions(records.sparkSession, keep_versions)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         own.add(merge_newest(batch, silver_path))
@@ -93,12 +75,15 @@ def start_following_silver(
     the newest row are closed: their figures are dropped, and their rows no longer read.
     """
     silver, figures = Versions(spark, silver_path), join(run.checkpoint_path, "minutes")
-    own = _OwnVersions(spark, keep=1)
+    own = OwnVersions(spark, keep=1)
 
-    def emit_changes(_published: DataFrame, _batch_id: int) -> None:
-        current, saved = silver.current(), Versions(spark, figures).current()
+    def emit_changes(published: DataFrame, _batch_id: int) -> None:
+        current = silver.get(published.agg(F.max("version")).first()[0])
+        if not Files(spark).exists(current.path):  # it expired while this job was stopped
+            current = silver.current()
+        saved = Versions(spark, figures).current()
         notes = saved.notes if saved else {"silver_version": 0, "open_from": None}
-        if notes["silver_version"] == current.number:
+        if notes["silver_version"] >= current.number:
             return
         open_from = notes["open_from"]
         rows = read_version(spark, current).where(_is_from(_LOADED_AT, open_from))

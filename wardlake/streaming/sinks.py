@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlake.operators.records import latest_per_key
 from wardlake.sources.tables import append_table, read_table, replace_table
+from wardlake.sources.versions import OwnVersions
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
@@ -84,9 +85,10 @@ def latest_updates(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
 
 def keep_table(groups: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Replace a stored table by all groups of a streaming aggregate, after each batch."""
+    own = OwnVersions(groups.sparkSession)
 
     def replace(all_groups: DataFrame, _batch_id: int) -> None:
-        replace_table(all_groups, path)
+        own.add(replace_table(all_groups, path))
 
     writer = groups.writeStream.outputMode("complete").foreachBatch(replace)
     return run.start_stateful(groups.sparkSession, writer)
