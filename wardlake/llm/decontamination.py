@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm.documents import document_key, lower_ascii, whole_text, without
-from wardlake.operators.lookups import Measured, measure
-from wardlake.sources.scratch import new_folder
+from wardlake.operators.lookups import Measured, attach, measure
+from wardlake.sources.scratch import checkpoint, new_folder
 
 WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 WINDOW_WORDS = 10
@@ -59,9 +59,12 @@ class PositionalIndex:
         ends = self.postings.where(is_end)
         return ends.groupBy("doc").agg(F.max("position").cast("long").alias("n_words"))
 
-    def of_terms(self, terms: Measured, column: str = "term_id") -> DataFrame:
-        """The postings of the term ids in one column of `terms`."""
-        return _among(self.postings, "term_id", terms, column)
+    def of_terms(self, terms: Measured) -> DataFrame:
+        """The postings of some distinct `term_id`s, however frequent those are."""
+        wanted = terms.select("term_id", F.lit(True).alias("is_wanted"))
+        if terms.is_small:
+            return self.postings.join(wanted.for_join(), "term_id", "left_semi")
+        return attach(self.postings, wanted, ["term_id"]).where("is_wanted").drop("is_wanted")
 
 
 def find_matches(
@@ -79,12 +82,14 @@ def find_matches(
     phrases = measure(_phrases(benchmark, window))
     slots = phrases.frame.select("phrase", F.posexplode("terms").alias("offset", "term"))
     slots = measure(slots.withColumn("term_id", F.xxhash64("term")))
-    candidates = measure(_candidates(index, slots, slop))
+    terms = measure(slots.frame.select("term_id").distinct())
+    candidates = checkpoint(_candidates(index, slots, terms, slop))
 
     # The lists of the commoner words are only needed in the documents that are still in question.
-    postings = _among(index.of_terms(slots), "doc", candidates, "doc")
+    suspects = measure(candidates.select("doc").distinct())
+    postings = index.of_terms(terms).join(suspects.for_join(), "doc", "left_semi")
     expected = (
-        candidates.frame.join(slots.for_join(), "phrase")
+        candidates.join(slots.for_join(), "phrase")
         .withColumn("shift", _shifts(slop))
         .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
     )
@@ -117,7 +122,7 @@ def contamination(
     an id hits words but isn't listed. Other columns of either table are ignored.
     """
     index = PositionalIndex.build(docs)
-    matches = measure(find_matches(index, benchmark, window, slop)).frame
+    matches = checkpoint(find_matches(index, benchmark, window, slop))
     exact = matches.where("is_exact")
     covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
     facts = (
@@ -157,13 +162,6 @@ def _shifts(slop: int) -> Column:
     return F.explode(F.lit(list(range(-slop, slop + 1))))
 
 
-def _among(postings: DataFrame, key: str, wanted: Measured, column: str) -> DataFrame:
-    """The postings whose `key` occurs in a column of `wanted`."""
-    keys = wanted.frame.select(F.col(column).alias(key))
-    keys = F.broadcast(keys) if wanted.is_small else keys.distinct()
-    return postings.join(keys, key, "left_semi")
-
-
 def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct windows: their `terms`, their `item_ids` and a number, `phrase`."""
     items = benchmark.select(
@@ -181,9 +179,9 @@ def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _candidates(index: PositionalIndex, slots: Measured, slop: int) -> DataFrame:
+def _candidates(index: PositionalIndex, slots: Measured, terms: Measured, slop: int) -> DataFrame:
     """Each `doc`, `phrase` and `start` at which the phrase's two rarest words both fit."""
-    frequencies = index.of_terms(slots).groupBy("term_id").count()
+    frequencies = index.of_terms(terms).groupBy("term_id").count()
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term_id")))
     first, second = F.get("rarest", 0), F.coalesce(F.get("rarest", 1), F.get("rarest", 0))
     leads = measure(
@@ -202,9 +200,10 @@ def _candidates(index: PositionalIndex, slots: Measured, slop: int) -> DataFrame
     )
     # Overlapping windows mostly have the same two rarest words, whose lists then meet only once.
     probe = ["first", "second", "gap"]
-    probes = Measured(leads.frame.select(*probe).distinct(), leads.rows, leads.size_bytes)
+    probes = measure(leads.frame.select(*probe).distinct())
     anchors = index.postings.selectExpr("term_id AS first", "doc", "position AS anchor")
-    seconds = index.of_terms(leads, "second").selectExpr("term_id AS second", "doc", "position")
+    seconds = index.of_terms(measure(probes.frame.selectExpr("second AS term_id").distinct()))
+    seconds = seconds.selectExpr("term_id AS second", "doc", "position")
     return (
         anchors.join(probes.for_join(), "first")
         .withColumn("shift", _shifts(slop))
