@@ -87,6 +87,12 @@ def test_crowded_anchors_are_parted_without_loss(spark, as_if_large, length, max
     assert_same_rows(dicts(found.select("doc_id", "kept")), expected)
 
 
+def test_a_row_repeated_very_often_is_searched_once(spark):
+    docs = documents(spark, [*numbered([prose(1, 100)]) * 3000, *numbered([prose(2, 100)], 1)])
+    left = remove_repeats(docs, max_passages=10).selectExpr("doc_id", "length(kept) / n_bytes")
+    assert Counter(map(tuple, left.collect())) == {(0, 0): 3000, (1, 1): 1}
+
+
 def test_a_cut_inside_a_character_leaves_valid_text(spark):
     found = remove_repeats(documents(spark, numbered(["1 abcdé", "2-abcdè"])), min_bytes=5)
     assert sorted(row.text for row in found.collect()) == ["1 �", "2-�"]

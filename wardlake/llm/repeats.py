@@ -73,7 +73,8 @@ def _covered(texts: DataFrame, length: int, grams: int, max_passages: int) -> Da
     id_type = texts.schema["id"].dataType.simpleString()
     passages = store(texts.mapInArrow(cut_up, f"id {id_type}, {_PASSAGE}"), "passages")
     uses = passages.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("uses"))
-    shared = store(passages.join(uses.where("uses > 1"), "anchor", "left_semi"), "shared-passages")
+    with_uses = attach(passages, measure(uses.where("uses > 1")), ["anchor"])
+    shared = store(with_uses.dropna(subset="uses").drop("uses", "recurs"), "shared-passages")
     distinct = store(_distinct_passages(shared, texts), "distinct-passages")
 
     # With one gram, the anchor is a hash of the whole window, and there is nothing left to part.
@@ -108,7 +109,7 @@ def _distinct_passages(shared: DataFrame, texts: DataFrame) -> DataFrame:
     holders = measure(requests.select("id"))
     if holders.is_small:
         texts = texts.join(holders.for_join(), "id", "left_semi")
-    return texts.join(requests, "id").mapInArrow(
+    return texts.dropDuplicates(["id"]).join(requests, "id").mapInArrow(
         _extract, "anchor long, digest binary, size int, copies long, text binary"
     )
 
