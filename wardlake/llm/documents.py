@@ -31,6 +31,17 @@ def draw(key: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key)
 
 
+def least_draws(rows: DataFrame, count: int) -> DataFrame:
+    """A sample: the `count` distinct rows with the least `draw`, in that order.
+
+    A plain top-k would gather `count` rows from every task. Draws are uniform, so all but about
+    twice the sample can be ruled out where they are read. Many repeats may leave it smaller.
+    """
+    share = min(1.0, (2 * count + 100) / max(rows.count(), 1))
+    lucky = rows.where(F.col("draw") <= int(share * 2**64) - 2**63 - 1)
+    return lucky.distinct().orderBy("draw").limit(count)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else. `translate` is slow, so pure ASCII goes around it."""
     is_ascii = F.length(text) == F.octet_length(text)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.llm.documents import document_key, draw, whole_text
+from wardlake.llm.documents import document_key, draw, least_draws, whole_text
 from wardlake.llm.kernels.batches import Texts, list_array, text_slices
 from wardlake.llm.kernels.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf
 from wardlake.llm.kernels.shapes import DIGIT, Shapes, feature_numbers
@@ -93,7 +93,7 @@ def weak_examples(
     in. What the fixed patterns match in it is labelled as secret too.
     """
     excerpts = docs.select(draw(document_key(), seed), F.left(whole_text(), F.lit(max_chars)))
-    sample = excerpts.toDF("draw", "text").orderBy("draw", "text").limit(count).collect()
+    sample = least_draws(excerpts.toDF("draw", "text"), count).collect()
     rng, examples = Random(seed), []
     for background in islice(cycle([row.text for row in sample] or [""]), count):
         text, spans = planted(background, rng)
