@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.documents import draw, ids_and_texts, whole_text
+from wardlake.llm.documents import draw, ids_and_texts, least_draws, whole_text
 from wardlake.llm.kernels.batches import Texts, list_array, text_slices
 from wardlake.llm.kernels.ordinal import SparseRows, fit_ordinal, tail_probabilities
 from wardlake.llm.kernels.shapes import Shapes, feature_numbers
@@ -92,7 +92,7 @@ def fit_quality_model(
         .join(texts.select("doc_id"), "doc_id", "left_semi")
         .withColumn("draw", draw(F.col("doc_id"), seed))
     )
-    chosen = texts.join(F.broadcast(rated.orderBy("draw").limit(max_rows)), "doc_id")
+    chosen = texts.join(F.broadcast(least_draws(rated, max_rows)), "doc_id")
     examples = chosen.mapInArrow(
         _examples, "draw long, grade int, columns array<int>, values array<float>"
     ).dropDuplicates(["draw"])
