@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANGES_PER_PARTITION = 4
+_RANGES_PER_PARTITION = 2
 
 
 def prefix_sums(
