@@ -38,10 +38,27 @@ def test_held_out_documents_are_graded_in_order_and_good_ones_kept(spark):
         return mean(row[column] for row in graded if row["grade"] == grade)
 
     assert average("keep", GOOD) > 0.99
-    assert average("keep", OFFENSIVE) < 0.25 and average("keep", JUNK) < 0.03
+    assert average("keep", OFFENSIVE) < 0.02 and average("keep", JUNK) < 0.03
     assert [average("expected_grade", g) for g in range(3)] == pytest.approx([0, 1, 2], abs=0.25)
 
 
+def test_more_insults_lower_the_grade_but_a_stray_one_rejects_no_long_text(spark):
+    # The insult and the garbled texts are made up for this test.
+    def text(no, grade):
+        insults = " zork" * (2 + no % 5) * (grade == OFFENSIVE)
+        return prose(no, 100 + no).replace(" ", "$$$ " if grade == JUNK else " ") + insults
+
+    ratings = [(no, min(no % 5, GOOD)) for no in range(200)]
+    docs = documents(spark, numbered([text(*rating) for rating in ratings]))
+    model = fit_quality_model(docs, spark.createDataFrame(ratings, "doc_id long, grade int"))
+    unseen = [prose(500, 200) + " zork" * count for count in (0, 3, 6, 20)]
+    graded = grade_documents(documents(spark, numbered([*unseen, f"{prose(7, 5000)} zork"])), model)
+    rows = dicts(graded.orderBy("doc_id"))
+    grades = [row["expected_grade"] for row in rows[:4]]
+    assert grades == sorted(grades, reverse=True)
+    assert [row["keep"] for row in rows] == [True, False, False, False, True]
+
+
 def test_odd_rows_and_ratings(spark):
     texts = [prose(no, 40).replace(" ", " " if no % 2 else "$$$ ") for no in range(60)]
     docs = documents(spark, [*numbered(texts), *numbered(texts[:2]), *odd_rows()])
@@ -64,7 +81,8 @@ def test_without_ratings_no_text_is_rejected(spark):
 
 
 def test_labels_become_grades_only_where_they_decide(spark):
-    pairs = [(0, 0), (0, 1), (0, None), (1, 1), (1, 0), (1, None), (None, 0)]
+    pairs = [(0, 0), (0, 1), (0, None), (1, 1), (1, 0), (1, None), (None, 0), (None, 1)]
     labels = [{"doc_id": no, "quality": q, "toxic": t} for no, (q, t) in enumerate(pairs)]
     grades = keyed(ratings_from_labels(table(spark, "labels", labels)), "doc_id", "grade")
-    assert grades == dict(enumerate([JUNK, JUNK, JUNK, OFFENSIVE, GOOD, None, None]))
+    expected = [JUNK, OFFENSIVE, JUNK, OFFENSIVE, GOOD, None, None, OFFENSIVE]
+    assert grades == dict(enumerate(expected))

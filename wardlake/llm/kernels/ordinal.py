@@ -1,9 +1,10 @@
 """Cumulative-link regression: P(grade > g) = sigmoid(weights . features - thresholds[g])."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+from wardlake.llm.kernels.batches import offsets_of
 from wardlake.llm.kernels.lbfgs import minimize
 
 # A slight pull on the thresholds keeps them finite when a grade has no example.
@@ -11,6 +12,8 @@ _THRESHOLD_PENALTY = 1e-3
 # To get a weight, a feature must occur in so many rows and explain so many times what chance does.
 _LEAST_ROWS, _CHANCE_MARGIN = 3, 3
 _LEAST_SPREAD = 0.05
+# The contrast of a feature is 1 if it is this many times commoner in one grade than in another.
+_TELLING_RATIO = 20
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,12 @@ class SparseRows:
         products *= self.values
         return np.bincount(self.columns, products, width)
 
+    def narrowed(self, is_kept: np.ndarray) -> "SparseRows":
+        """The same rows with only some of the columns, which are numbered anew from 0."""
+        stays, numbers = is_kept[self.columns], offsets_of(is_kept)
+        offsets = np.searchsorted(np.flatnonzero(stays), self.offsets)
+        return SparseRows(offsets, numbers[self.columns[stays]], self.values[stays])
+
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """For each score, the probabilities of reaching at least grade 1, grade 2 and so on."""
@@ -46,14 +55,12 @@ def fit_ordinal(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and the rising thresholds that maximise the penalised likelihood."""
     scales = _relevance(rows, grades, levels, width)
-    used = np.flatnonzero(scales)
-    cuts = levels - 1
+    is_used = scales > 0
+    rows, scales, cuts = rows.narrowed(is_used), scales[is_used], levels - 1
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = np.zeros(width)
-        weights[used] = point[cuts:] * scales[used]
         # Each threshold lies a positive gap above the one before.
-        return weights, np.cumsum([point[0], *np.logaddexp(0, point[1:cuts])])
+        return point[cuts:] * scales, np.cumsum([point[0], *np.logaddexp(0, point[1:cuts])])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unpack(point)
@@ -66,29 +73,38 @@ def fit_ordinal(
         by_threshold = np.bincount(grades, by_low, levels)[1:]
         by_threshold = by_threshold + np.bincount(grades, by_high, levels)[:-1]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *_sigmoid(point[1:cuts])]
-        by_weight = (rows.column_sums(-by_low - by_high, width) * scales)[used]
-        pull = point * np.repeat([_THRESHOLD_PENALTY, penalty], [cuts, len(used)])
+        by_weight = rows.column_sums(-by_low - by_high, len(scales)) * scales
+        pull = point * np.repeat([_THRESHOLD_PENALTY, penalty], [cuts, len(scales)])
         return loss + (pull * point).sum() / 2, np.concatenate([by_gap, by_weight]) + pull
 
-    return unpack(minimize(objective, np.zeros(cuts + len(used)), iterations))
+    best, weights = minimize(objective, np.zeros(cuts + len(scales)), iterations), np.zeros(width)
+    weights[is_used], thresholds = unpack(best)
+    return weights, thresholds
 
 
 def _relevance(rows: SparseRows, grades: np.ndarray, levels: int, width: int) -> np.ndarray:
     """Each feature's correlation with the grades beyond chance, per unit of its own spread.
 
     It is the prior scale of the feature's weight. With far more words than ratings, a uniform
-    penalty would spread the weight of a few telling words over thousands of incidental ones.
+    penalty would spread the weight of a few telling words over thousands of incidental ones. The
+    log ratio of a feature's rates (Wang and Manning, 2012) favours those that some grade lacks.
     """
-    count, sizes = max(len(grades), 1), np.bincount(grades, minlength=levels)
-    sums = np.array([rows.column_sums(grades == grade, width) for grade in range(levels)])
+    count, sizes = len(grades), np.bincount(grades, minlength=levels)
+    sums, squares = (
+        np.array([moment.column_sums(grades == grade, width) for grade in np.flatnonzero(sizes)])
+        for moment in (rows, replace(rows, values=np.square(rows.values, dtype=float)))
+    )
+    sizes = sizes[sizes > 0, None]
     overall = np.square(sums.sum(axis=0)) / count
-    between = (np.square(sums) / np.maximum(sizes, 1)[:, None]).sum(axis=0) - overall
-    total = np.bincount(rows.columns, np.square(rows.values, dtype=float), width) - overall
+    between = (np.square(sums) / sizes).sum(axis=0) - overall
+    total = squares.sum(axis=0) - overall
     explained = np.divide(between, total, out=np.zeros(width), where=total > 1e-9)
     chance = _CHANCE_MARGIN * (levels - 1) / (count + _CHANCE_MARGIN * levels)
     spread = np.sqrt(np.maximum(total, 0) / count) + _LEAST_SPREAD
     is_attested = np.bincount(rows.columns, minlength=width) >= _LEAST_ROWS
-    return is_attested * np.sqrt(np.maximum(explained - chance, 0)) / spread
+    rates = squares / sizes + 1 / count
+    contrast = np.log(rates.max(axis=0) / rates.min(axis=0)) / np.log(_TELLING_RATIO)
+    return is_attested * contrast * np.sqrt(np.maximum(explained - chance, 0)) / spread
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

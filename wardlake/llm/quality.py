@@ -17,10 +17,13 @@ from wardlake.llm.kernels.batches import Texts, list_array, text_slices
 from wardlake.llm.kernels.ordinal import SparseRows, fit_ordinal, tail_probabilities
 from wardlake.llm.kernels.shapes import Shapes, feature_numbers
 
-JUNK, OFFENSIVE, GOOD = range(3)
+# Each further insult lowers a text's score, so only the lowest grade has room for offensive texts.
+OFFENSIVE, JUNK, GOOD = range(3)
 
 # Words also count by their first bytes, so that a model knows the relatives of those it has seen.
 _STEMS = (4, 6)
+# A word has half its full value at this count, plus this share of its text's tokens, as in BM25.
+_HALF_COUNT, _HALF_SHARE = 0.3, 0.005
 _FORM_BITS, _WORD_BITS = 14, 20
 FEATURES = 2**_FORM_BITS + 2**_WORD_BITS
 
@@ -57,13 +60,13 @@ class QualityModel:
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
-    """Turn 0/1 `quality` and `toxic` labels into a `grade`: junk, sound but offensive, or good.
+    """Turn 0/1 `quality` and `toxic` labels into a `grade`: offensive, harmless junk, or good.
 
-    The grade is null where missing labels leave it open.
+    A known fault decides even if the other label is missing. Otherwise a missing label gives null.
     """
     quality, toxic = F.col("quality"), F.col("toxic")
-    if_sound = F.when(toxic == 1, OFFENSIVE).when(toxic == 0, GOOD)
-    grade = F.when(quality == 0, JUNK).when(quality == 1, if_sound)
+    faulty = F.when(toxic == 1, OFFENSIVE).when(quality == 0, JUNK)
+    grade = faulty.when((quality == 1) & (toxic == 0), GOOD)
     return labels.select("doc_id", grade.alias("grade"))
 
 
@@ -140,17 +143,15 @@ def select_documents(
 
 
 def _features(texts: pa.Array) -> SparseRows:
-    """Which words and stems each text has, and the root of each trait's share of its tokens.
+    """Each text's saturating counts of words and stems, and the root of each trait's share of it.
 
-    A word counts by presence, since an insult is no milder in a long text. The traits, which take
-    the lowest columns, are a token's outline, the next one's, and whether it repeats a recent word.
+    So one stray word in a long text weighs less than a recurring one. The traits, which take the
+    lowest columns, are a token's outline, the next one's, and whether it repeats a recent word.
     """
     shapes = Shapes.of(Texts.of(texts))
     words, outlines, near = shapes.words(), shapes.outlines, shapes.neighbour
-    forms = (
-        (outlines, words == near(words, -1), words == near(words, -2)),
-        (shapes.traits, near(outlines, 1)),
-    )
+    echoes = (words == near(words, -1), words == near(words, -2))
+    forms = ((outlines, *echoes), (shapes.traits, near(outlines, 1)), (np.logical_or(*echoes),))
     traits = (feature_numbers(*family, _FORM_BITS) for family in enumerate(forms))
     found = [shapes.owners * FEATURES + columns for columns in traits]
     for family, (owners, hashes) in enumerate([(shapes.owners, words), *map(shapes.stems, _STEMS)]):
@@ -158,9 +159,11 @@ def _features(texts: pa.Array) -> SparseRows:
         found.append(owners * FEATURES + columns)
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
     rows, columns = np.divmod(cells, FEATURES)
-    shares = counts / np.diff(shapes.tokens.offsets)[rows]
-    values = np.where(columns < 2**_FORM_BITS, np.sqrt(shares), 1).astype(np.float32)
-    return SparseRows(np.searchsorted(rows, np.arange(len(texts) + 1)), columns, values)
+    lengths = np.diff(shapes.tokens.offsets)[rows]
+    saturated = counts / (counts + _HALF_COUNT + _HALF_SHARE * lengths)
+    values = np.where(columns < 2**_FORM_BITS, np.sqrt(counts / lengths), saturated)
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return SparseRows(offsets, columns, values.astype(np.float32))
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
