@@ -74,6 +74,22 @@ def test_many_headers_take_one_scan_and_no_file_is_opened_outside_it(spark, land
     assert sorted(row.age for row in records.collect()) == list(range(9))
 
 
+def test_csv_lines_are_parsed_where_they_lie_without_a_working_copy(spark, landing):
+    records = read_csv(spark, [deliver(landing / "a.csv", "age", "1", "1")], PATIENT)
+    assert [path.rpartition("/")[2] for path in records.inputFiles()] == ["a.csv"]
+    assert [row.age for row in records.collect()] == [1, 1]
+
+
+@pytest.mark.parametrize("place", [0, 900])
+def test_a_copy_of_the_header_keeps_its_place_in_any_block(
+    spark, landing, bronze, configure, place
+):
+    configure("spark.sql.files.maxPartitionBytes", "1500")
+    names = [*map(str, range(place)), "name", *map(str, range(place, 1000))]
+    ingest(spark, deliver(landing / "a.csv", "name", *names), "ehr", bronze, AT)
+    assert [row["name"] for row in landed(spark, bronze)] == names
+
+
 def test_overlapping_ingests_all_succeed_with_numbers_of_their_own(
     spark, landing, bronze, monkeypatch
 ):

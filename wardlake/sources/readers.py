@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardlake.functions.parsing import csv_fields, parse_as
-from wardlake.operators.lookups import attach, measure
+from wardlake.operators.lookups import Measured, attach, measure
 from wardlake.operators.records import expand_json
 from wardlake.schemas import DATE, TEXT, record
 from wardlake.sources.files import literal
@@ -66,13 +66,13 @@ def parse_csv(lines: DataFrame, schema: StructType) -> DataFrame:
     Fields are matched by name, in any order. Unknown ones are ignored. Absent, empty and unparsable
     ones are null, and their row stays.
     """
-    # A header is told by its position, which must therefore be the same in both passes.
-    lines = checkpoint(lines)
-    tops = lines.where(F.col("_block") == 0).groupBy("_file")
-    tops = tops.agg(F.min(F.struct("_position", "_line")).alias("top"))
-    named = tops.select("_file", F.col("top._position"), csv_fields("top._line"))
-    places = F.array(*(F.array_position("_header", name).cast("int") - 1 for name in schema.names))
-    headers = measure(named.toDF("_file", "_top", "_header").withColumn("_places", places))
+    headers = _headers(lines, schema)
+    is_header = (F.col("_block") == 0) & (F.col("_line") == F.col("_top._line"))
+    if attach(lines, headers, ["_file"]).where(is_header).count() > headers.rows:
+        # Only its position tells a header from a copy, and that must be the same in every pass.
+        lines = checkpoint(lines)
+        headers = _headers(lines, schema)
+        is_header &= F.col("_position") == F.col("_top._position")
     for foreign in headers.frame.where(F.array_max("_places") < 0).take(_FOREIGN_HEADERS_NAMED):
         log.warning("The header of %s names no known field", foreign["_file"])
 
@@ -82,13 +82,22 @@ def parse_csv(lines: DataFrame, schema: StructType) -> DataFrame:
 
     return (
         attach(lines, headers, ["_file"])
-        .where(~F.col("_position").eqNullSafe(F.col("_top")))
+        .where(~is_header)
         .withColumn("_cells", csv_fields("_line"))
         .withColumns({field.name: typed(no, field) for no, field in enumerate(schema)})
         .drop("_top", "_places")
     )
 
 
+def _headers(lines: DataFrame, schema: StructType) -> Measured:
+    """Each `_file`'s `_top` line, the names in that `_header`, and the `_places` of the fields."""
+    first_blocks = lines.where(F.col("_block") == 0)
+    tops = first_blocks.groupBy("_file").agg(F.min(F.struct("_position", "_line")).alias("_top"))
+    places = F.array(*(F.array_position("_header", name).cast("int") - 1 for name in schema.names))
+    named = tops.withColumn("_header", csv_fields("_top._line"))
+    return measure(named.withColumn("_places", places))
+
+
 def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
     """The lines with the fields of `schema`, of which a mistyped or absent one is null.
 
