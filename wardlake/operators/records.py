@@ -89,8 +89,7 @@ def upsert(
         source.withColumn("_is_source", F.lit(True)), allowMissingColumns=True
     )
     bounds = _range_bounds(both.select(keys[0]))
-    ranged = both.withColumn("_range", _bounds_reached(F.col(keys[0]), bounds))
-    ranged = ranged.repartitionById(len(bounds) + 1, "_range")
+    ranged = _with_range(both, F.col(keys[0]), bounds).repartitionById(len(bounds) + 1, "_range")
     winners = latest_per_key(ranged, [*keys, "_range"], [*newest_by, "_is_source"])
     return winners.drop("_range", "_is_source")
 
@@ -123,11 +122,14 @@ def _range_bounds(keys: DataFrame) -> list:
     return sorted({sample[len(sample) * no // ranges] for no in range(1, ranges) if sample})
 
 
-def _bounds_reached(key: Column, bounds: list) -> Column:
-    """How many of the rising `bounds` are at most the key, by binary search."""
-    steps, ordered = [2**bit for bit in range(len(bounds).bit_length(), -1, -1)], F.lit(bounds)
+def _with_range(rows: DataFrame, key: Column, bounds: list) -> DataFrame:
+    """Add `_range`: how many of the rising `bounds` are at most the key, by binary search.
 
-    def advance(reached: Column, step: Column) -> Column:
-        return F.when(key >= F.get(ordered, reached + step - 1), reached + step).otherwise(reached)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    Each step is a projection, which Spark compiles; a fold over the steps would be interpreted.
+    """
+    rows, reached, ordered = rows.withColumn("_range", F.lit(0)), F.col("_range"), F.lit(bounds)
+    for bit in range(len(bounds).bit_length(), -1, -1):
+        ahead = reached + 2**bit
+        step = F.when(key >= F.get(ordered, ahead - 1), ahead).otherwise(reached)
+        rows = rows.withColumn("_range", step)
+    return rows
