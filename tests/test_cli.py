@@ -54,7 +54,8 @@ def test_a_masked_feed_can_be_salted(spark, awkward_dir, tmp_path):
     salt_file, feed = tmp_path / "salt", str(tmp_path / "feed")
     salt_file.write_text("made-up\n")
     options = ["--checkpoint", str(tmp_path / "progress"), "--catch-up", f"--salt-file={salt_file}"]
-    main(["stream", "lake", "mask", table_path(awkward_dir, "patient_messages"), feed, *options])
+    messages = table_path(awkward_dir, "patient_messages")
+    main(["stream", str(tmp_path / "lake"), "mask", messages, feed, *options])
     hashes = {row.patient_id_hash for row in read_table(spark, feed).collect()}
     assert hashlib.sha256(b"made-upPAT_0").hexdigest() in hashes
 
