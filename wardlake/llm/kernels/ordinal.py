@@ -90,21 +90,23 @@ def _relevance(rows: SparseRows, grades: np.ndarray, levels: int, width: int) ->
     log ratio of a feature's rates (Wang and Manning, 2012) favours those that some grade lacks.
     """
     count, sizes = len(grades), np.bincount(grades, minlength=levels)
+    is_attested = np.bincount(rows.columns, minlength=width) >= _LEAST_ROWS
     sums, squares = (
-        np.array([moment.column_sums(grades == grade, width) for grade in np.flatnonzero(sizes)])
+        np.array([moment.column_sums(grades == g, width)[is_attested] for g in np.unique(grades)])
         for moment in (rows, replace(rows, values=np.square(rows.values, dtype=float)))
     )
     sizes = sizes[sizes > 0, None]
     overall = np.square(sums.sum(axis=0)) / count
     between = (np.square(sums) / sizes).sum(axis=0) - overall
     total = squares.sum(axis=0) - overall
-    explained = np.divide(between, total, out=np.zeros(width), where=total > 1e-9)
+    explained = np.divide(between, total, out=np.zeros_like(total), where=total > 1e-9)
     chance = _CHANCE_MARGIN * (levels - 1) / (count + _CHANCE_MARGIN * levels)
     spread = np.sqrt(np.maximum(total, 0) / count) + _LEAST_SPREAD
-    is_attested = np.bincount(rows.columns, minlength=width) >= _LEAST_ROWS
     rates = squares / sizes + 1 / count
     contrast = np.log(rates.max(axis=0) / rates.min(axis=0)) / np.log(_TELLING_RATIO)
-    return is_attested * contrast * np.sqrt(np.maximum(explained - chance, 0)) / spread
+    scales = np.zeros(width)
+    scales[is_attested] = contrast * np.sqrt(np.maximum(explained - chance, 0)) / spread
+    return scales
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
