@@ -1,7 +1,7 @@
 """Training, saving and scoring, checked by held-out accuracy and exact round trips."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date, timedelta
 from random import Random
@@ -343,6 +343,33 @@ def test_admissions_still_open_are_no_examples_but_label_earlier_ones(spark):
     assert list(map(tuple, found)) == [(2.0, 0, 0), (3.0, 1, 1)]
 
 
+def test_an_id_is_one_patient_if_a_name_or_an_age_dominates_its_admissions(spark):
+    # All names are made up for the test.
+    spellings = ["Ada Voss", "VOSS, ADA", 'Ada "Dee" Voss', "Ada Voss\t", "Ада Voss", None]
+    people = {
+        "LONG CHAIN": [(name, 70) for name in spellings * 2],
+        "NO AGES": [(name, None) for name in spellings],
+        "MISTYPED AGE": [("Ada Voss", 53), ("Voss, Ada", 35)],
+        "RENAMED": [("Ada Voss", 40), ("Ada Lund", 41), (None, -1), (None, 230)],
+        "RARELY NAMED": [("Ada Voss", None), (None, None), (" ", None), ("", None)],
+        "NOTHING KNOWN": [(None, None)] * 3,
+    }
+    shared = {
+        "N/A": [("Ada Voss", 41), ("Ben Lund", 79)],
+        "MOSTLY BLANK": [("Ada Voss", 41), ("Ben Lund", 79), *[(None, -1)] * 5],
+        "ONE AGE": [("Ada Voss", 41), ("Ben Lund", None), ("Cy Marsh", None)],
+        "NO NAMES": [(None, 5), (None, 41), (None, 79)],
+    }
+    records = [
+        patient(key, name=name, age=age, admission_date=date(2024, 1, 1) + timedelta(20 * no))
+        for key, visits in (people | shared).items()
+        for no, (name, age) in enumerate(visits)
+    ]
+    examples = dicts(admission_examples(frame_of(spark, records, BRONZE)))
+    kept = Counter(row["patient_id"] for row in examples)
+    assert kept == {key: len(visits) for key, visits in people.items()}
+
+
 def test_the_history_model_learns_a_planted_cause_and_skips_shared_ids(spark, lake, tmp_path):
     random, records = Random(12), []
     for no in range(900):

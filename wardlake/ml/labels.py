@@ -40,24 +40,45 @@ def admission_labels(bronze: DataFrame, within_days: int = 30) -> DataFrame:
     return _label_visits(_dated_records(bronze).select(*ADMISSION).distinct(), within_days)
 
 
-def admission_examples(bronze: DataFrame, within_days: int = 30, max_names: int = 3) -> DataFrame:
+def admission_examples(bronze: DataFrame, within_days: int = 30) -> DataFrame:
     """The labelled admissions that a model can learn from, each with its latest record's fields.
 
     Admissions less than `within_days` before the last load are left out. Their time to come back
     isn't over, and calling them negative would understate the risk. So are those under a blank id
-    or one with more than `max_names` names: the next admission there is somebody else's.
+    or one that several people share: the next admission there is somebody else's.
     """
     admissions = latest_per_key(_dated_records(bronze), ADMISSION, RECENCY)
     last_closed_day = F.date_sub(bronze.agg(F.max("ingestion_date")).scalar(), within_days)
-    names = F.size(F.collect_set(F.xxhash64("name")).over(Window.partitionBy(KEY)))
     return (
         _label_visits(admissions, within_days)
-        .withColumn("is_person", (F.col(KEY) != "") & (names <= max_names))
+        .withColumn("is_person", (F.col(KEY) != "") & _is_one_person())
         .where(F.col("is_person") & (F.col("admission_date") <= last_closed_day))
         .drop("is_person")
     )
 
 
+def _is_one_person() -> Column:
+    """Whether most of an id's known names agree, or most of its known ages, give or take a year.
+
+    Missing names and impossible ages say nothing, so an id with only those counts as one person.
+    """
+    of_id = Window.partitionBy(KEY)
+    name, age = _name_key(), F.when(F.col("age").between(0, 120), F.col("age"))
+    names, ages = F.count(name).over(of_id), F.count(age).over(of_id)
+    same_name = F.count_if(name == F.mode(name, deterministic=True).over(of_id)).over(of_id)
+    same_age = F.count_if(F.abs(age - F.mode(age, deterministic=True).over(of_id)) <= 1).over(of_id)
+    # A stray age or two can't vouch for a crowd of different names.
+    has_one_age = (2 * same_age > ages) & (2 * same_age >= names)
+    return (2 * same_name > names) | has_one_age | (names + ages == 0)
+
+
+def _name_key() -> Column:
+    """A name's sorted words, without punctuation or a quoted nickname; null if it has none."""
+    plain = F.regexp_replace("name", r'(?<=\s)"[^"]*"', "")
+    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))
+
+
 def _dated_records(bronze: DataFrame) -> DataFrame:
     return normalize_strings(require_keys(bronze, ADMISSION))
 
