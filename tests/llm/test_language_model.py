@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpora import documents, numbered, odd_rows, prose
 from tests.support import assert_same_rows, dicts, keyed
+from wardlake.llm import language_model
 from wardlake.llm.kernels import hmm
 from wardlake.llm.kernels.hmm import Hmm
 from wardlake.llm.language_model import train_language_model
@@ -73,6 +74,53 @@ def test_scores_equal_a_plain_computation_from_the_parameters(spark, as_if_large
     assert_same_rows(dicts(model.score(documents(spark, rows))), [plainly(row) for row in rows])
 
 
+def test_the_states_tell_words_apart_in_a_vocabulary_beyond_sixteen_bits(spark):
+    def text(kind, first):
+        return " ".join(f"{kind} {kind}{no}" for no in range(first, first + 100))
+
+    texts = [text(kind, first) for kind in "ab" for first in range(0, 35_000, 100)]
+    model = train_language_model(documents(spark, numbered(texts * 4)))
+    probes = documents(spark, numbered(["a a7 a a34999 a", "a b7 a b34999 a"]))
+    fitting, foreign = dicts(model.score(probes).orderBy("doc_id"))
+    assert fitting["base_score"] == pytest.approx(foreign["base_score"])
+    assert fitting["score"] > foreign["score"] + 1
+
+
+def test_tabled_words_are_trained_and_scored_as_in_one_whole_matrix(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BROADCAST_WORDS", 10)
+    monkeypatch.setattr(language_model, "_TOKENS_PER_SHARD", 500)
+    rows = numbered([*(prose(no, 80) for no in range(30)), *["x" * 500] * 4, None])
+    docs = documents(spark, rows).repartition(5)
+    before, after = (train_language_model(docs, states=3, iterations=no) for no in (0, 1))
+    counts = Counter(token for row in rows for token in tokens(row))
+    tabled = [row["word"] for row in dicts(after.vocabulary.tabled.orderBy("shard", "place"))]
+    words = [*after.vocabulary.words.to_pylist(), *tabled]
+    symbol_of = {END: 0} | {word.encode(): no for no, word in enumerate(words, start=2)}
+    assert tabled and symbol_of.keys() == {word for word, n in counts.items() if n >= 4}
+
+    def whole(model):
+        shards = [np.reshape(row.emissions, (-1, 3)).T for row in sorted(model.table.collect())]
+        return Hmm(model.hmm.transitions, np.hstack([model.hmm.emissions, *shards]))
+
+    symbols = np.array([symbol_of.get(token, 1) for row in rows for token in tokens(row)])
+    offsets = np.cumsum([0, *(len(tokens(row)) for row in rows)])
+    expected = Hmm(np.zeros((4, 3)), np.zeros((3, len(words) + 2)))
+    whole(before).add_expected_counts(symbols, offsets, expected)
+    rare = {word: n + 0.1 for word, n in counts.items() if word not in symbol_of}
+    priors = 0.1 * np.array([1, len(rare) + 1, *[1] * len(words)])
+    use = expected.emissions.sum(axis=1, keepdims=True) + 1
+    weights = expected.emissions + priors * use / use.sum()
+    assert whole(after).emissions == pytest.approx(weights / weights.sum(axis=1)[:, None], rel=1e-4)
+
+    rare_mass, all_mass = sum(rare.values()) + 0.1, counts.total() + 0.1 * (len(counts) + 1)
+    markov = whole(after).log_likelihoods(symbols, offsets) / math.log(10)
+    for row, score, got in zip(rows, markov, sorted(after.score(docs).collect()), strict=True):
+        choice = sum(math.log10(rare[t] / rare_mass) for t in tokens(row) if t in rare)
+        base = sum(math.log10((counts[t] + 0.1) / all_mass) for t in tokens(row))
+        assert (got.score, got.base_score) == pytest.approx((score + choice, base), rel=1e-9)
+        assert (got.n_known, got.train_tokens) == (len(tokens(row)), counts.total())
+
+
 def test_one_state_is_the_unigram_model(spark):
     docs = documents(spark, numbered([prose(no, 50) for no in range(20)]))
     for row in dicts(train_language_model(docs, states=1, iterations=1).score(docs)):

@@ -1,10 +1,13 @@
 """Score texts with a hidden Markov language model, trained by Baum-Welch on the whole corpus.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text.
-The states emit *symbols*: the end, each frequent word, and one symbol for all other words. Those
-share its probability by their own counts, which stay in a distributed table of any size. So the
-model is a distribution over the same tokens as the smoothed unigram model, and with one state it
-is that model.
+The states emit *symbols*: the end, each word seen often enough, and one symbol for all other words.
+Those share its probability by their own counts, which stay in a distributed table of any size. So
+the model is a distribution over the same tokens as the smoothed unigram model, and with one state
+it is that model.
+
+The emissions of the most frequent words are broadcast. Those of the remaining, *tabled* words stay
+in a table cut into shards, from which each block of texts is sent just the ones that it uses.
 """
 
 import logging
@@ -15,32 +18,43 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.documents import ids_and_texts
 from wardlake.llm.kernels.batches import Texts, list_array, offsets_of, text_slices
 from wardlake.llm.kernels.hmm import Hmm
-from wardlake.sources.scratch import store
+from wardlake.sources.scratch import short_lived_shuffles, store
 
 log = logging.getLogger(__name__)
 
-# A word with a symbol of its own has this many bytes at most, which bounds what is broadcast.
+# So many words of so many bytes are broadcast at most; further and longer ones are tabled.
+BROADCAST_WORDS = 65_534
 MAX_SYMBOL_BYTES = 64
 
 _END, _OTHER, _FIRST_WORD = range(3)
-_MAX_WORDS = 2**16 - _FIRST_WORD
+_RARE_BAND, _LONG_BAND = -2, -1
 _SLICE_BYTES = 2**22
+_BLOCK_BYTES = 2**24
+_TOKENS_PER_SHARD = 2**21
 _LEAST_TRANSITION = 1e-6
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The training counts: of the frequent `words` by symbol, and of the `others` as a table."""
+    """The training counts: of the frequent `words` by symbol, and of the rest as tables.
+
+    Each `tabled` word has a `place` in one of the `shards`; the `others` share one symbol.
+    """
 
     words: pa.Array
+    tabled: DataFrame
     others: DataFrame
     counts: np.ndarray
+    shards: int
+    tabled_tokens: int
+    distinct_tabled: int
     distinct_others: int
     smoothing: float
 
@@ -51,13 +65,22 @@ class Vocabulary:
         priors[_OTHER] *= self.distinct_others + 1
         return priors
 
+    @property
+    def tabled_mass(self) -> float:
+        """The counts and added counts of all tabled words together."""
+        return self.tabled_tokens + self.smoothing * self.distinct_tabled
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A vocabulary, and the hidden Markov model over its symbols."""
+    """A vocabulary, and the hidden Markov model over its symbols.
+
+    For each `shard` of tabled words, `table` has their `emissions` by place, then by state.
+    """
 
     vocabulary: Vocabulary
     hmm: Hmm
+    table: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
@@ -81,7 +104,8 @@ class LanguageModel:
                 F.sum(F.log10(F.col("count") / smoothing + 1)).alias("beyond_unknown"),
             )
         )
-        masses, train_tokens = vocabulary.counts + vocabulary.priors, int(vocabulary.counts.sum())
+        masses = vocabulary.counts + vocabulary.priors
+        train_tokens = int(vocabulary.counts.sum()) + vocabulary.tabled_tokens
         n_tokens, n_others, trained = F.col("n_tokens"), F.col("n_others"), int(train_tokens > 0)
         choice = n_others * math.log10(smoothing / masses[_OTHER]) + F.zeroifnull("beyond_unknown")
         return rows.join(known, "row", "left").select(
@@ -95,65 +119,86 @@ class LanguageModel:
 
     def _symbol_scores(self, docs: DataFrame) -> DataFrame:
         """The log10 probability of each text's symbols under both models, and its other words."""
-        masses = self.vocabulary.counts + self.vocabulary.priors
-        shared = docs.sparkSession.sparkContext.broadcast(
-            (self.vocabulary.words, np.log10(masses / masses.sum()), vars(self.hmm))
-        )
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words, log_shares, parameters = shared.value
-            for batch in text_slices(batches, _SLICE_BYTES):
-                symbols, offsets, others = _encode(batch["text"], words)
-                n_others = np.add.reduceat(symbols == _OTHER, offsets[:-1], dtype=np.int64)
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": np.diff(offsets),
-                    "n_others": n_others,
-                    "unigram": np.add.reduceat(log_shares[symbols], offsets[:-1]),
-                    "markov": Hmm(**parameters).log_likelihoods(symbols, offsets) / math.log(10),
-                    "others": list_array(offsets_of(n_others), others),
-                })
-
-        return ids_and_texts(docs).mapInArrow(
+        vocabulary, smoothing = self.vocabulary, self.vocabulary.smoothing
+        masses = vocabulary.counts + vocabulary.priors
+        all_mass = masses.sum() + vocabulary.tabled_mass
+        shared = docs.sparkSession.sparkContext.broadcast((masses, vars(self.hmm)))
+
+        def score(texts: pa.Table, uses: pa.Table) -> pa.Table:
+            of_frequent, parameters = shared.value
+            block = _Block.of(texts, uses, Hmm(**parameters))
+            symbols, offsets = block.symbols, block.offsets
+            shares = np.concatenate([of_frequent, _flat(uses["counts"]) + smoothing]) / all_mass
+            n_others = np.add.reduceat(symbols == _OTHER, offsets[:-1], dtype=np.int64)
+            others = texts["words"].combine_chunks().flatten().take(block.other_slots)
+            return pa.table({
+                "doc_id": texts["doc_id"],
+                "n_tokens": np.diff(offsets),
+                "n_others": n_others,
+                "unigram": np.add.reduceat(np.log10(shares)[symbols], offsets[:-1]),
+                "markov": block.hmm.log_likelihoods(symbols, offsets) / math.log(10),
+                "others": list_array(offsets_of(n_others), others),
+            })
+
+        texts, uses = _encode_blocks(docs, vocabulary)
+        return texts.groupBy("block").cogroup(_look_up(uses, self).groupBy("block")).applyInArrow(
             score,
             "doc_id long, n_tokens long, n_others long, unigram double, markov double, "
             "others array<string>",
         )
 
 
+@dataclass(frozen=True)
+class _Block:
+    """A block's texts as `symbols` of an `hmm` that has the block's tabled words added.
+
+    `other_slots` says which word of the block's list each use of the shared symbol stands for.
+    """
+
+    hmm: Hmm
+    symbols: np.ndarray
+    offsets: np.ndarray
+    other_slots: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Table, uses: pa.Table, hmm: Hmm) -> "_Block":
+        states, known = hmm.emissions.shape
+        packed, slots = Texts.of(texts["codes"].combine_chunks()), _flat(uses["slots"])
+        codes = packed.data.view("<u4")
+        symbol_of = np.arange(codes.max() + 1, dtype=np.int32)
+        symbol_of[known:] = _OTHER
+        symbol_of[known + slots] = known + np.arange(len(slots))
+        symbols = symbol_of[codes]
+        emissions = np.hstack([hmm.emissions, _flat(uses["emissions"]).reshape(-1, states).T])
+        extended = Hmm(hmm.transitions, np.ascontiguousarray(emissions))
+        return cls(extended, symbols, packed.offsets // 4, codes[symbols == _OTHER] - known)
+
+
 def train_language_model(
     docs: DataFrame,
     states: int = 8,
     iterations: int = 5,
-    max_words: int = _MAX_WORDS,
+    max_words: float = math.inf,
     min_count: int = 4,
     smoothing: float = 0.1,
     seed: int = 42,
 ) -> LanguageModel:
     """Count every token of `docs`, then run `iterations` passes of Baum-Welch over all of them.
 
-    At most `max_words` of the words seen `min_count` times get a symbol of their own. That bounds
-    the matrices, which are all that is gathered or broadcast. Repeated rows count each time.
+    Every word seen `min_count` times gets a symbol of its own, unless `max_words` asks for a
+    smaller model. What is gathered or broadcast is bounded. Repeated rows count each time.
     """
-    if not 0 <= max_words <= _MAX_WORDS or states < 1 or smoothing <= 0:
-        raise ValueError(f"need at most {_MAX_WORDS} words, a state, and positive smoothing")
-    texts = ids_and_texts(docs).select("text")
-    vocabulary = _count_words(texts, max_words, min_count, smoothing)
-    words = docs.sparkSession.sparkContext.broadcast(vocabulary.words)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            symbols, offsets, _ = _encode(batch["text"], words.value)
-            buffers = [None, pa.py_buffer((2 * offsets).astype(np.int32)), pa.py_buffer(symbols)]
-            packed = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
-            yield pa.record_batch([packed], ["symbols"])
-
-    sequences = store(texts.mapInArrow(encode, "symbols binary"), "symbols")
-    hmm = _initial_model(vocabulary, states, seed)
-    for iteration in range(iterations):
-        hmm = _maximise(_expected_counts(sequences, hmm), vocabulary.priors)
-        log.info("Finished pass %d of %d over the corpus", iteration + 1, iterations)
-    return LanguageModel(vocabulary, hmm)
+    if max_words < 0 or states < 1 or smoothing <= 0:
+        raise ValueError("need zero or more words, a state, and positive smoothing")
+    with short_lived_shuffles(docs.sparkSession):
+        texts = ids_and_texts(docs).select("text")
+        vocabulary = _count_words(texts, max_words, min_count, smoothing)
+        sequences, uses = _encode_blocks(docs, vocabulary)
+        model = _initial_model(vocabulary, states, seed)
+        for iteration in range(iterations):
+            model = _maximise(_expected_counts(sequences, uses, model), model)
+            log.info("Finished pass %d of %d over the corpus", iteration + 1, iterations)
+    return model
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -164,16 +209,57 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.filter(is_word), offsets_of(is_word)[split.offsets.to_numpy()]
 
 
-def _encode(texts: pa.Array, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The texts' symbols, where each text's symbols begin, and the words that aren't frequent."""
+def _encode(texts: pa.Array, frequent: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each text's packed 32-bit codes, and a list of the distinct words that aren't frequent.
+
+    The codes are the symbols of the end and the frequent words, followed by the list's slots.
+    """
     words, offsets = _words(texts)
     places = pc.index_in(words, frequent)
-    symbols = (places.fill_null(_OTHER - _FIRST_WORD).to_numpy() + _FIRST_WORD).astype("<u2")
-    ended = np.insert(symbols, offsets[1:], _END)
-    return ended, offsets + np.arange(len(offsets)), words.filter(places.is_null())
+    listed = words.filter(places.is_null()).dictionary_encode()
+    codes = places.fill_null(_OTHER - _FIRST_WORD).to_numpy() + _FIRST_WORD
+    codes[codes == _OTHER] = listed.indices.to_numpy() + _FIRST_WORD + len(frequent)
+    ended = np.insert(codes, offsets[1:], _END).astype("<u4")
+    starts = (4 * (offsets + np.arange(len(offsets)))).astype(np.int32)
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(ended)]
+    return pa.Array.from_buffers(pa.binary(), len(texts), buffers), listed.dictionary
+
+
+def _encode_blocks(docs: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, DataFrame]:
+    """The coded texts by `block`, and the tabled words that each block uses of each `shard`.
+
+    The first text of a block carries the block's list of `words`.
+    """
+    frequent = docs.sparkSession.sparkContext.broadcast(vocabulary.words)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(text_slices(batches, _BLOCK_BYTES), first):
+            codes, words = _encode(batch["text"], frequent.value)
+            yield pa.record_batch({
+                "block": np.full(len(batch), block),
+                "doc_id": batch["doc_id"],
+                "codes": codes,
+                "words": list_array(np.append(0, np.full(len(batch), len(words))), words),
+            })
+
+    schema = "block long, doc_id long, codes binary, words array<string>"
+    with short_lived_shuffles(docs.sparkSession):
+        texts = store(ids_and_texts(docs).mapInArrow(encode, schema), "symbols")
+        uses = (
+            texts.select("block", F.posexplode("words").alias("slot", "word"))
+            .join(vocabulary.tabled, "word")
+            .repartition("shard")
+            .groupBy("block", "shard")
+            .agg(F.collect_list(F.struct("slot", "place", "count")).alias("used"))
+            .select("block", "shard", "used.slot", "used.place", "used.count")
+        )
+        return texts, store(uses.toDF("block", "shard", "slots", "places", "counts"), "word-uses")
 
 
-def _count_words(texts: DataFrame, max_words: int, min_count: int, smoothing: float) -> Vocabulary:
+def _count_words(
+    texts: DataFrame, max_words: float, min_count: int, smoothing: float
+) -> Vocabulary:
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 * _SLICE_BYTES):
             counted = pc.value_counts(_words(batch["text"])[0])
@@ -182,65 +268,152 @@ def _count_words(texts: DataFrame, max_words: int, min_count: int, smoothing: fl
     partial = texts.mapInArrow(count_batches, "word string, count long")
     counts = store(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
 
-    # A histogram of the counts gives the threshold for a symbol without sorting the vocabulary.
-    is_eligible = (F.col("count") >= min_count) & (F.octet_length("word") <= MAX_SYMBOL_BYTES)
-    band = F.when(is_eligible, F.floor(16 * F.log2("count"))).otherwise(-1)
+    # A histogram of the counts gives the thresholds without sorting the vocabulary.
+    band = (
+        F.when(F.col("count") < min_count, _RARE_BAND)
+        .when(F.octet_length("word") > MAX_SYMBOL_BYTES, _LONG_BAND)
+        .otherwise(F.floor(16 * F.log2("count")))
+    )
     bands = counts.groupBy(band).agg(F.count("*"), F.sum("count")).collect()
-    lowest, distinct, tokens = math.inf, 0, 0
-    for level, words_in_band, tokens_in_band in sorted(bands, reverse=True):
-        distinct, tokens = distinct + words_in_band, tokens + tokens_in_band
-        if level >= 0 and distinct <= max_words:
-            lowest = level
-
+    lowest, lowest_tabled, distinct = math.inf, math.inf, 0
+    for level, words_in_band, _ in sorted(bands, reverse=True):
+        distinct += words_in_band
+        if level > _RARE_BAND and distinct <= max_words:
+            lowest_tabled = level
+            if level > _LONG_BAND and distinct <= BROADCAST_WORDS:
+                lowest = level
+    levels, words, tokens = np.array(bands, np.int64).reshape(-1, 3).T
+    is_other = levels < lowest_tabled
+    is_tabled = ~is_other & (levels < lowest)
+
+    # Shards grow in number with the corpus, which bounds both their words and the uses of those.
+    shards = int(tokens.sum()) // _TOKENS_PER_SHARD + 1
+    tabled = (
+        counts.where((band >= lowest_tabled) & (band < lowest))
+        .withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(shards)))
+        .withColumn("place", F.row_number().over(Window.partitionBy("shard").orderBy("word")) - 1)
+    )
     frequent = counts.where(band >= lowest).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
     of_words = frequent["count"].to_numpy()
     return Vocabulary(
         words=frequent["word"].combine_chunks().cast(pa.string()),
-        others=counts.where(band < lowest),
-        counts=np.concatenate([[texts.count(), tokens - of_words.sum()], of_words]),
-        distinct_others=distinct - len(frequent),
+        tabled=store(tabled, "tabled-words"),
+        others=counts.where(band < lowest_tabled),
+        counts=np.concatenate([[texts.count(), tokens[is_other].sum()], of_words]),
+        shards=shards,
+        tabled_tokens=int(tokens[is_tabled].sum()),
+        distinct_tabled=int(words[is_tabled].sum()),
+        distinct_others=int(words[is_other].sum()),
         smoothing=smoothing,
     )
 
 
-def _initial_model(vocabulary: Vocabulary, states: int, seed: int) -> Hmm:
+def _initial_model(vocabulary: Vocabulary, states: int, seed: int) -> LanguageModel:
     """Persistent states with randomly tilted word shares, which soon settle on kinds of text."""
     tilt = np.random.default_rng(seed).exponential(size=(len(vocabulary.counts), states)).T
     transitions = np.eye(states + 1, states) + 0.05 / states
-    return Hmm(_shares(transitions), _shares((vocabulary.counts + vocabulary.priors) * tilt))
+    weights, smoothing = (vocabulary.counts + vocabulary.priors) * tilt, vocabulary.smoothing
+    totals = weights.sum(axis=1) + vocabulary.tabled_mass
+
+    def tilted(words: pa.Table) -> pa.Table:
+        shard = words["shard"][0].as_py()
+        masses = words.sort_by("place")["count"].to_numpy()[:, None] + smoothing
+        drawn = masses * np.random.default_rng([seed, shard + 1]).exponential(
+            size=(len(masses), states)
+        )
+        emissions = _shares(drawn.T).T * masses.sum() / totals
+        return pa.table({"shard": [shard], "emissions": _lists(emissions, [len(masses)])})
+
+    by_shard = vocabulary.tabled.drop("word").groupBy("shard")
+    table = by_shard.applyInArrow(tilted, "shard long, emissions array<float>")
+    return LanguageModel(vocabulary, Hmm(_shares(transitions), weights / totals[:, None]), table)
+
+
+def _look_up(uses: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the `emissions` of the words at each row's `places` in its `shard`."""
+    states = len(model.hmm.emissions)
+
+    def look_up(wanted: pa.Table, shard: pa.Table) -> pa.Table:
+        found = _flat(shard["emissions"]).reshape(-1, states)[_flat(wanted["places"])]
+        return wanted.append_column("emissions", _lists(found, _sizes(wanted["places"])))
+
+    paired = uses.groupBy("shard").cogroup(model.table.groupBy("shard"))
+    return paired.applyInArrow(look_up, f"{uses.schema.toDDL()}, emissions array<float>")
 
 
-def _expected_counts(sequences: DataFrame, hmm: Hmm) -> Hmm:
-    """The expectation step: every task adds up its counts, and Spark sums them by parameter."""
-    states, symbols = hmm.emissions.shape
-    parameters = {name: np.ascontiguousarray(m, np.float32) for name, m in vars(hmm).items()}
+def _expected_counts(sequences: DataFrame, uses: DataFrame, model: LanguageModel) -> DataFrame:
+    """The expectation step: every block adds up its `counts`, and Spark sums them by `shard`.
+
+    The shards below 0 hold, end to end, the counts of the broadcast symbols, of the transitions,
+    and of all tabled words together.
+    """
+    (states, known), shards = model.hmm.emissions.shape, model.vocabulary.shards
+    parameters = {name: np.ascontiguousarray(m, np.float32) for name, m in vars(model.hmm).items()}
     shared = sequences.sparkSession.sparkContext.broadcast(parameters)
-    names = [f"state_{no}" for no in range(states)]
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Hmm(np.zeros((states + 1, states)), np.zeros((states, symbols)))
-        for batch in batches:
-            packed = Texts.of(batch["symbols"])
-            model = Hmm(**shared.value)
-            model.add_expected_counts(packed.data.view("<u2"), packed.offsets // 2, counts)
-        table = np.hstack([counts.emissions, counts.transitions.T])
-        used = np.flatnonzero(table.any(axis=0))
-        yield pa.record_batch([used, *table.take(used, axis=1)], ["entry", *names])
-
-    schema = ", ".join(["entry long", *(f"{name} double" for name in names)])
-    totals = sequences.mapInArrow(expect, schema).groupBy("entry").sum(*names).toArrow()
+
+    def expect(texts: pa.Table, used: pa.Table) -> pa.Table:
+        block = _Block.of(texts, used, Hmm(**shared.value))
+        counts = Hmm(np.zeros((states + 1, states)), np.zeros(block.hmm.emissions.shape))
+        block.hmm.add_expected_counts(block.symbols, block.offsets, counts)
+        frequent, tabled = np.split(counts.emissions.T, [known])
+        common = np.vstack([frequent, counts.transitions, tabled.sum(axis=0)])
+        parts, places = np.divmod(np.arange(len(common), dtype=np.int32), len(common) // shards + 1)
+        sizes = np.append(np.bincount(parts), _sizes(used["places"]))
+        return pa.table({
+            "shard": np.append(np.unique(parts) - shards, used["shard"].to_numpy()),
+            "places": list_array(offsets_of(sizes), np.append(places, _flat(used["places"]))),
+            "counts": _lists(np.vstack([common, tabled]), sizes),
+        })
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        places, counts = _flat(rows["places"]), _flat(rows["counts"]).reshape(-1, states)
+        sums = np.column_stack([np.bincount(places, of_state) for of_state in counts.T])
+        return pa.table({"shard": rows["shard"][:1], "counts": _lists(sums, [len(sums)])})
+
+    used = _look_up(uses.drop("counts"), model).groupBy("block")
+    blocks = sequences.select("block", "codes").groupBy("block").cogroup(used)
+    partial = blocks.applyInArrow(expect, "shard long, places array<int>, counts array<float>")
+    totals = partial.groupBy("shard").applyInArrow(add_up, "shard long, counts array<float>")
+    totals = store(totals, "state-counts")
     shared.destroy()
-    table = np.zeros((states, symbols + states + 1))
-    table[:, totals["entry"].to_numpy()] = [column.to_numpy() for column in totals.columns[1:]]
-    return Hmm(table[:, symbols:].T, table[:, :symbols])
+    return totals
 
 
-def _maximise(counts: Hmm, priors: np.ndarray) -> Hmm:
+def _maximise(counts: DataFrame, model: LanguageModel) -> LanguageModel:
     """The maximisation step. The states share the added counts by how much they are used."""
-    use = counts.emissions.sum(axis=1, keepdims=True) + 1
-    transitions = _shares(_shares(counts.transitions + 0.01) + _LEAST_TRANSITION)
-    return Hmm(transitions, _shares(counts.emissions + priors * use / use.sum()))
+    vocabulary, (states, known) = model.vocabulary, model.hmm.emissions.shape
+    gathered = _flat(counts.where(F.col("shard") < 0).toArrow().sort_by("shard")["counts"])
+    common = np.zeros((known + states + 2, states))
+    common.flat[: len(gathered)] = gathered
+    frequent, moves, tabled = common[:known], common[known:-1], common[-1]
+
+    use = frequent.sum(axis=0) + tabled + 1
+    weights = frequent + vocabulary.priors[:, None] * use / use.sum()
+    added = vocabulary.smoothing * use / use.sum()
+    totals = weights.sum(axis=0) + tabled + added * vocabulary.distinct_tabled
+
+    def emission(count: Column, entry: Column) -> Column:
+        prior, total = (F.lit(values.tolist())[entry % states] for values in (added, totals))
+        return ((count + prior) / total).cast("float")
+
+    emissions = F.transform("counts", emission).alias("emissions")
+    table = counts.where(F.col("shard") >= 0).select("shard", emissions)
+    transitions = _shares(_shares(moves + 0.01) + _LEAST_TRANSITION)
+    return LanguageModel(vocabulary, Hmm(transitions, (weights / totals).T), table)
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
+def _sizes(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().value_lengths().to_numpy()
+
+
+def _lists(rows: np.ndarray, sizes: np.ndarray | list[int]) -> pa.ListArray:
+    """A column of lists, each with the values of so many consecutive `rows`."""
+    return list_array(offsets_of(sizes) * rows.shape[1], rows.astype(np.float32).ravel())
 
 
 def _shares(rows: np.ndarray) -> np.ndarray:
