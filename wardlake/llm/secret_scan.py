@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlake.llm.documents import document_key, draw, least_draws, whole_text
@@ -84,25 +85,45 @@ def fit_tagger(
     return fit_crf(features.T.copy(), tags.T.copy(), 2**FEATURE_BITS, penalty, iterations)
 
 
-def weak_examples(
-    docs: DataFrame, count: int = 800, max_chars: int = 3000, seed: int = 42
-) -> DataFrame:
+def weak_examples(docs: DataFrame, count: int = 800, seed: int = 42) -> DataFrame:
     """Make `count` examples for `fit_tagger` out of a corpus that nobody has labelled.
 
-    Each is a random document's first `max_chars` characters, with invented secrets and decoys put
-    in. What the fixed patterns match in it is labelled as secret too.
+    Each is a whole random document, with invented secrets and decoys put in. What the fixed
+    patterns match in it is labelled as secret too. Tasks do the labelling; no text is gathered.
     """
-    excerpts = docs.select(draw(document_key(), seed), F.left(whole_text(), F.lit(max_chars)))
-    sample = least_draws(excerpts.toDF("draw", "text"), count).collect()
-    rng, examples = Random(seed), []
-    for background in islice(cycle([row.text for row in sample] or [""]), count):
-        text, spans = planted(background, rng)
-        for pattern in PATTERNS:
-            for start, end in (match.span(match.lastindex or 0) for match in pattern.matches(text)):
-                if all(end <= known[0] or known[1] <= start for known in spans):
-                    spans.append((start, end))
-        examples.append({"text": text, "secrets": spans})
-    return frame_of(docs.sparkSession, examples, StructType.fromDDL(_EXAMPLE))
+    spark, text = docs.sparkSession, whole_text()
+    drawn = docs.select(draw(document_key(), seed), F.xxhash64(text), text)
+    drawn = drawn.toDF("draw", "digest", "text")
+    sample = sorted(least_draws(drawn.drop("text"), count).collect())
+    numbered = [{"no": no, **row.asDict()} for no, row in enumerate(islice(cycle(sample), count))]
+    if numbered:
+        chosen = frame_of(spark, numbered, StructType.fromDDL("no long, draw long, digest long"))
+        backgrounds = drawn.join(F.broadcast(chosen), ["draw", "digest"]).dropDuplicates(["no"])
+    else:
+        backgrounds = spark.range(count).select(F.col("id").alias("no"), F.lit("").alias("text"))
+    schema = to_arrow_schema(StructType.fromDDL(_EXAMPLE))
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            rows = batch.to_pylist()
+            examples = [_example(row["text"], Random(f"{seed}:{row['no']}")) for row in rows]
+            yield pa.RecordBatch.from_pylist(examples, schema)
+
+    return backgrounds.select("no", "text").mapInArrow(label, _EXAMPLE)
+
+
+def _example(background: str, rng: Random) -> dict:
+    """The text with secrets planted, and their spans followed by those of other pattern matches."""
+    text, spans = planted(background, rng)
+    is_secret = np.zeros(len(text), bool)
+    for start, end in spans:
+        is_secret[start:end] = True
+    for pattern in PATTERNS:
+        for start, end in (match.span(match.lastindex or 0) for match in pattern.matches(text)):
+            if not is_secret[start:end].any():
+                is_secret[start:end] = True
+                spans.append((start, end))
+    return {"text": text, "secrets": spans}
 
 
 def _features(shapes: Shapes) -> np.ndarray:
