@@ -1,9 +1,11 @@
 import math
+import re
 from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpora import documents, numbered, odd_rows, prose
 from tests.support import assert_same_rows, dicts, keyed
@@ -12,6 +14,8 @@ from wardlake.llm.kernels import hmm
 from wardlake.llm.kernels.hmm import Hmm
 from wardlake.llm.language_model import train_language_model
 from wardlake.llm.queries import language_model_scores
+from wardlake.sources.files import Files, base_name
+from wardlake.sources.scratch import store
 
 END = b""
 
@@ -121,6 +125,35 @@ def test_tabled_words_are_trained_and_scored_as_in_one_whole_matrix(spark, monke
         assert (got.n_known, got.train_tokens) == (len(tokens(row)), counts.total())
 
 
+def test_neither_training_nor_scoring_shuffles_the_texts(spark, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **options):
+        writer._df.explain("formatted")
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    docs = documents(spark, numbered([prose(no, 50) for no in range(20)]))
+    store(train_language_model(docs, iterations=1).score(docs), "scores")
+    plans = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans)
+    assert "codes#" in plans and shuffled
+    assert [columns for columns in shuffled if "codes#" in columns] == []
+
+
+def test_training_leaves_only_the_tables_that_its_model_reads(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("wardlake.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    docs = store(documents(spark, numbered([prose(no, 50) for no in range(20)])), "documents")
+    files, folder = Files(spark), str(tmp_path)
+    before, catalogued = set(files.children(folder)), spark.catalog.listTables()
+    model = train_language_model(docs, iterations=3)
+    after = set(files.children(folder))
+    left = sorted(base_name(path).rpartition("-")[0] for path in after - before)
+    assert left == ["wardlake-state-counts", "wardlake-tabled-words", "wardlake-word-counts"]
+    assert before <= after and spark.catalog.listTables() == catalogued
+    assert len(model.score(docs).collect()) == 20
+
+
 def test_one_state_is_the_unigram_model(spark):
     docs = documents(spark, numbered([prose(no, 50) for no in range(20)]))
     for row in dicts(train_language_model(docs, states=1, iterations=1).score(docs)):

@@ -6,14 +6,17 @@ matrices carries the exact state distribution across the cuts, so cutting change
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
 from wardlake.llm.kernels.batches import Lockstep, offsets_of, portions
 
 PIECE_SYMBOLS = 2048
-# The most values in one array of states by symbols, unless a single sequence needs more.
+# The most values in one array of states by symbols, and so many as stay in the CPU's cache.
 _WORKING_VALUES = 2**22
+_CACHED_VALUES = 2**16
 
 
 @dataclass(frozen=True)
@@ -27,10 +30,9 @@ class Hmm:
         """The natural log of the probability of each sequence; none may be empty."""
         totals = np.zeros(len(offsets) - 1)
         for pieces in self._pieces(symbols, offsets):
-            log_scales = np.log(self._forward(pieces)[2])
             of_lane = np.zeros(len(pieces.sequences))
-            for step in pieces.steps:
-                of_lane[: step.stop - step.start] += log_scales[step]
+            for _, _, scales in self._forward(pieces):
+                of_lane[: len(scales)] += np.log(scales)
             totals += np.bincount(pieces.sequences, of_lane, len(totals))
         return totals
 
@@ -38,74 +40,86 @@ class Hmm:
         """Add to `counts` how often the sequences are expected to use each parameter."""
         moves = self.transitions[:-1]
         for pieces in self._pieces(symbols, offsets):
-            emitted, forward, scales, final = self._forward(pieces)
-            emitted /= scales
-            backward = pieces.after / (pieces.after * final).sum(axis=0)
-            pairs = np.zeros(self.transitions.shape)
-            for no, step in reversed(list(enumerate(pieces.steps))):
-                lanes = step.stop - step.start
-                ahead = emitted[:, step] * backward[:, :lanes]
-                forward[:, step] *= backward[:, :lanes]
-                behind = forward[:, pieces.steps[no - 1]] if no else pieces.before
+            steps, pairs = list(self._forward(pieces)), np.zeros(self.transitions.shape)
+            backward, occupied = pieces.after[:, :0], []
+            while steps:
+                ahead, forward, scales = steps.pop()
+                continued, lanes = backward.shape[1], len(scales)
+                if continued < lanes:
+                    after = pieces.after[:, continued:lanes]
+                    ending = after / np.add.accumulate(after * forward[:, continued:])[-1]
+                    backward = np.concatenate([backward, ending], axis=1)
+                ahead /= scales
+                ahead *= backward
+                forward *= backward
+                occupied.append(forward)
+                behind = steps[-1][1] if steps else pieces.before
                 pairs[: len(behind)] += behind[:, :lanes] @ ahead.T
-                backward[:, :lanes] = moves @ ahead
+                backward = moves @ ahead
             counts.transitions[:] += pairs * self.transitions
-            for of_state, occupancy in zip(counts.emissions, forward):
-                of_state += np.bincount(pieces.symbols, occupancy, len(of_state))
+            pieces.tally(occupied[::-1], counts.emissions)
 
-    def _forward(self, pieces: "_Pieces") -> tuple[np.ndarray, ...]:
-        """Emission probabilities, scaled forward values, their scales, and each piece's last."""
-        emitted = self.emissions.take(pieces.symbols, axis=1)
-        forward, scales = np.empty_like(emitted), np.empty_like(emitted[0])
+    @cached_property
+    def _by_symbol(self) -> np.ndarray:
+        """The emissions with each symbol's side by side, so that one memory access gets them."""
+        return np.ascontiguousarray(self.emissions.T)
+
+    def _emitted(self, symbols: np.ndarray) -> np.ndarray:
+        return self._by_symbol.take(symbols, axis=0).T.copy()
+
+    def _forward(self, pieces: "_Pieces") -> Iterator[tuple[np.ndarray, ...]]:
+        """For each step, its emission probabilities, scaled forward values, and their scales."""
         predicted, onward = self.transitions.T @ pieces.before, self.transitions[:-1].T.copy()
-        final = np.empty_like(predicted)
         for step in pieces.steps:
-            current = final[:, : step.stop - step.start]
-            np.multiply(predicted[:, : current.shape[1]], emitted[:, step], out=current)
-            current /= np.add.reduce(current, axis=0, out=scales[step])
-            forward[:, step] = current
+            emitted = self._emitted(pieces.symbols[step])
+            current = predicted[:, : emitted.shape[1]] * emitted
+            scales = np.add.reduce(current, axis=0)
+            current /= scales
             predicted = onward @ current
-        return emitted, forward, scales, final
+            yield emitted, current, scales
 
     def _pieces(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator["_Pieces"]:
-        """The sequences cut up, in bounded groups of about equal length."""
+        """The sequences cut up, in bounded groups of pieces of about equal length."""
         states, lengths = len(self.emissions), np.diff(offsets)
         by_length = np.argsort(lengths, kind="stable")
-        for group in portions(lengths[by_length], _WORKING_VALUES // states):
-            counts = -(-lengths[by_length[group]] // PIECE_SYMBOLS)
-            sequences = np.repeat(by_length[group], counts)
-            numbers = np.arange(len(sequences)) - np.repeat(offsets_of(counts)[:-1], counts)
-            starts = offsets[sequences] + numbers * PIECE_SYMBOLS
-            sizes = np.minimum(PIECE_SYMBOLS, offsets[sequences + 1] - starts)
-
-            before = np.zeros((states + 1, len(sequences)), self.emissions.dtype)
-            before[-1], after = numbers == 0, np.ones_like(before[:-1])
-            cut = np.flatnonzero(lengths[sequences] > PIECE_SYMBOLS)
-            spans = self._spans(symbols, Lockstep.of(starts[cut], sizes[cut]), numbers[cut] == 0)
-            joints = np.flatnonzero(numbers[cut])
-            for no in joints:
-                entering = before[:-1, cut[no - 1]] + before[-1, cut[no - 1]]
-                before[:-1, cut[no]] = _normalised(entering @ spans[no - 1])
-            for no in joints[::-1]:
-                after[:, cut[no - 1]] = _normalised(spans[no] @ after[:, cut[no]])
-
-            walk = Lockstep.of(starts, sizes)
-            lanes, walked = walk.lanes, symbols[walk.items].astype(np.intp)
+        counts = -(-lengths[by_length] // PIECE_SYMBOLS)
+        sequences = np.repeat(by_length, counts)
+        numbers = np.arange(len(sequences)) - np.repeat(offsets_of(counts)[:-1], counts)
+        starts = offsets[sequences] + numbers * PIECE_SYMBOLS
+        sizes = np.minimum(PIECE_SYMBOLS, offsets[sequences + 1] - starts)
+
+        before = np.zeros((states + 1, len(sequences)), self.emissions.dtype)
+        before[-1], after = numbers == 0, np.ones_like(before[:-1])
+        cut = np.flatnonzero(lengths[sequences] > PIECE_SYMBOLS)
+        spans = self._spans(symbols, Lockstep.of(starts[cut], sizes[cut]), numbers[cut] == 0)
+        joints = np.flatnonzero(numbers[cut])
+        for no in joints:
+            entering = before[:-1, cut[no - 1]] + before[-1, cut[no - 1]]
+            before[:-1, cut[no]] = _normalised(entering @ spans[no - 1])
+        for no in joints[::-1]:
+            after[:, cut[no - 1]] = _normalised(spans[no] @ after[:, cut[no]])
+
+        by_size = np.argsort(-sizes, kind="stable")
+        for group in portions(sizes[by_size], _WORKING_VALUES // states):
+            walk = Lockstep.of(starts[by_size[group]], sizes[by_size[group]])
+            lanes, walked = by_size[group][walk.lanes], symbols[walk.items].astype(np.intp)
             yield _Pieces(sequences[lanes], walk.steps, walked, before[:, lanes], after[:, lanes])
 
     def _spans(self, symbols: np.ndarray, walk: Lockstep, is_first: np.ndarray) -> np.ndarray:
         """For each piece and up to a factor, the chance of its symbols and its last state, given
         the state before it. A sequence's first piece is entered from the start instead.
         """
-        moves, start = self.transitions[:-1], self.transitions[-1]
-        predicted = np.where(is_first[walk.lanes, None, None], start, moves)
-        spans, emitted = np.empty_like(predicted), self.emissions.T[symbols[walk.items], None]
-        for step in walk.steps:
-            current = spans[: step.stop - step.start]
-            np.multiply(predicted[: len(current)], emitted[step], out=current)
-            current /= np.add.reduce(current, axis=(1, 2), keepdims=True)
-            predicted = (current.reshape(-1, len(moves)) @ moves).reshape(current.shape)
-        return spans[np.argsort(walk.lanes)]
+        onward, start = self.transitions[:-1].T.copy(), self.transitions[-1]
+        # Indexed by last state, state before, and piece: the longest axis is the innermost.
+        predicted = np.where(is_first[walk.lanes], start[:, None, None], onward[:, :, None])
+        spans, walked = np.empty_like(predicted), symbols[walk.items]
+        running = [*(step.stop - step.start for step in walk.steps), 0]
+        for step, (lanes, continued) in zip(walk.steps, pairwise(running)):
+            current = predicted[..., :lanes] * self._emitted(walked[step])[:, None]
+            current /= np.add.reduce(np.add.reduce(current, axis=1).T.copy(), axis=1)
+            spans[..., continued:lanes] = current[..., continued:]
+            predicted = (onward @ current.reshape(len(onward), -1)).reshape(current.shape)
+        return spans.T.copy()[np.argsort(walk.lanes)]
 
 
 @dataclass(frozen=True)
@@ -118,6 +132,13 @@ class _Pieces:
     before: np.ndarray
     after: np.ndarray
 
+    def tally(self, values: list[np.ndarray], totals: np.ndarray) -> None:
+        """Add each step's `values[state, lane]` to `totals[state, symbol]`."""
+        for run in portions([of_step.size for of_step in values], _CACHED_VALUES):
+            symbols = self.symbols[self.steps[run.start].start : self.steps[run.stop - 1].stop]
+            for of_state, added in zip(totals, np.concatenate(values[run], 1, dtype=totals.dtype)):
+                np.add.at(of_state, symbols, added)
+
 
 def _normalised(values: np.ndarray) -> np.ndarray:
     return values / values.sum()

@@ -8,12 +8,15 @@ it is that model.
 
 The emissions of the most frequent words are broadcast. Those of the remaining, *tabled* words stay
 in a table cut into shards, from which each block of texts is sent just the ones that it uses.
+The texts themselves are stored in buckets and never shuffled. What passes between blocks and shards
+is packed into binary values, which Spark copies whole where it would convert arrays item by item.
 """
 
 import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +24,12 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from wardlake.llm.documents import ids_and_texts
 from wardlake.llm.kernels.batches import Texts, list_array, offsets_of, text_slices
 from wardlake.llm.kernels.hmm import Hmm
-from wardlake.sources.scratch import short_lived_shuffles, store
+from wardlake.sources.scratch import WorkingTables, short_lived_shuffles, store
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +43,15 @@ _SLICE_BYTES = 2**22
 _BLOCK_BYTES = 2**24
 _TOKENS_PER_SHARD = 2**21
 _LEAST_TRANSITION = 1e-6
+_SPARK_HASH_SEED = 42
+_PACKED = {
+    "slots": "<i4",
+    "places": "<i4",
+    "seen_slots": "<i4",
+    "seen": "<i8",
+    "emissions": "<f4",
+    "counts": "<f4",
+}
 
 
 @dataclass(frozen=True)
@@ -90,88 +103,74 @@ class LanguageModel:
         text is its end token alone. Repeated rows and rows without an id are scored like any.
         After training on no rows, all tokens are the one unknown token, and both scores are 0.
         """
-        vocabulary, smoothing = self.vocabulary, self.vocabulary.smoothing
-        # Row numbers differ between attempts of a task, so they are stored before they are used.
-        rows = self._symbol_scores(docs).withColumn("row", F.monotonically_increasing_id())
-        rows = store(rows, "symbol-scores")
-        # The frequent words, which would swamp their tasks, take no part in this join.
-        known = (
-            rows.select("row", F.explode_outer("others").alias("word"))
-            .join(vocabulary.others, "word")
-            .groupBy("row")
-            .agg(
-                F.count("*").alias("n_found"),
-                F.sum(F.log10(F.col("count") / smoothing + 1)).alias("beyond_unknown"),
-            )
-        )
+        spark, vocabulary, smoothing = docs.sparkSession, self.vocabulary, self.vocabulary.smoothing
         masses = vocabulary.counts + vocabulary.priors
+        all_mass, other_mass = masses.sum() + vocabulary.tabled_mass, masses[_OTHER]
         train_tokens = int(vocabulary.counts.sum()) + vocabulary.tabled_tokens
-        n_tokens, n_others, trained = F.col("n_tokens"), F.col("n_others"), int(train_tokens > 0)
-        choice = n_others * math.log10(smoothing / masses[_OTHER]) + F.zeroifnull("beyond_unknown")
-        return rows.join(known, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (trained * (n_tokens - n_others + F.zeroifnull("n_found"))).alias("n_known"),
-            F.lit(train_tokens).cast("long").alias("train_tokens"),
-            (F.col("unigram") + choice if trained else F.lit(0.0)).alias("base_score"),
-            (F.col("markov") + choice if trained else F.lit(0.0)).alias("score"),
-        )
-
-    def _symbol_scores(self, docs: DataFrame) -> DataFrame:
-        """The log10 probability of each text's symbols under both models, and its other words."""
-        vocabulary, smoothing = self.vocabulary, self.vocabulary.smoothing
-        masses = vocabulary.counts + vocabulary.priors
-        all_mass = masses.sum() + vocabulary.tabled_mass
-        shared = docs.sparkSession.sparkContext.broadcast((masses, vars(self.hmm)))
+        shared = spark.sparkContext.broadcast((vocabulary.counts, _parameters(self.hmm, float)))
 
         def score(texts: pa.Table, uses: pa.Table) -> pa.Table:
             of_frequent, parameters = shared.value
-            block = _Block.of(texts, uses, Hmm(**parameters))
-            symbols, offsets = block.symbols, block.offsets
-            shares = np.concatenate([of_frequent, _flat(uses["counts"]) + smoothing]) / all_mass
-            n_others = np.add.reduceat(symbols == _OTHER, offsets[:-1], dtype=np.int64)
-            others = texts["words"].combine_chunks().flatten().take(block.other_slots)
+            block = _Block.of(texts, uses, *parameters)
+            seen = np.pad(of_frequent, (0, len(block.symbol_of) - len(of_frequent)))
+            seen[len(of_frequent) + _unpacked(uses, "seen_slots")] = _unpacked(uses, "seen")
+            choices = np.where(block.symbol_of == _OTHER, (seen + smoothing) / other_mass, 1)
+            markov = block.hmm.log_likelihoods(block.symbols, block.offsets) / math.log(10)
             return pa.table({
                 "doc_id": texts["doc_id"],
-                "n_tokens": np.diff(offsets),
-                "n_others": n_others,
-                "unigram": np.add.reduceat(np.log10(shares)[symbols], offsets[:-1]),
-                "markov": block.hmm.log_likelihoods(symbols, offsets) / math.log(10),
-                "others": list_array(offsets_of(n_others), others),
+                "n_tokens": np.diff(block.offsets),
+                "n_known": block.sums(np.minimum(seen, 1)),
+                "base_score": block.sums(np.log10((seen + smoothing) / all_mass)),
+                "score": markov + block.sums(np.log10(choices)),
             })
 
-        texts, uses = _encode_blocks(docs, vocabulary)
-        return texts.groupBy("block").cogroup(_look_up(uses, self).groupBy("block")).applyInArrow(
-            score,
-            "doc_id long, n_tokens long, n_others long, unigram double, markov double, "
-            "others array<string>",
+        words = vocabulary.tabled.unionByName(vocabulary.others, allowMissingColumns=True)
+        with short_lived_shuffles(spark):
+            texts, uses = _encode_blocks(docs, vocabulary, words, WorkingTables(spark))
+            uses = store(uses, "word-uses")
+        used = _look_up(uses.drop("seen_slots", "seen"), self).unionByName(
+            uses.select("block", "seen_slots", "seen"), allowMissingColumns=True
+        )
+        scores = texts.groupBy("block").cogroup(used.groupBy("block")).applyInArrow(
+            score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        )
+        return scores.select(
+            "doc_id",
+            "n_tokens",
+            "n_known",
+            F.lit(train_tokens).cast("long").alias("train_tokens"),
+            *(name if train_tokens else F.lit(0.0).alias(name) for name in ("base_score", "score")),
         )
 
 
 @dataclass(frozen=True)
 class _Block:
-    """A block's texts as `symbols` of an `hmm` that has the block's tabled words added.
-
-    `other_slots` says which word of the block's list each use of the shared symbol stands for.
-    """
+    """A block's coded texts, and each code's symbol in an `hmm` with its tabled words added."""
 
     hmm: Hmm
-    symbols: np.ndarray
+    codes: np.ndarray
     offsets: np.ndarray
-    other_slots: np.ndarray
+    symbol_of: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Table, uses: pa.Table, hmm: Hmm) -> "_Block":
-        states, known = hmm.emissions.shape
-        packed, slots = Texts.of(texts["codes"].combine_chunks()), _flat(uses["slots"])
-        codes = packed.data.view("<u4")
-        symbol_of = np.arange(codes.max() + 1, dtype=np.int32)
+    def of(
+        cls, texts: pa.Table, uses: pa.Table, transitions: np.ndarray, frequent: np.ndarray
+    ) -> "_Block":
+        (known, states), packed = frequent.shape, Texts.of(texts["codes"].combine_chunks())
+        codes, slots = packed.data.view("<u4"), _unpacked(uses, "slots")
+        symbol_of = np.arange(max(known, codes.max() + 1), dtype=np.int32)
         symbol_of[known:] = _OTHER
         symbol_of[known + slots] = known + np.arange(len(slots))
-        symbols = symbol_of[codes]
-        emissions = np.hstack([hmm.emissions, _flat(uses["emissions"]).reshape(-1, states).T])
-        extended = Hmm(hmm.transitions, np.ascontiguousarray(emissions))
-        return cls(extended, symbols, packed.offsets // 4, codes[symbols == _OTHER] - known)
+        emissions = np.vstack([frequent, _unpacked(uses, "emissions").reshape(-1, states)])
+        return cls(Hmm(transitions, emissions.T), codes, packed.offsets // 4, symbol_of)
+
+    @property
+    def symbols(self) -> np.ndarray:
+        return self.symbol_of.take(self.codes)
+
+    def sums(self, of_code: np.ndarray) -> np.ndarray:
+        """For each text, the sum of the values that its tokens' codes have."""
+        return np.add.reduceat(of_code.take(self.codes), self.offsets[:-1])
 
 
 def train_language_model(
@@ -190,13 +189,17 @@ def train_language_model(
     """
     if max_words < 0 or states < 1 or smoothing <= 0:
         raise ValueError("need zero or more words, a state, and positive smoothing")
-    with short_lived_shuffles(docs.sparkSession):
+    spark = docs.sparkSession
+    with short_lived_shuffles(spark), WorkingTables(spark) as passing:
         texts = ids_and_texts(docs).select("text")
         vocabulary = _count_words(texts, max_words, min_count, smoothing)
-        sequences, uses = _encode_blocks(docs, vocabulary)
+        sequences, uses = _encode_blocks(docs, vocabulary, vocabulary.tabled, passing)
+        uses = passing.store(uses.drop("seen_slots", "seen"), "word-uses")
         model = _initial_model(vocabulary, states, seed)
         for iteration in range(iterations):
-            model = _maximise(_expected_counts(sequences, uses, model), model)
+            # The finished model goes on reading the counts of the last pass.
+            tables = passing if iteration + 1 < iterations else WorkingTables(spark)
+            model = _maximise(_expected_counts(sequences, uses, model, tables), model)
             log.info("Finished pass %d of %d over the corpus", iteration + 1, iterations)
     return model
 
@@ -209,7 +212,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.filter(is_word), offsets_of(is_word)[split.offsets.to_numpy()]
 
 
-def _encode(texts: pa.Array, frequent: pa.Array) -> tuple[pa.Array, pa.Array]:
+def _encode(texts: pa.Array, frequent: pa.Array, parts: int) -> tuple[pa.Array, pa.Array]:
     """Each text's packed 32-bit codes, and a list of the distinct words that aren't frequent.
 
     The codes are the symbols of the end and the frequent words, followed by the list's slots.
@@ -217,44 +220,81 @@ def _encode(texts: pa.Array, frequent: pa.Array) -> tuple[pa.Array, pa.Array]:
     words, offsets = _words(texts)
     places = pc.index_in(words, frequent)
     listed = words.filter(places.is_null()).dictionary_encode()
+    slots, parted = _part(listed.dictionary, parts)
     codes = places.fill_null(_OTHER - _FIRST_WORD).to_numpy() + _FIRST_WORD
-    codes[codes == _OTHER] = listed.indices.to_numpy() + _FIRST_WORD + len(frequent)
+    codes[codes == _OTHER] = slots[listed.indices.to_numpy()] + _FIRST_WORD + len(frequent)
     ended = np.insert(codes, offsets[1:], _END).astype("<u4")
-    starts = (4 * (offsets + np.arange(len(offsets)))).astype(np.int32)
-    buffers = [None, pa.py_buffer(starts), pa.py_buffer(ended)]
-    return pa.Array.from_buffers(pa.binary(), len(texts), buffers), listed.dictionary
+    return _binary(ended, np.diff(offsets) + 1), parted
 
 
-def _encode_blocks(docs: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, DataFrame]:
-    """The coded texts by `block`, and the tabled words that each block uses of each `shard`.
+def _part(words: pa.Array, parts: int) -> tuple[np.ndarray, pa.Array]:
+    """Each word's slot in a list ordered by `_part_of`, and that list.
 
-    The first text of a block carries the block's list of `words`.
+    It has one entry for each `part`, with its `first` slot and its `words` joined by spaces.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(vocabulary.words)
+    plain = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh64_intdigest, plain, repeat(_SPARK_HASH_SEED)), np.uint64)
+    part_of = hashes.view(np.int64) % parts
+    order = pc.sort_indices(pa.array(part_of)).to_numpy()
+    slots = np.empty(len(words), np.int32)
+    slots[order] = np.arange(len(words))
+    firsts = np.flatnonzero(np.diff(part_of[order], prepend=-1))
+    joined = pc.binary_join(list_array(np.append(firsts, len(words)), words.take(order)), " ")
+    entries = [part_of[order[firsts]], firsts, joined]
+    return slots, pa.StructArray.from_arrays(entries, ["part", "first", "words"])
+
+
+def _part_of(word: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(parts))
+
+
+def _encode_blocks(
+    docs: DataFrame, vocabulary: Vocabulary, known: DataFrame, tables: WorkingTables
+) -> tuple[DataFrame, DataFrame]:
+    """The stored coded texts by `block`, and the `known` words that each uses of each `shard`.
+
+    The tabled ones lie at `slots` of the block's list and `places` of the shard. All lie at
+    `seen_slots`, and were `seen` so often in training.
+    """
+    spark, shards = docs.sparkSession, vocabulary.shards
+    frequent = spark.sparkContext.broadcast(vocabulary.words)
+    # Every part lies within one shard. There are enough for all tasks, however small the model.
+    parts = shards * math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / shards)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for block, batch in enumerate(text_slices(batches, _BLOCK_BYTES), first):
-            codes, words = _encode(batch["text"], frequent.value)
+            codes, listed = _encode(batch["text"], frequent.value, parts)
             yield pa.record_batch({
                 "block": np.full(len(batch), block),
                 "doc_id": batch["doc_id"],
                 "codes": codes,
-                "words": list_array(np.append(0, np.full(len(batch), len(words))), words),
+                # The first text of a block carries the whole list.
+                "listed": list_array(np.append(0, np.full(len(batch), len(listed))), listed),
             })
 
-    schema = "block long, doc_id long, codes binary, words array<string>"
-    with short_lived_shuffles(docs.sparkSession):
-        texts = store(ids_and_texts(docs).mapInArrow(encode, schema), "symbols")
-        uses = (
-            texts.select("block", F.posexplode("words").alias("slot", "word"))
-            .join(vocabulary.tabled, "word")
-            .repartition("shard")
-            .groupBy("block", "shard")
-            .agg(F.collect_list(F.struct("slot", "place", "count")).alias("used"))
-            .select("block", "shard", "used.slot", "used.place", "used.count")
-        )
-        return texts, store(uses.toDF("block", "shard", "slots", "places", "counts"), "word-uses")
+    def locate(listed: pa.Table, words: pa.Table) -> pa.Table:
+        wanted, offsets = _words(listed["words"].combine_chunks())
+        found = words.select(["place", "count"]).take(pc.index_in(wanted, words["word"]))
+        shifts = np.repeat(listed["first"].to_numpy() - offsets[:-1], np.diff(offsets))
+        uses = {"block": listed["block"], "shard": listed["part"].to_numpy() % shards}
+        for slots, name, column in (("slots", "places", "place"), ("seen_slots", "seen", "count")):
+            hits = np.flatnonzero(found[column].is_valid())
+            columns = {slots: hits + shifts[hits], name: found[column].drop_null().to_numpy()}
+            uses |= _packed(np.diff(np.searchsorted(hits, offsets)), **columns)
+        return pa.table(uses)
+
+    entry = "struct<part: long, first: long, words: string>"
+    schema = f"block long, doc_id long, codes binary, listed array<{entry}>"
+    coded = ids_and_texts(docs).mapInArrow(encode, schema)
+    texts = tables.store_bucketed(coded, "symbols", "block")
+    wanted = texts.select("block", F.inline("listed")).groupBy("part")
+    offered = known.select(_part_of("word", parts).alias("part"), "word", "place", "count")
+    uses = wanted.cogroup(offered.groupBy("part")).applyInArrow(
+        locate,
+        "block long, shard long, slots binary, places binary, seen_slots binary, seen binary",
+    )
+    return texts.drop("listed"), uses
 
 
 def _count_words(
@@ -290,7 +330,7 @@ def _count_words(
     shards = int(tokens.sum()) // _TOKENS_PER_SHARD + 1
     tabled = (
         counts.where((band >= lowest_tabled) & (band < lowest))
-        .withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(shards)))
+        .withColumn("shard", _part_of("word", shards))
         .withColumn("place", F.row_number().over(Window.partitionBy("shard").orderBy("word")) - 1)
     )
     frequent = counts.where(band >= lowest).toArrow()
@@ -330,52 +370,63 @@ def _initial_model(vocabulary: Vocabulary, states: int, seed: int) -> LanguageMo
     return LanguageModel(vocabulary, Hmm(_shares(transitions), weights / totals[:, None]), table)
 
 
+def _parameters(hmm: Hmm, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """What every block is sent: the transitions, and the emissions by symbol, then by state."""
+    return hmm.transitions.astype(dtype), np.ascontiguousarray(hmm.emissions.T, dtype)
+
+
 def _look_up(uses: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the `emissions` of the words at each row's `places` in its `shard`."""
     states = len(model.hmm.emissions)
 
     def look_up(wanted: pa.Table, shard: pa.Table) -> pa.Table:
-        found = _flat(shard["emissions"]).reshape(-1, states)[_flat(wanted["places"])]
-        return wanted.append_column("emissions", _lists(found, _sizes(wanted["places"])))
+        emissions = _flat(shard["emissions"]).reshape(-1, states)
+        found = emissions.take(_unpacked(wanted, "places"), axis=0)
+        packed = _packed(_sizes(wanted, "places"), emissions=found)
+        return wanted.append_column("emissions", packed["emissions"])
 
     paired = uses.groupBy("shard").cogroup(model.table.groupBy("shard"))
-    return paired.applyInArrow(look_up, f"{uses.schema.toDDL()}, emissions array<float>")
+    return paired.applyInArrow(look_up, f"{uses.schema.toDDL()}, emissions binary")
 
 
-def _expected_counts(sequences: DataFrame, uses: DataFrame, model: LanguageModel) -> DataFrame:
+def _expected_counts(
+    sequences: DataFrame, uses: DataFrame, model: LanguageModel, tables: WorkingTables
+) -> DataFrame:
     """The expectation step: every block adds up its `counts`, and Spark sums them by `shard`.
 
     The shards below 0 hold, end to end, the counts of the broadcast symbols, of the transitions,
     and of all tabled words together.
     """
     (states, known), shards = model.hmm.emissions.shape, model.vocabulary.shards
-    parameters = {name: np.ascontiguousarray(m, np.float32) for name, m in vars(model.hmm).items()}
-    shared = sequences.sparkSession.sparkContext.broadcast(parameters)
+    shared = sequences.sparkSession.sparkContext.broadcast(_parameters(model.hmm, np.float32))
 
     def expect(texts: pa.Table, used: pa.Table) -> pa.Table:
-        block = _Block.of(texts, used, Hmm(**shared.value))
-        counts = Hmm(np.zeros((states + 1, states)), np.zeros(block.hmm.emissions.shape))
+        block = _Block.of(texts, used, *shared.value)
+        counts = Hmm(np.zeros((states + 1, states)), np.zeros_like(block.hmm.emissions, float))
         block.hmm.add_expected_counts(block.symbols, block.offsets, counts)
         frequent, tabled = np.split(counts.emissions.T, [known])
-        common = np.vstack([frequent, counts.transitions, tabled.sum(axis=0)])
+        all_tabled = [of_state.sum() for of_state in tabled.T]
+        common = np.vstack([frequent, counts.transitions, all_tabled])
         parts, places = np.divmod(np.arange(len(common), dtype=np.int32), len(common) // shards + 1)
-        sizes = np.append(np.bincount(parts), _sizes(used["places"]))
         return pa.table({
             "shard": np.append(np.unique(parts) - shards, used["shard"].to_numpy()),
-            "places": list_array(offsets_of(sizes), np.append(places, _flat(used["places"]))),
-            "counts": _lists(np.vstack([common, tabled]), sizes),
+            **_packed(
+                np.append(np.bincount(parts), _sizes(used, "places")),
+                places=np.append(places, _unpacked(used, "places")),
+                counts=np.vstack([common, tabled], dtype=np.float32),
+            ),
         })
 
     def add_up(rows: pa.Table) -> pa.Table:
-        places, counts = _flat(rows["places"]), _flat(rows["counts"]).reshape(-1, states)
+        places, counts = _unpacked(rows, "places"), _unpacked(rows, "counts").reshape(-1, states)
         sums = np.column_stack([np.bincount(places, of_state) for of_state in counts.T])
         return pa.table({"shard": rows["shard"][:1], "counts": _lists(sums, [len(sums)])})
 
-    used = _look_up(uses.drop("counts"), model).groupBy("block")
+    used = _look_up(uses.drop("seen"), model).groupBy("block")
     blocks = sequences.select("block", "codes").groupBy("block").cogroup(used)
-    partial = blocks.applyInArrow(expect, "shard long, places array<int>, counts array<float>")
+    partial = blocks.applyInArrow(expect, "shard long, places binary, counts binary")
     totals = partial.groupBy("shard").applyInArrow(add_up, "shard long, counts array<float>")
-    totals = store(totals, "state-counts")
+    totals = tables.store(totals, "state-counts")
     shared.destroy()
     return totals
 
@@ -407,8 +458,23 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy()
 
 
-def _sizes(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().value_lengths().to_numpy()
+def _binary(rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary column, each value with the bytes of so many consecutive `rows`."""
+    starts = offsets_of(sizes) * rows.itemsize * math.prod(rows.shape[1:])
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(rows.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+def _packed(sizes: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    return {name: _binary(np.asarray(rows, _PACKED[name]), sizes) for name, rows in columns.items()}
+
+
+def _unpacked(rows: pa.Table, name: str) -> np.ndarray:
+    return Texts.of(rows[name].drop_null().combine_chunks()).data.view(_PACKED[name])
+
+
+def _sizes(rows: pa.Table, name: str) -> np.ndarray:
+    return pc.binary_length(rows[name]).to_numpy() // np.dtype(_PACKED[name]).itemsize
 
 
 def _lists(rows: np.ndarray, sizes: np.ndarray | list[int]) -> pa.ListArray:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.sources.files import join
+from wardlake.sources.files import Files, join
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -45,10 +45,46 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table: smaller, and read back column by column."""
-    spark = df.sparkSession
-    folder = new_folder(spark, purpose)
-    df.write.parquet(folder, compression="zstd")
-    return spark.read.schema(df.schema).parquet(folder)
+    return WorkingTables(df.sparkSession).store(df, purpose)
+
+
+class WorkingTables:
+    """Stores tables in new working folders. In a `with` block, it removes them again at the end."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "WorkingTables":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        while self._folders:
+            Files(self._spark).remove_own(self._folders.pop())
+
+    def store(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Compute `df` once, and read it back from Parquet."""
+        folder = self._new_folder(purpose)
+        df.write.parquet(folder, compression="zstd")
+        return self._spark.read.schema(df.schema).parquet(folder)
+
+    def store_bucketed(self, df: DataFrame, purpose: str, key: str) -> DataFrame:
+        """Like `store`, but the result can be grouped by `key` again and again without a shuffle.
+
+        Buckets need a catalog entry, which lasts only until the table has been opened.
+        """
+        spark, name = self._spark, f"wardlake_{uuid.uuid4().hex}"
+        limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+        writer = df.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
+        writer.saveAsTable(name, "parquet", path=self._new_folder(purpose), compression="zstd")
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+    def _new_folder(self, purpose: str) -> str:
+        self._folders.append(new_folder(self._spark, purpose))
+        return self._folders[-1]
 
 
 @contextmanager
