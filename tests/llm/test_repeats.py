@@ -1,4 +1,5 @@
 import hashlib
+import re
 from collections import Counter
 from itertools import compress, pairwise, takewhile
 from random import Random
@@ -31,6 +32,20 @@ def brute_force(rows, length):
         yield row["doc_id"], text, stays
 
 
+def repeated_words(rows, length):
+    """For each row, the maximal byte runs that repeated sequences of `length` words cover."""
+    texts = [(row["text"] or "").encode() for row in rows]
+    split = [tuple(text.split()) for text in texts]
+    windows = [[own[at : at + length] for at in range(len(own) - length + 1)] for own in split]
+    counts = Counter(window for own in windows for window in own)
+    for text, own in zip(texts, windows):
+        words, covered = list(re.finditer(rb"\S+", text)), bytearray(len(text))
+        for window, first, last in zip(own, words, words[length - 1 :]):
+            if counts[window] > 1:
+                covered[first.start() : last.end()] = b"x" * (last.end() - first.start())
+        yield [run.span() for run in re.finditer(b"x+", covered)]
+
+
 @given(st.lists(st.lists(PIECES, max_size=12).map(b"".join), max_size=5))
 @settings(max_examples=400, deadline=None, database=None)
 def test_the_suffix_array_and_its_prefixes_equal_plain_sorting(texts):
@@ -67,8 +82,9 @@ def test_the_report_equals_brute_force(spark, tmp_path):
             "n_removed": stays.count(0),
             "n_spans": (b"\x01" + stays).count(b"\x01\x00"),
             "kept_sha256": hashlib.sha256(bytes(compress(text, stays))).hexdigest(),
+            "n_flagged": sum(end - start for start, end in runs),
         }
-        for doc_id, text, stays in brute_force(rows, 400)
+        for (doc_id, text, stays), runs in zip(brute_force(rows, 400), repeated_words(rows, 51))
     ]
     report = repeated_string_removal(spark, dataset(tmp_path, documents=rows))
     assert_same_rows(dicts(report), expected)
@@ -87,6 +103,33 @@ def test_crowded_anchors_are_parted_without_loss(spark, as_if_large, length, max
     assert_same_rows(dicts(found.select("doc_id", "kept")), expected)
 
 
+def test_a_repeat_of_over_fifty_short_words_is_flagged_but_stays(spark, tmp_path):
+    passage, fifty = prose(1, 51), prose(2, 50)
+    size = len(passage.encode())
+    assert size < 400
+    texts = [
+        f"{prose(3, 80)} one {passage} two",
+        "three " + passage.replace(" ", "\n"),
+        f"four {fifty} five",
+        f"six {fifty} seven",
+        prose(4, 200),
+    ]
+    report = repeated_string_removal(spark, dataset(tmp_path, documents=numbered(texts)))
+    found = sorted(map(tuple, report.select("doc_id", "n_removed", "n_flagged").collect()))
+    assert found == [(0, 0, size), (1, 0, size), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+
+
+@pytest.mark.parametrize(("length", "max_passages"), [(1, 100), (9, 1000), (12, 2)])
+def test_flagged_runs_equal_brute_force(spark, as_if_large, length, max_passages):
+    rng = Random(length)
+    pieces = ["a ", "a\r\n", "b\t", "é ", "\x00", "a a a a ", " the same old line of text "]
+    weights = [9, 2, 9, 9, 2, 1, 2]
+    rows = numbered(["".join(rng.choices(pieces, weights, k=no)) for no in range(120)])
+    found = remove_repeats(documents(spark, rows), max_passages=max_passages, flag_words=length)
+    flagged = [list(map(tuple, row.flagged)) for row in sorted(found.collect())]
+    assert flagged == list(repeated_words(rows, length))
+
+
 def test_a_row_repeated_very_often_is_searched_once(spark):
     docs = documents(spark, [*numbered([prose(1, 100)]) * 3000, *numbered([prose(2, 100)], 1)])
     left = remove_repeats(docs, max_passages=10).selectExpr("doc_id", "length(kept) / n_bytes")

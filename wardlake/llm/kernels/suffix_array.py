@@ -19,6 +19,17 @@ def repeated_starts(texts: Texts, length: int) -> np.ndarray:
     return is_repeated[symbols >= _FIRST_BYTE]
 
 
+def repeated_number_starts(numbers: Texts, length: int) -> np.ndarray:
+    """Like `repeated_starts`, for texts of numbers from 0 that needn't fit a byte.
+
+    Each is spelt in 7-bit digits. The first digit is marked, so it matches only other first ones.
+    """
+    width = max(1, (int(numbers.data.max(initial=0)).bit_length() + 6) // 7)
+    digits = (numbers.data[:, None] >> 7 * np.arange(width) & 0x7F).astype(np.uint8)
+    digits[:, 0] |= 0x80
+    return repeated_starts(Texts(digits.ravel(), width * numbers.offsets), width * length)[::width]
+
+
 def joined_symbols(texts: Texts) -> np.ndarray:
     """The texts as one string of symbols."""
     symbols = np.insert(texts.data + np.uint16(_FIRST_BYTE), texts.offsets[1:], _SEPARATOR)

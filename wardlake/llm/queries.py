@@ -31,6 +31,7 @@ from wardlake.sources.scratch import checkpoint
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 16
+FLAG_WORDS = 51
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -88,13 +89,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what is left of each document without the 400-byte strings that occur twice or more."""
-    return remove_repeats(load(spark, data_dir, "documents")).select(
+    """Show what is left of each document without the 400-byte strings that occur twice or more.
+
+    `n_flagged` counts its bytes in repeated passages of over 50 words, whether cut or not.
+    """
+    sizes = F.transform("flagged", lambda run: run["end"] - run["start"])
+    return remove_repeats(load(spark, data_dir, "documents"), flag_words=FLAG_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.aggregate(sizes, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_flagged"),
     )
 
 

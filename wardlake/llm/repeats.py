@@ -9,6 +9,8 @@ in it, so equal windows have equal anchors. Consecutive windows with one anchor
    windows are neighbours with a long common prefix.
 4. An anchor with too many passages for one shard, such as a line of boilerplate in ever new
    surroundings, goes through the same steps again with longer grams, which part those passages.
+
+Repeated sequences of words are found by the same steps, with windows and grams counted in words.
 """
 
 from collections.abc import Iterator
@@ -21,8 +23,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from wardlake.llm.documents import document_key, whole_text
-from wardlake.llm.kernels.batches import SpanHasher, Texts, portions, text_slices, whole_groups
-from wardlake.llm.kernels.suffix_array import repeated_starts
+from wardlake.llm.kernels.batches import (
+    IS_SPACE,
+    SpanHasher,
+    Texts,
+    Tokens,
+    offsets_of,
+    portions,
+    text_slices,
+    whole_groups,
+)
+from wardlake.llm.kernels.suffix_array import repeated_number_starts, repeated_starts
 from wardlake.operators.lookups import attach, measure
 from wardlake.sources.scratch import store
 
@@ -37,7 +48,10 @@ _PASSAGE = "anchor long, digest binary, start int, size int, recurs boolean"
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, max_passages: int = MAX_PASSAGES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    max_passages: int = MAX_PASSAGES,
+    flag_words: int | None = None,
 ) -> DataFrame:
     """Cut out every byte covered by a string of `min_bytes` that also starts anywhere else.
 
@@ -46,30 +60,47 @@ def remove_repeats(
     where a cut fell inside a character. All occurrences go, also overlapping ones and those within
     one text; no string reaches across texts.
 
+    A repeat of many short words can be too small to cut. With `flag_words`, the result also has
+    `flagged`: the maximal byte runs covered by that many words in a row that also occur anywhere
+    else, whatever ASCII white space parts them. They are judged on the input and cut nothing.
+
     A null text is empty, and one shorter than `min_bytes` stays as it is. A very long one is
     searched whole. Repeated rows repeat each other, and a row without an id takes part like any.
     """
     if min_bytes < 1 or max_passages < 1:
         raise ValueError("min_bytes and max_passages must be positive")
+    if flag_words is not None and flag_words < 1:
+        raise ValueError("flag_words must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), document_key(), whole_text().cast("binary"))
     texts = texts.toDF("doc_id", "id", "text")
-    covered = _covered(texts.drop("doc_id"), min_bytes, (3 * min_bytes + 3) // 4, max_passages)
-    marked = texts.join(measure(_maximal_runs(covered)).for_join(), "id", "left").select(
+    searches = {"removed": (min_bytes, False)}
+    if flag_words:
+        searches["flagged"] = (flag_words, True)
+    marked = texts
+    for name, (length, by_words) in searches.items():
+        grams = (3 * length + 3) // 4
+        covered = _covered(texts.drop("doc_id"), length, grams, max_passages, by_words)
+        marked = marked.join(measure(_maximal_runs(covered, name)).for_join(), "id", "left")
+    marked = marked.select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
-        F.coalesce("removed", F.array()).alias("removed"),
+        *(F.coalesce(name, F.array()).alias(name) for name in searches),
         "text",
     )
     result = marked.mapInArrow(_cut, marked.schema).withColumnRenamed("text", "kept")
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _covered(texts: DataFrame, length: int, grams: int, max_passages: int) -> DataFrame:
+def _covered(
+    texts: DataFrame, length: int, grams: int, max_passages: int, by_words: bool
+) -> DataFrame:
     """Spans (`id`, `start`, `end`), possibly overlapping, that just cover the repeated windows.
 
-    `grams` is the number of grams in a window, of which one gives the anchor.
+    `grams` is the number of grams in a window, of which one gives the anchor. Spans and passages
+    are byte ranges, also where `length` is counted `by_words`.
     """
-    cut_up = partial(_passages, length=length, grams=grams)
+    cut_up = partial(_passages, length=length, grams=grams, by_words=by_words)
+    search = partial(_search_shards, length=length, by_words=by_words)
     id_type = texts.schema["id"].dataType.simpleString()
     passages = store(texts.mapInArrow(cut_up, f"id {id_type}, {_PASSAGE}"), "passages")
     uses = passages.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("uses"))
@@ -85,11 +116,11 @@ def _covered(texts: DataFrame, length: int, grams: int, max_passages: int) -> Da
         counted.where(F.col("count").isNull())
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_search_shards, length=length), "id binary, start int, end int")
+        .mapInArrow(search, "id binary, start int, end int")
     )
     if crowded.rows:
         crowds = counted.where(F.col("count").isNotNull()).selectExpr("digest AS id", "text")
-        found = found.union(_covered(crowds, length, max(1, grams // 4), max_passages))
+        found = found.union(_covered(crowds, length, max(1, grams // 4), max_passages, by_words))
 
     copied = distinct.where("copies > 1").select("digest", F.lit(0), "size")
     within = found.union(copied).toDF("digest", "first", "last")
@@ -114,8 +145,8 @@ def _distinct_passages(shared: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _maximal_runs(spans: DataFrame) -> DataFrame:
-    """Per `id`, its spans in order as `removed`, with those that touch or overlap merged."""
+def _maximal_runs(spans: DataFrame, name: str) -> DataFrame:
+    """Per `id`, its spans in order as column `name`, with those that touch or overlap merged."""
     in_order = Window.partitionBy("id").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -124,20 +155,24 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
         .groupBy("id", "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list("span")).alias("removed"))
+        .agg(F.sort_array(F.collect_list("span")).alias(name))
     )
 
 
 def _passages(
-    batches: Iterator[pa.RecordBatch], length: int, grams: int
+    batches: Iterator[pa.RecordBatch], length: int, grams: int, by_words: bool
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         texts = Texts.of(batch["text"])
-        origins = range(0, len(texts.data) - length + 1, _SCAN_BYTES)
+        words = _words(texts) if by_words else None
+        units = _word_hashes(texts, words) if by_words else texts
+        origins = range(0, len(units.data) - length + 1, _SCAN_BYTES)
         if not origins:
             continue
-        pieces = (_window_runs(texts, origin, length, grams) for origin in origins)
+        pieces = (_window_runs(units, origin, length, grams) for origin in origins)
         anchors, starts, ends, recurs = map(np.concatenate, zip(*pieces))
+        if by_words:
+            starts, ends = words.starts[starts], words.ends[ends - 1]
         owners, data = np.searchsorted(texts.offsets, starts, "right") - 1, texts.data.data
         digests = [xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
         yield pa.record_batch({
@@ -150,6 +185,28 @@ def _passages(
         })
 
 
+def _words(texts: Texts) -> Tokens:
+    return texts.runs(~IS_SPACE[texts.data])
+
+
+def _word_hashes(texts: Texts, words: Tokens) -> Texts:
+    """The texts with a hash in place of each word."""
+    hashes = np.empty(len(words.starts), np.uint64)
+    for some in portions(np.diff(words.ends, prepend=0), _SCAN_BYTES):
+        starts, ends = words.starts[some], words.ends[some]
+        hasher = SpanHasher(texts.data[starts[0] : ends[-1]])
+        hashes[some] = hasher(starts - starts[0], ends - starts[0])
+    return Texts(hashes, words.offsets)
+
+
+def _word_numbers(texts: Texts, words: Tokens) -> Texts:
+    """The texts with a small number in place of each word; only equal words share one."""
+    offsets, letters = offsets_of(words.ends - words.starts), texts.data[~IS_SPACE[texts.data]]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
+    spellings = pa.Array.from_buffers(pa.large_binary(), len(words.starts), buffers)
+    return Texts(spellings.dictionary_encode().indices.to_numpy(), words.offsets)
+
+
 def _window_runs(texts: Texts, origin: int, length: int, grams: int) -> tuple[np.ndarray, ...]:
     """The passages among the next windows from `origin`: anchors, starts, ends and `recurs`.
 
@@ -188,7 +245,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield passages.drop_columns("start").append_column("text", pa.array(found, pa.binary()))
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], length: int, by_words: bool
+) -> Iterator[pa.RecordBatch]:
     """The repeated spans of passages sorted by anchor; a few anchors share a suffix array."""
     for batch in whole_groups(batches, "anchor"):
         firsts = np.unique(batch["anchor"].to_numpy(), return_index=True)[1]
@@ -196,15 +255,27 @@ def _search_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         for anchors in portions(np.diff(Texts.of(batch["text"]).offsets[bounds]), _SHARD_BYTES):
             shard = batch[bounds[anchors.start] : bounds[anchors.stop]]
             texts = Texts.of(shard["text"])
-            runs = texts.runs(repeated_starts(texts, length))
+            runs = (_repeated_words if by_words else _repeated_bytes)(texts, length)
             origins = texts.offsets[runs.owners()]
             yield pa.record_batch({
                 "id": shard["digest"].take(runs.owners()),
                 "start": (runs.starts - origins).astype(np.int32),
-                "end": (runs.ends - origins + length - 1).astype(np.int32),
+                "end": (runs.ends - origins).astype(np.int32),
             })
 
 
+def _repeated_bytes(texts: Texts, length: int) -> Tokens:
+    runs = texts.runs(repeated_starts(texts, length))
+    return Tokens(runs.starts, runs.ends + length - 1, runs.offsets)
+
+
+def _repeated_words(texts: Texts, length: int) -> Tokens:
+    words = _words(texts)
+    numbers = _word_numbers(texts, words)
+    runs = numbers.runs(repeated_number_starts(numbers, length))
+    return Tokens(words.starts[runs.starts], words.ends[runs.ends + length - 2], runs.offsets)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         kept = []
