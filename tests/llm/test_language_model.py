@@ -90,9 +90,10 @@ def test_the_states_tell_words_apart_in_a_vocabulary_beyond_sixteen_bits(spark):
     assert fitting["score"] > foreign["score"] + 1
 
 
-def test_tabled_words_are_trained_and_scored_as_in_one_whole_matrix(spark, monkeypatch):
+@pytest.mark.parametrize("per_shard", [500, 20])
+def test_tabled_words_are_trained_and_scored_as_in_one_whole_matrix(spark, monkeypatch, per_shard):
     monkeypatch.setattr(language_model, "BROADCAST_WORDS", 10)
-    monkeypatch.setattr(language_model, "_TOKENS_PER_SHARD", 500)
+    monkeypatch.setattr(language_model, "_TOKENS_PER_SHARD", per_shard)
     rows = numbered([*(prose(no, 80) for no in range(30)), *["x" * 500] * 4, None])
     docs = documents(spark, rows).repartition(5)
     before, after = (train_language_model(docs, states=3, iterations=no) for no in (0, 1))
@@ -125,20 +126,32 @@ def test_tabled_words_are_trained_and_scored_as_in_one_whole_matrix(spark, monke
         assert (got.n_known, got.train_tokens) == (len(tokens(row)), counts.total())
 
 
-def test_neither_training_nor_scoring_shuffles_the_texts(spark, monkeypatch, capsys):
-    write = DataFrameWriter.parquet
+def shuffles_of(column, iterations, spark, monkeypatch, capsys):
+    """The columns of each shuffle that carries `column` while a model is trained and used."""
+
+    def explained(write):
+        def explain_and_write(writer, *args, **options):
+            writer._df.explain("formatted")
+            write(writer, *args, **options)
 
-    def explain_and_write(writer, *args, **options):
-        writer._df.explain("formatted")
-        write(writer, *args, **options)
+        return explain_and_write
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, explained(getattr(DataFrameWriter, name)))
     docs = documents(spark, numbered([prose(no, 50) for no in range(20)]))
-    store(train_language_model(docs, iterations=1).score(docs), "scores")
+    store(train_language_model(docs, iterations=iterations).score(docs), "scores")
     plans = capsys.readouterr().out
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans)
-    assert "codes#" in plans and shuffled
-    assert [columns for columns in shuffled if "codes#" in columns] == []
+    assert f"{column}#" in plans and shuffled
+    return [columns for columns in shuffled if f"{column}#" in columns]
+
+
+def test_neither_training_nor_scoring_shuffles_the_texts(spark, monkeypatch, capsys):
+    assert shuffles_of("codes", 1, spark, monkeypatch, capsys) == []
+
+
+def test_places_are_shuffled_once_for_all_passes_and_once_to_score(spark, monkeypatch, capsys):
+    assert len(shuffles_of("places", 2, spark, monkeypatch, capsys)) == 2
 
 
 def test_training_leaves_only_the_tables_that_its_model_reads(spark, monkeypatch, tmp_path):
@@ -160,6 +173,22 @@ def test_one_state_is_the_unigram_model(spark):
         assert row["score"] == pytest.approx(row["base_score"], rel=1e-5)
 
 
+def test_the_tabled_words_of_odd_rows_get_their_own_counts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BROADCAST_WORDS", 10)
+    monkeypatch.setattr(language_model, "_TOKENS_PER_SHARD", 4000)
+    docs = documents(spark, odd_rows()).repartition(20)
+    counts = Counter(token for row in odd_rows() for token in tokens(row))
+    all_mass = counts.total() + 0.1 * (len(counts) + 1)
+
+    def plainly(row):
+        return len(tokens(row)), sum(math.log10((counts[t] + 0.1) / all_mass) for t in tokens(row))
+
+    scores = train_language_model(docs, states=1, iterations=1).score(docs).collect()
+    assert Counter(row.doc_id for row in scores) == Counter(row["doc_id"] for row in odd_rows())
+    got = sorted((row.n_known, row.score) for row in scores)
+    assert got == [pytest.approx(row, rel=1e-5) for row in sorted(map(plainly, odd_rows()))]
+
+
 def test_the_states_learn_that_languages_come_in_stretches(spark):
     languages = ("ka lo", "tru vex")
     training = numbered([prose(no, 60, languages[no % 2]) for no in range(60)])

@@ -8,8 +8,9 @@ it is that model.
 
 The emissions of the most frequent words are broadcast. Those of the remaining, *tabled* words stay
 in a table cut into shards, from which each block of texts is sent just the ones that it uses.
-The texts themselves are stored in buckets and never shuffled. What passes between blocks and shards
-is packed into binary values, which Spark copies whole where it would convert arrays item by item.
+The texts are stored in buckets by block, and the table and the places of the used words by shard,
+so no training pass shuffles them. Emissions and counts pass between blocks and shards packed into
+binary values, which Spark copies whole where it would convert arrays item by item.
 """
 
 import logging
@@ -29,7 +30,7 @@ from xxhash import xxh64_intdigest
 from wardlake.llm.documents import ids_and_texts
 from wardlake.llm.kernels.batches import Texts, list_array, offsets_of, text_slices
 from wardlake.llm.kernels.hmm import Hmm
-from wardlake.sources.scratch import WorkingTables, short_lived_shuffles, store
+from wardlake.sources.scratch import WorkingTables, one_file_per_bucket, short_lived_shuffles, store
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +46,7 @@ _TOKENS_PER_SHARD = 2**21
 _LEAST_TRANSITION = 1e-6
 _SPARK_HASH_SEED = 42
 _PACKED = {
-    "slots": "<i4",
     "places": "<i4",
-    "seen_slots": "<i4",
     "seen": "<i8",
     "emissions": "<f4",
     "counts": "<f4",
@@ -113,7 +112,7 @@ class LanguageModel:
             of_frequent, parameters = shared.value
             block = _Block.of(texts, uses, *parameters)
             seen = np.pad(of_frequent, (0, len(block.symbol_of) - len(of_frequent)))
-            seen[len(of_frequent) + _unpacked(uses, "seen_slots")] = _unpacked(uses, "seen")
+            seen[len(of_frequent) + _slots(uses)] = _unpacked(uses, "seen")
             choices = np.where(block.symbol_of == _OTHER, (seen + smoothing) / other_mass, 1)
             markov = block.hmm.log_likelihoods(block.symbols, block.offsets) / math.log(10)
             return pa.table({
@@ -128,9 +127,7 @@ class LanguageModel:
         with short_lived_shuffles(spark):
             texts, uses = _encode_blocks(docs, vocabulary, words, WorkingTables(spark))
             uses = store(uses, "word-uses")
-        used = _look_up(uses.drop("seen_slots", "seen"), self).unionByName(
-            uses.select("block", "seen_slots", "seen"), allowMissingColumns=True
-        )
+        used = _look_up(uses, self).drop("shard")
         scores = texts.groupBy("block").cogroup(used.groupBy("block")).applyInArrow(
             score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
         )
@@ -157,7 +154,7 @@ class _Block:
         cls, texts: pa.Table, uses: pa.Table, transitions: np.ndarray, frequent: np.ndarray
     ) -> "_Block":
         (known, states), packed = frequent.shape, Texts.of(texts["codes"].combine_chunks())
-        codes, slots = packed.data.view("<u4"), _unpacked(uses, "slots")
+        codes, slots = packed.data.view("<u4"), _slots(uses)[_flat(uses["is_tabled"])]
         symbol_of = np.arange(max(known, codes.max() + 1), dtype=np.int32)
         symbol_of[known:] = _OTHER
         symbol_of[known + slots] = known + np.arange(len(slots))
@@ -194,7 +191,8 @@ def train_language_model(
         texts = ids_and_texts(docs).select("text")
         vocabulary = _count_words(texts, max_words, min_count, smoothing)
         sequences, uses = _encode_blocks(docs, vocabulary, vocabulary.tabled, passing)
-        uses = passing.store(uses.drop("seen_slots", "seen"), "word-uses")
+        uses = uses.drop("seen").withColumn("use_id", F.monotonically_increasing_id())
+        uses = passing.store_bucketed(uses, "word-uses", "shard", sort=True)
         model = _initial_model(vocabulary, states, seed)
         for iteration in range(iterations):
             # The finished model goes on reading the counts of the last pass.
@@ -253,8 +251,9 @@ def _encode_blocks(
 ) -> tuple[DataFrame, DataFrame]:
     """The stored coded texts by `block`, and the `known` words that each uses of each `shard`.
 
-    The tabled ones lie at `slots` of the block's list and `places` of the shard. All lie at
-    `seen_slots`, and were `seen` so often in training.
+    A row of uses covers consecutive slots of the block's list, from the `first`. It says of each
+    word how often it was `seen` in training and whether it `is_tabled`, and has the `places` of the
+    tabled ones in the shard.
     """
     spark, shards = docs.sparkSession, vocabulary.shards
     frequent = spark.sparkContext.broadcast(vocabulary.words)
@@ -276,13 +275,15 @@ def _encode_blocks(
     def locate(listed: pa.Table, words: pa.Table) -> pa.Table:
         wanted, offsets = _words(listed["words"].combine_chunks())
         found = words.select(["place", "count"]).take(pc.index_in(wanted, words["word"]))
-        shifts = np.repeat(listed["first"].to_numpy() - offsets[:-1], np.diff(offsets))
-        uses = {"block": listed["block"], "shard": listed["part"].to_numpy() % shards}
-        for slots, name, column in (("slots", "places", "place"), ("seen_slots", "seen", "count")):
-            hits = np.flatnonzero(found[column].is_valid())
-            columns = {slots: hits + shifts[hits], name: found[column].drop_null().to_numpy()}
-            uses |= _packed(np.diff(np.searchsorted(hits, offsets)), **columns)
-        return pa.table(uses)
+        is_tabled, places = found["place"].is_valid().to_numpy(), found["place"].drop_null()
+        return pa.table({
+            "block": listed["block"],
+            "shard": listed["part"].to_numpy() % shards,
+            "first": listed["first"],
+            "is_tabled": list_array(offsets, is_tabled),
+            **_packed(np.diff(offsets_of(is_tabled)[offsets]), places=places.to_numpy()),
+            **_packed(np.diff(offsets), seen=found["count"].fill_null(0).to_numpy()),
+        })
 
     entry = "struct<part: long, first: long, words: string>"
     schema = f"block long, doc_id long, codes binary, listed array<{entry}>"
@@ -292,7 +293,7 @@ def _encode_blocks(
     offered = known.select(_part_of("word", parts).alias("part"), "word", "place", "count")
     uses = wanted.cogroup(offered.groupBy("part")).applyInArrow(
         locate,
-        "block long, shard long, slots binary, places binary, seen_slots binary, seen binary",
+        "block long, shard long, first long, is_tabled array<boolean>, places binary, seen binary",
     )
     return texts.drop("listed"), uses
 
@@ -376,17 +377,17 @@ def _parameters(hmm: Hmm, dtype: type) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _look_up(uses: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the `emissions` of the words at each row's `places` in its `shard`."""
+    """Replace each row's `places` by the `emissions` of the words that lie there in its `shard`."""
     states = len(model.hmm.emissions)
 
     def look_up(wanted: pa.Table, shard: pa.Table) -> pa.Table:
         emissions = _flat(shard["emissions"]).reshape(-1, states)
         found = emissions.take(_unpacked(wanted, "places"), axis=0)
         packed = _packed(_sizes(wanted, "places"), emissions=found)
-        return wanted.append_column("emissions", packed["emissions"])
+        return wanted.drop_columns("places").append_column("emissions", packed["emissions"])
 
     paired = uses.groupBy("shard").cogroup(model.table.groupBy("shard"))
-    return paired.applyInArrow(look_up, f"{uses.schema.toDDL()}, emissions binary")
+    return paired.applyInArrow(look_up, f"{uses.drop('places').schema.toDDL()}, emissions binary")
 
 
 def _expected_counts(
@@ -395,7 +396,8 @@ def _expected_counts(
     """The expectation step: every block adds up its `counts`, and Spark sums them by `shard`.
 
     The shards below 0 hold, end to end, the counts of the broadcast symbols, of the transitions,
-    and of all tabled words together.
+    and of all tabled words together. The counts of tabled words come back in the order in which
+    their emissions went out, so the `use_id` is enough for the shard to find their places.
     """
     (states, known), shards = model.hmm.emissions.shape, model.vocabulary.shards
     shared = sequences.sparkSession.sparkContext.broadcast(_parameters(model.hmm, np.float32))
@@ -407,26 +409,33 @@ def _expected_counts(
         frequent, tabled = np.split(counts.emissions.T, [known])
         all_tabled = [of_state.sum() for of_state in tabled.T]
         common = np.vstack([frequent, counts.transitions, all_tabled])
-        parts, places = np.divmod(np.arange(len(common), dtype=np.int32), len(common) // shards + 1)
+        sizes = np.bincount(np.arange(len(common)) // (len(common) // shards + 1))
         return pa.table({
-            "shard": np.append(np.unique(parts) - shards, used["shard"].to_numpy()),
+            "shard": np.append(np.arange(len(sizes)) - shards, used["shard"].to_numpy()),
+            "use_id": pa.chunked_array([pa.nulls(len(sizes), pa.int64()), *used["use_id"].chunks]),
             **_packed(
-                np.append(np.bincount(parts), _sizes(used, "places")),
-                places=np.append(places, _unpacked(used, "places")),
+                np.append(sizes, _sizes(used, "emissions") // states),
                 counts=np.vstack([common, tabled], dtype=np.float32),
             ),
         })
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        places, counts = _unpacked(rows, "places"), _unpacked(rows, "counts").reshape(-1, states)
+    def add_up(rows: pa.Table, used: pa.Table) -> pa.Table:
+        counts = _unpacked(rows, "counts").reshape(-1, states)
+        if rows["shard"][0].as_py() < 0:
+            places = np.tile(np.arange(len(counts) // len(rows)), len(rows))
+        else:
+            places = _unpacked(used.take(pc.index_in(rows["use_id"], used["use_id"])), "places")
         sums = np.column_stack([np.bincount(places, of_state) for of_state in counts.T])
         return pa.table({"shard": rows["shard"][:1], "counts": _lists(sums, [len(sums)])})
 
-    used = _look_up(uses.drop("seen"), model).groupBy("block")
+    used = _look_up(uses, model).groupBy("block")
     blocks = sequences.select("block", "codes").groupBy("block").cogroup(used)
-    partial = blocks.applyInArrow(expect, "shard long, places binary, counts binary")
-    totals = partial.groupBy("shard").applyInArrow(add_up, "shard long, counts array<float>")
-    totals = tables.store(totals, "state-counts")
+    partial = blocks.applyInArrow(expect, "shard long, use_id long, counts binary")
+    placed = uses.select("shard", "use_id", "places")
+    paired = partial.groupBy("shard").cogroup(placed.groupBy("shard"))
+    totals = paired.applyInArrow(add_up, "shard long, counts array<float>")
+    with one_file_per_bucket(sequences.sparkSession):
+        totals = tables.store_bucketed(totals, "state-counts", "shard")
     shared.destroy()
     return totals
 
@@ -454,8 +463,15 @@ def _maximise(counts: DataFrame, model: LanguageModel) -> LanguageModel:
     return LanguageModel(vocabulary, Hmm(transitions, (weights / totals).T), table)
 
 
+def _slots(uses: pa.Table) -> np.ndarray:
+    """The slots of a block's list that its rows of uses cover, row after row."""
+    offsets = offsets_of(pc.list_value_length(uses["is_tabled"]).to_numpy())
+    shifts = np.repeat(uses["first"].to_numpy() - offsets[:-1], np.diff(offsets))
+    return np.arange(offsets[-1]) + shifts
+
+
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()
+    return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
 def _binary(rows: np.ndarray, sizes: np.ndarray) -> pa.Array:

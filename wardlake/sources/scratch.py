@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,14 +68,19 @@ class WorkingTables:
         df.write.parquet(folder, compression="zstd")
         return self._spark.read.schema(df.schema).parquet(folder)
 
-    def store_bucketed(self, df: DataFrame, purpose: str, key: str) -> DataFrame:
+    def store_bucketed(
+        self, df: DataFrame, purpose: str, key: str, sort: bool = False
+    ) -> DataFrame:
         """Like `store`, but the result can be grouped by `key` again and again without a shuffle.
 
+        With `sort`, the rows are shuffled once so that each bucket is one file, sorted by `key`.
         Buckets need a catalog entry, which lasts only until the table has been opened.
         """
         spark, name = self._spark, f"wardlake_{uuid.uuid4().hex}"
         limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-        writer = df.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
+        buckets = min(int(spark.conf.get(limit)) for limit in limits)
+        writer = df.repartition(buckets, key).write.sortBy(key) if sort else df.write
+        writer = writer.bucketBy(buckets, key)
         writer.saveAsTable(name, "parquet", path=self._new_folder(purpose), compression="zstd")
         try:
             return spark.table(name)
@@ -87,12 +92,28 @@ class WorkingTables:
         return self._folders[-1]
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop each query's shuffle files as it ends, so a loop's passes don't pile up."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, "false")
-    spark.conf.set(setting, "true")
+    return _configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+@contextmanager
+def one_file_per_bucket(spark: SparkSession) -> Iterator[None]:
+    """Spare a task its sorts where it reads a bucket from one sorted file, or writes just one.
+
+    Spark still sorts wherever there are more files.
+    """
+    with (
+        _configured(spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", "true"),
+        _configured(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"),
+    ):
+        yield
+
+
+@contextmanager
+def _configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
