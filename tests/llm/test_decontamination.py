@@ -1,10 +1,14 @@
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow.parquet as pq
+import pytest
+
 from tests.llm.corpora import dataset, documents, numbered, odd_rows, prose, table
 from tests.support import assert_same_rows, dicts, table_rows
+from wardlake.llm import decontamination
 from wardlake.llm.decontamination import (
     PositionalIndex,
     contamination,
@@ -74,6 +78,30 @@ def test_a_stored_index_gives_exact_and_proximity_matches(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("segments", [3, 12], ids=["sliced", "shuffled"])
+def test_a_large_partition_is_indexed_in_sorted_segments(spark, monkeypatch, tmp_path, segments):
+    rows = [*numbered([prose(no, 100) for no in range(900)]), *odd_rows()]
+    docs = spark.read.parquet(f"{dataset(tmp_path, documents=rows)}/documents.parquet")
+    PositionalIndex.build(docs, str(tmp_path / "whole"))
+    size = sum(len((row["text"] or "").encode()) + 1 for row in rows)
+    monkeypatch.setattr(decontamination, "SEGMENT_BYTES", size // segments + 1)
+    PositionalIndex.build(docs, str(tmp_path / "parted"))
+
+    def files(index):
+        tables = map(pq.read_table, (tmp_path / index).glob("*.parquet"))
+        return [list(zip(*postings.to_pydict().values())) for postings in tables]
+
+    [whole], parted = files("whole"), files("parted")
+    assert len(whole) == sum(len(words(row)) + 1 for row in rows)
+    assert Counter(posting for file in parted for posting in file) == Counter(whole)
+    assert len(parted) == segments and max(map(len, parted)) < 2.5 * len(whole) / segments
+    assert all(file == sorted(file, key=lambda posting: posting[0]) for file in parted)
+
+
+def test_no_documents_give_an_empty_index(spark):
+    assert PositionalIndex.build(documents(spark, [])).postings.isEmpty()
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, odd_rows())
     benchmark = table(spark, "benchmark", items(prose(9001, 10), prose(9003, 10)))

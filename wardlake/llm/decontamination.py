@@ -1,11 +1,13 @@
 """Find benchmark passages in a corpus through a positional inverted index.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. The index is
-partitioned by document and sorted by term within each file. Building it therefore shuffles nothing,
-and the postings of a very frequent word are spread over all its files.
+partitioned by document and sorted by term within each file. Building it therefore shuffles no
+postings, and those of a very frequent word are spread over all its files.
 """
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,10 @@ from wardlake.sources.scratch import checkpoint, new_folder
 
 WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 WINDOW_WORDS = 10
+# A task sorts the postings of about so much text, which take some fifteen times as much memory.
+SEGMENT_BYTES = 12 * 2**20
+# Every slice of a partition reads it again; where more are needed, one shuffle takes their place.
+MAX_SLICES = 4
 
 _POSTINGS = "term_id long, term string, doc long, position int"
 # Follows the last word of every document, so that its postings give the documents' lengths.
@@ -37,15 +43,9 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str | None = None) -> Self:
         """Index all words of `docs` at a new `path`, by default in the shared working folder."""
         path = path or new_folder(docs.sparkSession, "postings")
-        words = F.posexplode(F.concat(_words(whole_text()), F.array(F.lit(_END))))
-        (
-            docs.select(document_key().alias("doc"), whole_text().alias("text"))
-            .select("doc", words.alias("position", "word"))
-            .select(lower_ascii(F.col("word")).alias("term"), "doc", "position")
-            .sortWithinPartitions(F.xxhash64("term"))
-            .select(F.xxhash64("term").alias("term_id"), "*")
-            .write.parquet(path, compression="zstd")
-        )
+        texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
+        postings = reduce(DataFrame.unionByName, map(_sorted_postings, _segmented(texts)))
+        postings.write.parquet(path, compression="zstd")
         return cls.open(docs.sparkSession, path)
 
     @classmethod
@@ -158,6 +158,29 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def _segmented(texts: DataFrame) -> list[DataFrame]:
+    """All rows, in slices whose partitions hold up to about `SEGMENT_BYTES` of text each."""
+    sizes = texts.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text") + 1).alias("n"))
+    largest, total = sizes.agg(F.max("n"), F.sum("n")).first()
+    slices = math.ceil((largest or 0) / SEGMENT_BYTES)
+    if slices <= 1:
+        return [texts]
+    if slices > MAX_SLICES:
+        return [texts.repartition(math.ceil(total / SEGMENT_BYTES))]
+    slice_of = F.pmod(F.xxhash64("doc", "text"), F.lit(slices))
+    return [texts.where(slice_of == no) for no in range(slices)]
+
+
+def _sorted_postings(texts: DataFrame) -> DataFrame:
+    words = F.posexplode(F.concat(_words(F.col("text")), F.array(F.lit(_END))))
+    return (
+        texts.select("doc", words.alias("position", "word"))
+        .select(lower_ascii(F.col("word")).alias("term"), "doc", "position")
+        .sortWithinPartitions(F.xxhash64("term"))
+        .select(F.xxhash64("term").alias("term_id"), "*")
+    )
+
+
 def _shifts(slop: int) -> Column:
     return F.explode(F.lit(list(range(-slop, slop + 1))))
 
