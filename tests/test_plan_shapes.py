@@ -72,6 +72,14 @@ def test_a_small_batch_is_patched_in_without_a_shuffle(spark, awkward_dir, confi
     assert len(re.findall(r"ReadSchema: [^\n]*name:string", plan)) == 1
 
 
+def test_repeated_loads_shuffle_records_once_and_count_hot_ones_first(spark, awkward_dir):
+    plan = physical_plan(quality.bronze_repeated_loads(spark, awkward_dir))
+    above, _, below = plan.partition("Union")
+    assert len(re.findall(r"Exchange hashpartitioning\(.*patient_id", above)) == 1
+    assert shuffles(below) == ["hashpartitioning"]
+    assert re.search(r"Exchange .*\n.*partial_count.*\n(.*Project.*\n)?.*Filter \(?xxhash64", below)
+
+
 def test_a_suite_of_checks_is_one_scan(spark, awkward_dir):
     plan = physical_plan(validate(load(spark, awkward_dir, "silver_patients"), SILVER_CHECKS))
     assert plan.count("FileScan") == 1

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import support
 from tests.support import assert_same_rows, dicts, utc, write_dataset
@@ -74,6 +75,28 @@ def test_a_load_repeats_only_earlier_loads_of_its_own_source(given):
     )
 
 
+@pytest.mark.parametrize("is_hot", [True, False])
+def test_hot_and_rare_records_are_resent_alike(spark, given, monkeypatch, is_hot):
+    def all_or_none(keys, columns, share):
+        return keys.where(F.lit(is_hot)).agg(F.collect_set(*columns))
+
+    monkeypatch.setattr(type(spark.range(0)), "freqItems", all_or_none)
+    records = [
+        *[patient(None, cost=math.nan, name=None)] * 3,
+        *[patient(None, SECOND, cost=math.nan, name=None)] * 4,
+        patient("A", cost=0.0),
+        patient("A", SECOND, cost=-0.0),
+        *[patient(None, THIRD, cost=math.nan, name="")] * 2,
+        patient("A", THIRD, cost=0.0),
+    ]
+    given(bronze_records=records)(
+        quality.bronze_repeated_loads,
+        ("EHR", utc(FIRST), 4, 0, False),
+        ("EHR", utc(SECOND), 5, 5, True),
+        ("EHR", utc(THIRD), 3, 1, False),
+    )
+
+
 def test_the_scorecard_passes_bounds_and_nulls_but_not_nan_or_empty_text(given):
     records = [
         patient("A", age=120, cost=1e6, gender=" f "),
